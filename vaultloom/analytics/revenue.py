@@ -19,16 +19,18 @@ TRAILING_DAYS = 28
 
 def rollup(state: ShopState) -> DataFrame:
     """Orders, buyers, units and revenue by category and month, by each alone, and overall."""
-    sales = state.sales("customer_id", "order_date").withColumn("order_month", month_of("order_date"))
-    cells = sales.cube("category", "order_month").agg(
+    sales = state.sales("order_id", "customer_id", "order_date").withColumn("order_month", month_of("order_date"))
+    # A cube of no rows has no grand total. One row that is no order makes sure of it.
+    padded = union_all([sales, sales.sparkSession.range(1, numPartitions=1).drop("id")])
+    cells = padded.cube("category", "order_month").agg(
         (F.grouping("category") == 1).alias("all_categories"),
         (F.grouping("order_month") == 1).alias("all_months"),
-        F.count("*").alias("n_orders"),
+        F.count("order_id").alias("n_orders"),
         F.count_distinct("customer_id").alias("n_customers"),
         total("quantity").alias("units"),
         total("amount").alias("revenue"),
     )
-    return cells.select(
+    return cells.where("n_orders > 0 OR (all_categories AND all_months)").select(
         "all_categories", "all_months", "category", "order_month", "n_orders", "n_customers", "units", "revenue"
     )
 

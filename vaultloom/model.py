@@ -178,12 +178,16 @@ class Dimension:
 
 @dataclass(frozen=True, eq=False)
 class Fact:
-    """A link with chosen columns of its satellites: with type 2 history, or only as it is now."""
+    """A link with chosen columns of its satellites: with type 2 history, or only as it is now.
+
+    Facts are compared by value. `record_hash` adds a `record_hk` for other readers, at about three times the size.
+    """
 
     name: str
     link: Link
     columns: Mapping[Satellite, tuple[str, ...]]
     history: bool = True
+    record_hash: bool = False
 
     def __post_init__(self) -> None:
         for satellite, columns in self.columns.items():

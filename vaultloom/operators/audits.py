@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from vaultloom.functions.hashing import DELIMITER, all_present
@@ -18,10 +18,15 @@ class AuditError(Exception):
 
 def require_none(findings: DataFrame, message: str) -> None:
     """Stop with an error, quoting one finding, if there are any."""
-    if example := findings.first():
+    if example := first_finding(findings):
         raise AuditError(f"{message}, such as {example.asDict()}")
 
 
+def first_finding(findings: DataFrame) -> Row | None:
+    # Findings are rare. Asking for the least takes one pass, where a bare limit would try ever more partitions.
+    return findings.orderBy(*findings.columns).first()
+
+
 def load_quality(rows: DataFrame, source: Source) -> DataFrame:
     """For each load: its rows, and how many lack a key, came late, repeat another or contradict another."""
     has_key = all_present(source.key)

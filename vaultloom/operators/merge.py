@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.operators.joins import narrow_to_batch, same_key
@@ -50,5 +50,15 @@ def differences(wanted: DataFrame, stored: DataFrame | None, key: Sequence[str],
     return _changed(new.alias("new").join(old.alias("old"), same_key(key), "full"), values, change)
 
 
+def net_changes(changes: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """Fold successive change sets into one: a row inserted and then updated is an insert of its last values."""
+    last_first = Window.partitionBy(*key).orderBy(F.desc(order))
+    first_change = F.last(CHANGE).over(last_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    last = changes.withColumns({"_was_stored": first_change != INSERT, "_age": F.row_number().over(last_first)})
+    is_stored = F.col(CHANGE) != DELETE
+    change = F.when(F.col("_was_stored"), F.when(is_stored, UPDATE).otherwise(DELETE)).when(is_stored, INSERT)
+    return _changed(last.where("_age = 1"), [name for name in changes.columns if name not in (CHANGE, order)], change)
+
+
 def _changed(pairs: DataFrame, values: Sequence[Column | str], change: Column) -> DataFrame:
     return pairs.select(*values, change.alias(CHANGE)).where(f"{CHANGE} IS NOT NULL")

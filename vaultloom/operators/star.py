@@ -4,7 +4,7 @@ A type 2 row holds from `active_since` until just before `active_until`, which i
 current. `current_ver` and `expiry_date` say the same in the form that BI tools expect.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
@@ -73,7 +73,7 @@ def current_facts(vault: VaultRows, fact: Fact) -> DataFrame:
     for satellite, columns in fact.columns.items():
         newest = history.latest(vault[satellite], satellite.key).select(*satellite.key, *columns)
         facts = lookup(facts, newest, satellite.key, profile=links)
-    return facts
+    return with_record_hashes(facts, fact)
 
 
 def rejected_links(vault: VaultRows, fact: Fact) -> DataFrame:
@@ -143,7 +143,7 @@ def rekeyed(rows: DataFrame, published: DataFrame | None, table: Dimension | Fac
     )
 
 
-def repeated(rows: DataFrame, key: list[str] | tuple[str, ...]) -> DataFrame:
+def repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that more than one row has."""
     return rows.groupBy(*key).count().where("count > 1")
 
@@ -156,10 +156,11 @@ def as_known_at(rows: DataFrame, moment: datetime) -> DataFrame:
 
 def with_record_hashes(rows: DataFrame, table: Dimension | Fact) -> DataFrame:
     """Add, or derive again, the hash of the whole record and a dimension's hub key."""
-    hashes = {"record_hk": fingerprint(rows, [*table.key, *table.attributes])}
     if isinstance(table, Dimension):
-        hashes[table.hub.entity.hash_key] = hash_key(rows, table.key)
-    return rows.withColumns(hashes)
+        rows = rows.withColumn(table.hub.entity.hash_key, hash_key(rows, table.key))
+    elif not table.record_hash:
+        return rows
+    return rows.withColumn("record_hk", fingerprint(rows, [*table.key, *table.attributes]))
 
 
 def with_validity(rows: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from vaultloom.operators.vault import with_hashes
 from vaultloom.plans.publish import COPY_PREFIX, refresh_copies
 from vaultloom.plans.warehouse import Warehouse
 from vaultloom.session import run_each
+from vaultloom.sources.scratch import write_and_read
 from vaultloom.sources.table import BATCH, Table
 
 # The prefixes of the registers' table names.
@@ -81,12 +82,11 @@ def register(warehouse: Warehouse, prefix: str, entity: Entity, keys: DataFrame)
 
 def export_subjects(records: Mapping[Source, DataFrame], subjects: DataFrame, folder: str) -> DataFrame:
     """Write the subjects' full rows from all sources to a new folder, and return them as read back."""
-    rows = union_all(
+    found = union_all(
         privacy.rows_of(rows, subjects).withColumn("record_source", F.lit(source.record_source))
         for source, rows in records.items()
     )
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return write_and_read(found, folder)
 
 
 def _cascade(warehouse: Warehouse, entity: Entity, subjects: DataFrame) -> dict[Entity, DataFrame]:
@@ -137,7 +137,7 @@ def _rehashed(rows: DataFrame, table: Declared | None) -> DataFrame:
     match table:
         case Satellite():
             return with_hashes(rows, table)
-        case Dimension() | Fact(history=True):
+        case Dimension() | Fact():
             return with_record_hashes(rows, table)
     return rows
 

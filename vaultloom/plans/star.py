@@ -3,6 +3,8 @@
 Changes are checked while they are still a draft, so a table that would break its grain is never written.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
@@ -10,11 +12,11 @@ from pyspark.sql import DataFrame
 
 from vaultloom.model import Dimension, Fact, PointInTime
 from vaultloom.operators import star
-from vaultloom.operators.audits import require_none
-from vaultloom.operators.joins import naming_any, narrow_to_batch, union_all
+from vaultloom.operators.audits import first_finding, require_none
+from vaultloom.operators.joins import fits_broadcast, naming_any, narrow_to_batch, union_all
 from vaultloom.operators.merge import differences
 from vaultloom.operators.point_in_time import point_in_time
-from vaultloom.plans.warehouse import InputChanges, Warehouse
+from vaultloom.plans.warehouse import InputChanges, Warehouse, earliest_load
 from vaultloom.session import run_all, run_each
 from vaultloom.sources.scratch import stashed
 from vaultloom.sources.table import Table
@@ -34,35 +36,39 @@ def merge_star_table(
     target: Table, table: StarTable, vault: star.VaultRows, changes: InputChanges | None = None
 ) -> None:
     """Create or update one table from its vault rows. Knowing their `changes` limits the work to what they touch."""
+    if isinstance(table, PointInTime):
+        target.overwrite(point_in_time(vault, table))
+        return
     changes = changes or {}
-    since = min((change.since for change in changes.values()), default=datetime.min)
-    touched = _touched_keys(changes)
-    match table:
-        case Dimension():
-            _merge_dimension(target, table, vault, since, touched)
-        case Fact(history=True):
-            _merge_type2(target, table, star.fact_periods(vault, table, since), target.read_if_exists(), since)
-        case Fact():
-            _merge_current_facts(target, table, vault, touched)
-        case PointInTime():
-            target.overwrite(point_in_time(vault, table))
-
-
-def _touched_keys(changes: InputChanges) -> list[DataFrame]:
-    """The changed business keys of each vault table; empty if they cannot all be told."""
-    if any(change.rows is None for change in changes.values()):
-        return []
-    return [change.rows.select(*table.entity.key) for table, change in changes.items()]
-
-
-def _merge_dimension(
-    target: Table, dimension: Dimension, vault: star.VaultRows, since: datetime, touched: list[DataFrame]
-) -> None:
-    stored = target.read_if_exists()
-    if touched:
-        narrow = partial(narrow_to_batch, batch=union_all(touched), key=dimension.key)
-        stored, vault = narrow(stored), {table: narrow(rows) for table, rows in vault.items()}
-    _merge_type2(target, dimension, star.dimension_periods(vault, dimension), stored, since)
+    since = earliest_load(changes)
+    with _touched_part(table, vault, target.read_if_exists(), changes) as (vault, stored):
+        if isinstance(table, Dimension):
+            _merge_type2(target, table, star.dimension_periods(vault, table), stored, since)
+        elif table.history:
+            _merge_type2(target, table, star.fact_periods(vault, table, since), stored, since)
+        else:
+            _merge_current(target, table, star.current_facts(vault, table), stored)
+
+
+@contextmanager
+def _touched_part(
+    table: Dimension | Fact, vault: star.VaultRows, stored: DataFrame | None, changes: InputChanges
+) -> Iterator[tuple[star.VaultRows, DataFrame | None]]:
+    """The vault rows and stored rows that name a changed key.
+
+    They are picked during the scan if the changed keys can be broadcast. Otherwise picking them would
+    cost more shuffles than it saves, and all rows are taken.
+    """
+    touched = [change.rows.select(*name.entity.key) for name, change in changes.items() if change.rows is not None]
+    if not touched or len(touched) < len(changes) or not all(map(fits_broadcast, touched)):
+        yield vault, stored
+    elif isinstance(table, Dimension):
+        keys = [union_all(touched)]
+        yield {name: naming_any(rows, keys) for name, rows in vault.items()}, naming_any(stored, keys)
+    else:
+        with stashed(naming_any(vault[table.link].select(*table.key, "load_ts"), touched)) as links:
+            satellites = {name: narrow_to_batch(vault[name], links, name.key) for name in table.columns}
+            yield {table.link: links, **satellites}, naming_any(stored, touched)
 
 
 def _merge_type2(
@@ -72,27 +78,20 @@ def _merge_type2(
     with target.draft("MERGE") as draft:
         if not draft.add(changes, [*table.key, "active_since"]):
             return
-        rows = draft.read()
-        _, keys_are_unique = run_all(
-            target.spark,
-            partial(_require_grain, rows.where("current_ver = 1"), table),
-            star.repeated(rows, ["surrogate_key"]).isEmpty,
-        )
-        while not keys_are_unique:
-            keys_are_unique = not draft.add(star.rekeyed(draft.read(), target.read_if_exists(), table))
 
+        def rivals(key: Sequence[str]) -> DataFrame:
+            return draft.read() if stored is None else narrow_to_batch(draft.read(), draft.last_written(), key)
 
-def _merge_current_facts(target: Table, fact: Fact, vault: star.VaultRows, touched: list[DataFrame]) -> None:
-    if not touched:
-        _replace_facts(target, fact, star.current_facts(vault, fact), target.read_if_exists())
-        return
-    with stashed(naming_any(vault[fact.link].select(*fact.key, "load_ts"), touched)) as links:
-        satellites = {satellite: narrow_to_batch(vault[satellite], links, satellite.key) for satellite in fact.columns}
-        facts = star.current_facts({fact.link: links, **satellites}, fact)
-        _replace_facts(target, fact, facts, naming_any(target.read(), touched))
+        _, clash = run_all(
+            target.spark,
+            lambda: _require_grain(rivals(table.key).where("current_ver = 1"), table),
+            lambda: first_finding(star.repeated(rivals(["surrogate_key"]), ["surrogate_key"])),
+        )
+        while clash:
+            clash = draft.add(star.rekeyed(draft.read(), target.read_if_exists(), table))
 
 
-def _replace_facts(target: Table, fact: Fact, wanted: DataFrame, stored: DataFrame | None) -> None:
+def _merge_current(target: Table, fact: Fact, wanted: DataFrame, stored: DataFrame | None) -> None:
     with target.draft("MERGE") as draft:
         if draft.add(differences(wanted, stored, fact.key), fact.key):
             _require_grain(draft.last_written(), fact)

@@ -1,7 +1,6 @@
 """The vault step: bring hubs, links and satellites up to date with the raw tables."""
 
 from collections.abc import Callable, Mapping
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,7 @@ from vaultloom.operators.joins import narrow_to_batch
 from vaultloom.operators.staging import stage
 from vaultloom.operators.vault import corrections, new_rows, shared_hub_changes
 from vaultloom.plans.time_travel import log_versions
-from vaultloom.plans.warehouse import InputChanges, Warehouse
+from vaultloom.plans.warehouse import InputChanges, Warehouse, earliest_load
 from vaultloom.session import run_each
 
 
@@ -78,8 +77,7 @@ def _insert(warehouse: Warehouse, table: VaultTable, rows: DataFrame) -> None:
 
 
 def _update_log(warehouse: Warehouse, log: VersionLog, changes: InputChanges) -> None:
-    since = min((change.since for change in changes.values()), default=datetime.min)
-    log_versions(warehouse, log, warehouse.read(log.satellite.source), since)
+    log_versions(warehouse, log, warehouse.read(log.satellite.source), earliest_load(changes))
 
 
 def _version_logs(warehouse: Warehouse, table: VaultTable) -> list[VersionLog]:

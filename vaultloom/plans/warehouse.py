@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,11 @@ log = logging.getLogger(__name__)
 type InputChanges = Mapping[Declared, Changes]
 
 
+def earliest_load(changes: InputChanges) -> datetime:
+    """The first load that the changes touch. Without any, a table is built from the beginning."""
+    return min((change.since for change in changes.values()), default=datetime.min)
+
+
 class Warehouse:
     """Each table is a subfolder of `root`. All state is in that folder, so any later run can carry on."""
 

@@ -11,6 +11,7 @@ from vaultloom.operators.merge import CHANGE, INSERT
 from vaultloom.operators.point_in_time import as_of_join
 from vaultloom.operators.star import rejected_links
 from vaultloom.plans.star import load_star, merge_star_table
+from vaultloom.plans.time_travel import change_feed
 from vaultloom.plans.vault import merge_into_vault
 from vaultloom.plans.warehouse import Warehouse
 from vaultloom.queries.deliveries import DECEMBER, deliveries_for, derived_vault, split_at
@@ -42,7 +43,7 @@ def dim_customer_merge(spark: SparkSession, folder: str) -> DataFrame:
     merge_into_vault(warehouse, later)
     load_star(warehouse)
     kind = F.when(F.col(CHANGE) == INSERT, "inserted").otherwise("closed").alias("change_kind")
-    return dimension.change_feed(before).select("customer_id", "active_since", kind, "email", "join_date", *VALIDITY)
+    return change_feed(dimension, before).select("customer_id", "active_since", kind, "email", "join_date", *VALIDITY)
 
 
 def fact_orders_build(spark: SparkSession, folder: str) -> DataFrame:

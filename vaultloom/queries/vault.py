@@ -13,6 +13,7 @@ from vaultloom.operators.joins import flag_known, union_all
 from vaultloom.operators.merge import CHANGE, DELETE, INSERT
 from vaultloom.operators.vault import load_counts
 from vaultloom.plans.ingest import append, ingest
+from vaultloom.plans.time_travel import change_feed
 from vaultloom.plans.vault import LoadStopped, load_vault, merge_into_vault, merge_shared_hub
 from vaultloom.plans.warehouse import Warehouse
 from vaultloom.queries.deliveries import DECEMBER, deliveries_for, split_at
@@ -54,7 +55,7 @@ def hub_order_merge(spark: SparkSession, folder: str) -> DataFrame:
     hub = warehouse.table(shop.HUB_ORDER)
     before = hub.head.number
     merge_into_vault(warehouse, later)
-    return hub.change_feed(before).select("order_id", "order_hk", "load_ts")
+    return change_feed(hub, before).select("order_id", "order_hk", "load_ts")
 
 
 def hub_customer_multi_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +118,7 @@ def sat_late_rows_repair(spark: SparkSession, folder: str) -> DataFrame:
     ingest(warehouse, late, append)
     load_vault(warehouse)
     kind = F.when(F.col(CHANGE) == INSERT, "added").when(F.col(CHANGE) == DELETE, "removed").otherwise("replaced")
-    return satellite.change_feed(before).select("order_id", "load_ts", kind.alias("change_kind"), *shop.ORDERS.attributes)
+    return change_feed(satellite, before).select("order_id", "load_ts", kind.alias("change_kind"), *shop.ORDERS.attributes)
 
 
 def vault_change_gate(spark: SparkSession, folder: str) -> DataFrame:

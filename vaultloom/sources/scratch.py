@@ -14,7 +14,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder inside the cluster's shared one. It is removed when the application ends."""
-    return _new_folder(spark).path
+    folder = _new_folder(spark)
+    folder.remove_at_exit()
+    return folder.path
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
@@ -28,7 +30,7 @@ def stash(rows: DataFrame) -> DataFrame:
 
     Unlike a cache this survives lost executors, and later joins are planned with the real size.
     """
-    return _write_and_read(rows, _new_folder(rows.sparkSession))
+    return write_and_read(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
 @contextmanager
@@ -36,7 +38,7 @@ def stashed(rows: DataFrame) -> Iterator[DataFrame]:
     """Stash the rows for the length of a block."""
     folder = _new_folder(rows.sparkSession)
     try:
-        yield _write_and_read(rows, folder)
+        yield write_and_read(rows, folder.path)
     finally:
         folder.remove()
 
@@ -48,16 +50,14 @@ def stash_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[D
     return stashed, counter.get["n"]
 
 
-def _write_and_read(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    path = f"{folder.path}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the rows to a folder that must not exist yet, and read them back."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _new_folder(spark: SparkSession) -> OwnFolder:
-    folder = Folder(spark, _shared_folder(spark)).new_subfolder("vaultloom")
-    folder.remove_at_exit()
-    return folder
+    return Folder(spark, _shared_folder(spark)).new_subfolder("vaultloom")
 
 
 def _shared_folder(spark: SparkSession) -> str:

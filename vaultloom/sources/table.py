@@ -32,6 +32,8 @@ BATCH = "_batch"
 BEGINNING = str(datetime.min)
 # A table is rewritten without its hidden rows once they exceed this share of the visible ones.
 MAX_HIDDEN_SHARE = 0.5
+# Hex hashes make up most of a vault. The fastest level of zstd halves them; snappy does not shrink them at all.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 @dataclass(frozen=True)
@@ -170,15 +172,6 @@ class Table:
         added = [batch for old, new in steps for batch in new.batches[len(old.batches) :]]
         return Changes(since, self.scan(head, added), in_order=since > chain[0].last_load)
 
-    def change_feed(self, after: int) -> DataFrame:
-        """The rows that were inserted, updated and deleted after a snapshot, with their kind of change."""
-        changes = self.changes_after(after)
-        if changes is None:
-            return self.scan(self.head, self.head.batches).limit(0)
-        if changes.rows is None:
-            raise LookupError(f"rows of {self.name} were replaced or have expired since snapshot {after}")
-        return changes.rows
-
     def append(self, rows: DataFrame, marks: Mapping[str, int | str] | None = None) -> None:
         """Add rows, widening the table by their new columns. Without rows an existing table stays as it is."""
         with self.draft("APPEND", marks) as draft:
@@ -247,7 +240,7 @@ class Table:
         counts = [F.expr(f"count_if({CHANGE} = '{kind}') AS `{kind}`") for kind in (INSERT, UPDATE, DELETE)]
         bounds = [F.expr(f"CAST({end}({load}) AS string) AS {end}") for end in ("min", "max")]
         observation = Observation()
-        rows.observe(observation, *counts, *bounds).write.parquet(folder.path, compression="zstd")
+        rows.observe(observation, *counts, *bounds).write.options(**PARQUET_OPTIONS).parquet(folder.path)
         seen = observation.get
         first, last = (str(datetime.fromisoformat(seen[end] or BEGINNING)) for end in ("min", "max"))
         return Batch(name, seen[INSERT], seen[UPDATE], seen[DELETE], first, last)
