@@ -1,11 +1,13 @@
 """Building inputs and comparing results."""
 
+import inspect
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import cache
 from pathlib import Path
+from types import ModuleType
 from urllib.parse import urlparse
 
 import duckdb
@@ -19,6 +21,20 @@ from vaultloom.plans.warehouse import Warehouse
 from vaultloom.queries.definitions import statement
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# The plans that large tables get: nothing is small enough to broadcast, and tables are bucketed.
+LIKE_A_CLUSTER = {**NO_BROADCAST, "spark.vaultloom.buckets": "4"}
+
+
+def jobs_in(*modules: ModuleType) -> list[Callable]:
+    """The public functions of a session and a delivery folder."""
+    return [
+        function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+    ]
 
 
 def week(number: int) -> datetime:
@@ -86,14 +102,17 @@ def plan_of(rows: DataFrame) -> str:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @cache
