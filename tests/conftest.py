@@ -4,23 +4,45 @@ from pathlib import Path
 import pytest
 
 from tests.odd_rows import odd_tables, write_tables
+from tests.support import LIKE_A_CLUSTER, settings
+from vaultloom.model import Model
+from vaultloom.plans.warehouse import Warehouse
 from vaultloom.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    values = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms3g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", values)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture
+def new_warehouse(spark, tmp_path_factory):
+    """Makes an empty warehouse for the given tables."""
+    return lambda *tables: Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")), Model(*tables))
+
+
+@pytest.fixture
+def like_a_cluster(spark):
+    with settings(spark, LIKE_A_CLUSTER):
+        yield
+
+
+@pytest.fixture(params=[{}, LIKE_A_CLUSTER], ids=["small", "like_a_cluster"])
+def at_any_size(spark, request):
+    """Runs a test with the plans that small tables get, and again with those of large ones."""
+    with settings(spark, request.param):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -19,10 +19,11 @@ from tests.odd_rows import extract_rows
 from vaultloom.model import Source
 from vaultloom.plans.warehouse import Warehouse
 from vaultloom.queries.definitions import statement
+from vaultloom.sources.batches import BUCKETS_SETTING
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # The plans that large tables get: nothing is small enough to broadcast, and tables are bucketed.
-LIKE_A_CLUSTER = {**NO_BROADCAST, "spark.vaultloom.buckets": "4"}
+LIKE_A_CLUSTER = {**NO_BROADCAST, BUCKETS_SETTING: "4"}
 
 
 def jobs_in(*modules: ModuleType) -> list[Callable]:
@@ -96,6 +97,11 @@ def stored_texts(folder: str) -> set[str]:
     return {value for column in columns for value in column.to_pylist() if isinstance(value, str)}
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """The rows, in a plan that fails once it runs."""
+    return rows.where("IF(rand() < 2, raise_error('a task was lost'), true)")
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -38,7 +38,7 @@ class RiskModel:
         """Learn from the orders dated before a day, and save the model."""
         orders = sales_for_risk(state).where(F.col("order_date") < before)
         labelled = flag_known(orders, state.current(RETURNS), ORDERS.key, "label", profile=state.history(ORDERS))
-        with stashed(labelled.withColumn("label", F.col("label").cast("double")).drop("order_id")) as training:
+        with stashed(labelled.withColumn("label", F.col("label").cast("double"))) as training:
             _category_rates(training).write.parquet(f"{self.folder}/categories")
             rated = self._with_rate(training)
 
@@ -76,7 +76,7 @@ class RiskModel:
 
 def sales_for_risk(state: ShopState) -> DataFrame:
     """Every order with what the model looks at. `category_key` makes a missing category one of its own."""
-    sales = state.sales("order_id", "customer_id", "order_date")
+    sales = state.sales("customer_id", "order_date")
     return sales.withColumn("category_key", F.to_json(F.struct("category"))).drop("category", "amount")
 
 

@@ -121,6 +121,11 @@ class Link(VaultTable):
     def key(self) -> tuple[str, ...]:
         return tuple(dict.fromkeys(column for entity in self.entities for column in entity.key))
 
+    @property
+    def row_key(self) -> tuple[str, ...]:
+        """The link's hash, which unlike the keys it stands for is never null."""
+        return ("link_hk",)
+
 
 @dataclass(frozen=True, eq=False)
 class Satellite(VaultTable):
@@ -159,6 +164,7 @@ class Dimension:
     name: str
     hub: Hub
     satellite: Satellite
+    history = True
 
     def __post_init__(self) -> None:
         _require_columns(self.name, self.satellite.key, self.hub.key)

@@ -78,7 +78,7 @@ def row_fates(staged: DataFrame, satellite: Satellite) -> DataFrame:
     key = satellite.key
     delivered = staged.select(F.lit(1).alias("input"), (~all_present(key)).alias("keyless"))
     counted = history.last_words(staged, key, satellite.attributes).select(
-        (F.row_number().over(history.timeline(key)) == 1).alias("first"),
+        history.is_first(key).alias("first"),
         history.is_change(key, satellite.attributes).alias("stored"),
     )
     return delivered.unionByName(counted, allowMissingColumns=True).selectExpr(

@@ -46,6 +46,11 @@ def is_change(key: Sequence[str], attributes: Sequence[str], at: str = "load_ts"
     return ~values.eqNullSafe(F.lag(values).over(timeline(key, at)))
 
 
+def is_first(key: Sequence[str], at: str = "load_ts") -> Column:
+    """True for a key's earliest row."""
+    return F.row_number().over(timeline(key, at)) == 1
+
+
 def next_instant(key: Sequence[str], at: str = "load_ts") -> Column:
     """When the key's next row begins; null for its last."""
     return F.lead(at).over(timeline(key, at))

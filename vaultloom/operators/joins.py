@@ -1,11 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.session import shuffle_partitions
+
 # Hot keys are found in this share of the rows. At most MAX_HOT_KEYS keys are salted; any further
 # key holds under a thousandth of the rows and is left to adaptive execution's skew splitting.
 PROFILE_FRACTION = 0.01
@@ -28,12 +30,16 @@ def lookup(
     is within the session's broadcast threshold, it is broadcast. Otherwise the rows of each hot key
     are spread over all partitions and that key's rows of `other` are copied to each of them. Hot keys
     are looked for in `profile`, a cheaper stand-in with about the same keys as `rows`.
+
+    Rows are spread by a hash of their values, so that a task that runs again sends them the same way.
+    They should therefore still have the columns that tell them apart.
     """
     on = list(key)
     if fits_broadcast(other):
         other = F.broadcast(other)
     elif hot := hot_key_hashes(rows if profile is None else profile, key):
-        salts = F.when(F.xxhash64(*key).isin(hot), SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
+        n_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        salts = F.when(F.xxhash64(*key).isin(hot), n_salts).otherwise(1)
         rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
         other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         on.append("_salt")
@@ -61,7 +67,7 @@ def naming_any(rows: DataFrame, key_sets: Iterable[DataFrame]) -> DataFrame:
 
 
 def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Spare a large table the shuffle by dropping, during its scan, keys that a small batch lacks.
+    """Spare a large table sort and shuffle by dropping, during its scan, keys that a small batch lacks.
 
     This is only a short cut: with a batch too large to broadcast, all stored rows are returned.
     """
@@ -72,8 +78,8 @@ def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str]) ->
 
 
 def same_key(key: Sequence[str]) -> Column:
-    """Join condition between frames aliased `old` and `new`, in which nulls equal nulls."""
-    return F.expr(" AND ".join(f"old.`{name}` <=> new.`{name}`" for name in key))
+    """Join condition between frames aliased `old` and `new`. Unlike a null-safe one, it can use buckets."""
+    return F.expr(" AND ".join(f"old.`{name}` = new.`{name}`" for name in key))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -81,6 +87,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def with_missing_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add, as nulls of their type, those of the columns that the rows lack."""
+    present = set(rows.columns)
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items() if name not in present})
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size of the rows is within `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -91,10 +103,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
     """The xxhash64 of each key that would on its own fill more than half of a shuffle partition.
 
@@ -107,5 +115,5 @@ def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
     if not largest:
         return []
     total, *keys = largest
-    limit = max(1, total["count"] / (2 * shuffle_partitions(rows)))
+    limit = max(1, total["count"] / (2 * shuffle_partitions(rows.sparkSession)))
     return [row["hash"] for row in keys if row["count"] > limit]

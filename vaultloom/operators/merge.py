@@ -1,11 +1,11 @@
-"""Comparing new rows with stored ones. The result is a change set that a table can apply."""
+"""Comparing new rows with stored ones by a key without nulls. The result is a change set that a table can apply."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultloom.operators.joins import narrow_to_batch, same_key
+from vaultloom.operators.joins import narrow_to_batch, same_key, with_missing_columns
 
 CHANGE = "_change"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -19,13 +19,15 @@ def inserts(offered: DataFrame, stored: DataFrame | None, key: Sequence[str]) ->
     return offered.alias("new").join(known.alias("old"), same_key(key), "left_anti")
 
 
-def upserts(offered: DataFrame, stored: DataFrame | None, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Of one offered row per key, those that are new or come later in `order` than the stored row."""
+def upserts(
+    offered: DataFrame, stored: DataFrame | None, key: Sequence[str], order: Sequence[str], earliest_wins: bool = False
+) -> DataFrame:
+    """Of one offered row per key, those that are new or come later (or else earlier) in `order` than the stored."""
     if stored is None:
         return offered
     known = narrow_to_batch(stored.select(*key, F.struct(*order).alias("_order")), offered, key)
-    later = F.struct(*[f"new.{name}" for name in order]) > F.col("_order")
-    change = F.when(F.col("_order").isNull(), INSERT).when(later, UPDATE)
+    old, new = F.col("_order"), F.struct(*[f"new.{name}" for name in order])
+    change = F.when(old.isNull(), INSERT).when(new < old if earliest_wins else new > old, UPDATE)
     return _changed(offered.alias("new").join(known.alias("old"), same_key(key), "left"), ["new.*"], change)
 
 
@@ -36,13 +38,10 @@ def differences(wanted: DataFrame, stored: DataFrame | None, key: Sequence[str],
     """
     if stored is None:
         return wanted
-    old = stored.unionByName(wanted.limit(0), allowMissingColumns=True).withColumn("_stored", F.lit(True))
+    old = with_missing_columns(stored, dict(wanted.dtypes)).withColumn("_stored", F.lit(True))
     new = wanted.withColumn("_wanted", F.lit(True))
-    change = (
-        F.when(F.col("_stored").isNull(), INSERT)
-        .when(F.col("_wanted").isNull(), DELETE)
-        .when(~same_key([name for name in wanted.columns if name not in keep]), UPDATE)
-    )
+    is_same = F.expr(" AND ".join(f"old.`{name}` <=> new.`{name}`" for name in wanted.columns if name not in keep))
+    change = F.when(F.col("_stored").isNull(), INSERT).when(F.col("_wanted").isNull(), DELETE).when(~is_same, UPDATE)
     values = [
         F.expr(f"IF({'_stored' if name in keep else '_wanted IS NULL'}, old.`{name}`, new.`{name}`) AS `{name}`")
         for name in wanted.columns

@@ -73,10 +73,7 @@ def daily_calendar(
     """
     first_midnight = F.date_add(F.expr("load_ts - INTERVAL 1 MICROSECOND").cast("date"), 1)
     periods = versions.withColumn("_from", first_midnight).withColumns(
-        {
-            "_until": F.lead("_from").over(history.timeline(key)),
-            "_is_first": F.row_number().over(history.timeline(key)) == 1,
-        }
+        {"_until": F.lead("_from").over(history.timeline(key)), "_is_first": history.is_first(key)}
     )
     start = F.greatest(F.when(~F.col("_is_first"), F.col("_from")), F.lit(first_day))
     end = F.least(F.date_sub("_until", 1), F.lit(last_day))

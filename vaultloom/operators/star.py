@@ -15,7 +15,7 @@ from vaultloom.functions.instants import instant
 from vaultloom.model import Dimension, Fact, VaultTable
 from vaultloom.operators import history
 from vaultloom.operators.joins import flag_known, lookup, union_all
-from vaultloom.operators.merge import CHANGE, UPDATE, differences
+from vaultloom.operators.merge import CHANGE, INSERT, UPDATE, differences
 
 type VaultRows = Mapping[VaultTable, DataFrame]
 
@@ -23,20 +23,30 @@ type VaultRows = Mapping[VaultTable, DataFrame]
 OPEN_END = date(9999, 12, 31)
 
 
-def dimension_periods(vault: VaultRows, dimension: Dimension) -> DataFrame:
+def star_rows(vault: VaultRows, table: Dimension | Fact) -> DataFrame:
+    """All rows of a dimension or fact."""
+    return type2_rows(periods_of(vault, table), table) if table.history else current_facts(vault, table)
+
+
+def periods_of(vault: VaultRows, table: Dimension | Fact, since: datetime = datetime.min) -> DataFrame:
+    """The values of each key, once for every period that begins at `since` or later."""
+    return (dimension_periods if isinstance(table, Dimension) else fact_periods)(vault, table, since)
+
+
+def dimension_periods(vault: VaultRows, dimension: Dimension, since: datetime) -> DataFrame:
     """Each version of each key in the hub, with the period in which it held."""
-    hub_key = [dimension.hub.entity.hash_key]
-    versions = vault[dimension.satellite].join(vault[dimension.hub], hub_key, "left_semi")
-    return versions.select(
-        *dimension.key,
+    key = list(dimension.key)
+    recent = vault[dimension.satellite].where(F.col("load_ts") >= instant(since))
+    return recent.join(vault[dimension.hub], key, "left_semi").select(
+        *key,
         *dimension.attributes,
         F.col("load_ts").alias("active_since"),
-        history.next_instant(hub_key).alias("active_until"),
+        history.next_instant(key).alias("active_until"),
     )
 
 
-def fact_periods(vault: VaultRows, fact: Fact, since: datetime = datetime.min) -> DataFrame:
-    """Each link row once for every period, beginning at `since` or later, in which its values stood still.
+def fact_periods(vault: VaultRows, fact: Fact, since: datetime) -> DataFrame:
+    """Each link row once for every period in which its values stood still.
 
     Each satellite is first reduced to the changes of the columns that the fact takes from it. The link's
     lifetime is then cut by one satellite's periods after the other. Every cut is a real change, so the
@@ -96,50 +106,45 @@ def type2_rows(periods: DataFrame, table: Dimension | Fact) -> DataFrame:
     return with_validity(with_record_hashes(rows, table))
 
 
-def type2_changes(periods: DataFrame, stored: DataFrame, table: Dimension | Fact, since: datetime) -> DataFrame:
-    """The change set that closes and inserts rows for all periods that begin at `since` or later.
+def type2_additions(periods: DataFrame, stored: DataFrame, table: Dimension | Fact) -> DataFrame:
+    """The change set that closes current rows and inserts new ones, for periods newer than every stored row."""
+    return _continued(_current_rows(stored, periods, table), periods, table)
 
-    The stored row that held just before `since` is each key's starting point, so a period that repeats
-    its values changes nothing. Rows stored from `since` on are revised, and older ones are not read.
+
+def type2_corrections(periods: DataFrame, stored: DataFrame, table: Dimension | Fact, since: datetime) -> DataFrame:
+    """The change set that makes the stored history from `since` on agree with all the periods from then on.
+
+    Rows that ended earlier are not read. A row whose successor turns out never to have held is opened again.
     """
-    key, start = table.key, instant(since)
-    recent = F.col("active_since") >= start
-    open_at_start = stored.where(~recent & (F.col("active_until").isNull() | (F.col("active_until") >= start)))
-    starting = open_at_start.select(
-        *[name for name in periods.columns if name in stored.columns],
-        F.col("surrogate_key").alias("_stored_key"),
-        F.col("active_until").alias("_stored_until"),
-    )
-    moved = (
-        history.changes_only(union_all([periods.where(recent), starting]), key, table.attributes, "active_since")
-        .withColumn("active_until", history.next_instant(key, "active_since"))
-        .where(recent | ~F.col("active_until").eqNullSafe(F.col("_stored_until")))
-    )
-    wanted = (
-        type2_rows(moved, table)
-        .withColumn("surrogate_key", F.coalesce("_stored_key", "surrogate_key"))
-        .drop("_stored_key", "_stored_until")
-    )
-    changes = differences(wanted, stored.where(recent), [*key, "active_since"], keep=["surrogate_key"])
+    recent = F.col("active_since") >= instant(since)
+    earlier = stored.where(~recent)
+    closed_since = earlier.where(F.col("active_until") >= instant(since))
+    wanted = _continued(union_all([closed_since, _current_rows(earlier, periods, table)]), periods, table)
+    changes = differences(wanted.drop(CHANGE), stored.where(recent), row_key(table), keep=["surrogate_key"])
     return changes.withColumn(CHANGE, F.when(recent, F.col(CHANGE)).otherwise(UPDATE))
 
 
+def row_key(table: Dimension | Fact) -> list[str]:
+    """The columns that identify one stored row."""
+    return [*table.key, "active_since"] if table.history else list(table.key)
+
+
 def rekeyed(rows: DataFrame, published: DataFrame | None, table: Dimension | Fact) -> DataFrame:
     """Updates that give another surrogate key to all but one of the rows that share one.
 
     Among billions of rows some 64-bit hashes do coincide. A row that readers have already seen in
     `published` keeps its key; otherwise the oldest does.
     """
-    row_key = [*table.key, "active_since"]
+    key = row_key(table)
     shared = repeated(rows, ["surrogate_key"])
     clashing = rows.join(shared, "surrogate_key", "left_semi")
     seen = clashing.limit(0) if published is None else published.join(shared, "surrogate_key", "left_semi")
     claim = Window.partitionBy("surrogate_key").orderBy(F.desc("_seen"), "active_since", *table.key)
-    losers = flag_known(clashing, seen, row_key, "_seen").withColumn("_claim", F.row_number().over(claim))
+    losers = flag_known(clashing, seen, key, "_seen").withColumn("_claim", F.row_number().over(claim))
     return (
         losers.where("_claim > 1")
         .select(*rows.columns)
-        .withColumns({"surrogate_key": surrogate_key("surrogate_key", *row_key), CHANGE: F.lit(UPDATE)})
+        .withColumns({"surrogate_key": surrogate_key("surrogate_key", *key), CHANGE: F.lit(UPDATE)})
     )
 
 
@@ -168,3 +173,28 @@ def with_validity(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {"current_ver": until.isNull().cast("int"), "expiry_date": F.coalesce(until.cast("date"), F.lit(OPEN_END))}
     )
+
+
+def _current_rows(stored: DataFrame, periods: DataFrame, table: Dimension | Fact) -> DataFrame:
+    return stored.where("current_ver = 1").join(periods.select(*table.key), list(table.key), "left_semi")
+
+
+def _continued(starting: DataFrame, periods: DataFrame, table: Dimension | Fact) -> DataFrame:
+    """Let periods follow on at most one stored row per key. One that repeats the values before it is no change."""
+    marked = starting.select(
+        *[name for name in periods.columns if name in starting.columns],
+        F.col("surrogate_key").alias("_stored_key"),
+        F.col("active_until").alias("_stored_until"),
+    )
+    is_new = F.col("_stored_key").isNull()
+    moved = (
+        history.changes_only(union_all([periods, marked]), table.key, table.attributes, "active_since")
+        .withColumn("active_until", history.next_instant(table.key, "active_since"))
+        .where(is_new | ~F.col("active_until").eqNullSafe(F.col("_stored_until")))
+    )
+    return (
+        type2_rows(moved, table)
+        .withColumn("surrogate_key", F.coalesce("_stored_key", "surrogate_key"))
+        .withColumn(CHANGE, F.when(is_new, INSERT).otherwise(UPDATE))
+        .drop("_stored_key", "_stored_until")
+    )

@@ -7,15 +7,15 @@ so they are added last and only to the rows that are written.
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.hashing import all_present, fingerprint, hash_key
 from vaultloom.functions.instants import instant
 from vaultloom.model import Entity, Link, Satellite, Source, VaultTable
 from vaultloom.operators import history
-from vaultloom.operators.joins import narrow_to_batch, union_all
-from vaultloom.operators.merge import differences, inserts
+from vaultloom.operators.joins import narrow_to_batch, same_key, union_all, with_missing_columns
+from vaultloom.operators.merge import CHANGE, differences, upserts
 
 
 def vault_rows(raw: DataFrame, table: VaultTable) -> DataFrame:
@@ -23,20 +23,20 @@ def vault_rows(raw: DataFrame, table: VaultTable) -> DataFrame:
     return with_hashes(_collapse(_sightings(raw, table), table), table)
 
 
-def new_rows(raw: DataFrame, stored: DataFrame | None, table: VaultTable) -> DataFrame:
-    """What newer loads add to the stored table. Loads that it has already taken in add nothing."""
+def new_rows(
+    raw: DataFrame, stored: DataFrame | None, table: VaultTable, last_load: datetime = datetime.min
+) -> DataFrame:
+    """What the raw rows add to a stored table whose newest load is `last_load`. Repeated rows add nothing.
+
+    Newer loads only ever insert. An older row can backdate a key of a hub or link; if it contradicts the
+    history in a satellite, the job fails, since only `corrections` can fit it in.
+    """
     if stored is None:
         return vault_rows(raw, table)
-    sightings = _sightings(raw, table)
-    if not isinstance(table, Satellite):
-        return with_hashes(inserts(_collapse(sightings, table), stored, table.key), table)
-    known = _like(narrow_to_batch(stored, raw, table.key), sightings).withColumn("_stored_ts", F.col("load_ts"))
-    from_last_stored = (
-        union_all([sightings, known])
-        .withColumn("_last_ts", F.max("_stored_ts").over(Window.partitionBy(*table.key)))
-        .where("_last_ts IS NULL OR _stored_ts = _last_ts OR load_ts > _last_ts")
-    )
-    return with_hashes(_like(_collapse(from_last_stored, table).where("_stored_ts IS NULL"), sightings), table)
+    if isinstance(table, Satellite):
+        return with_hashes(_new_versions(raw, stored, table, last_load), table)
+    offered = vault_rows(raw, table).select(*dict.fromkeys((*table.key, "load_ts", *table.row_key)))
+    return with_hashes(upserts(offered, stored, table.row_key, ["load_ts"], earliest_wins=True), table)
 
 
 def corrections(raw: DataFrame, stored: DataFrame, table: VaultTable, since: datetime) -> DataFrame:
@@ -46,9 +46,8 @@ def corrections(raw: DataFrame, stored: DataFrame, table: VaultTable, since: dat
     there: a resend that was once dropped as unchanged becomes a version if a late row slips in before it.
     """
     recent = F.col("load_ts") >= instant(since)
-    sightings = _sightings(raw.where(recent), table)
-    wanted = _collapse(union_all([sightings, _like(stored.where(~recent), sightings)]), table).where(recent)
-    return differences(with_hashes(wanted, table), stored.where(recent), table.row_key)
+    wanted = new_rows(raw.where(recent), stored.where(~recent), table).drop(CHANGE)
+    return differences(wanted, stored.where(recent), table.row_key)
 
 
 def with_hashes(rows: DataFrame, table: VaultTable) -> DataFrame:
@@ -67,8 +66,7 @@ def load_counts(raw: DataFrame, table: VaultTable) -> DataFrame:
     if isinstance(table, Satellite):
         offers = _sightings(raw, table).withColumn("is_new", history.is_change(table.key, table.attributes))
     else:
-        is_first = F.row_number().over(history.timeline(table.key)) == 1
-        offers = _sightings(raw, table).distinct().withColumn("is_new", is_first)
+        offers = _sightings(raw, table).distinct().withColumn("is_new", history.is_first(table.key))
     keyless = raw.where(~all_present(table.entity.key)).select("load_ts")
     return (
         union_all([offers.select("load_ts", "is_new"), keyless])
@@ -77,8 +75,9 @@ def load_counts(raw: DataFrame, table: VaultTable) -> DataFrame:
     )
 
 
-def shared_hub_changes(deliveries: Mapping[Source, DataFrame], stored: DataFrame | None, entity: Entity,
-                       precedence: list[str]) -> DataFrame:
+def shared_hub_changes(
+    deliveries: Mapping[Source, DataFrame], stored: DataFrame | None, entity: Entity, precedence: list[str]
+) -> DataFrame:
     """The change set for a hub that takes the entity's keys from every source that names them.
 
     A key is credited to its earliest row, and among equally early ones to the record source that comes
@@ -95,7 +94,7 @@ def shared_hub_changes(deliveries: Mapping[Source, DataFrame], stored: DataFrame
     offered = union_all(mentions(source, rows) for source, rows in deliveries.items())
     if stored is not None:
         stored = stored.join(offered.select(*entity.key).distinct(), list(entity.key), "left_semi")
-        offered = offered.unionByName(_like(stored, offered))
+        offered = offered.unionByName(stored.select(*offered.columns))
     firsts = [F.min(F.when(F.col("record_source") == name, F.col("load_ts"))) for name in precedence]
     credited = F.coalesce(*[F.when(first == F.min("load_ts"), name) for name, first in zip(precedence, firsts)])
     wanted = offered.groupBy(*entity.key).agg(
@@ -118,6 +117,24 @@ def _collapse(sightings: DataFrame, table: VaultTable) -> DataFrame:
     return sightings.groupBy(*table.key).agg(F.min("load_ts").alias("load_ts"))
 
 
-def _like(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """Only those columns of `rows` that `model` has too."""
-    return rows.select(*[name for name in model.columns if name in rows.columns])
+def _new_versions(raw: DataFrame, stored: DataFrame, satellite: Satellite, last_load: datetime) -> DataFrame:
+    """Set each offered row beside the stored version of its time, or the key's first if it is older than all."""
+    key, values = satellite.key, F.struct(*satellite.attributes)
+    offered = _sightings(raw, satellite)
+    versions = with_missing_columns(narrow_to_batch(stored, raw, key), dict(offered.dtypes)).select(
+        *key,
+        values.alias("_held"),
+        F.col("load_ts").alias("_since"),
+        history.next_instant(key).alias("_until"),
+        history.is_first(key).alias("_is_first"),
+    )
+    beside = F.expr("(_is_first OR _since <= load_ts) AND (_until IS NULL OR load_ts < _until)")
+    placed = offered.alias("new").join(versions.alias("old"), same_key(key) & beside, "left")
+
+    load, since = F.col("load_ts"), F.col("_since")
+    is_newer = since.isNull() | ((load > since) & (load >= instant(last_load)))
+    is_repeat = (load >= since) & values.eqNullSafe(F.col("_held"))
+    too_late = F.raise_error(F.format_string(f"a late row of %s contradicts {satellite.name}", load.cast("string")))
+    newer = placed.where(F.when(is_newer | is_repeat, is_newer).otherwise(too_late)).select("new.*", "_held")
+    before = F.coalesce(F.lag(values).over(history.timeline(key)), "_held")
+    return newer.withColumn("_changed", ~values.eqNullSafe(before)).where("_changed").select(*offered.columns)

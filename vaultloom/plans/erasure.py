@@ -23,8 +23,9 @@ from vaultloom.operators.vault import with_hashes
 from vaultloom.plans.publish import COPY_PREFIX, refresh_copies
 from vaultloom.plans.warehouse import Warehouse
 from vaultloom.session import run_each
+from vaultloom.sources.batches import BATCH
 from vaultloom.sources.scratch import write_and_read
-from vaultloom.sources.table import BATCH, Table
+from vaultloom.sources.table import Table
 
 # The prefixes of the registers' table names.
 DELETED, NULLIFIED = "deleted_", "nullified_"

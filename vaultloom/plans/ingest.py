@@ -1,6 +1,7 @@
 """The ingest step: mask delivered rows and land them in raw tables and quarantines."""
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from vaultloom.operators.layout import evenly_clustered
 from vaultloom.operators.merge import upserts
 from vaultloom.operators.staging import accepted, rejected, stage
 from vaultloom.plans.erasure import honour_erasures
-from vaultloom.plans.warehouse import Warehouse
+from vaultloom.plans.warehouse import COMPLETE_FROM, Warehouse
 from vaultloom.session import run_all, run_each
 from vaultloom.sources.csv_files import parse_lines, read_export
 from vaultloom.sources.scratch import stashed
@@ -22,6 +23,8 @@ from vaultloom.sources.table import Draft, Table
 # How rows are written: the table, its share of a delivery, the whole delivery and the columns that identify a row.
 type Mode = Callable[[Table, DataFrame, DataFrame, Sequence[str]], None]
 
+_WITHOUT_HISTORY = {COMPLETE_FROM: str(datetime.max)}
+
 
 def replace_loads(table: Table, rows: DataFrame, delivery: DataFrame, key: Sequence[str]) -> None:
     """For deliveries of whole loads: a load that is ingested again replaces itself."""
@@ -38,18 +41,19 @@ def append(table: Table, rows: DataFrame, delivery: DataFrame, key: Sequence[str
 
 def overwrite(table: Table, rows: DataFrame, delivery: DataFrame, key: Sequence[str]) -> None:
     """For a source of full extracts, when only the newest is wanted."""
-    table.overwrite(rows)
+    table.overwrite(rows, _WITHOUT_HISTORY)
 
 
 def upsert(table: Table, rows: DataFrame, delivery: DataFrame, key: Sequence[str]) -> None:
     """For a raw table of each key's newest row. A row from an older load replaces nothing."""
     order = ["load_ts", *history.position(rows)]
-    table.merge(upserts(history.latest(rows, key), table.read_if_exists(), key, order), key)
+    table.merge(upserts(history.latest(rows, key), table.read_if_exists(), key, order), key, _WITHOUT_HISTORY)
 
 
 def ingest(warehouse: Warehouse, deliveries: Mapping[Source, DataFrame], mode: Mode = replace_loads) -> None:
     """Land typed extracts. Only `replace_loads` and `append` keep the history that repairs of the vault need."""
-    run_each(warehouse.spark, lambda source: land(warehouse, source, stage(deliveries[source], source), mode), deliveries)
+    staged = {source: stage(rows, source) for source, rows in deliveries.items()}
+    run_each(warehouse.spark, lambda source: land(warehouse, source, staged[source], mode), staged)
 
 
 def ingest_lines(

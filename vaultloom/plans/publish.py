@@ -8,7 +8,8 @@ from vaultloom.model import Dimension, Fact
 from vaultloom.operators.merge import CHANGE, DELETE, INSERT
 from vaultloom.plans.warehouse import Warehouse
 from vaultloom.session import run_each
-from vaultloom.sources.table import BATCH, Table
+from vaultloom.sources.batches import BATCH, sql_text
+from vaultloom.sources.table import Table
 
 COPY_PREFIX = "published_"
 
@@ -49,12 +50,12 @@ def _publish_copy(warehouse: Warehouse, database: str, table: str) -> None:
     name = f"`{database}`.`{table}`"
     _drop_copy(spark, name)
     spark.sql(f"DROP VIEW IF EXISTS {name}")
-    spark.catalog.createTable(name, copy.folder_of(copy.head.batches[0]), "parquet", copy.read().schema)
+    spark.catalog.createTable(name, copy.folders.path_of(copy.head.batches[0].name), "parquet", copy.read().schema)
 
 
 def _create_database(warehouse: Warehouse, database: str) -> None:
-    location = f"{warehouse.root}/_catalog/{database}".replace("'", "\\'")
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    location = sql_text(f"{warehouse.root}/_catalog/{database}")
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {location}")
 
 
 def _drop_copy(spark: SparkSession, name: str) -> None:
@@ -69,16 +70,20 @@ def _drop_copy(spark: SparkSession, name: str) -> None:
 def _view_text(table: Table) -> str:
     """`Table.read` in SQL. The newest snapshot is looked up in each query and prunes the batch folders."""
     head = table.head
-
-    def rows_of(batches: str) -> str:
-        newest = f"SELECT max_by({batches}.name, number) FROM json.`{table.path}/snapshots`"
-        return f"SELECT * FROM parquet.`{table.path}/data` WHERE array_contains(({newest}), {BATCH})"
-
     return f"""
-        SELECT {", ".join(f"old.`{name}`" for name in head.columns)}
-        FROM ({rows_of("batches")} AND {CHANGE} != '{DELETE}') AS old
-        LEFT ANTI JOIN (
-            {rows_of("filter(batches, b -> b.n_updated + b.n_deleted > 0)")} AND {CHANGE} != '{INSERT}'
-        ) AS new
-        ON old.{BATCH} < new.{BATCH} AND {" AND ".join(f"old.`{name}` <=> new.`{name}`" for name in head.key)}
+        WITH snapshots AS (SELECT * FROM json.`{table.path}/snapshots`),
+        written AS (SELECT * FROM {table.folders.sql_name(head.layout, [batch.name for batch in head.batches])}),
+        old AS (
+            SELECT * FROM written
+            WHERE {CHANGE} != '{DELETE}'
+              AND array_contains((SELECT max_by(batches.name, number) FROM snapshots), {BATCH})
+        ),
+        new AS (
+            SELECT * FROM written
+            WHERE {CHANGE} != '{INSERT}' AND array_contains(
+                (SELECT max_by(filter(batches, b -> b.n_updated + b.n_deleted > 0).name, number) FROM snapshots),
+                {BATCH}
+            )
+        )
+        SELECT {", ".join(f"old.`{name}`" for name in head.columns)} FROM old LEFT ANTI JOIN new ON {head.hides}
     """

@@ -5,7 +5,6 @@ Changes are checked while they are still a draft, so a table that would break it
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -26,10 +25,12 @@ type StarTable = Dimension | Fact | PointInTime
 
 def load_star(warehouse: Warehouse) -> None:
     """Update every star table whose vault tables have changed. Nothing but the stored vault is read."""
-    def load(table: StarTable) -> None:
-        warehouse.catch_up(table, partial(merge_star_table, warehouse.table(table), table, warehouse.read_inputs(table)))
 
-    run_each(warehouse.spark, load, warehouse.model.of_kind(Dimension, Fact, PointInTime))
+    def update(table: StarTable, changes: InputChanges) -> None:
+        merge_star_table(warehouse.table(table), table, warehouse.read_inputs(table), changes)
+
+    tables = warehouse.model.of_kind(Dimension, Fact, PointInTime)
+    run_each(warehouse.spark, lambda table: warehouse.catch_up(table, partial(update, table)), tables)
 
 
 def merge_star_table(
@@ -38,64 +39,72 @@ def merge_star_table(
     """Create or update one table from its vault rows. Knowing their `changes` limits the work to what they touch."""
     if isinstance(table, PointInTime):
         target.overwrite(point_in_time(vault, table))
-        return
-    changes = changes or {}
+    elif target.exists:
+        _update(target, table, vault, changes or {})
+    else:
+        _merge_checked(target, table, star.star_rows(vault, table))
+
+
+def _update(target: Table, table: Dimension | Fact, vault: star.VaultRows, changes: InputChanges) -> None:
     since = earliest_load(changes)
-    with _touched_part(table, vault, target.read_if_exists(), changes) as (vault, stored):
-        if isinstance(table, Dimension):
-            _merge_type2(target, table, star.dimension_periods(vault, table), stored, since)
-        elif table.history:
-            _merge_type2(target, table, star.fact_periods(vault, table, since), stored, since)
-        else:
-            _merge_current(target, table, star.current_facts(vault, table), stored)
+    with _touched_part(table, vault, target.read(), changes) as (touched, stored):
+        if not table.history:
+            _merge_checked(target, table, differences(star.current_facts(touched, table), stored, table.key))
+            return
+        with stashed(star.periods_of(touched, table, since)) as periods:
+            if since > target.head.last_load:
+                _merge_checked(target, table, star.type2_additions(periods, target.read(), table))
+            else:
+                _merge_checked(target, table, star.type2_corrections(periods, stored, table, since))
 
 
 @contextmanager
 def _touched_part(
-    table: Dimension | Fact, vault: star.VaultRows, stored: DataFrame | None, changes: InputChanges
-) -> Iterator[tuple[star.VaultRows, DataFrame | None]]:
+    table: Dimension | Fact, vault: star.VaultRows, stored: DataFrame, changes: InputChanges
+) -> Iterator[tuple[star.VaultRows, DataFrame]]:
     """The vault rows and stored rows that name a changed key.
 
     They are picked during the scan if the changed keys can be broadcast. Otherwise picking them would
     cost more shuffles than it saves, and all rows are taken.
     """
-    touched = [change.rows.select(*name.entity.key) for name, change in changes.items() if change.rows is not None]
-    if not touched or len(touched) < len(changes) or not all(map(fits_broadcast, touched)):
+    keys = _changed_keys(changes)
+    if not keys or not all(map(fits_broadcast, keys)):
         yield vault, stored
     elif isinstance(table, Dimension):
-        keys = [union_all(touched)]
-        yield {name: naming_any(rows, keys) for name, rows in vault.items()}, naming_any(stored, keys)
+        yield {upstream: naming_any(rows, keys) for upstream, rows in vault.items()}, naming_any(stored, keys)
     else:
-        with stashed(naming_any(vault[table.link].select(*table.key, "load_ts"), touched)) as links:
-            satellites = {name: narrow_to_batch(vault[name], links, name.key) for name in table.columns}
-            yield {table.link: links, **satellites}, naming_any(stored, touched)
+        with stashed(naming_any(vault[table.link].select(*table.key, "load_ts"), keys)) as links:
+            satellites = {each: narrow_to_batch(vault[each], links, each.key) for each in table.columns}
+            yield {table.link: links, **satellites}, naming_any(stored, keys)
 
 
-def _merge_type2(
-    target: Table, table: Dimension | Fact, periods: DataFrame, stored: DataFrame | None, since: datetime
-) -> None:
-    changes = star.type2_rows(periods, table) if stored is None else star.type2_changes(periods, stored, table, since)
+def _changed_keys(changes: InputChanges) -> list[DataFrame]:
+    """The changed keys of each entity; nothing if any table cannot say which of its rows changed."""
+    if any(change.rows is None for change in changes.values()):
+        return []
+    by_entity: dict[tuple[str, ...], list[DataFrame]] = {}
+    for table, change in changes.items():
+        by_entity.setdefault(table.entity.key, []).append(change.rows.select(*table.entity.key))
+    return [union_all(parts) for parts in by_entity.values()]
+
+
+def _merge_checked(target: Table, table: Dimension | Fact, changes: DataFrame) -> None:
+    """Apply a change set unless it gives a key two current rows, and keep surrogate keys unique."""
+    published = target.read_if_exists()
     with target.draft("MERGE") as draft:
-        if not draft.add(changes, [*table.key, "active_since"]):
+        if not draft.add(changes, star.row_key(table)):
             return
 
         def rivals(key: Sequence[str]) -> DataFrame:
-            return draft.read() if stored is None else narrow_to_batch(draft.read(), draft.last_written(), key)
-
-        _, clash = run_all(
-            target.spark,
-            lambda: _require_grain(rivals(table.key).where("current_ver = 1"), table),
-            lambda: first_finding(star.repeated(rivals(["surrogate_key"]), ["surrogate_key"])),
-        )
-        while clash:
-            clash = draft.add(star.rekeyed(draft.read(), target.read_if_exists(), table))
+            return draft.read() if published is None else narrow_to_batch(draft.read(), draft.last_written(), key)
 
+        def check_grain() -> None:
+            current = rivals(table.key).where("current_ver = 1") if table.history else draft.last_written()
+            require_none(star.repeated(current, table.key), f"{table.name} would have two current rows for one key")
 
-def _merge_current(target: Table, fact: Fact, wanted: DataFrame, stored: DataFrame | None) -> None:
-    with target.draft("MERGE") as draft:
-        if draft.add(differences(wanted, stored, fact.key), fact.key):
-            _require_grain(draft.last_written(), fact)
-
+        def keys_clash() -> bool:
+            return table.history and bool(first_finding(star.repeated(rivals(["surrogate_key"]), ["surrogate_key"])))
 
-def _require_grain(current: DataFrame, table: Dimension | Fact) -> None:
-    require_none(star.repeated(current, table.key), f"{table.name} would have two current rows for one key")
+        _, clash = run_all(target.spark, check_grain, keys_clash)
+        while clash:
+            clash = draft.add(star.rekeyed(draft.read(), published, table))

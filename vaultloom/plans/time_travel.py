@@ -16,7 +16,8 @@ from vaultloom.operators.joins import lookup, union_all
 from vaultloom.operators.merge import differences, net_changes
 from vaultloom.operators.star import as_known_at
 from vaultloom.plans.warehouse import Warehouse
-from vaultloom.sources.table import BATCH, Table
+from vaultloom.sources.batches import BATCH
+from vaultloom.sources.table import Table
 
 
 def log_versions(warehouse: Warehouse, log: VersionLog, rows: DataFrame, since: datetime = datetime.min) -> None:

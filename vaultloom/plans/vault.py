@@ -5,13 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from vaultloom.model import Entity, Source, VaultTable, VersionLog
+from vaultloom.model import Entity, Satellite, Source, VaultTable, VersionLog
 from vaultloom.operators.joins import narrow_to_batch
 from vaultloom.operators.staging import stage
 from vaultloom.operators.vault import corrections, new_rows, shared_hub_changes
+from vaultloom.plans.erasure import honour_erasures
 from vaultloom.plans.time_travel import log_versions
-from vaultloom.plans.warehouse import InputChanges, Warehouse, earliest_load
+from vaultloom.plans.warehouse import InputChanges, Warehouse, earliest_load, has_history_from
 from vaultloom.session import run_each
+from vaultloom.sources.table import Changes
 
 
 class LoadStopped(Exception):
@@ -38,14 +40,15 @@ def load_vault(warehouse: Warehouse, stop_before: Callable[[VaultTable], bool] =
 def merge_into_vault(warehouse: Warehouse, deliveries: Mapping[Source, DataFrame]) -> None:
     """Mask extracts and merge them insert-only, without keeping raw tables.
 
-    This is for sources whose loads come whole and in order; repeating a load is harmless. Late rows
-    cannot be fitted in without the raw history and belong in `load_vault`.
+    This is for sources whose loads come whole and in order; repeating a load is harmless. A late row
+    that contradicts a satellite is an error: fitting it in takes the raw history, and so `load_vault`.
     """
+    staged = _admitted(warehouse, deliveries)
+
     def load(table: VaultTable) -> None:
-        rows = stage(deliveries[table.source], table.source)
-        _insert(warehouse, table, rows)
+        _insert(warehouse, table, staged[table.source])
         for log in _version_logs(warehouse, table):
-            log_versions(warehouse, log, rows)
+            log_versions(warehouse, log, staged[table.source])
 
     tables = [table for table in warehouse.model.of_kind(VaultTable) if table.source in deliveries]
     run_each(warehouse.spark, load, tables)
@@ -55,25 +58,44 @@ def merge_shared_hub(warehouse: Warehouse, name: str, entity: Entity, deliveries
     """Merge an entity's keys from any sources into one hub. Ties go to the source that the model lists first."""
     target = warehouse.table(name)
     precedence = [source.record_source for source in warehouse.model.of_kind(Source)]
-    target.merge(shared_hub_changes(deliveries, target.read_if_exists(), entity, precedence), entity.key)
+    changes = shared_hub_changes(_admitted(warehouse, deliveries), target.read_if_exists(), entity, precedence)
+    target.merge(changes, entity.key)
+
+
+def _admitted(warehouse: Warehouse, deliveries: Mapping[Source, DataFrame]) -> dict[Source, DataFrame]:
+    return {source: honour_erasures(warehouse, source, stage(rows, source)) for source, rows in deliveries.items()}
 
 
 def _update(warehouse: Warehouse, table: VaultTable, changes: InputChanges) -> None:
-    target, change = warehouse.table(table), changes.get(table.source)
-    if change is None:
-        _insert(warehouse, table, warehouse.read(table.source))
-    elif change.in_order and change.since > target.head.last_load:
+    change = changes.get(table.source)
+    if change and _needs_correction(warehouse, table, change):
+        _correct(warehouse, table, change)
+    elif change and change.rows is not None:
         _insert(warehouse, table, change.rows)
     else:
-        raw, stored = warehouse.read(table.source), target.read()
-        if change.rows is not None:
-            raw, stored = (narrow_to_batch(rows, change.rows, table.entity.key) for rows in (raw, stored))
-        target.merge(corrections(raw, stored, table, change.since), table.row_key)
+        _insert(warehouse, table, warehouse.read(table.source))
+
+
+def _needs_correction(warehouse: Warehouse, table: VaultTable, change: Changes) -> bool:
+    """Stored rows are revised if raw rows were taken back or, for a satellite, came late.
+
+    That is never done from a raw table that has forgotten rows, or the vault would forget them too.
+    """
+    is_late = not change.in_order or change.since <= warehouse.table(table).head.last_load
+    is_affected = change.rows is None or (is_late and isinstance(table, Satellite))
+    return is_affected and has_history_from(warehouse.table(table.source), change.since)
+
+
+def _correct(warehouse: Warehouse, table: VaultTable, change: Changes) -> None:
+    raw, stored = warehouse.read(table.source), warehouse.read(table)
+    if change.rows is not None:
+        raw, stored = (narrow_to_batch(rows, change.rows, table.entity.key) for rows in (raw, stored))
+    warehouse.table(table).merge(corrections(raw, stored, table, change.since), table.row_key)
 
 
 def _insert(warehouse: Warehouse, table: VaultTable, rows: DataFrame) -> None:
     target = warehouse.table(table)
-    target.merge(new_rows(rows, target.read_if_exists(), table), table.row_key)
+    target.merge(new_rows(rows, target.read_if_exists(), table, target.head.last_load), table.row_key)
 
 
 def _update_log(warehouse: Warehouse, log: VersionLog, changes: InputChanges) -> None:

@@ -15,6 +15,14 @@ log = logging.getLogger(__name__)
 
 type InputChanges = Mapping[Declared, Changes]
 
+# The mark by which a raw table says that it no longer has all rows of the loads before some time.
+COMPLETE_FROM = "complete_from"
+
+
+def has_history_from(raw: Table, load: datetime) -> bool:
+    """Whether a raw table still has every row that was delivered for this load and the later ones."""
+    return raw.head.marks.get(COMPLETE_FROM, "") <= str(load)
+
 
 def earliest_load(changes: InputChanges) -> datetime:
     """The first load that the changes touch. Without any, a table is built from the beginning."""

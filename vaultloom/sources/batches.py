@@ -1,0 +1,119 @@
+"""Writing and reading the Parquet folders of one table, each named `_batch=<name>` and written once.
+
+On a cluster, tables that are merged into are bucketed by their key. A merge then shuffles the new rows
+only, and the stored ones are read in place. Spark knows about buckets through its catalog alone, so
+such a table gets an external entry in the database `vaultloom`, which is made again wherever it is missing.
+"""
+
+import hashlib
+import threading
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from vaultloom.operators.joins import with_missing_columns
+from vaultloom.session import is_local, shuffle_partitions
+from vaultloom.sources.filesystem import Folder, OwnFolder
+
+BATCH = "_batch"
+BUCKETS_SETTING = "spark.vaultloom.buckets"
+CATALOG_DATABASE = "vaultloom"
+# Hex hashes make up most of a vault. The fastest level of zstd halves them; snappy does not shrink them at all.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
+
+def buckets_for_new_table(spark: SparkSession) -> int:
+    """The setting, or else one per shuffle partition. On one machine a shuffle costs less than the extra files."""
+    return int(spark.conf.get(BUCKETS_SETTING, "0" if is_local(spark) else str(shuffle_partitions(spark))))
+
+
+def sql_text(text: str) -> str:
+    """A string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The type of each column, and the columns that the files are bucketed by if `n_buckets` is not 0."""
+
+    columns: Mapping[str, str]
+    bucket_key: Sequence[str] = field(default_factory=list)
+    n_buckets: int = 0
+
+
+class BatchFolders:
+    """The folders of one table. It is up to the caller to know which of them are complete and count."""
+
+    def __init__(self, spark: SparkSession, path: str, table_name: str) -> None:
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._table_name = table_name
+        self._own: dict[str, OwnFolder] = {}
+        self._catalog_lock = threading.Lock()
+
+    def names(self) -> list[str]:
+        return [name.removeprefix(f"{BATCH}=") for name in self._folder.names() if name.startswith(f"{BATCH}=")]
+
+    def path_of(self, name: str) -> str:
+        return f"{self._folder.path}/{BATCH}={name}"
+
+    def read(self, layout: Layout, names: Sequence[str]) -> DataFrame:
+        """The rows of some folders, with the folder's name as `_batch`."""
+        if layout.n_buckets:
+            rows = self._spark.table(self._catalog_entry(layout, names))
+            return rows.where(F.col(BATCH).isin(*names)).select(*layout.columns, BATCH)
+        reader = self._spark.read.schema(_column_list({**layout.columns, BATCH: "string"}))
+        return reader.option("basePath", self._folder.path).parquet(*map(self.path_of, names))
+
+    def sql_name(self, layout: Layout, names: Sequence[str]) -> str:
+        """What to put after FROM to read these folders and any that are added later."""
+        return self._catalog_entry(layout, names) if layout.n_buckets else f"parquet.`{self._folder.path}`"
+
+    def write(self, layout: Layout, rows: DataFrame, prefix: str, metrics: Sequence[Column]) -> tuple[str, dict]:
+        """Write a new folder. Returns its name, and the values of the aggregates in `metrics` over its rows."""
+        folder = self._folder.new_subfolder(f"{BATCH}={prefix}")
+        name = folder.path.rpartition("=")[2]
+        self._own[name] = folder
+        # Rows are observed in the last stage, where a task that has to run again is still counted once.
+        observation = Observation()
+        if layout.n_buckets:
+            entry = self._catalog_entry(layout, [])
+            placed = rows.repartition(layout.n_buckets, *layout.bucket_key).observe(observation, *metrics)
+            complete = with_missing_columns(placed, layout.columns).withColumn(BATCH, F.lit(name))
+            complete.select(*self._spark.table(entry).columns).write.insertInto(entry)
+        else:
+            rows.observe(observation, *metrics).write.options(**PARQUET_OPTIONS).parquet(folder.path)
+        return name, observation.get
+
+    def remove_if_own(self, name: str) -> None:
+        """Remove a folder if this run wrote it."""
+        if name in self._own:
+            self._own.pop(name).remove()
+
+    def _catalog_entry(self, layout: Layout, names: Sequence[str]) -> str:
+        """Make sure that the catalog has the table with these columns and folders, and return its name there."""
+        spark, key = self._spark, ", ".join(f"`{name}`" for name in layout.bucket_key)
+        clauses = f"""
+            USING parquet OPTIONS ({", ".join(f"'{option}' = '{value}'" for option, value in PARQUET_OPTIONS.items())})
+            PARTITIONED BY ({BATCH} string)
+            CLUSTERED BY ({key}) SORTED BY ({key}) INTO {layout.n_buckets} BUCKETS
+            LOCATION {sql_text(self._folder.path)}
+        """
+        digest = hashlib.sha256(f"{self._folder.path} {key} {layout.n_buckets}".encode()).hexdigest()
+        entry = f"{CATALOG_DATABASE}.`{self._table_name}_{digest[:16]}`"
+        with self._catalog_lock:
+            if not spark.catalog.tableExists(entry):
+                spark.sql(f"CREATE DATABASE IF NOT EXISTS {CATALOG_DATABASE}")
+                spark.sql(f"CREATE TABLE IF NOT EXISTS {entry} ({_column_list(layout.columns)}) {clauses}")
+            known = spark.table(entry).columns
+            if added := {name: kind for name, kind in layout.columns.items() if name not in known}:
+                spark.sql(f"ALTER TABLE {entry} ADD COLUMNS ({_column_list(added)})")
+            if partitions := " ".join(f"PARTITION ({BATCH} = '{name}')" for name in names):
+                spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {partitions}")
+        return entry
+
+
+def _column_list(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

@@ -18,27 +18,28 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultloom.functions.instants import utc_now
-from vaultloom.operators.joins import same_key
 from vaultloom.operators.merge import CHANGE, DELETE, INSERT, UPDATE
-from vaultloom.sources.filesystem import Folder, Journal, OwnFolder
+from vaultloom.sources.batches import BATCH, BatchFolders, Layout, buckets_for_new_table
+from vaultloom.sources.filesystem import Folder, Journal
 
 log = logging.getLogger(__name__)
 
-BATCH = "_batch"
+type Marks = Mapping[str, int | str]
+
+# The columns that say which load a row belongs to: the second in type 2 tables, the first in all others.
+LOAD_COLUMNS = ("load_ts", "active_since")
 BEGINNING = str(datetime.min)
 # A table is rewritten without its hidden rows once they exceed this share of the visible ones.
 MAX_HIDDEN_SHARE = 0.5
-# Hex hashes make up most of a vault. The fastest level of zstd halves them; snappy does not shrink them at all.
-PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One write: its row counts, and the range of its `load_ts` if the table has that column."""
+    """One write: its row counts, and the range of loads that its rows belong to."""
 
     name: str
     n_inserted: int
@@ -66,10 +67,11 @@ class Snapshot:
     written_at: str = ""
     columns: dict[str, str] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
+    n_buckets: int = 0
     batches: list[Batch] = field(default_factory=list)
     changed_since: str | None = None
     oldest: int = 0
-    marks: dict[str, int | str] = field(default_factory=dict)
+    marks: Marks = field(default_factory=dict)
 
     @property
     def n_rows(self) -> int:
@@ -83,6 +85,26 @@ class Snapshot:
     def last_load(self) -> datetime:
         return datetime.fromisoformat(max((batch.last_load for batch in self.batches), default=BEGINNING))
 
+    @property
+    def layout(self) -> Layout:
+        """All rows of a business key share a bucket, whatever their load."""
+        bucket_key = [name for name in self.key if name not in LOAD_COLUMNS]
+        return Layout({**self.columns, CHANGE: "string"}, bucket_key, self.n_buckets if bucket_key else 0)
+
+    @property
+    def hides(self) -> str:
+        """In SQL, that the row `new` hides the row `old`.
+
+        An equality on the load would become part of the join key, and Spark would no longer use the buckets.
+        """
+        tests = [
+            f"old.{name} BETWEEN new.{name} AND new.{name}"
+            if self.layout.n_buckets and name in LOAD_COLUMNS
+            else f"old.`{name}` = new.`{name}`"
+            for name in self.key
+        ]
+        return " AND ".join([f"old.{BATCH} < new.{BATCH}", *tests])
+
     def batches_between(self, first: datetime, last: datetime) -> list[Batch]:
         """The batches that may hold loads from `first` to `last`."""
         return [batch for batch in self.batches if batch.first_load <= str(last) and str(first) <= batch.last_load]
@@ -102,15 +124,16 @@ class Changes:
 
 
 class Table:
+    """The table in a folder. It comes into being with its first write."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self.name = self.path.rpartition("/")[2]
-        self._data = Folder(spark, f"{self.path}/data")
+        self.folders = BatchFolders(spark, f"{self.path}/data", self.name)
         self._journal = Journal(Folder(spark, f"{self.path}/snapshots"))
         self._head = Snapshot()
-        self._written: dict[str, OwnFolder] = {}
 
     @property
     def head(self) -> Snapshot:
@@ -143,21 +166,17 @@ class Table:
         return self.read() if self.exists else None
 
     def rows_of(self, snapshot: Snapshot) -> DataFrame:
+        """The rows of a snapshot's batches that no later one of them hides."""
         rows = self.scan(snapshot, snapshot.batches)
         if hiding := [batch for batch in snapshot.batches if batch.n_hiding]:
             later = self.scan(snapshot, hiding).where(F.col(CHANGE) != INSERT).select(*snapshot.key, BATCH)
-            hides = same_key(snapshot.key) & F.expr(f"old.{BATCH} < new.{BATCH}")
-            rows = rows.where(F.col(CHANGE) != DELETE).alias("old").join(later.alias("new"), hides, "left_anti")
+            written = rows.where(F.col(CHANGE) != DELETE)
+            rows = written.alias("old").join(later.alias("new"), F.expr(snapshot.hides), "left_anti")
         return rows.drop(CHANGE, BATCH)
 
     def scan(self, snapshot: Snapshot, batches: Sequence[Batch]) -> DataFrame:
         """The rows of some batches as written, with their kind of change and their batch."""
-        columns = {**snapshot.columns, CHANGE: "string", BATCH: "string"}
-        reader = self.spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
-        return reader.option("basePath", self._data.path).parquet(*[self.folder_of(batch) for batch in batches])
-
-    def folder_of(self, batch: Batch) -> str:
-        return f"{self._data.path}/{BATCH}={batch.name}"
+        return self.folders.read(snapshot.layout, [batch.name for batch in batches])
 
     def changes_after(self, number: int) -> Changes | None:
         """What a reader that has seen snapshot `number` is missing; None if nothing."""
@@ -172,17 +191,17 @@ class Table:
         added = [batch for old, new in steps for batch in new.batches[len(old.batches) :]]
         return Changes(since, self.scan(head, added), in_order=since > chain[0].last_load)
 
-    def append(self, rows: DataFrame, marks: Mapping[str, int | str] | None = None) -> None:
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows, widening the table by their new columns. Without rows an existing table stays as it is."""
         with self.draft("APPEND", marks) as draft:
             draft.add(rows)
 
-    def merge(self, changes: DataFrame, key: Sequence[str], marks: Mapping[str, int | str] | None = None) -> None:
-        """Apply a change set from `operators.merge` to a table that has one row per key."""
+    def merge(self, changes: DataFrame, key: Sequence[str], marks: Marks | None = None) -> None:
+        """Apply a change set from `operators.merge` to a table that has one row per key, none of it null."""
         with self.draft("MERGE", marks) as draft:
             draft.add(changes, key)
 
-    def overwrite(self, rows: DataFrame, marks: Mapping[str, int | str] | None = None) -> None:
+    def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Replace rows and schema. The replaced snapshot stays readable."""
         with self.draft("OVERWRITE", marks) as draft:
             draft.clear()
@@ -207,49 +226,29 @@ class Table:
         head = self.head
         if head.oldest < head.number:
             number = head.number + 1
-            self.commit(replace(head, number=number, oldest=number, operation="EXPIRE", changed_since=None))
+            self._publish(replace(head, number=number, oldest=number, operation="EXPIRE", changed_since=None))
         live = {batch.name for batch in head.batches}
-        for name in self._written.keys() - live:
-            self.discard(name)
-        folders = [name for name in self._data.names() if name.removeprefix(f"{BATCH}=") not in live]
-        return [f"{self._data.path}/{name}" for name in folders]
+        for name in set(self.folders.names()) - live:
+            self.folders.remove_if_own(name)
+        return [self.folders.path_of(name) for name in self.folders.names() if name not in live]
 
     @contextmanager
-    def draft(self, operation: str, marks: Mapping[str, int | str] | None = None) -> Iterator[Draft]:
+    def draft(self, operation: str, marks: Marks | None = None) -> Iterator[Draft]:
         """Collect writes that become visible together when the block ends, or not at all if it raises."""
         head = self.head
         if head.number < 0 and set(self._folder.names()) - {"data", "snapshots"}:
             raise FileExistsError(f"{self.path} holds data that is not a table of this warehouse")
         marks = {**head.marks, **(marks or {})}
-        draft = Draft(self, replace(head, number=head.number + 1, operation=operation, changed_since=None, marks=marks))
-        yield draft
-        result = draft.snapshot
+        result = replace(head, number=head.number + 1, operation=operation, changed_since=None, marks=marks)
+        yield Draft(self, result)
         if (result.batches, result.columns) == (head.batches, head.columns):
             log.info("%s: nothing new, not written", self.name)
             return
-        self.commit(result)
+        self._publish(result)
         if result.n_hidden > MAX_HIDDEN_SHARE * result.n_rows:
             self.compact()
 
-    def write_batch(self, rows: DataFrame, prefix: str) -> Batch:
-        """Write a change set to a new folder that no snapshot lists yet, counting its rows on the way."""
-        folder = self._data.new_subfolder(f"{BATCH}={prefix}")
-        name = folder.path.rpartition("=")[2]
-        self._written[name] = folder
-        load = "load_ts" if "load_ts" in rows.columns else "NULL"
-        counts = [F.expr(f"count_if({CHANGE} = '{kind}') AS `{kind}`") for kind in (INSERT, UPDATE, DELETE)]
-        bounds = [F.expr(f"CAST({end}({load}) AS string) AS {end}") for end in ("min", "max")]
-        observation = Observation()
-        rows.observe(observation, *counts, *bounds).write.options(**PARQUET_OPTIONS).parquet(folder.path)
-        seen = observation.get
-        first, last = (str(datetime.fromisoformat(seen[end] or BEGINNING)) for end in ("min", "max"))
-        return Batch(name, seen[INSERT], seen[UPDATE], seen[DELETE], first, last)
-
-    def discard(self, batch_name: str) -> None:
-        """Remove a batch that this run wrote."""
-        self._written.pop(batch_name).remove()
-
-    def commit(self, snapshot: Snapshot) -> None:
+    def _publish(self, snapshot: Snapshot) -> None:
         snapshot.written_at = str(utc_now())
         self._journal.write(snapshot.number, asdict(snapshot))
         self._head = snapshot
@@ -273,6 +272,8 @@ class Draft:
 
     def add(self, rows: DataFrame, key: Sequence[str] = ()) -> bool:
         """Add plain rows, or a change set over `key`. Returns whether there were any."""
+        if key and not self.snapshot.batches:
+            self.snapshot.n_buckets = buckets_for_new_table(self._table.spark)
         self.snapshot.key = list(key) or self.snapshot.key
         batch = self._write(rows)
         if batch is not None:
@@ -280,7 +281,7 @@ class Draft:
         return batch is not None
 
     def clear(self) -> None:
-        self.snapshot.batches, self.snapshot.columns, self.snapshot.key = [], {}, []
+        self.snapshot.batches, self.snapshot.columns, self.snapshot.key, self.snapshot.n_buckets = [], {}, [], 0
 
     def rewrite(self, transform: Callable[[DataFrame], DataFrame], batches: Sequence[Batch]) -> None:
         """Replace batches by their transformed rows. Batches that hide one another's rows go together."""
@@ -301,12 +302,21 @@ class Draft:
         if retyped := [name for name, kind in columns.items() if snapshot.columns.get(name, kind) != kind]:
             raise TypeError(f"{self._table.name} stores other types in: {', '.join(retyped)}")
         snapshot.columns = {**snapshot.columns, **columns}
-        changes = rows if CHANGE in rows.columns else rows.withColumn(CHANGE, F.lit(INSERT))
-        batch = self._table.write_batch(changes, f"s{snapshot.number:08d}-{self._n_writes:03d}")
-        self._n_writes += 1
+        batch = self._write_counted(rows if CHANGE in rows.columns else rows.withColumn(CHANGE, F.lit(INSERT)))
         is_empty = batch.n_inserted + batch.n_hiding == 0
         if is_empty and snapshot.batches:
-            self._table.discard(batch.name)
+            self._table.folders.remove_if_own(batch.name)
         else:
             snapshot.batches = [*snapshot.batches, batch]
         return None if is_empty else batch
+
+    def _write_counted(self, changes: DataFrame) -> Batch:
+        load = next((name for name in LOAD_COLUMNS if name in changes.columns), "NULL")
+        counts = [F.expr(f"count_if({CHANGE} = '{kind}') AS `{kind}`") for kind in (INSERT, UPDATE, DELETE)]
+        bounds = [F.expr(f"CAST({end}({load}) AS string) AS {end}") for end in ("min", "max")]
+        # Names sort in the order of writing, which is how a later row is told from an earlier one.
+        prefix = f"s{self.snapshot.number:08d}-{self._n_writes:03d}"
+        self._n_writes += 1
+        name, seen = self._table.folders.write(self.snapshot.layout, changes, prefix, [*counts, *bounds])
+        first, last = (str(datetime.fromisoformat(seen[end] or BEGINNING)) for end in ("min", "max"))
+        return Batch(name, seen[INSERT], seen[UPDATE], seen[DELETE], first, last)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vaultloom.operators.history import latest
 from vaultloom.operators.joins import union_all
-from vaultloom.operators.merge import differences, upserts
+from vaultloom.operators.merge import upserts
 from vaultloom.plans.warehouse import Warehouse
 from vaultloom.shop import ORDER
 from vaultloom.sources.table import Table
@@ -39,12 +39,11 @@ def follow_daily_orders(warehouse: Warehouse, orders: DataFrame, interval: str |
 
 
 def _update_report(report: Table, newer: DataFrame, before: DataFrame | None, batch: MicroBatch) -> None:
-    stored = report.read_if_exists()
     parts = [_figures(newer, sign=1)]
     if before is not None:
-        parts += [_figures(before.join(newer, "order_id", "left_semi"), sign=-1), stored]
+        parts += [_figures(before.join(newer, "order_id", "left_semi"), sign=-1), report.read()]
     days = union_all(parts).groupBy("order_date").agg(*[F.sum(name).alias(name) for name in FIGURES])
-    report.merge(differences(days.where("n_orders > 0"), stored, ["order_date"]), ["order_date"], batch.marks)
+    report.overwrite(days.where("n_orders > 0"), batch.marks)
 
 
 def _figures(orders: DataFrame, sign: int) -> DataFrame:
