@@ -1,4 +1,7 @@
-"""Small delivery tables crowded with awkward values. All names, addresses and damaged lines are made up for the tests."""
+"""Small delivery tables crowded with awkward values.
+
+All names, addresses and damaged lines are made up for the tests.
+"""
 
 import random
 from datetime import date, datetime, timedelta
@@ -35,7 +38,8 @@ CUSTOMER_IDS = [*ODD_IDS, *(f"C{n}" for n in range(24)), *["C0"] * 12]
 PRODUCT_IDS = [*ODD_IDS, *(f"P{n}" for n in range(12)), *["P0"] * 8]
 ORDER_IDS = [*ODD_IDS, *(f"O{n}" for n in range(110)), *["O0"] * 40]
 RETURN_IDS = [*ODD_IDS, *(f"R{n}" for n in range(50)), *["R0"] * 20]
-DAYS = [None, date(1970, 1, 1), date(2052, 1, 1), date(2024, 12, 5), date(2025, 3, 3), date(2025, 4, 2), date(2025, 4, 3)]
+DAYS = [None, date(1970, 1, 1), date(2052, 1, 1), date(2024, 12, 5)]
+DAYS += [date(2025, 3, 3), date(2025, 4, 2), date(2025, 4, 3)]
 DAYS += [date(2025, 8, 20) + timedelta(days=6 * n) for n in range(13)]
 AMOUNTS = [None, 0.0, -0.0, float("nan"), 99999999.99, -3.5, 0.001, 0.002, 12.5, 12.5, 12.5]
 VALUES = {
@@ -55,9 +59,11 @@ VALUES = {
     "refund_amount": AMOUNTS,
     "reason": [None, "", "  ", "Broken", " broken ", "\tBroken", "ÉCHANGE", "x" * 5000],
 }
+LONG_CELL = '"' + 'x""' * 9000 + '"'
+ODD_DATES = ["2024-02-29", "", "2025-02-29", "2025-1-3", "0000-01-01", "0001-01-01", " 2025-01-31"]
 CSV_CELLS = {
-    "string": ["K1", "K1", "K2", "K2", "K3", '"K1"', "", '""', " ", '"a,b"', '"say ""hi"""', "a\\", "é", '"' + 'x""' * 9000 + '"'],
-    "date": ["2025-01-31"] * 12 + ["2024-02-29", "", "2025-02-29", "2025-1-3", "0000-01-01", "0001-01-01", " 2025-01-31"],
+    "string": ["K1", "K1", "K2", "K2", "K3", '"K1"', "", '""', " ", '"a,b"', '"say ""hi"""', "a\\", "é", LONG_CELL],
+    "date": ["2025-01-31"] * 12 + ODD_DATES,
     "int": ["3"] * 12 + ["-0", "007", "", '"4"', "-2147483648", "2147483648", "+1", "1.0", "\u0663"],
     "double": ["2.5"] * 12 + ["-1", "", "1e3", ".5", "5.", "NaN", "99999999999"],
 }
@@ -79,13 +85,20 @@ def odd_tables(seed: int = 0) -> dict[str, pa.Table]:
         "extract_files": _files(draw),
         "privacy_requests": _requests(),
         "reference_dates": pa.table(
-            {"ref_ts": [datetime(2020, 1, 1), LOADS[1], LOADS[1], datetime(2025, 10, 1)], "occasion": ["a", None, "b", "c"]}
+            {
+                "ref_ts": [datetime(2020, 1, 1), LOADS[1], LOADS[1], datetime(2025, 10, 1)],
+                "occasion": ["a", None, "b", "c"],
+            }
         ),
         "orders": pa.table({"o_orderkey": [1, 2, 12], "o_totalprice": [1.5, None, float("nan")]}),
         "part": pa.table({"p_partkey": [1, 23], "p_name": ["bolt", None]}),
         "supplier": pa.table({"s_suppkey": [-3, 3], "s_name": ["a", "b"]}),
         "lineitem": pa.table(
-            {"l_orderkey": [1, 1, 1, 1, 12, 9], "l_partkey": [23, 23, None, 3, 3, 1], "l_suppkey": [3, 3, 3, None, 3, -3]}
+            {
+                "l_orderkey": [1, 1, 1, 1, 12, 9],
+                "l_partkey": [23, 23, None, 3, 3, 1],
+                "l_suppkey": [3, 3, 3, None, 3, -3],
+            }
         ),
     }
 
@@ -140,7 +153,8 @@ def _files(draw: random.Random) -> pa.Table:
 
 def _file_text(draw: random.Random, source: Source) -> str:
     columns = [(field.header, field.type) for field in source.fields if draw.random() < 0.9]
-    extras = [("LoyaltyTier", "string"), ("LoyaltyPoints", "int"), ("email", "string"), (source.fields[0].header, "string")]
+    extras = [("LoyaltyTier", "string"), ("LoyaltyPoints", "int"), ("email", "string")]
+    extras += [(source.fields[0].header, "string")]
     columns += draw.sample(extras, draw.randrange(3))
     draw.shuffle(columns)
     header = ",".join(name for name, _ in columns)
@@ -152,8 +166,9 @@ def _file_text(draw: random.Random, source: Source) -> str:
 
 
 def _requests() -> pa.Table:
-    asked = [("C3", "delete"), ("C3", "nullify"), ("C17", "delete"), ("", "delete"), (None, "delete"), ("C23", "delete")]
-    asked += [("C0", "nullify"), ("C5", "nullify"), ("C6", "DELETE"), ("C7", None), ("C0", "access"), ("nobody", "access")]
+    asked = [("C3", "delete"), ("C3", "nullify"), ("C17", "delete"), ("", "delete"), (None, "delete")]
+    asked += [("C23", "delete"), ("C0", "nullify"), ("C5", "nullify"), ("C6", "DELETE"), ("C7", None)]
+    asked += [("C0", "access"), ("nobody", "access")]
     rows = [
         {"request_id": number, "customer_id": subject, "requested_at": LOADS[number % len(LOADS)], "request_kind": kind}
         for number, (subject, kind) in enumerate(asked)

@@ -20,6 +20,7 @@ from vaultloom.model import Source
 from vaultloom.plans.warehouse import Warehouse
 from vaultloom.queries.definitions import statement
 from vaultloom.sources.batches import BUCKETS_SETTING
+from vaultloom.sources.extracts import extract_schema
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # The plans that large tables get: nothing is small enough to broadcast, and tables are bucketed.
@@ -48,7 +49,7 @@ def extracts(spark: SparkSession, source: Source, *rows: tuple, first_row_id: in
         {"row_id": row_id, "load_ts": week(number), "arrived_at": week(number), **dict(zip(source.columns, values))}
         for row_id, (number, *values) in enumerate(rows, first_row_id)
     ]
-    return spark.createDataFrame(extract_rows(source, records))
+    return spark.createDataFrame(extract_rows(source, records), extract_schema(source))
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

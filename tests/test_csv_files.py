@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.odd_rows import odd_tables
 from tests.support import assert_same_rows, extracts, settings, tuples
 from vaultloom import shop
-from vaultloom.functions.csv_fields import split_fields, typed
+from vaultloom.functions.csv_fields import field_text, split_fields, typed
 from vaultloom.sources import csv_files
 from vaultloom.sources.extracts import read_file_table
 
@@ -29,14 +29,14 @@ def fields_by_the_book(line: str) -> list[str | None] | None:
 def test_every_short_line_is_split_as_the_standard_says(spark):
     lines = ["".join(letters) for n in range(1, 7) for letters in product('a", ', repeat=n)]
     rows = spark.createDataFrame([(line,) for line in lines], "line string")
-    found = dict(rows.select("line", split_fields(F.col("line"))).collect())
+    found = dict(rows.select("line", F.transform(split_fields(F.col("line")), field_text)).collect())
     assert found == {line: fields_by_the_book(line) for line in lines}
 
 
 def test_a_very_long_field_is_kept_whole(spark):
     text = 'say "hi", ' * 100_000
     rows = spark.createDataFrame([('1,"' + text.replace('"', '""') + '"',)], "line string")
-    assert rows.select(split_fields(F.col("line"))).first()[0] == ["1", text]
+    assert rows.select(F.transform(split_fields(F.col("line")), field_text)).first()[0] == ["1", text]
 
 
 @pytest.mark.parametrize(
@@ -86,6 +86,13 @@ def test_another_spelling_of_a_masked_column_is_not_taken_in(spark):
     assert [(field.name, field.header) for field in added] == [("loyalty_tier", "LoyaltyTier")]
 
 
+def test_two_spellings_of_an_added_column_are_two_columns(spark):
+    headers = spark.createDataFrame([(["Loyalty Tier", "LoyaltyTier", "loyaltyTier"],)], "header array<string>")
+    names = {field.header: field.name for field in csv_files.added_fields(headers, shop.CUSTOMERS)}
+    assert names["LoyaltyTier"] == "loyalty_tier"
+    assert len(set(names.values())) == 3
+
+
 def test_an_export_comes_back_unchanged(spark, tmp_path):
     texts = [" ", " a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n", "#a", "null", "﻿"]
     texts += ["\t", "a\0b", "\U0001f4e6", "long " * 50_000]

@@ -44,7 +44,8 @@ def test_risk_scores_odd_orders_without_looking_at_their_returns(spark, odd_fold
 
     tables = odd_tables()
     returns = tables["return_extracts"]
-    unlinked = pc.if_else(pc.is_in(returns["order_id"], scores["order_id"]), pa.scalar(None, pa.string()), returns["order_id"])
+    is_scored = pc.is_in(returns["order_id"], scores["order_id"])
+    unlinked = pc.if_else(is_scored, pa.scalar(None, pa.string()), returns["order_id"])
     tables["return_extracts"] = returns.drop_columns("order_id").append_column("order_id", unlinked)
     assert_same_rows(learning.return_risk_model(spark, write_tables(tables, tmp_path)), scores)
 
@@ -105,7 +106,11 @@ def test_walking_the_aisles_finds_the_top_of_the_full_ranking(spark, monkeypatch
     monkeypatch.setattr(recommendations, "BASKET_SIZE", 4)
     draw = np.random.default_rng(0)
     products = pd.DataFrame(
-        {"product_id": [f"P{n}" for n in range(90)], "n_orders": draw.integers(1, 9, 90), "aisle": draw.integers(0, 4, 90)}
+        {
+            "product_id": [f"P{n}" for n in range(90)],
+            "n_orders": draw.integers(1, 9, 90),
+            "aisle": draw.integers(0, 4, 90),
+        }
     )
     baskets = {f"C{size}": draw.choice(products.product_id, size, replace=False) for size in (1, 5, 40, 88, 90)}
     purchases = [(customer, str(product), 1) for customer, basket in baskets.items() for product in basket]

@@ -69,7 +69,8 @@ def test_rows_delivered_over_several_runs_give_the_tables_of_one_run(new_warehou
     is_recent = F.col("load_ts") >= instant(datetime(2025, 9, 1))
     run_number = F.when(F.col("row_id") % 9 == 0, 3).when(is_recent, 2).otherwise(1)
     for number in (1, 2, 3):
-        run_extracts(piecemeal, {source: rows.where(run_number == number) for source, rows in deliveries.items()}, append)
+        delivery = {source: rows.where(run_number == number) for source, rows in deliveries.items()}
+        run_extracts(piecemeal, delivery, append)
     assert_same_tables(piecemeal, at_once)
 
 

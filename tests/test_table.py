@@ -143,7 +143,7 @@ def test_snapshots_are_read_by_number_or_else_by_time(table, stock):
 def test_a_bucketed_table_needs_nothing_but_its_folder(spark, table, stock, like_a_cluster):
     turn_into(table, stock(**STEADY, a=1))
     turn_into(table, stock(**STEADY, a=2))
-    spark.sql(f"DROP TABLE {table.folders.sql_name(table.head.layout, [])}")
+    spark.sql(f"DROP TABLE {table.folders.in_catalog(table.head.layout, [])}")
     with settings(spark, {batches.BUCKETS_SETTING: "7"}):
         reopened = Table(spark, table.path)
         turn_into(reopened, stock(**STEADY, a=3))

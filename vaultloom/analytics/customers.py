@@ -1,4 +1,7 @@
-"""Reports on customers. Orders are reduced before they meet customers, so the guest account weighs no more than others."""
+"""Reports on customers.
+
+Orders are reduced before they meet customers, so the guest account weighs no more than any other.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -83,13 +83,12 @@ def sales_for_risk(state: ShopState) -> DataFrame:
 def _category_rates(training: DataFrame) -> DataFrame:
     overall = training.select((F.sum("label") + 1) / (F.count("*") + 2)).scalar()
     counts = training.groupBy("category_key").agg(F.sum("label").alias("returned"), F.count("*").alias("n_orders"))
-    return counts.withColumn("overall_rate", overall).selectExpr(
-        "category_key", "overall_rate", f"(returned + {PRIOR_ORDERS} * overall_rate) / (n_orders + {PRIOR_ORDERS}) AS rate"
-    )
+    rate = (F.col("returned") + PRIOR_ORDERS * F.col("overall_rate")) / (F.col("n_orders") + PRIOR_ORDERS)
+    return counts.withColumn("overall_rate", overall).select("category_key", "overall_rate", rate.alias("rate"))
 
 
 def _features(leave_own_out: bool) -> list[Column]:
-    """In training an order is taken out of its own product's and customer's record, or that would give its label away."""
+    """In training an order is taken out of its product's and customer's record, which would give its label away."""
     rate = F.col("rate")
 
     def excess(party: str) -> Column:

@@ -24,7 +24,8 @@ def return_rates(state: ShopState) -> DataFrame:
         F.sum("refunds").alias("refunds"),
     )
     products = state.current(PRODUCTS).select("product_id", "category").join(by_product, "product_id", "left")
-    return products.withColumns({name: F.zeroifnull(name) for name in ("n_orders", "n_returned", "n_returns", "refunds")})
+    zeros = {name: F.zeroifnull(name) for name in ("n_orders", "n_returned", "n_returns", "refunds")}
+    return products.withColumns(zeros)
 
 
 def reasons(state: ShopState) -> DataFrame:

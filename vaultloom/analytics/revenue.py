@@ -41,10 +41,12 @@ def restatement(state: ShopState, reported_at: datetime) -> DataFrame:
     prices = _then_and_now(state, PRODUCTS, ["price"], reported_at).selectExpr(
         "product_id", "`then`.price AS price_then", "now.price AS price_now"
     )
-    sides = orders.selectExpr(
-        "stack(2, false, `then`, true, now) AS (is_now, row)", "`then` IS NULL AS is_new"
-    ).where("row IS NOT NULL")
-    sales = lookup(sides.select("is_now", "is_new", "row.*"), prices, PRODUCTS.key, "left", profile=state.history(ORDERS))
+    sides = (
+        orders.selectExpr("order_id", "stack(2, false, `then`, true, now) AS (is_now, row)", "`then` IS NULL AS is_new")
+        .where("row IS NOT NULL")
+        .select("order_id", "is_now", "is_new", "row.*")
+    )
+    sales = lookup(sides, prices, PRODUCTS.key, "left", profile=state.history(ORDERS))
     is_now, quantity = F.col("is_now"), F.col("quantity")
     return sales.groupBy(month_of("order_date").alias("order_month")).agg(
         F.count_if(~is_now).alias("n_orders_then"),

@@ -51,9 +51,10 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_percent: float)
     Counting is done within each task first, where a frequent value shrinks to one row. That costs little
     more than a sketch would, and the counts come out exact.
     """
-    values = rows.select(*[F.col(name).cast("string") for name in columns]).unpivot([], None, "column_name", "key_value")
+    texts = rows.select(*[F.col(name).cast("string") for name in columns])
     return (
-        values.where("key_value IS NOT NULL")
+        texts.unpivot([], None, "column_name", "key_value")
+        .where("key_value IS NOT NULL")
         .groupBy("column_name", "key_value")
         .agg(F.count("*").alias("approx_rows"))
         .withColumn("total_rows", rows.select(F.count("*")).scalar())

@@ -14,7 +14,7 @@ NULL_TEXT = "\\N"
 def hash_key(rows: DataFrame, key: Sequence[str]) -> Column:
     """Lower-case hex SHA-256 of a business key; null if any part of the key is null."""
     if len(key) == 1:
-        return F.sha2(_as_text(key[0], rows.schema[key[0]].dataType), 256)
+        return F.sha2(as_text(key[0], rows.schema[key[0]].dataType), 256)
     return F.when(all_present(key), fingerprint(rows, key))
 
 
@@ -38,14 +38,7 @@ def all_present(columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
-def _spelled(name: str, data_type: DataType) -> Column:
-    text = _as_text(name, data_type)
-    if isinstance(data_type, StringType):
-        text = F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("|"), F.lit("\\|"))
-    return F.coalesce(text, F.lit(NULL_TEXT))
-
-
-def _as_text(name: str, data_type: DataType) -> Column:
+def as_text(name: str, data_type: DataType) -> Column:
     """The value's text, the same for 0.0 and -0.0 and in every session time zone."""
     value = F.col(name)
     if isinstance(data_type, DoubleType | FloatType):
@@ -53,3 +46,10 @@ def _as_text(name: str, data_type: DataType) -> Column:
     elif isinstance(data_type, TimestampType):
         value = F.unix_micros(value)
     return value.cast("string")
+
+
+def _spelled(name: str, data_type: DataType) -> Column:
+    text = as_text(name, data_type)
+    if isinstance(data_type, StringType):
+        text = F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("|"), F.lit("\\|"))
+    return F.coalesce(text, F.lit(NULL_TEXT))

@@ -102,6 +102,10 @@ class VaultTable:
     def inputs(self) -> tuple[Source]:
         return (self.source,)
 
+    def key_of(self, entity: Entity) -> tuple[str, ...]:
+        """What this table calls the key columns of an entity that it is about."""
+        return self.key
+
 
 @dataclass(frozen=True, eq=False)
 class Hub(VaultTable):
@@ -126,6 +130,9 @@ class Link(VaultTable):
         """The link's hash, which unlike the keys it stands for is never null."""
         return ("link_hk",)
 
+    def key_of(self, entity: Entity) -> tuple[str, ...]:
+        return next(member.key for member in self.entities if member.name == entity.name)
+
 
 @dataclass(frozen=True, eq=False)
 class Satellite(VaultTable):

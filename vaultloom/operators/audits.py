@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.functions.hashing import DELIMITER, all_present
-from vaultloom.model import Link, Satellite, Source
+from vaultloom.functions.hashing import DELIMITER, all_present, as_text
+from vaultloom.model import Hub, Link, Satellite, Source, VaultTable
 from vaultloom.operators import history
+from vaultloom.operators.joins import flag_known, gathered
+from vaultloom.operators.vault import VaultRows, hash_columns
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -18,19 +20,16 @@ class AuditError(Exception):
 
 def require_none(findings: DataFrame, message: str) -> None:
     """Stop with an error, quoting one finding, if there are any."""
-    if example := first_finding(findings):
-        raise AuditError(f"{message}, such as {example.asDict()}")
-
-
-def first_finding(findings: DataFrame) -> Row | None:
     # Findings are rare. Asking for the least takes one pass, where a bare limit would try ever more partitions.
-    return findings.orderBy(*findings.columns).first()
+    if example := findings.orderBy(*findings.columns).first():
+        raise AuditError(f"{message}, such as {example.asDict()}")
 
 
 def load_quality(rows: DataFrame, source: Source) -> DataFrame:
     """For each load: its rows, and how many lack a key, came late, repeat another or contradict another."""
     has_key = all_present(source.key)
-    variants = rows.groupBy("load_ts", *source.columns).agg(
+    by_key = gathered(rows, ["load_ts", *source.key])
+    variants = by_key.groupBy("load_ts", *source.columns).agg(
         F.count("*").alias("n_rows"), F.count_if(F.expr(f"arrived_at > load_ts + {LATE_AFTER}")).alias("n_late")
     )
     keys = variants.groupBy("load_ts", *source.key).agg(
@@ -46,13 +45,33 @@ def load_quality(rows: DataFrame, source: Source) -> DataFrame:
     )
 
 
+def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each column: how many values are null, distinct, blank or padded, and how often the commonest comes.
+
+    Only counts are reported, so the profile of a personal column gives nothing away.
+    """
+    schema = rows.schema
+    texts = rows.select(*[as_text(name, schema[name].dataType).alias(name) for name in columns])
+    values = texts.unpivot([], None, "column_name", "text").groupBy("column_name", "text").count()
+    text, n_rows = F.col("text"), F.col("count")
+    return values.groupBy("column_name").agg(
+        F.sum(n_rows).alias("n_rows"),
+        _sum_if(text.isNull(), n_rows).alias("n_null"),
+        F.count(text).alias("n_distinct"),
+        _sum_if(F.trim(text) == "", n_rows).alias("n_blank"),
+        _sum_if(~F.trim(text).isin("", text), n_rows).alias("n_padded"),
+        F.max(F.when(text.isNotNull(), n_rows).otherwise(0)).alias("n_commonest"),
+    )
+
+
 def repeated_grains(rows: DataFrame, link: Link, strict: bool = False) -> DataFrame:
     """The key combinations that one load delivers more than once; `conflicting` if their other values differ.
 
     With `strict`, any conflict is an error.
     """
     source = link.source
-    variants = rows.where(all_present(source.key)).groupBy("load_ts", *source.columns).count()
+    by_grain = gathered(rows.where(all_present(source.key)), [*link.key, "load_ts"])
+    variants = by_grain.groupBy("load_ts", *source.columns).count()
     repeats = (
         variants.groupBy(*link.key, "load_ts")
         .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_variants"))
@@ -91,5 +110,31 @@ def row_fates(staged: DataFrame, satellite: Satellite) -> DataFrame:
     )
 
 
+def broken_rules(vault: VaultRows, table: VaultTable, hubs: Sequence[Hub]) -> DataFrame:
+    """For each `rule` that a stored vault table should keep, how many of its `n_rows` break it (`n_broken`).
+
+    No key comes twice, every hash is that of the row's values, every version changes something, and
+    every key that a link or satellite names is in its hub.
+    """
+    stored, is_satellite = vault[table], isinstance(table, Satellite)
+    hashes = hash_columns(stored, table)
+    hashes_match = F.array(*hashes) == F.array(*hashes.values())
+    rows = stored.select(*table.key, "load_ts", *(table.attributes if is_satellite else ()), hashes_match.alias("_ok"))
+    load_before = F.lag("load_ts").over(history.timeline(table.key))
+    kept = {"hashes_match": F.col("_ok"), "unique_key": load_before.isNull()}
+    if is_satellite:
+        kept["unique_key"] = ~load_before.eqNullSafe(F.col("load_ts"))
+        kept["real_change"] = history.is_change(table.key, table.attributes)
+    rows, rules = rows.withColumns(kept), list(kept)
+    for hub in hubs:
+        if hub is not table and hub.entity.hash_key in hashes:
+            rules.append(f"in_{hub.name}")
+            key = table.key_of(hub.entity)
+            rows = flag_known(rows, vault[hub].select(*hub.key).toDF(*key), key, rules[-1], profile=stored)
+            rows = rows.withColumn(rules[-1], F.col(rules[-1]) | ~all_present(key))
+    counts = rows.agg(F.count("*").alias("n_rows"), *[F.count_if(~F.col(rule)).alias(rule) for rule in rules])
+    return counts.unpivot("n_rows", rules, "rule", "n_broken").select("rule", "n_rows", "n_broken")
+
+
 def _sum_if(condition: Column, value: Column) -> Column:
     return F.sum(F.when(condition, value).otherwise(0))

@@ -1,6 +1,6 @@
 """Tables derived from the vault to answer recurring questions: what changed, what held when, what leads where."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.hashing import all_present, hash_key
 from vaultloom.functions.instants import instant
-from vaultloom.model import Hub, Link, VaultTable
+from vaultloom.functions.text import folded
+from vaultloom.model import Hub, Link
 from vaultloom.operators import history
-from vaultloom.operators.joins import lookup, union_all
+from vaultloom.operators.joins import gathered, lookup, union_all
+from vaultloom.operators.vault import VaultRows, key_profile
 
 
 def change_log(states: DataFrame, key: Sequence[str], attributes: Sequence[str]) -> DataFrame:
@@ -46,6 +48,37 @@ def effectivity(raw: DataFrame, link: Link) -> DataFrame:
     )
 
 
+def multi_active_versions(raw: DataFrame, key: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+    """A history in which all of a key's distinct rows in a load hold at once, and not only its last word.
+
+    The whole set is kept, with its size as `n_active`, for each load in which it differs from the set before.
+    Sets are compared by counting the members that were there last time, so none is ever gathered in one place.
+    """
+    members = raw.where(all_present(key)).select(*key, "load_ts", *attributes)
+    dated = gathered(members, key).distinct()
+    seen = dated.withColumn("_seen", F.lag("load_ts").over(history.timeline([*key, *attributes])))
+    sets = seen.groupBy(*key, "load_ts").agg(
+        F.count("*").alias("n_active"), F.when(F.count("_seen") == F.count("*"), F.min("_seen")).alias("_all_seen")
+    )
+    set_before = F.lag(F.struct("load_ts", "n_active")).over(history.timeline(key))
+    is_same = F.struct(F.col("_all_seen").alias("load_ts"), "n_active").eqNullSafe(set_before)
+    changed = sets.withColumn("_same", is_same).where("NOT _same").drop("_same", "_all_seen")
+    return lookup(dated, changed, [*key, "load_ts"], profile=members)
+
+
+def spelling_variants(hub: DataFrame, column: str) -> DataFrame:
+    """The keys of a hub that differ from another only in case or surrounding spaces.
+
+    `master_key` is the spelling that was loaded first, and the least of those that came together.
+    """
+    keys = hub.select(F.col(column).alias("business_key"), "load_ts", folded(column).alias("_folded"))
+    groups = keys.groupBy("_folded").agg(
+        F.min(F.struct("load_ts", "business_key"))["business_key"].alias("master_key"),
+        F.count("*").alias("n_spellings"),
+    )
+    return lookup(keys, groups.where("n_spellings > 1"), ["_folded"]).drop("_folded")
+
+
 def load_calendar(rows: DataFrame) -> DataFrame:
     """The loads with their number and the next one's time. The window sees one row per load."""
     in_order = Window.orderBy("load_ts")
@@ -70,17 +103,16 @@ def presence_runs(rows: DataFrame, key: Sequence[str], calendar: DataFrame) -> D
     return runs.drop("_run")
 
 
-def bridge(
-    vault: Mapping[VaultTable, DataFrame], hubs: Sequence[Hub], link: Link, onward: Link, at: datetime
-) -> DataFrame:
+def bridge(vault: VaultRows, hubs: Sequence[Hub], link: Link, onward: Link, at: datetime) -> DataFrame:
     """The paths known at an instant: over `link` between keys of the hubs, and on over `onward` where it goes on.
 
     `onward` has all the keys of `link` and more, which are null for a path that ends early.
     """
-    known = {table: vault[table].where(F.col("load_ts") <= instant(at)).select(*table.key) for table in vault}
-    continued = lookup(known[onward], known[link], link.key, "left_semi")
-    ending = lookup(known[link], known[onward].select(*link.key).distinct(), link.key, "left_anti")
+    is_known = F.col("load_ts") <= instant(at)
+    known = {table: vault[table].where(is_known).select(*table.key) for table in (*hubs, link, onward)}
+    continued = lookup(known[onward], known[link], link.key, "left_semi", profile=key_profile(vault, onward))
+    ending = known[link].join(known[onward].select(*link.key).distinct(), list(link.key), "left_anti")
     paths = union_all([continued, ending]).where(all_present(link.key))
     for hub in hubs:
-        paths = lookup(paths, known[hub], hub.key, "left_semi", profile=known[link])
+        paths = lookup(paths, known[hub], hub.key, "left_semi", profile=key_profile(vault, link))
     return paths.withColumns({entity.hash_key: hash_key(paths, entity.key) for entity in onward.entities})

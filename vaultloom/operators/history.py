@@ -1,7 +1,7 @@
 """From delivered rows to the history of each key.
 
-A key may come any number of times. `last_words` and `latest` reduce its rows inside each task before
-they are shuffled, so the windows that follow see at most one row per key and load.
+A key may come any number of times. `last_words` and `latest` reduce a frequent key's rows inside each
+task before they are shuffled, and the windows that follow see at most one row per key and load.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vaultloom.functions.hashing import all_present
+from vaultloom.operators.joins import gathered
 
 # The columns that say where in its load a row stood: typed extracts have the first, CSV lines the others.
 POSITION_COLUMNS = ("row_id", "file_id", "line_no")
@@ -21,8 +22,8 @@ def position(rows: DataFrame) -> list[str]:
 
 def last_words(rows: DataFrame, key: Sequence[str], attributes: Sequence[str]) -> DataFrame:
     """Each key's last row in each load. Rows that have no position are ordered by their values."""
-    last = _keep_greatest(rows.where(all_present(key)), [*key, "load_ts"], position(rows) or attributes)
-    return last.select(*key, "load_ts", *attributes)
+    keyed = gathered(rows.where(all_present(key)), key)
+    return _keep_greatest(keyed, [*key, "load_ts"], position(rows) or attributes).select(*key, "load_ts", *attributes)
 
 
 def latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:

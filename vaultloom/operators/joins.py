@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and shuffles that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -69,12 +69,24 @@ def naming_any(rows: DataFrame, key_sets: Iterable[DataFrame]) -> DataFrame:
 def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Spare a large table sort and shuffle by dropping, during its scan, keys that a small batch lacks.
 
-    This is only a short cut: with a batch too large to broadcast, all stored rows are returned.
+    This is only a short cut: wherever it does not pay, all stored rows are returned.
     """
     keys = batch.select(*key)
-    if not fits_broadcast(keys):
-        return stored
-    return stored.alias("old").join(F.broadcast(keys.alias("new")), same_key(key), "left_semi")
+    return lookup(stored, keys, key, "left_semi") if pays_to_narrow(stored, [keys]) else stored
+
+
+def pays_to_narrow(stored: DataFrame, key_sets: Iterable[DataFrame]) -> bool:
+    """Whether the keys are few enough to broadcast, and the stored rows are not."""
+    return not fits_broadcast(stored) and all(map(fits_broadcast, key_sets))
+
+
+def gathered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle the rows by `key` once, for several windows or aggregates that all lie within it.
+
+    If any key is hot, the rows are left where they are. Each step then shuffles by its own, finer key,
+    after every task has reduced its share of the hot key's rows.
+    """
+    return rows if hot_key_hashes(rows, key) else rows.repartition(*key)
 
 
 def same_key(key: Sequence[str]) -> Column:

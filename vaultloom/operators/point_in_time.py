@@ -1,15 +1,16 @@
 """What was known about a key at a given instant."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.instants import instant_array
-from vaultloom.model import PointInTime, Satellite, VaultTable
+from vaultloom.model import PointInTime, Satellite
 from vaultloom.operators import history
-from vaultloom.operators.joins import lookup
+from vaultloom.operators.joins import lookup, same_key
+from vaultloom.operators.vault import VaultRows, key_profile
 
 # Instants travel to the executors inside the plan, so their number is checked.
 MAX_INSTANTS = 10_000
@@ -22,28 +23,26 @@ def as_of_join(
 
     `versions` has the key, `load_ts` and the columns to add; its `load_ts` is returned as `since`.
     """
-    periods = versions.withColumn("_until", history.next_instant(key)).withColumnRenamed("load_ts", since)
-    holds = (F.col(since) <= at) & (F.col("_until").isNull() | (at < F.col("_until")))
-    return lookup(rows, periods, key, "left", where=holds, profile=profile).drop("_until")
+    periods = _periods(versions, key, since)
+    return lookup(rows, periods, key, "left", where=_holds(at, since), profile=profile).drop("_until")
 
 
-def point_in_time(vault: Mapping[VaultTable, DataFrame], table: PointInTime) -> DataFrame:
+def point_in_time(vault: VaultRows, table: PointInTime) -> DataFrame:
     """One row per hub key and instant (`ref_ts`), with each satellite's attributes and `<satellite>_ts`."""
     key = table.hub.key
     keys = vault[table.hub].select(*key, table.hub.entity.hash_key)
-    # Partitioning before the instants multiply the rows means that only the bare keys are shuffled.
+    # A hub has no hot keys. Partitioning before the instants multiply the rows means that only its keys are shuffled.
     rows = keys.repartition(*key).withColumn("ref_ts", F.explode(instant_array(table.instants)))
     for satellite in table.satellites:
-        versions = vault[satellite].select(*key, "load_ts", *satellite.attributes)
-        rows = as_of_join(rows, versions, key, F.col("ref_ts"), f"{satellite.name}_ts", profile=keys)
+        since = f"{satellite.name}_ts"
+        periods = _periods(vault[satellite], key, since).alias("old")
+        joined = rows.alias("new").join(periods, same_key(key) & _holds(F.col("ref_ts"), since), "left")
+        rows = joined.select("new.*", since, *[f"old.`{name}`" for name in satellite.attributes])
     return rows
 
 
 def version_pointers(
-    vault: Mapping[VaultTable, DataFrame],
-    leading: Satellite,
-    related: Sequence[Satellite],
-    instants: Sequence[datetime],
+    vault: VaultRows, leading: Satellite, related: Sequence[Satellite], instants: Sequence[datetime]
 ) -> DataFrame:
     """Which version of `leading` held at each instant, and which versions of the keys that it names.
 
@@ -60,7 +59,7 @@ def version_pointers(
     for satellite in related:
         versions = vault[satellite].select(*satellite.key, "load_ts")
         since = f"{satellite.entity.name}_version_ts"
-        rows = as_of_join(rows, versions, satellite.key, F.col("ref_ts"), since, profile=vault[leading])
+        rows = as_of_join(rows, versions, satellite.key, F.col("ref_ts"), since, key_profile(vault, leading))
     return rows
 
 
@@ -89,3 +88,11 @@ def distinct_instants(dates: DataFrame, column: str = "ref_ts") -> tuple[datetim
     if len(found) > MAX_INSTANTS:
         raise ValueError(f"more than {MAX_INSTANTS} instants: build several tables, or a daily calendar")
     return tuple(row[column] for row in found)
+
+
+def _periods(versions: DataFrame, key: Sequence[str], since: str) -> DataFrame:
+    return versions.withColumn("_until", history.next_instant(key)).withColumnRenamed("load_ts", since)
+
+
+def _holds(at: Column, since: str) -> Column:
+    return (F.col(since) <= at) & (F.col("_until").isNull() | (at < F.col("_until")))

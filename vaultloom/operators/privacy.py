@@ -19,13 +19,22 @@ def subjects_asking(requests: DataFrame, kind: str, entity: Entity) -> DataFrame
 
 
 def rows_of(rows: DataFrame, subjects: DataFrame) -> DataFrame:
+    """The rows that name a subject."""
     return lookup(rows, subjects, subjects.columns, "left_semi")
 
 
 def without(rows: DataFrame, subjects: DataFrame) -> DataFrame:
+    """The rows that name no subject, those with a null key among them."""
     return lookup(rows, subjects, subjects.columns, "left_anti")
 
 
+def arrived_after_request(rows: DataFrame, requests: DataFrame, kind: str, entity: Entity) -> DataFrame:
+    """The delivered rows that name a subject and came in after their first request of a kind, its `requested_at`."""
+    asked = requests.where(F.col("request_kind") == kind)
+    first = asked.groupBy(*entity.key).agg(F.min("requested_at").alias("requested_at"))
+    return lookup(rows, first, entity.key, where=F.col("arrived_at") > F.col("requested_at"))
+
+
 def nullified(rows: DataFrame, subjects: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All rows, with every one of the columns null in those of subjects."""
     flagged = flag_known(rows, subjects, subjects.columns, "_is_subject")

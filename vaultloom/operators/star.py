@@ -4,20 +4,19 @@ A type 2 row holds from `active_since` until just before `active_until`, which i
 current. `current_ver` and `expiry_date` say the same in the form that BI tools expect.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.functions.hashing import fingerprint, hash_key, surrogate_key
 from vaultloom.functions.instants import instant
-from vaultloom.model import Dimension, Fact, VaultTable
+from vaultloom.model import Dimension, Fact
 from vaultloom.operators import history
-from vaultloom.operators.joins import flag_known, lookup, union_all
+from vaultloom.operators.joins import flag_known, lookup, narrow_to_batch, union_all
 from vaultloom.operators.merge import CHANGE, INSERT, UPDATE, differences
-
-type VaultRows = Mapping[VaultTable, DataFrame]
+from vaultloom.operators.vault import VaultRows, key_profile
 
 # The expiry date of rows that are still current.
 OPEN_END = date(9999, 12, 31)
@@ -52,8 +51,7 @@ def fact_periods(vault: VaultRows, fact: Fact, since: datetime) -> DataFrame:
     lifetime is then cut by one satellite's periods after the other. Every cut is a real change, so the
     result, which is far larger than its inputs, needs no further sort or shuffle.
     """
-    links = vault[fact.link]
-    periods = links.select(
+    periods = vault[fact.link].select(
         *fact.key,
         F.col("load_ts").alias("link_load_ts"),
         F.col("load_ts").alias("active_since"),
@@ -68,7 +66,7 @@ def fact_periods(vault: VaultRows, fact: Fact, since: datetime) -> DataFrame:
             .where(F.col("_until").isNull() | (F.col("_until") > instant(since)))
         )
         periods = (
-            lookup(periods, versions, key, where=overlaps, profile=links)
+            lookup(periods, versions, key, where=overlaps, profile=key_profile(vault, fact.link))
             .withColumn("active_since", F.greatest("active_since", "_since"))
             .withColumn("active_until", F.least("active_until", "_until"))
             .drop("_since", "_until")
@@ -78,25 +76,23 @@ def fact_periods(vault: VaultRows, fact: Fact, since: datetime) -> DataFrame:
 
 def current_facts(vault: VaultRows, fact: Fact) -> DataFrame:
     """Each link row with the newest values of its satellites. Rows that a satellite does not know are left out."""
-    links = vault[fact.link]
-    facts = links.select(*fact.key, F.col("load_ts").alias("link_load_ts"))
+    facts = vault[fact.link].select(*fact.key, F.col("load_ts").alias("link_load_ts"))
     for satellite, columns in fact.columns.items():
         newest = history.latest(vault[satellite], satellite.key).select(*satellite.key, *columns)
-        facts = lookup(facts, newest, satellite.key, profile=links)
+        facts = lookup(facts, newest, satellite.key, profile=key_profile(vault, fact.link))
     return with_record_hashes(facts, fact)
 
 
 def rejected_links(vault: VaultRows, fact: Fact) -> DataFrame:
     """The link rows that make no fact, with a `missing_<entity>` flag for each satellite."""
-    links = vault[fact.link].select(*fact.key, "load_ts")
+    flagged, profile = vault[fact.link].select(*fact.key, "load_ts"), key_profile(vault, fact.link)
     flags = {f"missing_{satellite.entity.name}": satellite for satellite in fact.columns}
-    flagged = links
     for flag, satellite in flags.items():
         if satellite.source is fact.link.source:
             # The raw row that made the link row also gave this satellite its key.
             flagged = flagged.withColumn(flag, F.lit(False))
         else:
-            flagged = flag_known(flagged, vault[satellite], satellite.key, flag, links).withColumn(flag, ~F.col(flag))
+            flagged = flag_known(flagged, vault[satellite], satellite.key, flag, profile).withColumn(flag, ~F.col(flag))
     return flagged.where(" OR ".join(flags))
 
 
@@ -129,16 +125,24 @@ def row_key(table: Dimension | Fact) -> list[str]:
     return [*table.key, "active_since"] if table.history else list(table.key)
 
 
-def rekeyed(rows: DataFrame, published: DataFrame | None, table: Dimension | Fact) -> DataFrame:
-    """Updates that give another surrogate key to all but one of the rows that share one.
+def contested_keys(claims: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The surrogate keys of new rows that another new row or a stored one has too. Only the keys are shuffled."""
+    keys = claims.select("surrogate_key", F.lit(True).alias("is_new"))
+    if stored is not None:
+        keys = union_all([keys, narrow_to_batch(stored.select("surrogate_key"), claims, ["surrogate_key"])])
+    is_contested = (F.count("*") > 1) & F.bool_or("is_new")
+    return keys.groupBy("surrogate_key").agg(is_contested.alias("found")).where("found").drop("found")
+
+
+def rekeyed(rows: DataFrame, published: DataFrame | None, table: Dimension | Fact, contested: DataFrame) -> DataFrame:
+    """Updates that give another surrogate key to all but one of the rows that share a contested one.
 
     Among billions of rows some 64-bit hashes do coincide. A row that readers have already seen in
     `published` keeps its key; otherwise the oldest does.
     """
     key = row_key(table)
-    shared = repeated(rows, ["surrogate_key"])
-    clashing = rows.join(shared, "surrogate_key", "left_semi")
-    seen = clashing.limit(0) if published is None else published.join(shared, "surrogate_key", "left_semi")
+    clashing = rows.join(contested, "surrogate_key", "left_semi")
+    seen = clashing.limit(0) if published is None else published.join(contested, "surrogate_key", "left_semi")
     claim = Window.partitionBy("surrogate_key").orderBy(F.desc("_seen"), "active_since", *table.key)
     losers = flag_known(clashing, seen, key, "_seen").withColumn("_claim", F.row_number().over(claim))
     return (
@@ -159,6 +163,39 @@ def as_known_at(rows: DataFrame, moment: datetime) -> DataFrame:
     return with_validity(rows.where(F.col("active_since") <= instant(moment)).withColumn("active_until", until))
 
 
+def changes_between(rows: DataFrame, table: Dimension | Fact, earlier: datetime, later: datetime) -> DataFrame:
+    """The keys of a type 2 table that are new or have other values at the later instant, with their `old_` values.
+
+    A change that was undone in between is none. Rows that held all the while are dropped in the scan.
+    """
+    def held_at(moment: datetime) -> Column:
+        has_ended = F.coalesce(F.col("active_until") <= instant(moment), F.lit(False))
+        return (F.col("active_since") <= instant(moment)) & ~has_ended
+
+    values = F.struct(*table.attributes)
+    ended = rows.where(held_at(earlier) & ~held_at(later)).select(*table.key, values.alias("_old"))
+    begun = rows.where(held_at(later) & ~held_at(earlier)).join(ended, list(table.key), "left")
+    return begun.where(~values.eqNullSafe(F.col("_old"))).select(
+        *table.key,
+        F.when(F.isnull("_old"), "inserted").otherwise("updated").alias("change_kind"),
+        "active_since",
+        *table.attributes,
+        *[F.col("_old")[name].alias(f"old_{name}") for name in table.attributes],
+    )
+
+
+def with_current_and_previous(rows: DataFrame, dimension: Dimension, attribute: str) -> DataFrame:
+    """Add to each version of a dimension the attribute's `current_` value, and the one before the version's own."""
+    timeline, value = history.timeline(dimension.key, "active_since"), F.struct(attribute)
+    replaced = F.when(history.is_change(dimension.key, [attribute], "active_since"), F.lag(value).over(timeline))
+    whole_life = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    added = {
+        f"current_{attribute}": F.last(attribute).over(whole_life),
+        f"previous_{attribute}": F.last("_replaced", ignorenulls=True).over(timeline)[attribute],
+    }
+    return rows.withColumn("_replaced", replaced).withColumns(added).drop("_replaced")
+
+
 def with_record_hashes(rows: DataFrame, table: Dimension | Fact) -> DataFrame:
     """Add, or derive again, the hash of the whole record and a dimension's hub key."""
     if isinstance(table, Dimension):

@@ -7,16 +7,19 @@ so they are added last and only to the rows that are written.
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.hashing import all_present, fingerprint, hash_key
 from vaultloom.functions.instants import instant
 from vaultloom.model import Entity, Link, Satellite, Source, VaultTable
 from vaultloom.operators import history
-from vaultloom.operators.joins import narrow_to_batch, same_key, union_all, with_missing_columns
+from vaultloom.operators.joins import gathered, narrow_to_batch, same_key, union_all, with_missing_columns
 from vaultloom.operators.merge import CHANGE, differences, upserts
 
+# The rows of vault tables. Where they are plans and not stored, the raw rows of their sources may come with them.
+type VaultRows = Mapping[VaultTable | Source, DataFrame]
+
 
 def vault_rows(raw: DataFrame, table: VaultTable) -> DataFrame:
     """All rows of a hub, link or satellite."""
@@ -52,13 +55,23 @@ def corrections(raw: DataFrame, stored: DataFrame, table: VaultTable, since: dat
 
 def with_hashes(rows: DataFrame, table: VaultTable) -> DataFrame:
     """Add, or derive again, the hash columns and the record source."""
+    return rows.withColumns({**hash_columns(rows, table), "record_source": F.lit(table.source.record_source)})
+
+
+def hash_columns(rows: DataFrame, table: VaultTable) -> dict[str, Column]:
+    """The hash key of each entity, and a link's own hash key or a satellite's hash difference."""
     entities = table.entities if isinstance(table, Link) else (table.entity,)
     columns = {entity.hash_key: hash_key(rows, entity.key) for entity in entities}
     if isinstance(table, Link):
         columns["link_hk"] = fingerprint(rows, table.key)
     if isinstance(table, Satellite):
         columns["hash_diff"] = fingerprint(rows, table.attributes)
-    return rows.withColumns({**columns, "record_source": F.lit(table.source.record_source)})
+    return columns
+
+
+def key_profile(vault: VaultRows, table: VaultTable) -> DataFrame:
+    """The rows in which to look for a table's hot keys: its raw rows if that spares deriving it once more."""
+    return vault.get(table.source, vault[table])
 
 
 def load_counts(raw: DataFrame, table: VaultTable) -> DataFrame:
@@ -66,7 +79,8 @@ def load_counts(raw: DataFrame, table: VaultTable) -> DataFrame:
     if isinstance(table, Satellite):
         offers = _sightings(raw, table).withColumn("is_new", history.is_change(table.key, table.attributes))
     else:
-        offers = _sightings(raw, table).distinct().withColumn("is_new", history.is_first(table.key))
+        distinct = gathered(_sightings(raw, table), table.key).distinct()
+        offers = distinct.withColumn("is_new", history.is_first(table.key))
     keyless = raw.where(~all_present(table.entity.key)).select("load_ts")
     return (
         union_all([offers.select("load_ts", "is_new"), keyless])

@@ -102,7 +102,8 @@ def _cascade(warehouse: Warehouse, entity: Entity, subjects: DataFrame) -> dict[
         tables = [table for table in map(warehouse.table, (source, *links)) if table.exists]
         if named and tables:
             hits = union_all(
-                naming_any(table.read(), [erased[other] for other in named if _has(table, other.key)]) for table in tables
+                naming_any(table.read(), [erased[other] for other in named if _has(table, other.key)])
+                for table in tables
             )
             erased[source.entity] = register(warehouse, DELETED, source.entity, hits)
     return erased
@@ -144,7 +145,8 @@ def _rehashed(rows: DataFrame, table: Declared | None) -> DataFrame:
 
 
 def _data_tables(warehouse: Warehouse) -> list[Table]:
-    return [table for table in warehouse.stored_tables() if not table.name.startswith((DELETED, NULLIFIED, COPY_PREFIX))]
+    others = (DELETED, NULLIFIED, COPY_PREFIX)
+    return [table for table in warehouse.stored_tables() if not table.name.startswith(others)]
 
 
 def _personal_columns(source: Source) -> list[str]:

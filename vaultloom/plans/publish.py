@@ -8,7 +8,7 @@ from vaultloom.model import Dimension, Fact
 from vaultloom.operators.merge import CHANGE, DELETE, INSERT
 from vaultloom.plans.warehouse import Warehouse
 from vaultloom.session import run_each
-from vaultloom.sources.batches import BATCH, sql_text
+from vaultloom.sources.batches import BATCH, create_database
 from vaultloom.sources.table import Table
 
 COPY_PREFIX = "published_"
@@ -54,8 +54,7 @@ def _publish_copy(warehouse: Warehouse, database: str, table: str) -> None:
 
 
 def _create_database(warehouse: Warehouse, database: str) -> None:
-    location = sql_text(f"{warehouse.root}/_catalog/{database}")
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {location}")
+    create_database(warehouse.spark, database, f"{warehouse.root}/_catalog/{database}")
 
 
 def _drop_copy(spark: SparkSession, name: str) -> None:
@@ -70,20 +69,21 @@ def _drop_copy(spark: SparkSession, name: str) -> None:
 def _view_text(table: Table) -> str:
     """`Table.read` in SQL. The newest snapshot is looked up in each query and prunes the batch folders."""
     head = table.head
+    note = "from_json(value, 'number int, batches array<struct<name: string, n_updated: long, n_deleted: long>>')"
     return f"""
-        WITH snapshots AS (SELECT * FROM json.`{table.path}/snapshots`),
-        written AS (SELECT * FROM {table.folders.sql_name(head.layout, [batch.name for batch in head.batches])}),
+        WITH newest AS (
+            SELECT max_by(note.batches, note.number) AS batches
+            FROM (SELECT {note} AS note FROM text.`{table.path}/snapshots`)
+        ),
+        written AS (SELECT * FROM {table.folders.in_catalog(head.layout, [batch.name for batch in head.batches])}),
         old AS (
             SELECT * FROM written
-            WHERE {CHANGE} != '{DELETE}'
-              AND array_contains((SELECT max_by(batches.name, number) FROM snapshots), {BATCH})
+            WHERE {CHANGE} != '{DELETE}' AND array_contains((SELECT batches.name FROM newest), {BATCH})
         ),
         new AS (
             SELECT * FROM written
-            WHERE {CHANGE} != '{INSERT}' AND array_contains(
-                (SELECT max_by(filter(batches, b -> b.n_updated + b.n_deleted > 0).name, number) FROM snapshots),
-                {BATCH}
-            )
+            WHERE {CHANGE} != '{INSERT}'
+              AND array_contains((SELECT filter(batches, b -> b.n_updated + b.n_deleted > 0).name FROM newest), {BATCH})
         )
         SELECT {", ".join(f"old.`{name}`" for name in head.columns)} FROM old LEFT ANTI JOIN new ON {head.hides}
     """

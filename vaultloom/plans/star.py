@@ -3,18 +3,20 @@
 Changes are checked while they are still a draft, so a table that would break its grain is never written.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vaultloom.model import Dimension, Fact, PointInTime
 from vaultloom.operators import star
-from vaultloom.operators.audits import first_finding, require_none
-from vaultloom.operators.joins import fits_broadcast, naming_any, narrow_to_batch, union_all
-from vaultloom.operators.merge import differences
+from vaultloom.operators.audits import require_none
+from vaultloom.operators.joins import naming_any, narrow_to_batch, pays_to_narrow, union_all
+from vaultloom.operators.merge import CHANGE, INSERT, UPDATE, differences
 from vaultloom.operators.point_in_time import point_in_time
+from vaultloom.operators.vault import VaultRows
 from vaultloom.plans.warehouse import InputChanges, Warehouse, earliest_load
 from vaultloom.session import run_all, run_each
 from vaultloom.sources.scratch import stashed
@@ -33,9 +35,7 @@ def load_star(warehouse: Warehouse) -> None:
     run_each(warehouse.spark, lambda table: warehouse.catch_up(table, partial(update, table)), tables)
 
 
-def merge_star_table(
-    target: Table, table: StarTable, vault: star.VaultRows, changes: InputChanges | None = None
-) -> None:
+def merge_star_table(target: Table, table: StarTable, vault: VaultRows, changes: InputChanges | None = None) -> None:
     """Create or update one table from its vault rows. Knowing their `changes` limits the work to what they touch."""
     if isinstance(table, PointInTime):
         target.overwrite(point_in_time(vault, table))
@@ -45,7 +45,7 @@ def merge_star_table(
         _merge_checked(target, table, star.star_rows(vault, table))
 
 
-def _update(target: Table, table: Dimension | Fact, vault: star.VaultRows, changes: InputChanges) -> None:
+def _update(target: Table, table: Dimension | Fact, vault: VaultRows, changes: InputChanges) -> None:
     since = earliest_load(changes)
     with _touched_part(table, vault, target.read(), changes) as (touched, stored):
         if not table.history:
@@ -60,15 +60,15 @@ def _update(target: Table, table: Dimension | Fact, vault: star.VaultRows, chang
 
 @contextmanager
 def _touched_part(
-    table: Dimension | Fact, vault: star.VaultRows, stored: DataFrame, changes: InputChanges
-) -> Iterator[tuple[star.VaultRows, DataFrame]]:
+    table: Dimension | Fact, vault: VaultRows, stored: DataFrame, changes: InputChanges
+) -> Iterator[tuple[VaultRows, DataFrame]]:
     """The vault rows and stored rows that name a changed key.
 
-    They are picked during the scan if the changed keys can be broadcast. Otherwise picking them would
-    cost more shuffles than it saves, and all rows are taken.
+    They are picked during the scan of a large table if the changed keys can be broadcast. Otherwise picking
+    them would cost more than it saves, and all rows are taken.
     """
     keys = _changed_keys(changes)
-    if not keys or not all(map(fits_broadcast, keys)):
+    if not keys or not pays_to_narrow(stored.select(*table.key), keys):
         yield vault, stored
     elif isinstance(table, Dimension):
         yield {upstream: naming_any(rows, keys) for upstream, rows in vault.items()}, naming_any(stored, keys)
@@ -90,21 +90,23 @@ def _changed_keys(changes: InputChanges) -> list[DataFrame]:
 
 def _merge_checked(target: Table, table: Dimension | Fact, changes: DataFrame) -> None:
     """Apply a change set unless it gives a key two current rows, and keep surrogate keys unique."""
-    published = target.read_if_exists()
-    with target.draft("MERGE") as draft:
+    with target.draft("MERGE") as draft, ExitStack() as scratch:
         if not draft.add(changes, star.row_key(table)):
             return
 
-        def rivals(key: Sequence[str]) -> DataFrame:
-            return draft.read() if published is None else narrow_to_batch(draft.read(), draft.last_written(), key)
-
         def check_grain() -> None:
-            current = rivals(table.key).where("current_ver = 1") if table.history else draft.last_written()
+            current = draft.read().where("current_ver = 1") if table.history else draft.last_written()
+            if table.history and target.exists:
+                current = narrow_to_batch(current, draft.last_written(), table.key)
             require_none(star.repeated(current, table.key), f"{table.name} would have two current rows for one key")
 
-        def keys_clash() -> bool:
-            return table.history and bool(first_finding(star.repeated(rivals(["surrogate_key"]), ["surrogate_key"])))
+        def contested(kind_of_change: str) -> DataFrame | None:
+            if not table.history:
+                return None
+            claims = draft.last_written().where(F.col(CHANGE) == kind_of_change)
+            keys = scratch.enter_context(stashed(star.contested_keys(claims, draft.written_before())))
+            return None if keys.isEmpty() else keys
 
-        _, clash = run_all(target.spark, check_grain, keys_clash)
-        while clash:
-            clash = draft.add(star.rekeyed(draft.read(), published, table))
+        _, keys = run_all(target.spark, check_grain, partial(contested, INSERT))
+        while keys is not None and draft.add(star.rekeyed(draft.read(), target.read_if_exists(), table, keys)):
+            keys = contested(UPDATE)

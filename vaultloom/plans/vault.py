@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from vaultloom.model import Entity, Satellite, Source, VaultTable, VersionLog
-from vaultloom.operators.joins import narrow_to_batch
+from vaultloom.operators.joins import lookup, pays_to_narrow
 from vaultloom.operators.staging import stage
 from vaultloom.operators.vault import corrections, new_rows, shared_hub_changes
 from vaultloom.plans.erasure import honour_erasures
@@ -87,9 +87,9 @@ def _needs_correction(warehouse: Warehouse, table: VaultTable, change: Changes)
 
 
 def _correct(warehouse: Warehouse, table: VaultTable, change: Changes) -> None:
-    raw, stored = warehouse.read(table.source), warehouse.read(table)
-    if change.rows is not None:
-        raw, stored = (narrow_to_batch(rows, change.rows, table.entity.key) for rows in (raw, stored))
+    raw, stored, key = warehouse.read(table.source), warehouse.read(table), table.entity.key
+    if change.rows is not None and pays_to_narrow(raw, [keys := change.rows.select(*key)]):
+        raw, stored = (lookup(rows, keys, key, "left_semi") for rows in (raw, stored))
     warehouse.table(table).merge(corrections(raw, stored, table, change.since), table.row_key)
 
 

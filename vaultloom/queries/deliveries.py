@@ -1,15 +1,17 @@
-"""What the jobs share: reading extracts, whole or split into two runs, and storing a result."""
+"""What the jobs share: reading extracts, whole or split into two runs, and storing tables made from them."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultloom.functions.instants import instant
-from vaultloom.model import Source, VaultTable
+from vaultloom.model import Dimension, Fact, Source, VaultTable, VersionLog
 from vaultloom.operators.staging import stage
-from vaultloom.operators.vault import vault_rows
+from vaultloom.operators.vault import VaultRows, vault_rows
+from vaultloom.plans.star import merge_star_table
+from vaultloom.plans.vault import merge_into_vault
 from vaultloom.plans.warehouse import Warehouse
 from vaultloom.sources.extracts import read_extracts
 
@@ -34,9 +36,24 @@ def split_at(deliveries: Deliveries, moment: datetime, by: str = "load_ts") -> t
     )
 
 
-def derived_vault(spark: SparkSession, folder: str, tables: Iterable[VaultTable]) -> dict[VaultTable, DataFrame]:
+def loaded_vault(spark: SparkSession, folder: str, *tables: VaultTable | VersionLog) -> Warehouse:
+    """A new warehouse with these vault tables stored from all extracts."""
+    warehouse = Warehouse.in_scratch(spark, *tables)
+    merge_into_vault(warehouse, deliveries_for(warehouse, folder))
+    return warehouse
+
+
+def derived_vault(spark: SparkSession, folder: str, tables: Collection[VaultTable]) -> VaultRows:
     """Vault tables as plans over the masked extracts, for a job that needs them once and not stored."""
-    return {table: vault_rows(stage(read_extracts(spark, folder, table.source), table.source), table) for table in tables}
+    raw = {source: stage(read_extracts(spark, folder, source), source) for source in {table.source for table in tables}}
+    return raw | {table: vault_rows(raw[table.source], table) for table in tables}
+
+
+def built_mart(spark: SparkSession, folder: str, table: Dimension | Fact) -> Warehouse:
+    """A new warehouse that stores one dimension or fact, built from the hub or link and the satellites it names."""
+    warehouse = Warehouse.in_scratch(spark, table)
+    merge_star_table(warehouse.table(table), table, derived_vault(spark, folder, table.inputs))
+    return warehouse
 
 
 def store(rows: DataFrame, name: str) -> DataFrame:
@@ -44,3 +61,8 @@ def store(rows: DataFrame, name: str) -> DataFrame:
     table = Warehouse.in_scratch(rows.sparkSession).table(name)
     table.overwrite(rows)
     return table.read()
+
+
+def labelled(rows: DataFrame, **labels: str) -> DataFrame:
+    """The rows with constant columns in front, which tell them apart in a union."""
+    return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")

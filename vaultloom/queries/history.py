@@ -9,11 +9,9 @@ from vaultloom import shop
 from vaultloom.operators import business_vault
 from vaultloom.operators.history import last_words
 from vaultloom.operators.point_in_time import daily_calendar, distinct_instants, point_in_time, version_pointers
-from vaultloom.plans.star import merge_star_table
+from vaultloom.operators.star import changes_between
 from vaultloom.plans.time_travel import read_as_of, read_version, version_history
-from vaultloom.plans.vault import merge_into_vault
-from vaultloom.plans.warehouse import Warehouse
-from vaultloom.queries.deliveries import YEAR, deliveries_for, derived_vault, store
+from vaultloom.queries.deliveries import DECEMBER, YEAR, built_mart, derived_vault, loaded_vault, store
 from vaultloom.sources.extracts import read_extracts, read_reference_dates
 from vaultloom.sources.scratch import stash
 
@@ -22,8 +20,7 @@ PRODUCT_VERSION = 3
 
 def time_travel_by_version(spark: SparkSession, folder: str) -> DataFrame:
     """The product satellite as it stood at table version 3, with the version that added each row."""
-    warehouse = Warehouse.in_scratch(spark, shop.PRODUCT_VERSIONS)
-    merge_into_vault(warehouse, deliveries_for(warehouse, folder))
+    warehouse = loaded_vault(spark, folder, shop.PRODUCT_VERSIONS)
     rows = read_version(warehouse, shop.PRODUCT_VERSIONS, version=PRODUCT_VERSION)
     return rows.select("product_id", "load_ts", *shop.PRODUCTS.attributes, "table_version")
 
@@ -31,17 +28,19 @@ def time_travel_by_version(spark: SparkSession, folder: str) -> DataFrame:
 def time_travel_by_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """The stored customer dimension as it stood on the audit date, with rows closed since then still open."""
     dimension = shop.DIM_CUSTOMER
-    warehouse = Warehouse.in_scratch(spark, dimension)
-    merge_star_table(warehouse.table(dimension), dimension, derived_vault(spark, folder, dimension.inputs))
-    rows = read_as_of(warehouse, dimension, shop.AUDIT_DATE)
+    rows = read_as_of(built_mart(spark, folder, dimension), dimension, shop.AUDIT_DATE)
     return rows.select("customer_id", "active_since", *dimension.attributes, "current_ver", "expiry_date")
 
 
+def time_travel_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """The products that the stored dimension has new or changed on 1 December, compared with the audit date."""
+    dimension = built_mart(spark, folder, shop.DIM_PRODUCT).read(shop.DIM_PRODUCT)
+    return changes_between(dimension, shop.DIM_PRODUCT, shop.AUDIT_DATE, DECEMBER)
+
+
 def commit_history(spark: SparkSession, folder: str) -> DataFrame:
     """The versions of the customer satellite with their operation and row counts."""
-    warehouse = Warehouse.in_scratch(spark, shop.CUSTOMER_VERSIONS)
-    merge_into_vault(warehouse, deliveries_for(warehouse, folder))
-    return version_history(warehouse, shop.CUSTOMER_VERSIONS)
+    return version_history(loaded_vault(spark, folder, shop.CUSTOMER_VERSIONS), shop.CUSTOMER_VERSIONS)
 
 
 def order_change_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +54,8 @@ def pit_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's masked attributes as known at each reference date; null before their first load."""
     table = replace(shop.PIT_CUSTOMER, instants=distinct_instants(read_reference_dates(spark, folder)))
     rows = point_in_time(derived_vault(spark, folder, table.inputs), table)
-    return rows.selectExpr("customer_id", "ref_ts", "customer_hk", *shop.CUSTOMERS.attributes, "sat_customer_ts AS load_ts")
+    attributes = shop.CUSTOMERS.attributes
+    return rows.selectExpr("customer_id", "ref_ts", "customer_hk", *attributes, "sat_customer_ts AS load_ts")
 
 
 def pit_orders_multi_sat(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,9 +63,9 @@ def pit_orders_multi_sat(spark: SparkSession, folder: str) -> DataFrame:
     related = (shop.SAT_CUSTOMER, shop.SAT_PRODUCT)
     vault = derived_vault(spark, folder, (shop.SAT_ORDER, *related))
     instants = distinct_instants(read_reference_dates(spark, folder))
-    return store(version_pointers(vault, shop.SAT_ORDER, related, instants), "pit_orders").select(
-        "order_id", "ref_ts", "order_version_ts", "customer_id", "customer_version_ts", "product_id", "product_version_ts"
-    )
+    stored = store(version_pointers(vault, shop.SAT_ORDER, related, instants), "pit_orders")
+    pointers = ("order_version_ts", "customer_id", "customer_version_ts", "product_id", "product_version_ts")
+    return stored.select("order_id", "ref_ts", *pointers)
 
 
 def pit_product_daily(spark: SparkSession, folder: str) -> DataFrame:

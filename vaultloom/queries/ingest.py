@@ -147,7 +147,8 @@ def csv_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark, CUSTOMERS)
     for delivery in split_at({CUSTOMERS: files_of(read_file_table(spark, folder), CUSTOMERS)}, AUDIT_DATE):
         files = delivery[CUSTOMERS]
-        ingest_lines(warehouse, CUSTOMERS, lines_of_file_table(files), added=added_fields(with_header(files), CUSTOMERS))
+        added = added_fields(with_header(files), CUSTOMERS)
+        ingest_lines(warehouse, CUSTOMERS, lines_of_file_table(files), added=added)
     raw = warehouse.read(CUSTOMERS)
     loyalty = [
         name if name in raw.columns else F.lit(None).cast("string").alias(name)

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultloom import shop
+from vaultloom.analytics.lifecycle import order_lifecycle
 from vaultloom.model import Dimension, Fact
 from vaultloom.operators.history import latest
 from vaultloom.operators.joins import union_all
 from vaultloom.operators.merge import CHANGE, INSERT
 from vaultloom.operators.point_in_time import as_of_join
-from vaultloom.operators.star import rejected_links
-from vaultloom.plans.star import load_star, merge_star_table
+from vaultloom.operators.star import rejected_links, with_current_and_previous
+from vaultloom.plans.star import load_star
 from vaultloom.plans.time_travel import change_feed
 from vaultloom.plans.vault import merge_into_vault
 from vaultloom.plans.warehouse import Warehouse
-from vaultloom.queries.deliveries import DECEMBER, deliveries_for, derived_vault, split_at
+from vaultloom.queries.deliveries import DECEMBER, built_mart, deliveries_for, derived_vault, labelled, split_at, store
 from vaultloom.sources.extracts import read_extracts
 
 VALIDITY = ("current_ver", "expiry_date")
@@ -32,6 +33,12 @@ def dim_product_scd2(spark: SparkSession, folder: str) -> DataFrame:
     return _dimension(spark, folder, shop.DIM_PRODUCT)
 
 
+def dim_product_scd6(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product version with today's and the previous category, to report the past under either grouping."""
+    versions = with_current_and_previous(_stored(spark, folder, shop.DIM_PRODUCT), shop.DIM_PRODUCT, "category")
+    return versions.select("product_id", "active_since", "category", "current_category", "previous_category", *VALIDITY)
+
+
 def dim_customer_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that December's loads close and insert in the stored customer dimension."""
     warehouse = Warehouse.in_scratch(spark, shop.DIM_CUSTOMER)
@@ -68,19 +75,21 @@ def fact_returns_scd2(spark: SparkSession, folder: str) -> DataFrame:
     return _fact_history(spark, folder, shop.FACT_RETURNS, RETURN_GRAIN)
 
 
+def fact_order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order with when it was placed, amended, cancelled, returned and refunded."""
+    vault = derived_vault(spark, folder, (shop.SAT_ORDER, shop.SAT_RETURN))
+    return store(order_lifecycle(vault[shop.SAT_ORDER], vault[shop.SAT_RETURN]), "fact_order_lifecycle")
+
+
 def fact_rejected_links(spark: SparkSession, folder: str) -> DataFrame:
     """The link rows that make no fact, and which of their keys is unknown."""
     # A satellite has a key exactly when its source has delivered it, so the extracts can stand in for it.
     known = {satellite: read_extracts(spark, folder, satellite.source) for satellite in shop.SATELLITES}
     vault = derived_vault(spark, folder, shop.LINKS) | known
-    rejects = Warehouse.in_scratch(spark).table("rejected_links")
-    rejects.overwrite(
-        union_all(
-            rejected_links(vault, fact).withColumn("link_name", F.lit(fact.link.name))
-            for fact in (shop.FACT_ORDERS, shop.FACT_RETURNS)
-        )
-    )
-    return rejects.read().select("link_name", *RETURN_GRAIN, "missing_order", "missing_customer", "missing_product", "load_ts")
+    facts = (shop.FACT_ORDERS, shop.FACT_RETURNS)
+    rejects = union_all(labelled(rejected_links(vault, fact), link_name=fact.link.name) for fact in facts)
+    flags = ("missing_order", "missing_customer", "missing_product")
+    return store(rejects.select("link_name", *RETURN_GRAIN, *flags, "load_ts"), "rejected_links")
 
 
 def fact_dimension_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,9 +116,7 @@ def fact_dimension_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, folder: str, table: Dimension | Fact) -> DataFrame:
-    target = Warehouse.in_scratch(spark, table).table(table)
-    merge_star_table(target, table, derived_vault(spark, folder, table.inputs))
-    return target.read()
+    return built_mart(spark, folder, table).read(table)
 
 
 def _dimension(spark: SparkSession, folder: str, dimension: Dimension) -> DataFrame:

@@ -6,9 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultloom import shop
+from vaultloom import shop, wholesale
 from vaultloom.functions.instants import instant, utc_now
-from vaultloom.model import Entity, Hub, Link, Model, Satellite, Source, VaultTable, fields_of
+from vaultloom.model import Hub, Link, Model, Satellite, Source
+from vaultloom.operators.business_vault import multi_active_versions, spelling_variants
 from vaultloom.operators.joins import flag_known, union_all
 from vaultloom.operators.merge import CHANGE, DELETE, INSERT
 from vaultloom.operators.vault import load_counts
@@ -16,15 +17,24 @@ from vaultloom.plans.ingest import append, ingest
 from vaultloom.plans.time_travel import change_feed
 from vaultloom.plans.vault import LoadStopped, load_vault, merge_into_vault, merge_shared_hub
 from vaultloom.plans.warehouse import Warehouse
-from vaultloom.queries.deliveries import DECEMBER, deliveries_for, split_at
+from vaultloom.queries.deliveries import (
+    DECEMBER,
+    deliveries_for,
+    derived_vault,
+    labelled,
+    loaded_vault,
+    split_at,
+    store,
+)
 from vaultloom.sources.extracts import read_extracts
+from vaultloom.sources.scratch import scratch_folder
 
 REPAIR_DAY = datetime(2025, 6, 5)
 
 
 def vault_step(spark: SparkSession, folder: str) -> DataFrame:
     """Load all nine vault tables and report the rows, business keys and last load that each holds."""
-    warehouse = _loaded(spark, folder, *shop.VAULT)
+    warehouse = loaded_vault(spark, folder, *shop.VAULT)
     return union_all(
         warehouse.read(table).select(
             F.lit(table.name).alias("table_name"),
@@ -38,7 +48,7 @@ def vault_step(spark: SparkSession, folder: str) -> DataFrame:
 
 def hubs_load(spark: SparkSession, folder: str) -> DataFrame:
     """The three hubs: every business key once, with its hash key and first load."""
-    warehouse = _loaded(spark, folder, *shop.HUBS)
+    warehouse = loaded_vault(spark, folder, *shop.HUBS)
     return union_all(
         warehouse.read(hub)
         .select(F.lit(hub.name), *hub.key, hub.entity.hash_key, "load_ts")
@@ -62,7 +72,8 @@ def hub_customer_multi_source(spark: SparkSession, folder: str) -> DataFrame:
     """A customer hub fed by orders and returns too, so that early or unknown buyers have a key."""
     warehouse = Warehouse.in_scratch(spark, shop.CUSTOMERS, shop.ORDERS, shop.RETURNS)
     merge_shared_hub(warehouse, "hub_customer", shop.CUSTOMER, deliveries_for(warehouse, folder))
-    return warehouse.read("hub_customer").select("customer_id", "customer_hk", "load_ts", "record_source", "described_ts")
+    hub = warehouse.read("hub_customer")
+    return hub.select("customer_id", "customer_hk", "load_ts", "record_source", "described_ts")
 
 
 def link_order_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,6 +86,13 @@ def link_return_load(spark: SparkSession, folder: str) -> DataFrame:
     return _link(spark, folder, shop.LINK_RETURN)
 
 
+def key_spelling_link(spark: SparkSession, folder: str) -> DataFrame:
+    """A same-as link for hub keys that differ only in case or spaces, so that marts can count them as one."""
+    vault = derived_vault(spark, folder, shop.HUBS)
+    variants = union_all(labelled(spelling_variants(vault[hub], *hub.key), hub_name=hub.name) for hub in shop.HUBS)
+    return store(variants, "link_key_same_as")
+
+
 def sat_customer_load(spark: SparkSession, folder: str) -> DataFrame:
     """The customer satellite: one row for each real change of the masked attributes."""
     return _satellite(spark, folder, shop.SAT_CUSTOMER)
@@ -95,6 +113,12 @@ def sat_return_load(spark: SparkSession, folder: str) -> DataFrame:
     return _satellite(spark, folder, shop.SAT_RETURN)
 
 
+def sat_product_multi_active(spark: SparkSession, folder: str) -> DataFrame:
+    """A multi-active satellite that keeps every offer of a product that a catalogue lists more than once."""
+    catalogues = read_extracts(spark, folder, shop.PRODUCTS)
+    return store(multi_active_versions(catalogues, shop.PRODUCTS.key, shop.PRODUCTS.attributes), "sat_product_offers")
+
+
 def sat_add_attribute(spark: SparkSession, folder: str) -> DataFrame:
     """A product satellite that gains `price` in July, without rewriting its history or making false versions."""
     narrow = Satellite(shop.SAT_PRODUCT.name, shop.PRODUCTS, ("product_name", "category"))
@@ -118,7 +142,8 @@ def sat_late_rows_repair(spark: SparkSession, folder: str) -> DataFrame:
     ingest(warehouse, late, append)
     load_vault(warehouse)
     kind = F.when(F.col(CHANGE) == INSERT, "added").when(F.col(CHANGE) == DELETE, "removed").otherwise("replaced")
-    return change_feed(satellite, before).select("order_id", "load_ts", kind.alias("change_kind"), *shop.ORDERS.attributes)
+    changes = change_feed(satellite, before)
+    return changes.select("order_id", "load_ts", kind.alias("change_kind"), *shop.ORDERS.attributes)
 
 
 def vault_change_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,38 +181,27 @@ def warehouse_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 def declared_model_load(spark: SparkSession, folder: str) -> DataFrame:
     """The three-way link of a wholesale model that is only declared, loaded by the same code as the shop's."""
-    order, part = Entity("order", ("o_orderkey",)), Entity("part", ("p_partkey",))
-    supplier, line = Entity("supplier", ("s_suppkey",)), Entity("line", ("l_orderkey",))
-    entities = {"orders": order, "part": part, "supplier": supplier, "lineitem": line}
-    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in entities}
-    *described, lines = sources = [Source(name, entities[name], fields_of(rows.schema)) for name, rows in tables.items()]
-    hubs = [Hub(f"hub_{source.entity.name}", source) for source in described]
-    satellites = [Satellite(f"sat_{source.entity.name}", source) for source in described]
-    link = Link("link_line", lines, (order.keyed_by("l_orderkey"), part.keyed_by("l_partkey"), supplier.keyed_by("l_suppkey")))
-
-    warehouse = Warehouse.in_scratch(spark, *hubs, *satellites, link)
-    load_ts = instant(utc_now())
-    merge_into_vault(warehouse, {source: tables[source.record_source].withColumn("load_ts", load_ts) for source in sources})
+    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in wholesale.TABLES}
+    model = wholesale.declare({name: rows.schema for name, rows in tables.items()})
+    warehouse, now = Warehouse(spark, scratch_folder(spark), model), instant(utc_now())
+    deliveries = {source: tables[source.record_source].withColumn("load_ts", now) for source in model.of_kind(Source)}
+    merge_into_vault(warehouse, deliveries)
 
+    hubs, [link] = model.of_kind(Hub), model.of_kind(Link)
     rows = stored = warehouse.read(link)
-    for hub, member in zip(hubs, link.entities):
-        keys = warehouse.read(hub).select(*hub.key).toDF(*member.key)
-        rows = flag_known(rows, keys, member.key, f"in_{hub.name}", profile=stored)
+    for hub in hubs:
+        key = link.key_of(hub.entity)
+        rows = flag_known(rows, warehouse.read(hub).select(*hub.key).toDF(*key), key, f"in_{hub.name}", profile=stored)
     in_all_hubs = F.expr(" AND ".join(f"in_{hub.name}" for hub in hubs)).alias("in_all_hubs")
-    return rows.select(*link.key, *[member.hash_key for member in link.entities], "link_hk", in_all_hubs, "record_source")
-
-
-def _loaded(spark: SparkSession, folder: str, *tables: VaultTable) -> Warehouse:
-    warehouse = Warehouse.in_scratch(spark, *tables)
-    merge_into_vault(warehouse, deliveries_for(warehouse, folder))
-    return warehouse
+    hash_keys = [member.hash_key for member in link.entities]
+    return rows.select(*link.key, *hash_keys, "link_hk", in_all_hubs, "record_source")
 
 
 def _link(spark: SparkSession, folder: str, link: Link) -> DataFrame:
-    stored = _loaded(spark, folder, link).read(link)
+    stored = loaded_vault(spark, folder, link).read(link)
     return stored.select(*link.key, "link_hk", "customer_hk", "order_hk", "product_hk", "load_ts", "record_source")
 
 
 def _satellite(spark: SparkSession, folder: str, satellite: Satellite) -> DataFrame:
-    stored = _loaded(spark, folder, satellite).read(satellite)
+    stored = loaded_vault(spark, folder, satellite).read(satellite)
     return stored.select(*satellite.row_key, *satellite.attributes, satellite.entity.hash_key, "hash_diff")

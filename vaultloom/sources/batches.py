@@ -1,8 +1,8 @@
 """Writing and reading the Parquet folders of one table, each named `_batch=<name>` and written once.
 
 On a cluster, tables that are merged into are bucketed by their key. A merge then shuffles the new rows
-only, and the stored ones are read in place. Spark knows about buckets through its catalog alone, so
-such a table gets an external entry in the database `vaultloom`, which is made again wherever it is missing.
+only, and the stored ones are read in place. Buckets and SQL views both go through Spark's catalog, so a
+table with either gets an external entry in the database `vaultloom`, which is made again if it is missing.
 """
 
 import hashlib
@@ -29,6 +29,11 @@ def buckets_for_new_table(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKETS_SETTING, "0" if is_local(spark) else str(shuffle_partitions(spark))))
 
 
+def create_database(spark: SparkSession, name: str, location: str) -> None:
+    """Create a catalog database unless there is one of that name."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {sql_text(location)}")
+
+
 def sql_text(text: str) -> str:
     """A string literal of Spark SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -42,6 +47,12 @@ class Layout:
     bucket_key: Sequence[str] = field(default_factory=list)
     n_buckets: int = 0
 
+    @property
+    def bucketing(self) -> str:
+        """The buckets as a clause of CREATE TABLE."""
+        key = ", ".join(f"`{name}`" for name in self.bucket_key)
+        return f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.n_buckets} BUCKETS" if self.n_buckets else ""
+
 
 class BatchFolders:
     """The folders of one table. It is up to the caller to know which of them are complete and count."""
@@ -62,51 +73,47 @@ class BatchFolders:
     def read(self, layout: Layout, names: Sequence[str]) -> DataFrame:
         """The rows of some folders, with the folder's name as `_batch`."""
         if layout.n_buckets:
-            rows = self._spark.table(self._catalog_entry(layout, names))
+            rows = self._spark.table(self.in_catalog(layout, names))
             return rows.where(F.col(BATCH).isin(*names)).select(*layout.columns, BATCH)
         reader = self._spark.read.schema(_column_list({**layout.columns, BATCH: "string"}))
         return reader.option("basePath", self._folder.path).parquet(*map(self.path_of, names))
 
-    def sql_name(self, layout: Layout, names: Sequence[str]) -> str:
-        """What to put after FROM to read these folders and any that are added later."""
-        return self._catalog_entry(layout, names) if layout.n_buckets else f"parquet.`{self._folder.path}`"
-
-    def write(self, layout: Layout, rows: DataFrame, prefix: str, metrics: Sequence[Column]) -> tuple[str, dict]:
-        """Write a new folder. Returns its name, and the values of the aggregates in `metrics` over its rows."""
+    def reserve(self, prefix: str) -> str:
+        """A name for a new folder that nothing else has."""
         folder = self._folder.new_subfolder(f"{BATCH}={prefix}")
         name = folder.path.rpartition("=")[2]
         self._own[name] = folder
+        return name
+
+    def write(self, name: str, layout: Layout, rows: DataFrame, metrics: Sequence[Column]) -> dict:
+        """Write a reserved folder. Returns the values of the aggregates in `metrics` over its rows."""
         # Rows are observed in the last stage, where a task that has to run again is still counted once.
         observation = Observation()
         if layout.n_buckets:
-            entry = self._catalog_entry(layout, [])
+            entry = self.in_catalog(layout, [])
             placed = rows.repartition(layout.n_buckets, *layout.bucket_key).observe(observation, *metrics)
             complete = with_missing_columns(placed, layout.columns).withColumn(BATCH, F.lit(name))
             complete.select(*self._spark.table(entry).columns).write.insertInto(entry)
         else:
-            rows.observe(observation, *metrics).write.options(**PARQUET_OPTIONS).parquet(folder.path)
-        return name, observation.get
+            rows.observe(observation, *metrics).write.options(**PARQUET_OPTIONS).parquet(self.path_of(name))
+            if self._spark.catalog.tableExists(self._entry_name(layout)):
+                self.in_catalog(layout, [name])
+        return observation.get
 
     def remove_if_own(self, name: str) -> None:
         """Remove a folder if this run wrote it."""
         if name in self._own:
             self._own.pop(name).remove()
 
-    def _catalog_entry(self, layout: Layout, names: Sequence[str]) -> str:
-        """Make sure that the catalog has the table with these columns and folders, and return its name there."""
-        spark, key = self._spark, ", ".join(f"`{name}`" for name in layout.bucket_key)
-        clauses = f"""
-            USING parquet OPTIONS ({", ".join(f"'{option}' = '{value}'" for option, value in PARQUET_OPTIONS.items())})
-            PARTITIONED BY ({BATCH} string)
-            CLUSTERED BY ({key}) SORTED BY ({key}) INTO {layout.n_buckets} BUCKETS
-            LOCATION {sql_text(self._folder.path)}
+    def in_catalog(self, layout: Layout, names: Sequence[str]) -> str:
+        """Make sure that the catalog has the table with these columns and folders, and return its name there.
+
+        From then on, each new folder is added to it as it is written.
         """
-        digest = hashlib.sha256(f"{self._folder.path} {key} {layout.n_buckets}".encode()).hexdigest()
-        entry = f"{CATALOG_DATABASE}.`{self._table_name}_{digest[:16]}`"
+        spark, entry = self._spark, self._entry_name(layout)
         with self._catalog_lock:
             if not spark.catalog.tableExists(entry):
-                spark.sql(f"CREATE DATABASE IF NOT EXISTS {CATALOG_DATABASE}")
-                spark.sql(f"CREATE TABLE IF NOT EXISTS {entry} ({_column_list(layout.columns)}) {clauses}")
+                self._create_entry(entry, layout)
             known = spark.table(entry).columns
             if added := {name: kind for name, kind in layout.columns.items() if name not in known}:
                 spark.sql(f"ALTER TABLE {entry} ADD COLUMNS ({_column_list(added)})")
@@ -114,6 +121,18 @@ class BatchFolders:
                 spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {partitions}")
         return entry
 
+    def _entry_name(self, layout: Layout) -> str:
+        digest = hashlib.sha256(f"{self._folder.path} {layout.bucketing}".encode()).hexdigest()
+        return f"{CATALOG_DATABASE}.`{self._table_name}_{digest[:16]}`"
+
+    def _create_entry(self, entry: str, layout: Layout) -> None:
+        create_database(self._spark, CATALOG_DATABASE, f"{self._folder.path}/_catalog")
+        options = ", ".join(f"'{option}' = '{value}'" for option, value in PARQUET_OPTIONS.items())
+        self._spark.sql(f"""
+            CREATE TABLE IF NOT EXISTS {entry} ({_column_list(layout.columns)}) USING parquet OPTIONS ({options})
+            PARTITIONED BY ({BATCH} string) {layout.bucketing} LOCATION {sql_text(self._folder.path)}
+        """)
+
 
 def _column_list(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

@@ -6,12 +6,13 @@ and never affects the next. Exports with one fixed header go through Spark's own
 """
 
 import re
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultloom.functions.csv_fields import SPELLINGS, split_fields, typed
+from vaultloom.functions.csv_fields import SPELLINGS, field_text, split_fields, typed
 from vaultloom.model import Field, Source
 from vaultloom.operators.history import POSITION_COLUMNS
 from vaultloom.sources.extracts import extract_schema
@@ -21,6 +22,7 @@ LINES_PER_RUN = 2000
 MAX_ADDED_COLUMNS = 1000
 
 _LINE_END = r"\r?\n"
+_UNSTEADY_SPLITS = "two scans split a file differently; set spark.sql.files.minPartitionNum and run again"
 _RESERVED = (*POSITION_COLUMNS, "load_ts", "record_source", "problem", "column_name")
 
 # RFC 4180 with nothing trimmed, as options of Spark's CSV reader and writer.
@@ -63,7 +65,7 @@ def lines_of_folder(spark: SparkSession, folder: str, source: Source) -> DataFra
     reader = spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"{source.record_source}.csv")
     text = reader.text(folder).select(
         F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
+        F.struct("_metadata.file_block_start", "_metadata.file_block_length").alias("split"),
         F.unix_micros("_metadata.file_modification_time").alias("modified"),
         F.monotonically_increasing_id().alias("position"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
@@ -84,8 +86,9 @@ def lines_of_folder(spark: SparkSession, folder: str, source: Source) -> DataFra
             (F.sum("n_lines").over(in_file) - F.col("n_lines")).alias("n_before"),
         )
     )
-    line_no = F.col("n_before") + F.row_number().over(Window.partitionBy("path", "split").orderBy("position"))
-    lines = text.join(splits, ["path", "split"]).withColumns(
+    n_before = F.coalesce("n_before", F.raise_error(_UNSTEADY_SPLITS))
+    line_no = n_before + F.row_number().over(Window.partitionBy("path", "split").orderBy("position"))
+    lines = text.join(splits, ["path", "split"], "left").withColumns(
         {"file_id": F.col("file_no").cast("bigint"), "line_no": line_no.cast("int")}
     )
     return _data_lines(lines)
@@ -97,31 +100,29 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     Columns are found by header name and are null where a file lacks them. A line with `bad_quoting` or a
     wrong `field_count` gets no values at all, since a name might stand where an id is expected.
     """
-    # Exploding a one-element array keeps later filters from splitting each line again.
-    split = lines.withColumn("_fields", F.explode(F.array(split_fields(F.col("line")))))
-    aligned = F.array_size("_fields") == F.array_size("header")
-    texts = {
-        field: F.when(aligned, F.get("_fields", (F.array_position("header", field.header) - 1).cast("int")))
-        for field in fields
-    }
-    values = {field: typed(text, field.type) for field, text in texts.items()}
-    misfit = F.coalesce(
-        *[F.when(texts[f].isNotNull() & values[f].isNull(), f.header) for f in fields if f.type != "string"],
-        F.lit(None).cast("string"),
-    )
+    texts = {field: f"_text_{index}" for index, field in enumerate(fields)}
+
+    def written(field: Field) -> Column:
+        return F.when(F.col("_aligned"), F.get("_fields", (F.array_position("header", field.header) - 1).cast("int")))
+
+    misfits = [F.when(F.isnotnull(texts[f]) & F.isnull(f.name), f.header) for f in fields if f.type != "string"]
     problem = (
-        F.when(F.col("_fields").isNull(), "bad_quoting")
-        .when(~aligned, "field_count")
-        .when(misfit.isNotNull(), "bad_value")
+        F.when(F.isnull("_fields"), "bad_quoting")
+        .when(~F.col("_aligned"), "field_count")
+        .when(F.isnotnull("column_name"), "bad_value")
     )
-    return split.select(
-        "file_id",
-        "line_no",
-        "load_ts",
-        *[value.alias(field.name) for field, value in values.items()],
-        problem.alias("problem"),
-        misfit.alias("column_name"),
+    parsed = (
+        lines.withColumn("_fields", split_fields(F.col("line")))
+        .withColumn("_aligned", F.array_size("_fields") == F.array_size("header"))
+        .withColumns({text: written(field) for field, text in texts.items()})
+        .withColumns({text: field_text(F.col(text)) for text in texts.values()})
+        .withColumns({field.name: typed(F.col(text), field.type) for field, text in texts.items()})
+        .withColumn("column_name", F.coalesce(*misfits, F.lit(None).cast("string")))
+        .withColumn("problem", problem)
     )
+    # Filters are not pushed through a generator, so none of them makes Spark parse a line a second time.
+    record = F.inline(F.array(F.struct(*[field.name for field in fields], "problem", "column_name")))
+    return parsed.select("file_id", "line_no", "load_ts", record)
 
 
 def added_fields(headers: DataFrame, source: Source) -> tuple[Field, ...]:
@@ -133,12 +134,8 @@ def added_fields(headers: DataFrame, source: Source) -> tuple[Field, ...]:
     if len(names) > MAX_ADDED_COLUMNS:
         raise ValueError(f"the files of {source.record_source} have more than {MAX_ADDED_COLUMNS} column names")
     taken = {"", *map(_letters, (*source.columns, *(field.header for field in source.fields), *_RESERVED))}
-    added = []
-    for header in sorted(row["name"] for row in names):
-        if _letters(header) not in taken:
-            taken.add(_letters(header))
-            added.append(Field(_snake_case(header), "string", header))
-    return tuple(added)
+    undeclared = sorted(row["name"] for row in names if _letters(row["name"]) not in taken)
+    return tuple(Field(_column_name(header), "string", header) for header in undeclared)
 
 
 def infer_types(files: DataFrame) -> DataFrame:
@@ -147,7 +144,8 @@ def infer_types(files: DataFrame) -> DataFrame:
         lines_of_file_table(files)
         .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
         .where(F.array_size("fields") == F.array_size("header"))
-        .select("file_id", F.posexplode("fields").alias("index", "value"))
+        .select("file_id", F.posexplode("fields").alias("index", "field"))
+        .withColumn("value", field_text(F.col("field")))
         .where("value IS NOT NULL")
     )
     fits = values.groupBy("file_id", "index").agg(
@@ -192,6 +190,13 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where("line_no > 1 AND line != ''").select("file_id", "load_ts", "header", "line_no", "line")
 
 
+def _column_name(header: str) -> str:
+    """`LoyaltyTier` as `loyalty_tier`. Other spellings are other columns, told apart by a checksum of the header."""
+    name = _snake_case(header)
+    is_usual = header == "".join(word.capitalize() for word in name.split("_"))
+    return name if is_usual else f"{name}_{zlib.crc32(header.encode()):08x}"
+
+
 def _snake_case(header: str) -> str:
     return "_".join(re.findall(r"[^\W_]+", re.sub(r"(?<=[a-z0-9])(?=[A-Z])", " ", header))).lower()
 

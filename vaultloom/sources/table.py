@@ -240,7 +240,12 @@ class Table:
             raise FileExistsError(f"{self.path} holds data that is not a table of this warehouse")
         marks = {**head.marks, **(marks or {})}
         result = replace(head, number=head.number + 1, operation=operation, changed_since=None, marks=marks)
-        yield Draft(self, result)
+        draft = Draft(self, result)
+        try:
+            yield draft
+        except Exception:
+            draft.discard()
+            raise
         if (result.batches, result.columns) == (head.batches, head.columns):
             log.info("%s: nothing new, not written", self.name)
             return
@@ -260,7 +265,7 @@ class Draft:
 
     def __init__(self, table: Table, snapshot: Snapshot) -> None:
         self._table = table
-        self._n_writes = 0
+        self._written: list[str] = []
         self.snapshot = snapshot
 
     def read(self) -> DataFrame:
@@ -270,6 +275,11 @@ class Draft:
         """The change set that was added last, read back from its files."""
         return self._table.scan(self.snapshot, self.snapshot.batches[-1:])
 
+    def written_before(self) -> DataFrame | None:
+        """All rows before the last change set, hidden ones too, which unlike `read` takes no join."""
+        earlier = self.snapshot.batches[:-1]
+        return self._table.scan(self.snapshot, earlier) if earlier else None
+
     def add(self, rows: DataFrame, key: Sequence[str] = ()) -> bool:
         """Add plain rows, or a change set over `key`. Returns whether there were any."""
         if key and not self.snapshot.batches:
@@ -295,6 +305,11 @@ class Draft:
         """Tell dependent tables that loads from this one on may have changed."""
         self.snapshot.changed_since = min(str(load), self.snapshot.changed_since or str(load))
 
+    def discard(self) -> None:
+        """Remove the folders that this draft has written or begun."""
+        for name in self._written:
+            self._table.folders.remove_if_own(name)
+
     def _write(self, rows: DataFrame) -> Batch | None:
         """Write and list a batch. An empty one is kept only as the sole batch, to carry the schema."""
         snapshot = self.snapshot
@@ -315,8 +330,8 @@ class Draft:
         counts = [F.expr(f"count_if({CHANGE} = '{kind}') AS `{kind}`") for kind in (INSERT, UPDATE, DELETE)]
         bounds = [F.expr(f"CAST({end}({load}) AS string) AS {end}") for end in ("min", "max")]
         # Names sort in the order of writing, which is how a later row is told from an earlier one.
-        prefix = f"s{self.snapshot.number:08d}-{self._n_writes:03d}"
-        self._n_writes += 1
-        name, seen = self._table.folders.write(self.snapshot.layout, changes, prefix, [*counts, *bounds])
+        name = self._table.folders.reserve(f"s{self.snapshot.number:08d}-{len(self._written):03d}")
+        self._written.append(name)
+        seen = self._table.folders.write(name, self.snapshot.layout, changes, [*counts, *bounds])
         first, last = (str(datetime.fromisoformat(seen[end] or BEGINNING)) for end in ("min", "max"))
         return Batch(name, seen[INSERT], seen[UPDATE], seen[DELETE], first, last)
