@@ -28,14 +28,19 @@ LIKE_A_CLUSTER = {**NO_BROADCAST, BUCKETS_SETTING: "4"}
 
 
 def jobs_in(*modules: ModuleType) -> list[Callable]:
-    """The public functions of a session and a delivery folder."""
+    """The public functions that need nothing but a session and a delivery folder."""
+
+    def required(function: Callable) -> list[str]:
+        parameters = inspect.signature(function).parameters.values()
+        return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
     return [
         function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+        and required(function) == ["spark", "folder"]
     ]
 
 

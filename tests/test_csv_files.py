@@ -80,6 +80,15 @@ def test_a_file_is_dated_by_its_folder_or_else_by_its_last_change(spark, tmp_pat
     assert loads == [(datetime(1970, 1, 2),), (datetime(2025, 3, 3),)]
 
 
+def test_files_of_earlier_loads_are_not_opened(spark, tmp_path):
+    for day in ("2025-03-03", "2025-03-10"):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "salesOrder.csv").write_text(f"OrderID\n{day}")
+    lines = csv_files.lines_of_folder(spark, str(tmp_path), shop.ORDERS, since=datetime(2025, 3, 10))
+    (tmp_path / "2025-03-03" / "salesOrder.csv").unlink()
+    assert tuples(lines, "line") == [("2025-03-10",)]
+
+
 def test_another_spelling_of_a_masked_column_is_not_taken_in(spark):
     headers = spark.createDataFrame([(["CustomerID", "E-Mail", "LoyaltyTier", "", "load ts"],)], "header array<string>")
     added = csv_files.added_fields(headers, shop.CUSTOMERS)

@@ -15,6 +15,7 @@ from vaultloom.plans.ingest import append
 from vaultloom.plans.publish import publish_tables, publish_views
 from vaultloom.queries.deliveries import deliveries_for
 from vaultloom.shop import DIM_PRODUCT, PRODUCTS
+from vaultloom.sources.extracts import read_file_table
 
 
 def write_shop(folder: Path, n_customers: int, n_products: int, n_orders: int) -> None:
@@ -55,6 +56,38 @@ def test_a_second_export_adds_its_new_rows_and_skips_unchanged_tables(spark, tmp
         assert f"{unchanged.name}: nothing new" in caplog.text
 
 
+def test_a_folder_is_read_from_its_first_load_with_a_new_file(new_warehouse, tmp_path):
+    warehouse = new_warehouse(shop.HUB_PRODUCT)
+    raw = warehouse.table(PRODUCTS)
+
+    def load() -> list[int]:
+        run(warehouse, str(tmp_path), "unused", ["ingest", "vault"])
+        return [batch.n_inserted for batch in raw.head.batches]
+
+    write_shop(tmp_path / "2025-07-21", n_customers=1, n_products=2, n_orders=1)
+    assert load() == [2]
+    first_load = raw.head.batches[0]
+    write_shop(tmp_path / "2025-07-28", n_customers=1, n_products=3, n_orders=1)
+    assert load() == [2, 3]
+    files = data_files(warehouse.root)
+    assert load() == [2, 3] and data_files(warehouse.root) == files
+
+    (tmp_path / "2025-07-28" / "productCatalog.csv").write_text("ProductID\nP9")
+    assert load() == [2, 1] and raw.head.batches[0] == first_load
+    assert tuples(warehouse.read(shop.HUB_PRODUCT), "product_id") == [("P0",), ("P1",), ("P9",)]
+
+
+def test_a_table_of_files_is_ingested_once_and_late_files_join_their_load(spark, new_warehouse, odd_folder, tmp_path):
+    at_once, piecemeal = new_warehouse(shop.SAT_ORDER), new_warehouse(shop.SAT_ORDER)
+    read_file_table(spark, odd_folder).where("file_id % 3 > 0").write.parquet(str(tmp_path / "extract_files.parquet"))
+    for warehouse, folder in [(at_once, odd_folder), (piecemeal, str(tmp_path)), (piecemeal, odd_folder)]:
+        run(warehouse, folder, "unused", ["ingest", "vault"])
+    assert_same_tables(piecemeal, at_once)
+    files = data_files(at_once.root)
+    run(at_once, odd_folder, "unused", ["ingest", "vault"])
+    assert data_files(at_once.root) == files
+
+
 def test_unknown_steps_are_refused(new_warehouse, tmp_path):
     with pytest.raises(ValueError, match="polish"):
         run(new_warehouse(DIM_PRODUCT), str(tmp_path), "unused", ["ingest", "polish"])

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from vaultloom.session import shuffle_partitions
 
-# Hot keys are found in this share of the rows. At most MAX_HOT_KEYS keys are salted; any further
-# key holds under a thousandth of the rows and is left to adaptive execution's skew splitting.
+# Hot keys are found in this share of the rows, where fewer than MIN_SIGHTINGS could be chance. At most MAX_HOT_KEYS
+# are salted; any further key holds under a thousandth of the rows and is left to adaptive execution.
 PROFILE_FRACTION = 0.01
+MIN_SIGHTINGS = 10
 MAX_HOT_KEYS = 1000
 SALTS_PER_PARTITION = 4
 
@@ -127,5 +128,5 @@ def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
     if not largest:
         return []
     total, *keys = largest
-    limit = max(1, total["count"] / (2 * shuffle_partitions(rows.sparkSession)))
-    return [row["hash"] for row in keys if row["count"] > limit]
+    limit = max(MIN_SIGHTINGS, total["count"] / (2 * shuffle_partitions(rows.sparkSession)))
+    return [row["hash"] for row in keys if row["count"] >= limit]

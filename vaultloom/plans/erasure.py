@@ -6,8 +6,8 @@ Earlier snapshots expire, so no read can show the erased values. Both erasures r
 earlier runs that still hold such values and that the owner of the storage has to delete.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
@@ -25,7 +25,7 @@ from vaultloom.plans.warehouse import Warehouse
 from vaultloom.session import run_each
 from vaultloom.sources.batches import BATCH
 from vaultloom.sources.scratch import write_and_read
-from vaultloom.sources.table import Table
+from vaultloom.sources.table import Table, Transform
 
 # The prefixes of the registers' table names.
 DELETED, NULLIFIED = "deleted_", "nullified_"
@@ -34,18 +34,20 @@ DELETED, NULLIFIED = "deleted_", "nullified_"
 def nullify_subjects(warehouse: Warehouse, source: Source, subjects: DataFrame) -> list[str]:
     """Null the subjects' values in the columns that the source masks, in every layer. All rows stay."""
     subjects = register(warehouse, NULLIFIED, source.entity, subjects)
-    personal = _personal_columns(source)
 
     def nullify(table: Table) -> list[str]:
         declared = warehouse.model.tables.get(table.name)
-        return _erase(table, [subjects], lambda rows: _rehashed(privacy.nullified(rows, subjects, personal), declared))
+        personal = [column for column in _personal_columns(source) if _has(table, [*source.key, column])]
+        if not personal:
+            return []
+        has_values = " OR ".join(f"`{column}` IS NOT NULL" for column in personal)
+        return _erase(
+            table,
+            lambda rows: privacy.rows_of(rows.where(has_values), subjects),
+            lambda rows: _rehashed(privacy.nullified(rows, subjects, personal), declared),
+        )
 
-    tables = [
-        table
-        for table in _data_tables(warehouse)
-        if _has(table, source.key) and any(column in table.head.columns for column in personal)
-    ]
-    return _finish(warehouse, run_each(warehouse.spark, nullify, tables))
+    return _finish(warehouse, run_each(warehouse.spark, nullify, _data_tables(warehouse)))
 
 
 def delete_subjects(warehouse: Warehouse, entity: Entity, subjects: DataFrame) -> list[str]:
@@ -57,8 +59,10 @@ def delete_subjects(warehouse: Warehouse, entity: Entity, subjects: DataFrame) -
         named = [other for other in erased if _has(table, other.key)]
         if table.name in quarantines:
             named = [other for other in named if other in (entity, quarantines[table.name].entity)]
+        if not named:
+            return []
         key_sets = [erased[other] for other in named]
-        return _erase(table, key_sets, lambda rows: reduce(privacy.without, key_sets, rows)) if named else []
+        return _erase(table, partial(naming_any, key_sets=key_sets), partial(reduce, privacy.without, key_sets))
 
     return _finish(warehouse, run_each(warehouse.spark, delete, _data_tables(warehouse)))
 
@@ -119,10 +123,10 @@ def _referrers(warehouse: Warehouse, entity: Entity) -> list[Source]:
     return list(TopologicalSorter(names).static_order())
 
 
-def _erase(table: Table, key_sets: Sequence[DataFrame], transform: Callable[[DataFrame], DataFrame]) -> list[str]:
-    """Rewrite the batches that name any of the keys, hidden rows included, and expire earlier snapshots."""
+def _erase(table: Table, find: Transform, transform: Transform) -> list[str]:
+    """Rewrite the batches in which `find` turns up anything, hidden rows included, and expire earlier snapshots."""
     head = table.head
-    found = naming_any(table.scan(head, head.batches), key_sets).select(BATCH).distinct()
+    found = find(table.scan(head, head.batches)).select(BATCH).distinct()
     names = {row[BATCH] for row in found.collect()}
     table.rewrite("ERASE", transform, [batch for batch in head.batches if batch.name in names])
     return table.expire()

@@ -11,18 +11,19 @@ from vaultloom.model import Field, Source
 from vaultloom.operators import history
 from vaultloom.operators.joins import lookup
 from vaultloom.operators.layout import evenly_clustered
-from vaultloom.operators.merge import upserts
+from vaultloom.operators.merge import inserts, upserts
 from vaultloom.operators.staging import accepted, rejected, stage
 from vaultloom.plans.erasure import honour_erasures
 from vaultloom.plans.warehouse import COMPLETE_FROM, Warehouse
 from vaultloom.session import run_all, run_each
-from vaultloom.sources.csv_files import parse_lines, read_export
+from vaultloom.sources.csv_files import CsvDelivery, parse_lines, read_export
 from vaultloom.sources.scratch import stashed
 from vaultloom.sources.table import Draft, Table
 
 # How rows are written: the table, its share of a delivery, the whole delivery and the columns that identify a row.
 type Mode = Callable[[Table, DataFrame, DataFrame, Sequence[str]], None]
 
+INGESTED_FILES = "ingested_files"
 _WITHOUT_HISTORY = {COMPLETE_FROM: str(datetime.max)}
 
 
@@ -64,6 +65,27 @@ def ingest_lines(
         land(warehouse, source, staged, mode, cluster=True)
 
 
+def ingest_folder(warehouse: Warehouse, folder: str) -> None:
+    """Land the CSV files of a folder, which has to hold all files of each load that it holds any of.
+
+    Landed files are listed in the table `ingested_files`. A source is read from its first load with a file
+    that is not listed, so a folder may keep its history without every run paying for it.
+    """
+    delivery, sources = CsvDelivery(warehouse.spark, folder), warehouse.model.of_kind(Source)
+    register, listing = warehouse.table(INGESTED_FILES), delivery.listing(sources)
+    new_files = inserts(listing, register.read_if_exists(), listing.columns)
+    first_new = dict(new_files.groupBy("source_name").agg(F.min("load_ts")).collect()) if register.exists else {}
+
+    def ingest_source(source: Source) -> None:
+        if not (register.exists and warehouse.table(source).exists):
+            ingest_lines(warehouse, source, delivery.lines(source))
+        elif source.record_source in first_new:
+            ingest_lines(warehouse, source, delivery.lines(source, first_new[source.record_source]))
+
+    run_each(warehouse.spark, ingest_source, sources)
+    register.append(new_files)
+
+
 def ingest_export(warehouse: Warehouse, source: Source, folder: str, mode: Mode = replace_loads) -> None:
     """Parse a folder of typed extracts in CSV form once and land them."""
     with stashed(stage(read_export(warehouse.spark, folder, source), source)) as staged:

@@ -90,8 +90,10 @@ def product_listing_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def bridge_order_returns(spark: SparkSession, folder: str) -> DataFrame:
     """The paths from customer over order and product to returns that were known on the audit date."""
-    vault = derived_vault(spark, folder, (*shop.HUBS, *shop.LINKS))
-    paths = business_vault.bridge(vault, shop.HUBS, shop.LINK_ORDER, shop.LINK_RETURN, shop.AUDIT_DATE)
+    # Every order in the link is in the order hub, which is loaded from the same rows.
+    hubs = (shop.HUB_CUSTOMER, shop.HUB_PRODUCT)
+    vault = derived_vault(spark, folder, (*hubs, *shop.LINKS))
+    paths = business_vault.bridge(vault, hubs, shop.LINK_ORDER, shop.LINK_RETURN, shop.AUDIT_DATE)
     return store(paths, "bridge_order_returns").select(
         "customer_id", "order_id", "product_id", "return_id", "customer_hk", "order_hk", "product_hk", "return_hk"
     )

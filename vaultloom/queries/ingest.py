@@ -12,8 +12,7 @@ from vaultloom.functions.measures import total
 from vaultloom.model import Source
 from vaultloom.operators.joins import union_all
 from vaultloom.operators.staging import NULL_KEY, rejected, stage
-from vaultloom.plans.ingest import ingest, ingest_lines, overwrite, upsert
-from vaultloom.plans.run import ingest_folder
+from vaultloom.plans.ingest import ingest, ingest_folder, ingest_lines, overwrite, upsert
 from vaultloom.plans.warehouse import Warehouse
 from vaultloom.queries.deliveries import deliveries_for, split_at
 from vaultloom.session import run_each

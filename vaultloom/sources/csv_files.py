@@ -8,14 +8,17 @@ and never affects the next. Exports with one fixed header go through Spark's own
 import re
 import zlib
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultloom.functions.csv_fields import SPELLINGS, field_text, split_fields, typed
+from vaultloom.functions.instants import instant
 from vaultloom.model import Field, Source
 from vaultloom.operators.history import POSITION_COLUMNS
-from vaultloom.sources.extracts import extract_schema
+from vaultloom.sources.extracts import FILE_TABLE, extract_schema, read_file_table
+from vaultloom.sources.filesystem import Folder
 
 # A long file is parsed by many tasks, in runs of this many lines.
 LINES_PER_RUN = 2000
@@ -36,6 +39,32 @@ _EXPORT_FORMAT = {
 }
 
 
+class CsvDelivery:
+    """The CSV files of a folder: the rows of its table of files if it has one, or else the files in and below it."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        self._table = read_file_table(spark, folder) if Folder(spark, folder).has(f"{FILE_TABLE}.parquet") else None
+
+    def listing(self, sources: Sequence[Source]) -> DataFrame:
+        """Each file's `source_name`, `load_ts` and a text that tells this `file` from any other. None is opened."""
+        if self._table is not None:
+            return files_of(self._table, *sources).selectExpr("source_name", "load_ts", "string(file_id) AS file")
+        names = ",".join(source.record_source for source in sources)
+        reader = self._spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"{{{names}}}.csv")
+        return reader.load(self._folder, "binaryFile").select(
+            F.regexp_extract("path", r"([^/]*)\.csv\z", 1).alias("source_name"),
+            _load_of_file().alias("load_ts"),
+            F.concat_ws(" ", "path", "length", F.unix_micros("modificationTime")).alias("file"),
+        )
+
+    def lines(self, source: Source, since: datetime = datetime.min) -> DataFrame:
+        """The data lines of a source's loads from `since` on."""
+        if self._table is None:
+            return lines_of_folder(self._spark, self._folder, source, since)
+        return lines_of_file_table(files_of(self._table, source).where(F.col("load_ts") >= instant(since)))
+
+
 def files_of(files: DataFrame, *sources: Source) -> DataFrame:
     """The rows of a file table that belong to the sources."""
     return files.where(F.col("source_name").isin([source.record_source for source in sources]))
@@ -56,27 +85,27 @@ def lines_of_file_table(files: DataFrame) -> DataFrame:
     return numbered.repartition("file_id", F.floor(F.col("line_no") / LINES_PER_RUN))
 
 
-def lines_of_folder(spark: SparkSession, folder: str, source: Source) -> DataFrame:
+def lines_of_folder(spark: SparkSession, folder: str, source: Source, since: datetime = datetime.min) -> DataFrame:
     """The data lines of all files named `<record source>.csv` in a folder tree, of any size.
 
     A file's `load_ts` is the date its folder is named after (yyyy-MM-dd), or else when it was last
-    modified. `file_id` numbers the files of a load in the order of their modification.
+    modified; files of loads before `since` are not opened. `file_id` numbers the files of a load in the
+    order of their modification.
     """
     reader = spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"{source.record_source}.csv")
-    text = reader.text(folder).select(
+    recent = reader.text(folder).where(_load_of_file() >= instant(since))
+    text = recent.select(
         F.col("_metadata.file_path").alias("path"),
         F.struct("_metadata.file_block_start", "_metadata.file_block_length").alias("split"),
-        F.unix_micros("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_modification_time").alias("modified"),
         F.monotonically_increasing_id().alias("position"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
-    folder_date = typed(F.regexp_extract("path", r"([^/]*)/[^/]*\z", 1), "date").cast("timestamp_ntz")
-    modified = F.expr("timestampadd(MICROSECOND, modified, TIMESTAMP_NTZ '1970-01-01')")
     in_file = Window.partitionBy("path").orderBy("split")
     splits = (
         text.groupBy("path", "split", "modified")
         .agg(F.count("*").alias("n_lines"), F.min_by("line", "position").alias("first_line"))
-        .withColumn("load_ts", F.coalesce(folder_date, modified))
+        .withColumn("load_ts", _load_of_file("path", "modified"))
         .select(
             "path",
             "split",
@@ -97,8 +126,8 @@ def lines_of_folder(spark: SparkSession, folder: str, source: Source) -> DataFra
 def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One typed row per line, with the first `problem` found in it and the `column_name` of a bad value.
 
-    Columns are found by header name and are null where a file lacks them. A line with `bad_quoting` or a
-    wrong `field_count` gets no values at all, since a name might stand where an id is expected.
+    Columns are found by header name and are null where a file lacks them. A line with a problem gets no
+    values at all, since a name might stand where an id is expected and so escape its mask.
     """
     texts = {field: f"_text_{index}" for index, field in enumerate(fields)}
 
@@ -120,8 +149,9 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
         .withColumn("column_name", F.coalesce(*misfits, F.lit(None).cast("string")))
         .withColumn("problem", problem)
     )
+    values = [F.when(F.isnull("problem"), F.col(field.name)).alias(field.name) for field in fields]
     # Filters are not pushed through a generator, so none of them makes Spark parse a line a second time.
-    record = F.inline(F.array(F.struct(*[field.name for field in fields], "problem", "column_name")))
+    record = F.inline(F.array(F.struct(*values, "problem", "column_name")))
     return parsed.select("file_id", "line_no", "load_ts", record)
 
 
@@ -182,6 +212,12 @@ def read_export(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     return reader.options(**_EXPORT_FORMAT, **options).csv(folder).withColumns(columns).drop("_malformed")
 
 
+def _load_of_file(path: str = "_metadata.file_path", modified: str = "_metadata.file_modification_time") -> Column:
+    folder_date = typed(F.regexp_extract(path, r"([^/]*)/[^/]*\z", 1), "date").cast("timestamp_ntz")
+    in_utc = F.expr(f"timestampadd(MICROSECOND, unix_micros({modified}), TIMESTAMP_NTZ '1970-01-01')")
+    return F.coalesce(folder_date, in_utc)
+
+
 def _content() -> Column:
     return F.regexp_replace("file_text", "\\A\ufeff", "")
 

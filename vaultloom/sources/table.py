@@ -29,6 +29,7 @@ from vaultloom.sources.filesystem import Folder, Journal
 log = logging.getLogger(__name__)
 
 type Marks = Mapping[str, int | str]
+type Transform = Callable[[DataFrame], DataFrame]
 
 # The columns that say which load a row belongs to: the second in type 2 tables, the first in all others.
 LOAD_COLUMNS = ("load_ts", "active_since")
@@ -207,9 +208,7 @@ class Table:
             draft.clear()
             draft.add(rows)
 
-    def rewrite(
-        self, operation: str, transform: Callable[[DataFrame], DataFrame], batches: Sequence[Batch] | None = None
-    ) -> None:
+    def rewrite(self, operation: str, transform: Transform, batches: Sequence[Batch] | None = None) -> None:
         """Pass all batches, or the given ones, through `transform` without alerting dependent tables."""
         with self.draft(operation) as draft:
             draft.rewrite(transform, self.head.batches if batches is None else batches)
@@ -293,7 +292,7 @@ class Draft:
     def clear(self) -> None:
         self.snapshot.batches, self.snapshot.columns, self.snapshot.key, self.snapshot.n_buckets = [], {}, [], 0
 
-    def rewrite(self, transform: Callable[[DataFrame], DataFrame], batches: Sequence[Batch]) -> None:
+    def rewrite(self, transform: Transform, batches: Sequence[Batch]) -> None:
         """Replace batches by their transformed rows. Batches that hide one another's rows go together."""
         if not batches:
             return
