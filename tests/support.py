@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.odd_rows import extract_rows
+from vaultloom import shop
 from vaultloom.model import Source
 from vaultloom.plans.warehouse import Warehouse
 from vaultloom.queries.definitions import statement
@@ -57,6 +58,22 @@ def extracts(spark: SparkSession, source: Source, *rows: tuple, first_row_id: in
     return spark.createDataFrame(extract_rows(source, records), extract_schema(source))
 
 
+def write_shop(folder: Path, n_customers: int, n_products: int, n_orders: int) -> None:
+    """Full exports with five returns. Orders after the 21st are by the newest customer, for the newest product."""
+    buyers = [(n % 20, n % 10) if n < 21 else (n_customers - 1, n_products - 1) for n in range(n_orders)]
+    # The names and addresses are made up for the tests.
+    lines = {
+        shop.CUSTOMERS: [f"C{n},Testa Madeup {n}, box{n}@madeup.example,2023-05-10" for n in range(n_customers)],
+        shop.PRODUCTS: [f"P{n},Mug {n},Tea,{n}.5" for n in range(n_products)],
+        shop.ORDERS: [f"O{n},C{customer},P{product},2024-01-05,2" for n, (customer, product) in enumerate(buyers)],
+        shop.RETURNS: [f"R{n},O{n},P{n},C{n},2024-01-15,12.00,Broken" for n in range(5)],
+    }
+    folder.mkdir(parents=True)
+    for source, records in lines.items():
+        header = ",".join(field.header for field in source.fields)
+        (folder / f"{source.record_source}.csv").write_text("\n".join([header, *records]))
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some columns, or all, as tuples in ascending order with nulls first."""
     columns = columns or rows.columns

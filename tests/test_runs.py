@@ -2,12 +2,11 @@
 
 import logging
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, assert_same_tables, data_files, extracts, tuples
+from tests.support import assert_same_rows, assert_same_tables, data_files, extracts, tuples, write_shop
 from vaultloom import Dimension, Model, Satellite, Warehouse, run, run_extracts, shop
 from vaultloom.__main__ import main
 from vaultloom.functions.instants import instant
@@ -18,21 +17,6 @@ from vaultloom.shop import DIM_PRODUCT, PRODUCTS
 from vaultloom.sources.extracts import read_file_table
 
 
-def write_shop(folder: Path, n_customers: int, n_products: int, n_orders: int) -> None:
-    """Full exports with five returns. Orders after the 21st are by the newest customer, for the newest product."""
-    buyers = [(n % 20, n % 10) if n < 21 else (n_customers - 1, n_products - 1) for n in range(n_orders)]
-    lines = {
-        shop.CUSTOMERS: [f"C{n},Testa Madeup {n}, box{n}@madeup.example,2023-05-10" for n in range(n_customers)],
-        shop.PRODUCTS: [f"P{n},Mug {n},Tea,{n}.5" for n in range(n_products)],
-        shop.ORDERS: [f"O{n},C{customer},P{product},2024-01-05,2" for n, (customer, product) in enumerate(buyers)],
-        shop.RETURNS: [f"R{n},O{n},P{n},C{n},2024-01-15,12.00,Broken" for n in range(5)],
-    }
-    folder.mkdir()
-    for source, records in lines.items():
-        header = ",".join(field.header for field in source.fields)
-        (folder / f"{source.record_source}.csv").write_text("\n".join([header, *records]))
-
-
 def catalogue(spark, number: int, *changed: tuple) -> dict:
     unchanged = [(number, f"steady{n}") for n in range(8)]
     return {PRODUCTS: extracts(spark, PRODUCTS, *unchanged, *[(number, *row) for row in changed])}

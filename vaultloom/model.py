@@ -209,6 +209,10 @@ class Fact:
         if len({*self.key, *self.attributes}) < len(self.key) + len(self.attributes):
             raise ValueError(f"{self.name} takes a column from more than one table")
 
+    @property
+    def entity(self) -> Entity:
+        return self.link.entity
+
     @property
     def key(self) -> tuple[str, ...]:
         return self.link.key

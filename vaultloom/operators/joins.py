@@ -58,8 +58,10 @@ def flag_known(
     return lookup(rows, keys, key, "left", profile=profile).withColumn(flag, F.col(flag).isNotNull())
 
 
-def naming_any(rows: DataFrame, key_sets: Iterable[DataFrame]) -> DataFrame:
+def naming_any(rows: DataFrame, key_sets: Sequence[DataFrame]) -> DataFrame:
     """The rows that name a key of at least one set. The columns of a set are the key it is matched on."""
+    if len(key_sets) == 1:
+        return lookup(rows, key_sets[0], key_sets[0].columns, "left_semi")
     flagged, flags = rows, []
     for keys in key_sets:
         flags.append(f"_named_{len(flags)}")

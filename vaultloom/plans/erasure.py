@@ -6,7 +6,7 @@ Earlier snapshots expire, so no read can show the erased values. Both erasures r
 earlier runs that still hold such values and that the owner of the storage has to delete.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 from graphlib import TopologicalSorter
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.hashing import all_present
-from vaultloom.model import Declared, Dimension, Entity, Fact, Link, Satellite, Source
+from vaultloom.model import Declared, Dimension, Entity, Fact, Link, Satellite, Source, VaultTable
 from vaultloom.operators import privacy
 from vaultloom.operators.joins import naming_any, union_all
 from vaultloom.operators.merge import inserts
@@ -53,15 +53,11 @@ def nullify_subjects(warehouse: Warehouse, source: Source, subjects: DataFrame)
 def delete_subjects(warehouse: Warehouse, entity: Entity, subjects: DataFrame) -> list[str]:
     """Delete the subjects from every layer, and with them whatever ever named them or something so deleted."""
     erased = _cascade(warehouse, entity, subjects)
-    quarantines = {warehouse.quarantine(source).name: source for source in warehouse.model.of_kind(Source)}
 
     def delete(table: Table) -> list[str]:
-        named = [other for other in erased if _has(table, other.key)]
-        if table.name in quarantines:
-            named = [other for other in named if other in (entity, quarantines[table.name].entity)]
-        if not named:
+        key_sets = [erased[other] for other in _deleted_by(warehouse, table, entity, erased)]
+        if not key_sets:
             return []
-        key_sets = [erased[other] for other in named]
         return _erase(table, partial(naming_any, key_sets=key_sets), partial(reduce, privacy.without, key_sets))
 
     return _finish(warehouse, run_each(warehouse.spark, delete, _data_tables(warehouse)))
@@ -97,22 +93,36 @@ def export_subjects(records: Mapping[Source, DataFrame], subjects: DataFrame, fo
 def _cascade(warehouse: Warehouse, entity: Entity, subjects: DataFrame) -> dict[Entity, DataFrame]:
     """Register the subjects and then, source by source, the keys of rows that name anything registered.
 
-    Links are searched as well as raw tables, because raw rows may be past their retention.
+    The vault is searched as well as the raw tables, because raw rows may be past their retention.
     """
     erased = {entity: register(warehouse, DELETED, entity, subjects)}
     for source in _referrers(warehouse, entity):
-        named = [other for other in erased if set(other.key) <= set(source.columns)]
-        links = [link for link in warehouse.model.of_kind(Link) if link.source is source]
-        tables = [table for table in map(warehouse.table, (source, *links)) if table.exists]
-        if named and tables:
-            hits = union_all(
-                naming_any(table.read(), [erased[other] for other in named if _has(table, other.key)])
-                for table in tables
-            )
-            erased[source.entity] = register(warehouse, DELETED, source.entity, hits)
+        loaded = [table for table in warehouse.model.of_kind(Link, Satellite) if table.source is source]
+        if tables := [table for table in map(warehouse.table, (source, *loaded)) if table.exists]:
+            rows = union_all(table.read() for table in tables)
+            if key_sets := [keys for other, keys in erased.items() if set(other.key) <= set(rows.columns)]:
+                ids = dict.fromkeys([*source.key, "load_ts", *(name for keys in key_sets for name in keys.columns)])
+                hits = naming_any(rows.select(*ids), key_sets)
+                erased[source.entity] = register(warehouse, DELETED, source.entity, hits)
     return erased
 
 
+def _deleted_by(warehouse: Warehouse, table: Table, subject: Entity, erased: Iterable[Entity]) -> list[Entity]:
+    """The entities whose registers decide which rows of a table go.
+
+    The cascade has registered the key of every raw and vault row that names anything erased, so for these
+    tables and their facts one join, on their own key, is enough.
+    """
+    named = [entity for entity in erased if _has(table, entity.key)]
+    declared = warehouse.model.tables.get(table.name)
+    if isinstance(declared, Source | VaultTable | Fact) and declared.entity in named:
+        return [declared.entity]
+    for source in warehouse.model.of_kind(Source):
+        if table is warehouse.quarantine(source):
+            return [entity for entity in named if entity in (subject, source.entity)]
+    return named
+
+
 def _referrers(warehouse: Warehouse, entity: Entity) -> list[Source]:
     """The other sources, each after those whose keys it names."""
     sources = [source for source in warehouse.model.of_kind(Source) if source.entity != entity]
