@@ -40,7 +40,7 @@ def test_a_second_export_adds_its_new_rows_and_skips_unchanged_tables(spark, tmp
         assert f"{unchanged.name}: nothing new" in caplog.text
 
 
-def test_a_folder_is_read_from_its_first_load_with_a_new_file(new_warehouse, tmp_path):
+def test_only_the_loads_of_a_folder_that_have_a_new_file_are_read(new_warehouse, tmp_path):
     warehouse = new_warehouse(shop.HUB_PRODUCT)
     raw = warehouse.table(PRODUCTS)
 

@@ -74,19 +74,23 @@ def key_profile(vault: VaultRows, table: VaultTable) -> DataFrame:
     return vault.get(table.source, vault[table])
 
 
-def load_counts(raw: DataFrame, table: VaultTable) -> DataFrame:
-    """For each load, how many keys it offers to the table (`n_offered`) and how many rows it adds (`n_new`)."""
-    if isinstance(table, Satellite):
-        offers = _sightings(raw, table).withColumn("is_new", history.is_change(table.key, table.attributes))
+def load_counts(raw: DataFrame, *tables: VaultTable) -> DataFrame:
+    """For each load and `table_name`, how many keys the load offers (`n_offered`) and how many rows it adds (`n_new`).
+
+    The tables have the same key, such as a hub and its satellites, and are counted in one pass.
+    """
+    key, has_key = tables[0].key, all_present(tables[0].entity.key)
+    satellites = [table for table in tables if isinstance(table, Satellite)]
+    if attributes := list(dict.fromkeys(name for satellite in satellites for name in satellite.attributes)):
+        offers = history.last_words(raw, key, attributes)
     else:
-        distinct = gathered(_sightings(raw, table), table.key).distinct()
-        offers = distinct.withColumn("is_new", history.is_first(table.key))
-    keyless = raw.where(~all_present(table.entity.key)).select("load_ts")
-    return (
-        union_all([offers.select("load_ts", "is_new"), keyless])
-        .groupBy("load_ts")
-        .agg(F.count("is_new").alias("n_offered"), F.count_if("is_new").alias("n_new"))
-    )
+        offers = gathered(raw.where(has_key).select(*key, "load_ts"), key).distinct()
+    is_new = {table.name: history.is_first(key) for table in tables}
+    is_new |= {satellite.name: history.is_change(key, satellite.attributes) for satellite in satellites}
+    # A load whose rows all lack their key offers nothing, but is reported too.
+    loads = union_all([offers.withColumns(is_new), raw.where(~has_key).select("load_ts")]).groupBy("load_ts")
+    counts = loads.agg(F.count(tables[0].name).alias("n_offered"), *[F.count_if(name).alias(name) for name in is_new])
+    return counts.unpivot(["load_ts", "n_offered"], list(is_new), "table_name", "n_new")
 
 
 def shared_hub_changes(

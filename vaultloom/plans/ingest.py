@@ -16,7 +16,7 @@ from vaultloom.operators.staging import accepted, rejected, stage
 from vaultloom.plans.erasure import honour_erasures
 from vaultloom.plans.warehouse import COMPLETE_FROM, Warehouse
 from vaultloom.session import run_all, run_each
-from vaultloom.sources.csv_files import CsvDelivery, parse_lines, read_export
+from vaultloom.sources.csv_files import CsvDelivery, files_of, parse_lines, read_export
 from vaultloom.sources.scratch import stashed
 from vaultloom.sources.table import Draft, Table
 
@@ -68,19 +68,20 @@ def ingest_lines(
 def ingest_folder(warehouse: Warehouse, folder: str) -> None:
     """Land the CSV files of a folder, which has to hold all files of each load that it holds any of.
 
-    Landed files are listed in the table `ingested_files`. A source is read from its first load with a file
-    that is not listed, so a folder may keep its history without every run paying for it.
+    Landed files are listed in the table `ingested_files`. Only loads with a file that is not listed are
+    read, so a folder may keep its history without every run paying for it.
     """
     delivery, sources = CsvDelivery(warehouse.spark, folder), warehouse.model.of_kind(Source)
     register, listing = warehouse.table(INGESTED_FILES), delivery.listing(sources)
     new_files = inserts(listing, register.read_if_exists(), listing.columns)
-    first_new = dict(new_files.groupBy("source_name").agg(F.min("load_ts")).collect()) if register.exists else {}
 
     def ingest_source(source: Source) -> None:
         if not (register.exists and warehouse.table(source).exists):
             ingest_lines(warehouse, source, delivery.lines(source))
-        elif source.record_source in first_new:
-            ingest_lines(warehouse, source, delivery.lines(source, first_new[source.record_source]))
+            return
+        with stashed(files_of(new_files, source).select("load_ts").distinct()) as loads:
+            if first := loads.agg(F.min("load_ts")).first()[0]:
+                ingest_lines(warehouse, source, lookup(delivery.lines(source, first), loads, ["load_ts"], "left_semi"))
 
     run_each(warehouse.spark, ingest_source, sources)
     register.append(new_files)

@@ -148,13 +148,13 @@ def sat_late_rows_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 def vault_change_gate(spark: SparkSession, folder: str) -> DataFrame:
     """For each load of products and orders, what it offers each vault table and whether the table can be skipped."""
-    tables = (shop.HUB_PRODUCT, shop.SAT_PRODUCT, shop.HUB_ORDER, shop.LINK_ORDER, shop.SAT_ORDER)
-    return union_all(
-        load_counts(read_extracts(spark, folder, table.source), table).select(
-            F.lit(table.name).alias("table_name"), "*", (F.col("n_new") == 0).alias("skipped")
-        )
-        for table in tables
-    )
+    products, orders = (read_extracts(spark, folder, source) for source in (shop.PRODUCTS, shop.ORDERS))
+    counts = [
+        load_counts(products, shop.HUB_PRODUCT, shop.SAT_PRODUCT),
+        load_counts(orders, shop.HUB_ORDER, shop.SAT_ORDER),
+        load_counts(orders, shop.LINK_ORDER),
+    ]
+    return union_all(counts).selectExpr("table_name", "load_ts", "n_offered", "n_new", "n_new = 0 AS skipped")
 
 
 def warehouse_restart(spark: SparkSession, folder: str) -> DataFrame:

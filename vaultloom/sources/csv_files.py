@@ -24,7 +24,7 @@ from vaultloom.sources.filesystem import Folder
 LINES_PER_RUN = 2000
 MAX_ADDED_COLUMNS = 1000
 
-_LINE_END = r"\r?\n"
+_BYTE_ORDER_MARK = "\ufeff"
 _UNSTEADY_SPLITS = "two scans split a file differently; set spark.sql.files.minPartitionNum and run again"
 _RESERVED = (*POSITION_COLUMNS, "load_ts", "record_source", "problem", "column_name")
 
@@ -72,15 +72,15 @@ def files_of(files: DataFrame, *sources: Source) -> DataFrame:
 
 def with_header(files: DataFrame) -> DataFrame:
     """The files that have any content, with the names in their first line as `header`."""
-    first_line = F.split(_content(), _LINE_END, 2)[0]
-    return files.where(~F.col("file_text").isin("", "\ufeff")).withColumn("header", F.split(first_line, ","))
+    first_line = F.substring_index(F.substring_index("file_text", "\r\n", 1), "\n", 1)
+    header = F.split(F.regexp_replace(first_line, rf"\A{_BYTE_ORDER_MARK}", ""), ",")
+    return files.where(~F.col("file_text").isin("", _BYTE_ORDER_MARK)).withColumn("header", header)
 
 
 def lines_of_file_table(files: DataFrame) -> DataFrame:
     """The data lines of files that are kept as rows of a table."""
-    lines = with_header(files).select(
-        "file_id", "load_ts", "header", F.posexplode(F.split(_content(), _LINE_END)).alias("line_no", "line")
-    )
+    texts = F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n")
+    lines = with_header(files).select("file_id", "load_ts", "header", F.posexplode(texts).alias("line_no", "line"))
     numbered = _data_lines(lines.withColumn("line_no", F.col("line_no") + 1))
     return numbered.repartition("file_id", F.floor(F.col("line_no") / LINES_PER_RUN))
 
@@ -218,10 +218,6 @@ def _load_of_file(path: str = "_metadata.file_path", modified: str = "_metadata.
     return F.coalesce(folder_date, in_utc)
 
 
-def _content() -> Column:
-    return F.regexp_replace("file_text", "\\A\ufeff", "")
-
-
 def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where("line_no > 1 AND line != ''").select("file_id", "load_ts", "header", "line_no", "line")
 
