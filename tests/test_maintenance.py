@@ -5,12 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_tables, data_files, extracts, tuples, week
-from vaultloom import run_extracts
+from vaultloom import Fact, run_extracts
 from vaultloom.operators.audits import AuditError
 from vaultloom.operators.layout import with_z_value
 from vaultloom.plans import maintenance
 from vaultloom.queries.maintenance import cluster_orders_by_key, zorder_orders
-from vaultloom.shop import DIM_PRODUCT, PRODUCTS, SAT_PRODUCT
+from vaultloom.shop import DIM_PRODUCT, LINK_ORDER, ORDERS, PRODUCTS, SAT_ORDER, SAT_PRODUCT
 
 
 def share_read_per_value(rows: pd.DataFrame, column: str) -> float:
@@ -84,6 +84,16 @@ def test_a_withdrawn_load_leaves_every_table_as_if_it_had_never_come(spark, new_
     assert data_files(repaired.root) == files
 
 
+def test_a_fact_starts_later_when_the_load_that_first_named_it_is_withdrawn(spark, new_warehouse):
+    fact = Fact("fact_quantities", LINK_ORDER, {SAT_ORDER: ("quantity",)})
+    warehouse = new_warehouse(fact)
+    # The last word of each load is the same, so the withdrawal changes the link and not the satellite.
+    rows = [(number, "O1", buyer, "P1") for number, buyer in [(1, "C1"), (2, "C2"), (2, "C1"), (3, "C2"), (3, "C1")]]
+    run_extracts(warehouse, {ORDERS: extracts(spark, ORDERS, *rows)})
+    maintenance.withdraw_load(warehouse, ORDERS, week(2))
+    assert tuples(warehouse.read(fact), "customer_id", "active_since") == [("C1", week(1)), ("C2", week(3))]
+
+
 def test_reconciling_fails_when_a_satellite_has_lost_a_row(spark, new_warehouse):
     warehouse = new_warehouse(SAT_PRODUCT)
     deliveries = {PRODUCTS: extracts(spark, PRODUCTS, (1, "P1"), (1, "P2"))}

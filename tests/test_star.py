@@ -1,12 +1,13 @@
 """Dimensions, facts and point-in-time tables over several runs."""
 
 from dataclasses import replace
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_files, extracts, tuples, week
-from vaultloom import PointInTime, Satellite, run_extracts, shop
+from vaultloom import Fact, Model, PointInTime, Satellite, Warehouse, run_extracts, shop
 from vaultloom.operators import star
 from vaultloom.operators.audits import AuditError
 from vaultloom.plans.ingest import append
@@ -60,6 +61,14 @@ def test_a_fact_waits_for_its_customer_and_follows_only_its_own_columns(new_ware
     assert facts.select("record_hk").distinct().count() == 2
 
 
+def test_a_link_row_with_a_null_key_is_rejected_even_if_no_satellite_needs_that_key(new_warehouse, load):
+    fact = Fact("fact_quantities", shop.LINK_ORDER, {shop.SAT_ORDER: ("quantity",)}, record_hash=True)
+    warehouse = new_warehouse(fact)
+    load(warehouse, {ORDERS: [(1, "O1", "C1", "P1", None, 2), (1, "O2", "C1", None, None, 2)]})
+    assert tuples(warehouse.read(fact), "order_id", "record_hk") == [("O1", sha256(b"C1||O1||P1||2").hexdigest())]
+    assert tuples(star.rejected_links(warehouse.read_inputs(fact), fact), "order_id") == [("O2",)]
+
+
 def test_building_a_stored_table_again_changes_nothing(new_warehouse, load):
     warehouse = new_warehouse(DIM_PRODUCT, FACT_ORDERS, shop.CURRENT_ORDER_FACTS)
     prices = [(1, "P1", "Mug", None, float("nan")), (2, "P1", "Mug", None, 2.0)]
@@ -106,3 +115,13 @@ def test_a_point_in_time_table_spans_several_satellites(new_warehouse, load):
         (week(2), week(2), week(2), 1.0),
         (week(9), week(2), week(3), 2.0),
     ]
+
+
+def test_a_point_in_time_table_is_built_again_for_other_instants_only(spark, new_warehouse, load):
+    table = PointInTime("pit_product", shop.HUB_PRODUCT, (shop.SAT_PRODUCT,), (week(1),))
+    warehouse = new_warehouse(table)
+    load(warehouse, {PRODUCTS: [(1, "P1", "Mug"), (2, "P1", "Cup")]})
+    load_star(warehouse)
+    assert warehouse.table(table).head.number == 0
+    load_star(Warehouse(spark, warehouse.root, Model(replace(table, instants=(week(2),)))))
+    assert tuples(warehouse.read(table), "ref_ts", "product_name") == [(week(2), "Cup")]

@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultloom.functions.hashing import fingerprint, hash_key, surrogate_key
+from vaultloom.functions.hashing import all_present, fingerprint, hash_key, surrogate_key
 from vaultloom.functions.instants import instant
 from vaultloom.model import Dimension, Fact
 from vaultloom.operators import history
@@ -51,12 +51,8 @@ def fact_periods(vault: VaultRows, fact: Fact, since: datetime) -> DataFrame:
     lifetime is then cut by one satellite's periods after the other. Every cut is a real change, so the
     result, which is far larger than its inputs, needs no further sort or shuffle.
     """
-    periods = vault[fact.link].select(
-        *fact.key,
-        F.col("load_ts").alias("link_load_ts"),
-        F.col("load_ts").alias("active_since"),
-        F.lit(None).cast("timestamp_ntz").alias("active_until"),
-    )
+    lifetime = {"active_since": F.col("link_load_ts"), "active_until": F.lit(None).cast("timestamp_ntz")}
+    periods = _complete_links(vault, fact).withColumns(lifetime)
     overlaps = F.expr("(_until IS NULL OR active_since < _until) AND (active_until IS NULL OR _since < active_until)")
     for satellite, columns in fact.columns.items():
         key = satellite.key
@@ -76,7 +72,7 @@ def fact_periods(vault: VaultRows, fact: Fact, since: datetime) -> DataFrame:
 
 def current_facts(vault: VaultRows, fact: Fact) -> DataFrame:
     """Each link row with the newest values of its satellites. Rows that a satellite does not know are left out."""
-    facts = vault[fact.link].select(*fact.key, F.col("load_ts").alias("link_load_ts"))
+    facts = _complete_links(vault, fact)
     for satellite, columns in fact.columns.items():
         newest = history.latest(vault[satellite], satellite.key).select(*satellite.key, *columns)
         facts = lookup(facts, newest, satellite.key, profile=key_profile(vault, fact.link))
@@ -93,7 +89,7 @@ def rejected_links(vault: VaultRows, fact: Fact) -> DataFrame:
             flagged = flagged.withColumn(flag, F.lit(False))
         else:
             flagged = flag_known(flagged, vault[satellite], satellite.key, flag, profile).withColumn(flag, ~F.col(flag))
-    return flagged.where(" OR ".join(flags))
+    return flagged.where(F.expr(" OR ".join(flags)) | ~all_present(fact.key))
 
 
 def type2_rows(periods: DataFrame, table: Dimension | Fact) -> DataFrame:
@@ -212,6 +208,11 @@ def with_validity(rows: DataFrame) -> DataFrame:
     )
 
 
+def _complete_links(vault: VaultRows, fact: Fact) -> DataFrame:
+    """The link rows that have all of their keys. The others identify no fact."""
+    return vault[fact.link].where(all_present(fact.key)).select(*fact.key, F.col("load_ts").alias("link_load_ts"))
+
+
 def _current_rows(stored: DataFrame, periods: DataFrame, table: Dimension | Fact) -> DataFrame:
     return stored.where("current_ver = 1").join(periods.select(*table.key), list(table.key), "left_semi")
 

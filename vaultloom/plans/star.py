@@ -22,29 +22,44 @@ from vaultloom.session import run_all, run_each
 from vaultloom.sources.scratch import stashed
 from vaultloom.sources.table import Table
 
-type StarTable = Dimension | Fact | PointInTime
-
 
 def load_star(warehouse: Warehouse) -> None:
     """Update every star table whose vault tables have changed. Nothing but the stored vault is read."""
 
-    def update(table: StarTable, changes: InputChanges) -> None:
+    def merge(table: Dimension | Fact, changes: InputChanges) -> None:
         merge_star_table(warehouse.table(table), table, warehouse.read_inputs(table), changes)
 
-    tables = warehouse.model.of_kind(Dimension, Fact, PointInTime)
-    run_each(warehouse.spark, lambda table: warehouse.catch_up(table, partial(update, table)), tables)
+    def load(table: Dimension | Fact | PointInTime) -> None:
+        if isinstance(table, PointInTime):
+            _load_point_in_time(warehouse, table)
+        else:
+            warehouse.catch_up(table, partial(merge, table))
+
+    run_each(warehouse.spark, load, warehouse.model.of_kind(Dimension, Fact, PointInTime))
 
 
-def merge_star_table(target: Table, table: StarTable, vault: VaultRows, changes: InputChanges | None = None) -> None:
+def merge_star_table(
+    target: Table, table: Dimension | Fact, vault: VaultRows, changes: InputChanges | None = None
+) -> None:
     """Create or update one table from its vault rows. Knowing their `changes` limits the work to what they touch."""
-    if isinstance(table, PointInTime):
-        target.overwrite(point_in_time(vault, table))
-    elif target.exists:
+    if target.exists:
         _update(target, table, vault, changes or {})
     else:
         _merge_checked(target, table, star.star_rows(vault, table))
 
 
+def _load_point_in_time(warehouse: Warehouse, table: PointInTime) -> None:
+    """Build the table anew if its vault tables or its instants have changed."""
+    target, marks = warehouse.table(table), {"instants": ", ".join(map(str, sorted(table.instants)))}
+
+    def build(changes: InputChanges) -> None:
+        target.overwrite(point_in_time(warehouse.read_inputs(table), table), marks)
+
+    warehouse.catch_up(table, build)
+    if target.head.marks != marks:
+        build({})
+
+
 def _update(target: Table, table: Dimension | Fact, vault: VaultRows, changes: InputChanges) -> None:
     since = earliest_load(changes)
     with _touched_part(table, vault, target.read(), changes) as (touched, stored):

@@ -90,7 +90,10 @@ def _correct(warehouse: Warehouse, table: VaultTable, change: Changes) -> None:
     raw, stored, key = warehouse.read(table.source), warehouse.read(table), table.entity.key
     if change.rows is not None and pays_to_narrow(raw, [keys := change.rows.select(*key)]):
         raw, stored = (lookup(rows, keys, key, "left_semi") for rows in (raw, stored))
-    warehouse.table(table).merge(corrections(raw, stored, table, change.since), table.row_key)
+    with warehouse.table(table).draft("MERGE") as draft:
+        if draft.add(corrections(raw, stored, table, change.since), table.row_key):
+            # A key whose first load moves to a later one also changes the load that it leaves.
+            draft.touch(change.since)
 
 
 def _insert(warehouse: Warehouse, table: VaultTable, rows: DataFrame) -> None:
