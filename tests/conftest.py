@@ -14,6 +14,7 @@ from vaultloom.session import build_session
 def spark(tmp_path_factory):
     values = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms3g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

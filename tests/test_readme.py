@@ -3,7 +3,11 @@
 import re
 from pathlib import Path
 
-from tests.support import tuples, write_shop
+import pytest
+
+from tests.support import assert_same_rows, stated, tuples, write_shop
+from vaultloom.queries.__main__ import main
+from vaultloom.queries.catalogue import all_jobs
 
 
 def test_the_python_examples_run(spark, tmp_path):
@@ -18,3 +22,15 @@ def test_the_python_examples_run(spark, tmp_path):
     assert buyers == [("C0", "REDACTED"), ("C1", None), ("C3", "REDACTED"), ("C4", "REDACTED")]
     assert spark.table("starSchema.dim_product").count() == 5
     assert tuples(names["clubs"].read("dim_member"), "club", "member_no", "tier") == [("north", 7, "gold")]
+
+
+def test_a_job_runs_from_the_command_line(spark, small_folder, tmp_path):
+    main(["refund_reasons", small_folder, "--output", str(tmp_path / "report")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "report")), stated(small_folder, "refund_reasons"))
+
+
+def test_the_help_says_what_every_job_does(capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    printed = capsys.readouterr().out
+    assert all(name in printed and job.__doc__ in printed for name, job in all_jobs().items())

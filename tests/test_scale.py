@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCAST, assert_same_rows, assert_same_tables, extracts, jobs_in, plan_of, settings, week
+from tests.support import NO_BROADCAST, assert_same_rows, assert_same_tables, extracts, plan_of, settings, week
 from vaultloom import run_extracts, shop
 from vaultloom.functions.instants import instant
 from vaultloom.operators import history, joins
@@ -16,6 +16,7 @@ from vaultloom.plans import star as star_plan
 from vaultloom.plans.ingest import append
 from vaultloom.plans.vault import merge_into_vault
 from vaultloom.queries import reports
+from vaultloom.queries.catalogue import jobs_in
 from vaultloom.queries.deliveries import deliveries_for, derived_vault
 from vaultloom.queries.history import pit_customer, pit_product_daily
 from vaultloom.queries.ingest import csv_read_returns
@@ -66,11 +67,10 @@ def test_nothing_is_broadcast_beyond_the_threshold(spark, small_folder):
 
 
 @pytest.mark.parametrize("table", shop.VAULT, ids=lambda table: table.name)
-def test_a_vault_table_takes_one_shuffle_and_hashes_after_it(spark, small_folder, table):
-    with settings(spark, NO_BROADCAST):
-        rows = vault_rows(read_extracts(spark, small_folder, table.source), table)
-        assert n_shuffles(rows) == 1
-        assert "sha2" not in plan_of(rows).partition("Exchange ")[2]
+def test_a_vault_table_takes_one_shuffle_and_hashes_after_it(spark, large_folder, table):
+    rows = vault_rows(read_extracts(spark, large_folder, table.source), table)
+    assert n_shuffles(rows) == 1
+    assert "sha2" not in plan_of(rows).partition("Exchange ")[2]
 
 
 def test_a_hub_reads_only_keys_and_load_times(spark, small_folder):

@@ -12,6 +12,7 @@ def utc_now() -> datetime:
 
 
 def instant(moment: datetime) -> Column:
+    """The instant as a literal."""
     return F.expr(_literal(moment))
 
 

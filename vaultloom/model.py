@@ -252,6 +252,7 @@ class Model:
             self._add(table)
 
     def of_kind[T](self, *kinds: type[T]) -> list[T]:
+        """The tables of these classes, inputs first."""
         return [table for table in self.tables.values() if isinstance(table, kinds)]
 
     def _add(self, table: Declared) -> None:

@@ -17,6 +17,7 @@ POSITION_COLUMNS = ("row_id", "file_id", "line_no")
 
 
 def position(rows: DataFrame) -> list[str]:
+    """The columns that order these rows within a load."""
     return [name for name in POSITION_COLUMNS if name in rows.columns]
 
 
@@ -58,6 +59,7 @@ def next_instant(key: Sequence[str], at: str = "load_ts") -> Column:
 
 
 def timeline(key: Sequence[str], at: str = "load_ts") -> WindowSpec:
+    """A key's rows, oldest first."""
     return Window.partitionBy(*key).orderBy(at)
 
 

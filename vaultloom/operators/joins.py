@@ -14,6 +14,8 @@ PROFILE_FRACTION = 0.01
 MIN_SIGHTINGS = 10
 MAX_HOT_KEYS = 1000
 SALTS_PER_PARTITION = 4
+# Smaller tables are no burden even for a single task, and are not searched for hot keys.
+MIN_PROFILED_BYTES = 512 << 10
 
 
 def lookup(
@@ -115,15 +117,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size of the rows. It starts from their files and credits no filter or aggregate."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """The xxhash64 of each key that would on its own fill more than half of a shuffle partition.
-
-    A table small enough to broadcast is too small for any key to matter.
-    """
-    if fits_broadcast(rows):
+    """The xxhash64 of each key that would on its own fill more than half of a shuffle partition."""
+    if estimated_bytes(rows) < MIN_PROFILED_BYTES:
         return []
     drawn = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction=PROFILE_FRACTION, seed=0)
     largest = drawn.rollup("hash").count().orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS + 1)

@@ -202,6 +202,7 @@ def with_record_hashes(rows: DataFrame, table: Dimension | Fact) -> DataFrame:
 
 
 def with_validity(rows: DataFrame) -> DataFrame:
+    """Derive `current_ver` and `expiry_date` from `active_until`."""
     until = F.col("active_until")
     return rows.withColumns(
         {"current_ver": until.isNull().cast("int"), "expiry_date": F.coalesce(until.cast("date"), F.lit(OPEN_END))}

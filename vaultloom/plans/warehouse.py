@@ -45,12 +45,14 @@ class Warehouse:
         return cls(spark, scratch_folder(spark), Model(*tables))
 
     def table(self, table: Declared | str) -> Table:
+        """The stored table for a declaration or a name; it need not exist yet."""
         name = table if isinstance(table, str) else table.name
         if name not in self._tables:
             self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}"))
         return self._tables[name]
 
     def quarantine(self, source: Source) -> Table:
+        """The table of a source's rows that could not be loaded."""
         return self.table(f"quarantine_{source.entity.name}")
 
     def stored_tables(self, prefix: str = "") -> list[Table]:
@@ -59,9 +61,11 @@ class Warehouse:
         return [table for table in map(self.table, names) if table.exists]
 
     def read(self, table: Declared | str) -> DataFrame:
+        """A stored table's rows as they are now."""
         return self.table(table).read()
 
     def read_inputs(self, table: Declared) -> dict[Declared, DataFrame]:
+        """The rows of each table that this one is built from."""
         return {upstream: self.read(upstream) for upstream in table.inputs}
 
     def catch_up(self, table: Declared, update: Callable[[InputChanges], None]) -> None:

@@ -6,4 +6,5 @@ LEFT JOIN (
            max(order_date) AS last_order, sum(amount) AS amount
     FROM sales GROUP BY ALL
 ) o USING (customer_id)
-LEFT JOIN (SELECT customer_id, count(*) AS n, sum(refund_amount) AS amount FROM shop_returns GROUP BY ALL) r USING (customer_id)
+LEFT JOIN (SELECT customer_id, count(*) AS n, sum(refund_amount) AS amount FROM shop_returns GROUP BY ALL) r
+    USING (customer_id)

@@ -9,7 +9,8 @@ WITH instants AS (
     ASOF JOIN counted_orders o ON o.order_id = i.order_id AND o.load_ts <= active_since
     ASOF JOIN counted_customers c ON c.customer_id = i.customer_id AND c.load_ts <= active_since
     ASOF JOIN counted_products p ON p.product_id = i.product_id AND p.load_ts <= active_since
-    QUALIFY (order_date, quantity, email, category, price) IS DISTINCT FROM lag((order_date, quantity, email, category, price))
+    QUALIFY (order_date, quantity, email, category, price)
+        IS DISTINCT FROM lag((order_date, quantity, email, category, price))
         OVER (PARTITION BY i.order_id, i.customer_id, i.product_id ORDER BY active_since)
 )
 SELECT *, (lead(active_since) OVER versions IS NULL)::INT AS current_ver,

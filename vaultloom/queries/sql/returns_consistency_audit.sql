@@ -10,6 +10,7 @@ SELECT * FROM (
            r.order_id
     FROM (SELECT *, sum(refund_amount) OVER (PARTITION BY order_id) AS refunds FROM shop_returns) r
     LEFT JOIN shop_orders o ON o.order_id = r.order_id
-    LEFT JOIN (SELECT product_id, max(price) AS top_price FROM product_extracts GROUP BY ALL) p ON p.product_id = o.product_id
+    LEFT JOIN (SELECT product_id, max(price) AS top_price FROM product_extracts GROUP BY ALL) p
+        ON p.product_id = o.product_id
 )
 WHERE problem IS NOT NULL

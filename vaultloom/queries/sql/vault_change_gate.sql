@@ -3,7 +3,8 @@ WITH offers AS (
     UNION ALL SELECT 'sat_product', load_ts, count(DISTINCT product_id) FROM product_extracts GROUP BY ALL
     UNION ALL SELECT 'hub_order', load_ts, count(DISTINCT order_id) FROM order_extracts GROUP BY ALL
     UNION ALL SELECT 'sat_order', load_ts, count(DISTINCT order_id) FROM order_extracts GROUP BY ALL
-    UNION ALL SELECT 'link_order', load_ts, count(DISTINCT (customer_id, order_id, product_id)) FILTER (order_id IS NOT NULL)
+    UNION ALL SELECT 'link_order', load_ts,
+                     count(DISTINCT (customer_id, order_id, product_id)) FILTER (order_id IS NOT NULL)
     FROM order_extracts GROUP BY ALL
 ), additions AS (
     SELECT 'hub_product' AS table_name, min(load_ts) AS load_ts FROM counted_products GROUP BY product_id

@@ -20,6 +20,8 @@ from vaultloom.sources.filesystem import Folder, OwnFolder
 BATCH = "_batch"
 BUCKETS_SETTING = "spark.vaultloom.buckets"
 CATALOG_DATABASE = "vaultloom"
+# A file that tells writers to keep the catalog entry current. Other tables never need the catalog.
+CATALOG_MARKER = "_in_catalog"
 # Hex hashes make up most of a vault. The fastest level of zstd halves them; snappy does not shrink them at all.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
@@ -96,7 +98,7 @@ class BatchFolders:
             complete.select(*self._spark.table(entry).columns).write.insertInto(entry)
         else:
             rows.observe(observation, *metrics).write.options(**PARQUET_OPTIONS).parquet(self.path_of(name))
-            if self._spark.catalog.tableExists(self._entry_name(layout)):
+            if self._folder.has(CATALOG_MARKER):
                 self.in_catalog(layout, [name])
         return observation.get
 
@@ -110,7 +112,8 @@ class BatchFolders:
 
         From then on, each new folder is added to it as it is written.
         """
-        spark, entry = self._spark, self._entry_name(layout)
+        digest = hashlib.sha256(f"{self._folder.path} {layout.bucketing}".encode()).hexdigest()
+        spark, entry = self._spark, f"{CATALOG_DATABASE}.`{self._table_name}_{digest[:16]}`"
         with self._catalog_lock:
             if not spark.catalog.tableExists(entry):
                 self._create_entry(entry, layout)
@@ -121,11 +124,9 @@ class BatchFolders:
                 spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {partitions}")
         return entry
 
-    def _entry_name(self, layout: Layout) -> str:
-        digest = hashlib.sha256(f"{self._folder.path} {layout.bucketing}".encode()).hexdigest()
-        return f"{CATALOG_DATABASE}.`{self._table_name}_{digest[:16]}`"
-
     def _create_entry(self, entry: str, layout: Layout) -> None:
+        if not self._folder.has(CATALOG_MARKER):
+            self._folder.create_text(CATALOG_MARKER, entry)
         create_database(self._spark, CATALOG_DATABASE, f"{self._folder.path}/_catalog")
         options = ", ".join(f"'{option}' = '{value}'" for option, value in PARQUET_OPTIONS.items())
         self._spark.sql(f"""

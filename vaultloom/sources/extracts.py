@@ -39,14 +39,17 @@ def read_reference_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_extracts(spark: SparkSession, folder: str, source: Source) -> DataFrame:
+    """A source's rows as their files land."""
     return _stream(spark, folder, extract_table(source), extract_schema(source))
 
 
 def stream_file_table(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV files kept as rows, as they land."""
     return _stream(spark, folder, FILE_TABLE, FILE_SCHEMA)
 
 
 def stream_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Privacy requests as they land."""
     return _stream(spark, folder, REQUEST_TABLE, REQUEST_SCHEMA)
 
 

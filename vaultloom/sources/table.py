@@ -290,6 +290,7 @@ class Draft:
         return batch is not None
 
     def clear(self) -> None:
+        """Start from no rows and no columns."""
         self.snapshot.batches, self.snapshot.columns, self.snapshot.key, self.snapshot.n_buckets = [], {}, [], 0
 
     def rewrite(self, transform: Transform, batches: Sequence[Batch]) -> None:

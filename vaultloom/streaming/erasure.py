@@ -44,6 +44,7 @@ def follow_erasures(
 
 
 def current_table(warehouse: Warehouse, source: Source) -> Table:
+    """The table that `follow_erasures` keeps."""
     return warehouse.table(f"current_{source.entity.name}")
 
 
