@@ -41,7 +41,7 @@ def deliveries(spark):
 
 
 @pytest.fixture
-def warehouse(new_warehouse, deliveries):
+def warehouse(new_warehouse, deliveries, at_any_size):
     loaded = new_warehouse(*shop.VAULT, *shop.STAR, shop.PIT_CUSTOMER)
     run_extracts(loaded, deliveries)
     return loaded

@@ -92,6 +92,15 @@ def test_a_merge_reads_a_bucketed_table_in_place(spark, new_warehouse, like_a_cl
     assert "Bucketed: true" in plan and "Bucketed: false" not in plan
 
 
+def test_link_rows_reach_their_buckets_before_the_hub_hashes_widen_them(spark, new_warehouse, like_a_cluster):
+    link, rows = shop.LINK_ORDER, extracts(spark, ORDERS, (1, "O1", "C1", "P1"), (1, "O2", "C1", "P1"))
+    warehouse = new_warehouse(link)
+    merge_into_vault(warehouse, {ORDERS: rows})
+    n_buckets = warehouse.table(link).head.n_buckets
+    for written in (vault_rows(rows, link, n_buckets), new_rows(rows, warehouse.read(link), link)):
+        assert n_shuffles(written.repartition(n_buckets, "link_hk")) == n_shuffles(written) == 2
+
+
 def test_small_deliveries_to_large_tables_give_the_tables_of_one_run(spark, new_warehouse, medium_folder, monkeypatch):
     tables = (shop.DIM_CUSTOMER, shop.FACT_ORDERS, shop.CURRENT_ORDER_FACTS)
     at_once, piecemeal = new_warehouse(*tables), new_warehouse(*tables)

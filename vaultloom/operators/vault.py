@@ -21,21 +21,23 @@ from vaultloom.operators.merge import CHANGE, differences, upserts
 type VaultRows = Mapping[VaultTable | Source, DataFrame]
 
 
-def vault_rows(raw: DataFrame, table: VaultTable) -> DataFrame:
-    """All rows of a hub, link or satellite."""
-    return with_hashes(_collapse(_sightings(raw, table), table), table)
+def vault_rows(raw: DataFrame, table: VaultTable, n_buckets: int = 0) -> DataFrame:
+    """All rows of a hub, link or satellite.
 
+    A link is bucketed by its hash. With `n_buckets` its rows go to their buckets now, while they are still narrow.
+    """
+    rows = _collapse(_sightings(raw, table), table)
+    if n_buckets and isinstance(table, Link):
+        rows = rows.repartition(n_buckets, fingerprint(rows, table.key))
+    return with_hashes(rows, table)
 
-def new_rows(
-    raw: DataFrame, stored: DataFrame | None, table: VaultTable, last_load: datetime = datetime.min
-) -> DataFrame:
+
+def new_rows(raw: DataFrame, stored: DataFrame, table: VaultTable, last_load: datetime = datetime.min) -> DataFrame:
     """What the raw rows add to a stored table whose newest load is `last_load`. Repeated rows add nothing.
 
     Newer loads only ever insert. An older row can backdate a key of a hub or link; if it contradicts the
     history in a satellite, the job fails, since only `corrections` can fit it in.
     """
-    if stored is None:
-        return vault_rows(raw, table)
     if isinstance(table, Satellite):
         return with_hashes(_new_versions(raw, stored, table, last_load), table)
     offered = vault_rows(raw, table).select(*dict.fromkeys((*table.key, "load_ts", *table.row_key)))
@@ -54,8 +56,13 @@ def corrections(raw: DataFrame, stored: DataFrame, table: VaultTable, since: dat
 
 
 def with_hashes(rows: DataFrame, table: VaultTable) -> DataFrame:
-    """Add, or derive again, the hash columns and the record source."""
-    return rows.withColumns({**hash_columns(rows, table), "record_source": F.lit(table.source.record_source)})
+    """Add, or derive again, the hash columns and the record source.
+
+    A hash that already identifies the rows is kept, so that Spark still knows how they are partitioned.
+    """
+    kept = set(table.row_key) & set(rows.columns)
+    hashes = {name: value for name, value in hash_columns(rows, table).items() if name not in kept}
+    return rows.withColumns({**hashes, "record_source": F.lit(table.source.record_source)})
 
 
 def hash_columns(rows: DataFrame, table: VaultTable) -> dict[str, Column]:

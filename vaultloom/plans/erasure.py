@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vaultloom.functions.hashing import all_present
 from vaultloom.model import Declared, Dimension, Entity, Fact, Link, Satellite, Source, VaultTable
 from vaultloom.operators import privacy
-from vaultloom.operators.joins import naming_any, union_all
+from vaultloom.operators.joins import fits_broadcast, naming_any, union_all
 from vaultloom.operators.merge import inserts
 from vaultloom.operators.star import with_record_hashes
 from vaultloom.operators.vault import with_hashes
@@ -24,7 +24,7 @@ from vaultloom.plans.publish import COPY_PREFIX, refresh_copies
 from vaultloom.plans.warehouse import Warehouse
 from vaultloom.session import run_each
 from vaultloom.sources.batches import BATCH
-from vaultloom.sources.scratch import write_and_read
+from vaultloom.sources.scratch import stash, write_and_read
 from vaultloom.sources.table import Table, Transform
 
 # The prefixes of the registers' table names.
@@ -41,10 +41,11 @@ def nullify_subjects(warehouse: Warehouse, source: Source, subjects: DataFrame)
         if not personal:
             return []
         has_values = " OR ".join(f"`{column}` IS NOT NULL" for column in personal)
+        keys = _as_bucket_keys(warehouse, table, subjects)
         return _erase(
             table,
-            lambda rows: privacy.rows_of(rows.where(has_values), subjects),
-            lambda rows: _rehashed(privacy.nullified(rows, subjects, personal), declared),
+            lambda rows: privacy.rows_of(rows.where(has_values), keys),
+            lambda rows: _rehashed(privacy.nullified(rows, keys, personal), declared),
         )
 
     return _finish(warehouse, run_each(warehouse.spark, nullify, _data_tables(warehouse)))
@@ -55,9 +56,10 @@ def delete_subjects(warehouse: Warehouse, entity: Entity, subjects: DataFrame) -
     erased = _cascade(warehouse, entity, subjects)
 
     def delete(table: Table) -> list[str]:
-        key_sets = [erased[other] for other in _deleted_by(warehouse, table, entity, erased)]
-        if not key_sets:
+        named = _deleted_by(warehouse, table, entity, erased)
+        if not named:
             return []
+        key_sets = [_as_bucket_keys(warehouse, table, erased[other]) for other in named]
         return _erase(table, partial(naming_any, key_sets=key_sets), partial(reduce, privacy.without, key_sets))
 
     return _finish(warehouse, run_each(warehouse.spark, delete, _data_tables(warehouse)))
@@ -133,6 +135,19 @@ def _referrers(warehouse: Warehouse, entity: Entity) -> list[Source]:
     return list(TopologicalSorter(names).static_order())
 
 
+def _as_bucket_keys(warehouse: Warehouse, table: Table, keys: DataFrame) -> DataFrame:
+    """For a bucketed link or fact, the bucket keys of the rows that name one of the keys.
+
+    Looking them up shuffles a few narrow columns, after which the whole rows can be rewritten where they are.
+    """
+    head, layout, declared = table.head, table.head.layout, warehouse.model.tables.get(table.name)
+    is_part_of_key = isinstance(declared, Link | Fact) and set(keys.columns) < set(declared.key)
+    if not (layout.n_buckets and is_part_of_key) or fits_broadcast(keys):
+        return keys
+    narrow = table.scan(head, head.batches).select(*dict.fromkeys([*layout.bucket_key, *keys.columns]))
+    return stash(privacy.rows_of(narrow, keys).select(*layout.bucket_key))
+
+
 def _erase(table: Table, find: Transform, transform: Transform) -> list[str]:
     """Rewrite the batches in which `find` turns up anything, hidden rows included, and expire earlier snapshots."""
     head = table.head

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from vaultloom.model import Entity, Satellite, Source, VaultTable, VersionLog
 from vaultloom.operators.joins import lookup, pays_to_narrow
 from vaultloom.operators.staging import stage
-from vaultloom.operators.vault import corrections, new_rows, shared_hub_changes
+from vaultloom.operators.vault import corrections, new_rows, shared_hub_changes, vault_rows
 from vaultloom.plans.erasure import honour_erasures
 from vaultloom.plans.time_travel import log_versions
 from vaultloom.plans.warehouse import InputChanges, Warehouse, earliest_load, has_history_from
 from vaultloom.session import run_each
+from vaultloom.sources.batches import buckets_for_new_table
 from vaultloom.sources.table import Changes
 
 
@@ -98,7 +99,10 @@ def _correct(warehouse: Warehouse, table: VaultTable, change: Changes) -> None:
 
 def _insert(warehouse: Warehouse, table: VaultTable, rows: DataFrame) -> None:
     target = warehouse.table(table)
-    target.merge(new_rows(rows, target.read_if_exists(), table, target.head.last_load), table.row_key)
+    if target.exists:
+        target.merge(new_rows(rows, target.read(), table, target.head.last_load), table.row_key)
+    else:
+        target.merge(vault_rows(rows, table, buckets_for_new_table(warehouse.spark)), table.row_key)
 
 
 def _update_log(warehouse: Warehouse, log: VersionLog, changes: InputChanges) -> None:
