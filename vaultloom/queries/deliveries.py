@@ -1,6 +1,6 @@
 """What the jobs share: reading extracts, whole or split into two runs, and storing tables made from them."""
 
-from collections.abc import Collection
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from vaultloom.operators.vault import VaultRows, vault_rows
 from vaultloom.plans.star import merge_star_table
 from vaultloom.plans.vault import merge_into_vault
 from vaultloom.plans.warehouse import Warehouse
+from vaultloom.session import run_each
 from vaultloom.sources.extracts import read_extracts
 
 type Deliveries = dict[Source, DataFrame]
@@ -43,10 +44,10 @@ def loaded_vault(spark: SparkSession, folder: str, *tables: VaultTable | Version
     return warehouse
 
 
-def derived_vault(spark: SparkSession, folder: str, tables: Collection[VaultTable]) -> VaultRows:
+def derived_vault(spark: SparkSession, folder: str, tables: Sequence[VaultTable]) -> VaultRows:
     """Vault tables as plans over the masked extracts, for a job that needs them once and not stored."""
     raw = {source: stage(read_extracts(spark, folder, source), source) for source in {table.source for table in tables}}
-    return raw | {table: vault_rows(raw[table.source], table) for table in tables}
+    return raw | dict(zip(tables, run_each(spark, lambda table: vault_rows(raw[table.source], table), tables)))
 
 
 def built_mart(spark: SparkSession, folder: str, table: Dimension | Fact) -> Warehouse:
