@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.text import folded
+from vaultloom.operators.graphs import contract_to_stars
 from vaultloom.operators.joins import lookup, union_all
 from vaultloom.sources.scratch import stash, stash_and_count
 
@@ -16,7 +17,7 @@ from vaultloom.sources.scratch import stash, stash_and_count
 def same_as_groups(rows: DataFrame, account: str, email: str) -> DataFrame:
     """Each account with `master_id`, the least account it is connected to, and the `group_size`."""
     uses = _shared_addresses(rows, account, email)
-    stars = _contract_to_stars(uses.where("account != least").selectExpr("account AS node", "least AS parent"))
+    stars = contract_to_stars(uses.where("account != least").selectExpr("account AS node", "least AS parent"))
     accounts = rows.where(F.col(account).isNotNull()).select(F.col(account).alias("node")).distinct()
     masters = accounts.join(stars, "node", "left").withColumn("parent", F.coalesce("parent", "node"))
     sized = lookup(masters, stars.groupBy("parent").count(), ["parent"], "left", profile=stars)
@@ -70,29 +71,6 @@ def _shared_addresses(rows: DataFrame, account: str, email: str) -> DataFrame:
     return shared.withColumn("address", F.sha2("address", 256))
 
 
-def _contract_to_stars(edges: DataFrame) -> DataFrame:
-    """Turn edges from a `node` to a lesser `parent` into one edge from each node to the least of its component.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). Neither adds edges, and each pass about halves the length of a chain.
-    """
-    def least_parents(graph: DataFrame, named: str) -> DataFrame:
-        return graph.groupBy(F.col("node").alias(named)).agg(F.min("parent").alias("least"))
-
-    edges, n_moved = stash_and_count(edges.distinct())
-    while n_moved:
-        lifted = lookup(edges, least_parents(edges, "parent"), ["parent"], "left").selectExpr(
-            "node", "coalesce(least, parent) AS parent", "least IS NOT NULL AS moved"
-        )
-        merged = lookup(lifted, least_parents(lifted, "node"), ["node"], profile=edges).selectExpr(
-            "IF(parent = least, node, parent) AS node", "least AS parent", "moved OR parent != least AS moved"
-        )
-        unique = merged.groupBy("node", "parent").agg(F.bool_or("moved").alias("moved"))
-        edges, n_moved = stash_and_count(unique, F.col("moved"))
-        edges = edges.drop("moved")
-    return edges
-
-
 def _walks_to_forks(edges: DataFrame, stops: DataFrame) -> DataFrame:
     """From each `start` along each of its edges, the first `node` that is a fork, a dead end or a stop.
 
