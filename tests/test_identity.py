@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import tuples
 from vaultloom.operators import identity
+from vaultloom.sources.scratch import Passes
 
 
 def made_up_uses() -> list[tuple[str | None, str | None]]:
@@ -43,8 +44,8 @@ def accounts(spark):
 @pytest.fixture
 def passes(monkeypatch):
     """Grows by one with each pass of an iteration."""
-    made, stash_and_count = [], identity.stash_and_count
-    monkeypatch.setattr(identity, "stash_and_count", lambda *given: made.append(1) or stash_and_count(*given))
+    made, add = [], Passes.add
+    monkeypatch.setattr(Passes, "add", lambda *given: made.append(1) or add(*given))
     return made
 
 
@@ -65,3 +66,13 @@ def test_distances_are_the_fewest_hops_to_the_least_subject_and_take_few_passes(
     subjects = spark.createDataFrame(pa.table({"account": SUBJECTS}))
     assert tuples(identity.distances(accounts, "account", "email", subjects)) == sorted(expected.values())
     assert len(passes) < 25
+
+
+def test_a_long_chain_with_a_side_account_on_every_address_takes_few_passes(spark, passes):
+    uses = [(f"chain{n}", f"link{n + step}") for n in range(200) for step in (0, 1)]
+    uses += [(f"side{n}", f"link{n + 1}") for n in range(200)]
+    accounts = spark.createDataFrame(pa.table(dict(zip(("account", "email"), zip(*uses)))))
+    found = identity.distances(accounts, "account", "email", spark.sql("SELECT 'chain0' AS account"))
+    expected = {f"{name}{n}": n + (name == "side") for name in ("chain", "side") for n in range(200)}
+    assert dict(tuples(found, "account", "hops")) == expected
+    assert len(passes) <= 20

@@ -1,10 +1,18 @@
-"""Graph algorithms whose passes are joins and aggregates over stored edges."""
+"""Graph algorithms whose passes are joins and aggregates over stored edges.
+
+Every pass is written to scratch space, which keeps plans short and lets the work survive lost executors.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.operators.joins import lookup
-from vaultloom.sources.scratch import stash_and_count
+from vaultloom.operators.joins import lookup, union_all
+from vaultloom.sources.scratch import Passes, stash, stash_and_count
+
+# Leaves are stripped for as long as a pass takes this share of the edges.
+MIN_STRIPPED_SHARE = 0.1
+# A search gathers its frontiers into one table when it has so many.
+MAX_FRONTIERS = 8
 
 
 def contract_to_stars(edges: DataFrame) -> DataFrame:
@@ -16,7 +24,8 @@ def contract_to_stars(edges: DataFrame) -> DataFrame:
     def least_parents(graph: DataFrame, named: str) -> DataFrame:
         return graph.groupBy(F.col("node").alias(named)).agg(F.min("parent").alias("least"))
 
-    edges, n_moved = stash_and_count(edges.distinct())
+    passes = Passes()
+    edges, n_moved = passes.add(edges.distinct())
     while n_moved:
         lifted = lookup(edges, least_parents(edges, "parent"), ["parent"], "left").selectExpr(
             "node", "coalesce(least, parent) AS parent", "least IS NOT NULL AS moved"
@@ -25,6 +34,92 @@ def contract_to_stars(edges: DataFrame) -> DataFrame:
             "IF(parent = least, node, parent) AS node", "least AS parent", "moved OR parent != least AS moved"
         )
         unique = merged.groupBy("node", "parent").agg(F.bool_or("moved").alias("moved"))
-        edges, n_moved = stash_and_count(unique, F.col("moved"))
+        edges, n_moved = passes.replace(unique, F.col("moved"))
         edges = edges.drop("moved")
     return edges
+
+
+def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each `node` that distinct undirected edges tie to an origin, with its `distance` and the least `label` so near.
+
+    `origins` has `node` and `label`. Leaves are set aside and stretches without a fork are crossed in one step, so
+    the number of passes grows with the remaining forks on a path and only with the logarithm of its length.
+    """
+    stops = origins.select("node")
+    arcs, layers = _without_leaves(union_all([edges.toDF("start", "node"), edges.toDF("node", "start")]), stops)
+    reached = _searched(_walks_to_forks(arcs, stops), origins.selectExpr("node", "0L AS distance", "label"))
+    for leaves in reversed(layers):
+        reached.append(stash(_offers(leaves.withColumn("length", F.lit(1)), _best(reached))))
+    return _best(reached)
+
+
+def _without_leaves(arcs: DataFrame, stops: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The arcs that remain, and for each pass the one arc of each leaf that it took. A stop is never a leaf."""
+    passes, layers = Passes(), []
+    arcs, n_arcs = passes.add(arcs)
+    while n_arcs:
+        ends = arcs.groupBy("start").agg(F.count("*").alias("degree"), F.min("node").alias("node")).where("degree = 1")
+        leaves, n_leaves = stash_and_count(ends.drop("degree").join(stops.toDF("start"), "start", "left_anti"))
+        if 2 * n_leaves < MIN_STRIPPED_SHARE * n_arcs:
+            break
+        layers.append(leaves)
+        outward = lookup(arcs, leaves.select("start"), ["start"], "left_anti")
+        remaining = lookup(outward, leaves.selectExpr("start AS node"), ["node"], "left_anti", profile=arcs)
+        arcs, n_arcs = passes.replace(remaining)
+    return arcs, layers
+
+
+def _walks_to_forks(arcs: DataFrame, stops: DataFrame) -> DataFrame:
+    """From each `start` along each of its arcs, the first `node` that is a fork, a dead end or a stop.
+
+    A walk that can go on has the `onward` neighbour of its end, and doubles its `length` in each pass by
+    joining the walk that sets out that way. Walks on a bare ring never end and are dropped.
+    """
+    passable = (
+        arcs.groupBy("node")
+        .agg(F.count("*").alias("degree"), F.min("start").alias("one"), F.max("start").alias("other"))
+        .where("degree = 2")
+        .join(stops, "node", "left_anti")
+    )
+    first_steps = lookup(arcs, passable, ["node"], "left").selectExpr(
+        "start", "node AS via", "node", "IF(one = start, other, one) AS onward", "1L AS length"
+    )
+    is_open, passes = F.col("onward").isNotNull(), Passes()
+    walks, n_open = passes.add(first_steps, is_open)
+    n_before = None
+    while n_open not in (0, n_before):
+        doubled = (
+            walks.where(is_open)
+            .alias("a")
+            .join(walks.alias("b"), F.expr("a.node = b.start AND a.onward = b.via"))
+            .selectExpr("a.start", "a.via", "b.node", "b.onward", "a.length + b.length AS length")
+        )
+        n_before = n_open
+        walks, n_open = passes.replace(union_all([doubled, walks.where(~is_open)]).hint("rebalance"), is_open)
+    return walks.where(~is_open).select("start", "node", "length")
+
+
+def _searched(walks: DataFrame, origins: DataFrame) -> list[DataFrame]:
+    """Tables that together hold each node's best result. A pass writes only the nodes whose result it improves."""
+    passes = Passes()
+    frontier, n_improved = passes.add(origins)
+    reached = [frontier]
+    while n_improved:
+        offers = _offers(walks, frontier).withColumn("is_offer", F.lit(True))
+        best = _best([union_all(reached).withColumn("is_offer", F.lit(False)), offers])
+        if len(reached) < MAX_FRONTIERS:
+            frontier, n_improved = passes.add(best.where("is_offer").drop("is_offer"))
+            reached.append(frontier)
+        else:
+            gathered, n_improved = passes.replace(best, F.col("is_offer"))
+            frontier, reached = gathered.where("is_offer").drop("is_offer"), [gathered.drop("is_offer")]
+    return reached
+
+
+def _offers(walks: DataFrame, reached: DataFrame) -> DataFrame:
+    return lookup(walks, reached, ["node"]).selectExpr("start AS node", "distance + length AS distance", "label")
+
+
+def _best(results: list[DataFrame]) -> DataFrame:
+    rows = union_all(results)
+    return rows.groupBy("node").agg(F.min(F.struct(*rows.columns[1:])).alias("best")).select("node", "best.*")

@@ -1,17 +1,16 @@
 """Accounts that are connected through shared email addresses.
 
 Accounts are tied to addresses and never to each other, so a mailbox that a million accounts share
-costs a million rows and not a million squared. Every pass is written to scratch space, which keeps
-plans short and lets the work survive lost executors; addresses are hashed before that.
+costs a million rows and not a million squared. Addresses are hashed before any pass is written.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.text import folded
-from vaultloom.operators.graphs import contract_to_stars
-from vaultloom.operators.joins import lookup, union_all
-from vaultloom.sources.scratch import stash, stash_and_count
+from vaultloom.operators.graphs import contract_to_stars, nearest_origins
+from vaultloom.operators.joins import lookup
+from vaultloom.sources.scratch import stash
 
 
 def same_as_groups(rows: DataFrame, account: str, email: str) -> DataFrame:
@@ -25,40 +24,18 @@ def same_as_groups(rows: DataFrame, account: str, email: str) -> DataFrame:
 
 
 def distances(rows: DataFrame, account: str, email: str, subjects: DataFrame) -> DataFrame:
-    """Each account that is connected to a subject, with the fewest `hops` and the least `subject_id` that near.
-
-    Stretches of the graph without a fork are crossed in one step, so the number of passes grows with the
-    forks on a path and only with the logarithm of its length.
-    """
+    """Each account that is connected to a subject, with the fewest `hops` and the least `subject_id` that near."""
     def account_node(name: str):
         return F.concat(F.lit("account:"), F.col(name).cast("string"))
 
     known = subjects.join(rows.select(account).distinct(), account, "left_semi")
-    reached, n_improved = stash_and_count(
-        known.select(
-            account_node(account).alias("node"),
-            F.lit(0).cast("bigint").alias("distance"),
-            F.col(account).alias("subject_id"),
-            F.lit(True).alias("improved"),
-        )
-    )
-    uses = _shared_addresses(rows, account, email)
-    edges = stash(uses.select(account_node("account").alias("one"), F.col("address").alias("other")))
-    walks = _walks_to_forks(edges, stops=reached.select("node"))
-    while n_improved:
-        offers = lookup(walks, reached.where("improved"), ["node"]).selectExpr(
-            "start AS node", "distance + length AS distance", "subject_id", "improved"
-        )
-        best = (
-            union_all([reached.withColumn("improved", F.lit(False)), offers])
-            .groupBy("node")
-            .agg(F.min(F.struct("distance", "subject_id", "improved")).alias("best"))
-        )
-        reached, n_improved = stash_and_count(best.select("node", "best.*"), F.col("improved"))
+    origins = stash(known.select(account_node(account).alias("node"), F.col(account).alias("label")))
+    edges = stash(_shared_addresses(rows, account, email).select(account_node("account").alias("account"), "address"))
+    reached = nearest_origins(edges, origins)
     # Paths alternate between accounts and addresses, so accounts lie at even distances.
     return reached.where(F.col("node").startswith("account:")).select(
         F.expr("substring(node, length('account:') + 1)").cast(rows.schema[account].dataType).alias(account),
-        "subject_id",
+        F.col("label").alias("subject_id"),
         F.expr("CAST(distance DIV 2 AS int) AS hops"),
     )
 
@@ -69,34 +46,3 @@ def _shared_addresses(rows: DataFrame, account: str, email: str) -> DataFrame:
     users = uses.groupBy("address").agg(F.min("account").alias("least"), F.max("account").alias("greatest"))
     shared = lookup(uses.distinct(), users.where("least != greatest").drop("greatest"), ["address"], profile=uses)
     return shared.withColumn("address", F.sha2("address", 256))
-
-
-def _walks_to_forks(edges: DataFrame, stops: DataFrame) -> DataFrame:
-    """From each `start` along each of its edges, the first `node` that is a fork, a dead end or a stop.
-
-    A walk that can go on has the `onward` neighbour of its end, and doubles its `length` in each pass by
-    joining the walk that sets out that way. Walks on a bare ring never end and are dropped.
-    """
-    arcs = union_all([edges.toDF("start", "node"), edges.toDF("node", "start")])
-    passable = (
-        arcs.groupBy("node")
-        .agg(F.count("*").alias("degree"), F.min("start").alias("one"), F.max("start").alias("other"))
-        .where("degree = 2")
-        .join(stops, "node", "left_anti")
-    )
-    first_steps = lookup(arcs, passable, ["node"], "left").selectExpr(
-        "start", "node AS via", "node", "IF(one = start, other, one) AS onward", "1L AS length"
-    )
-    is_open = F.col("onward").isNotNull()
-    walks, n_open = stash_and_count(first_steps, is_open)
-    n_before = None
-    while n_open not in (0, n_before):
-        doubled = (
-            walks.where(is_open)
-            .alias("a")
-            .join(walks.alias("b"), F.expr("a.node = b.start AND a.onward = b.via"))
-            .selectExpr("a.start", "a.via", "b.node", "b.onward", "a.length + b.length AS length")
-        )
-        n_before = n_open
-        walks, n_open = stash_and_count(union_all([doubled, walks.where(~is_open)]).hint("rebalance"), is_open)
-    return walks.where(~is_open).select("start", "node", "length")

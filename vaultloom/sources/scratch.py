@@ -44,11 +44,38 @@ def stashed(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def stashed_and_counted(rows: DataFrame, condition: Column | None = None) -> Iterator[tuple[DataFrame, int]]:
+    """Stash the rows for the length of a block, and count in the same job how many meet the condition."""
+    counter = Observation()
+    with stashed(_counting(rows, counter, condition)) as stored:
+        yield stored, counter.get["n"]
+
+
 def stash_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Stash the rows, and count in the same job how many meet the condition."""
-    counter = Observation()
-    stashed = stash(rows.observe(counter, F.count_if(F.lit(True) if condition is None else condition).alias("n")))
-    return stashed, counter.get["n"]
+    return Passes().add(rows, condition)
+
+
+class Passes:
+    """The stashes of an iteration. Those that a later pass has replaced are freed at once."""
+
+    def __init__(self) -> None:
+        self._folders: list[OwnFolder] = []
+
+    def add(self, rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+        """Stash the rows beside the earlier ones, and count how many meet the condition."""
+        counter, folder = Observation(), _new_folder(rows.sparkSession)
+        folder.remove_at_exit()
+        self._folders.append(folder)
+        return write_and_read(_counting(rows, counter, condition), f"{folder.path}/rows"), counter.get["n"]
+
+    def replace(self, rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+        """Like `add`, but the earlier stashes cannot be read afterwards."""
+        result = self.add(rows, condition)
+        while len(self._folders) > 1:
+            self._folders.pop(0).remove()
+        return result
 
 
 def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
@@ -57,6 +84,10 @@ def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _counting(rows: DataFrame, counter: Observation, condition: Column | None) -> DataFrame:
+    return rows.observe(counter, F.count_if(F.lit(True) if condition is None else condition).alias("n"))
+
+
 def _new_folder(spark: SparkSession) -> OwnFolder:
     return Folder(spark, _shared_folder(spark)).new_subfolder("vaultloom")
 
