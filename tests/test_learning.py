@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import pytest
 
 from tests.odd_rows import odd_tables, write_tables
-from tests.support import assert_same_rows, stated
+from tests.support import assert_same_rows, settings, stated
 from vaultloom.analytics import recommendations
 from vaultloom.analytics.segments import MEASURES, segmented
 from vaultloom.queries import learning
@@ -126,8 +126,24 @@ def test_walking_the_aisles_finds_the_top_of_the_full_ranking(spark, monkeypatch
         has = products.product_id.isin(basket)
         liking = has.groupby(products.aisle).transform("sum") + prior * aisle_orders / products.n_orders.sum()
         scores = liking / (len(basket) + prior) * products.n_orders / aisle_orders
-        best = found[found.customer_id == customer].sort_values("place").score
-        assert list(best) == pytest.approx(list(scores[~has].nlargest(3)))
+        best = found[found.customer_id == customer].sort_values("place")
+        assert list(best.score) == pytest.approx(list(scores[~has].nlargest(3)))
+        assert best.equals(best.sort_values(["score", "product_id"], ascending=[False, True]))
+
+
+def test_suggestions_do_not_depend_on_the_number_of_partitions(spark, medium_folder):
+    results = []
+    for n_partitions in ("4", "7"):
+        with settings(spark, {"spark.sql.shuffle.partitions": n_partitions}):
+            results.append(learning.product_recommendations(spark, medium_folder).toArrow())
+    assert_same_rows(*results)
+
+
+def test_every_part_of_a_product_with_very_many_buyers_counts(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "PURCHASES_PER_BLOCK", 50)
+    purchases = spark.range(400).selectExpr("string(id DIV 2) AS customer_id", "string(id % 2 * id % 20) AS product_id")
+    parts = dict(recommendations.product_factors(purchases, n_blocks=2).select("product_id", "n_parts").collect())
+    assert parts.pop("0") == 4 and set(parts.values()) == {1}
 
 
 @pytest.mark.parametrize(("folder_name", "bound"), [("medium_folder", 1.25), ("large_folder", 1.0)])

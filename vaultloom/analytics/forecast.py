@@ -1,47 +1,43 @@
 """Forecasting each category's daily demand.
 
 Growth and weekly rhythm are learned from the whole shop, where they stand out from the noise. A category's
-level is its median ratio to that curve in recent weeks, which a few bulk orders cannot move.
+level is its median ratio to that curve, which a few bulk orders cannot move. Both are fitted to every day on which
+the shop sold anything, and the more recent a day, the more it counts.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.analytics.state import ShopState
 from vaultloom.functions.measures import total
-from vaultloom.operators.joins import union_all
+from vaultloom.operators.joins import lookup, union_all
 from vaultloom.sources.scratch import stash
 
-# How many days before the forecast the shop's curve, a category's level and the baseline are taken from.
-CURVE_DAYS = 26 * 7
-LEVEL_DAYS = 10 * 7
 BASELINE_DAYS = 28
+# A weighted median takes whole numbers as weights. The newest day gets this one.
+MEDIAN_WEIGHT = 100_000
 
 
-def forecast_units(state: ShopState, start: date, n_days: int) -> DataFrame:
+def forecast_units(
+    state: ShopState, start: date, n_days: int, curve_half_life: int = 91, level_half_life: int = 35
+) -> DataFrame:
     """For each category that sold before `start`, the days from then on with forecast, actual and baseline units.
 
-    Only earlier orders are learned from. The baseline is the plain mean of the last four weeks.
+    Only earlier orders are learned from. The half-lives are the ages, in days, at which a day counts half for the
+    shop's curve and for a category's level. The baseline is the plain mean of the last four weeks.
     """
     days = _daily_units(state, start, n_days).withColumns(
-        {"offset": F.datediff("order_date", F.lit(start)), "weekday": F.weekday("order_date")}
+        {"offset": F.datediff("order_date", F.lit(start)).cast("double"), "weekday": F.weekday("order_date")}
     )
-    shop_days = days.where("offset < 0").groupBy("weekday", "offset").agg(F.sum("units").alias("units"))
-    # Days without any sale, such as those before the shop opened, have no logarithm and drop out of the fit.
-    log_units = F.log("units")
-    curves = shop_days.groupBy("weekday").agg(
-        F.zeroifnull(F.regr_slope(log_units, "offset")).alias("growth"),
-        F.avg(log_units).alias("mean_log"),
-        F.regr_avgx(log_units, "offset").alias("mean_offset"),
-    )
-    curve = F.zeroifnull(F.exp(F.col("mean_log") + F.col("growth") * (F.col("offset") - F.col("mean_offset"))))
-    category = Window.partitionBy("category")
     offset, units = F.col("offset"), F.col("units")
-    level = F.percentile(F.when(offset.between(-LEVEL_DAYS, -1), F.try_divide(units, curve)), 0.5).over(category)
+    curve = F.zeroifnull(F.exp(F.col("mean_log") + F.col("growth") * (offset - F.col("mean_offset"))))
+    category = Window.partitionBy("category")
+    weight = F.ceil(MEDIAN_WEIGHT * F.least(_recency(level_half_life), F.lit(1.0)))
+    level = F.percentile(F.when(offset < 0, F.try_divide(units, curve)), 0.5, weight).over(category)
     return (
-        days.join(F.broadcast(curves), "weekday")
+        lookup(days, _weekday_curves(days.where(offset < 0), curve_half_life), ["weekday"], "left")
         .select(
             "category",
             F.col("order_date").alias("forecast_date"),
@@ -53,17 +49,38 @@ def forecast_units(state: ShopState, start: date, n_days: int) -> DataFrame:
     )
 
 
+def _recency(half_life: int) -> Column:
+    return F.pow(F.lit(2.0), F.col("offset") / half_life)
+
+
+def _weekday_curves(days: DataFrame, half_life: int) -> DataFrame:
+    """For each weekday, the weighted least-squares line through the logarithms of the shop's units."""
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(_recency(half_life) * value), F.sum(_recency(half_life)))
+
+    shop_days = days.groupBy("weekday", "offset").agg(F.sum("units").alias("units")).where("units > 0")
+    offset, log_units = F.col("offset"), F.log("units")
+    # One added to the variance gives a weekday with a single day of sales no growth.
+    variance = 1 + mean(offset * offset) - mean(offset) ** 2
+    growth = (mean(offset * log_units) - mean(offset) * mean(log_units)) / variance
+    return shop_days.groupBy("weekday").agg(
+        growth.alias("growth"), mean(log_units).alias("mean_log"), mean(offset).alias("mean_offset")
+    )
+
+
 def _daily_units(state: ShopState, start: date, n_days: int) -> DataFrame:
-    """The units of each category on each day that is learned from or forecast, 0 on days without orders."""
-    first_day, last_day = start - timedelta(days=CURVE_DAYS), start + timedelta(days=n_days - 1)
+    """Each category's units, 0 without orders, on each day with any sale and each of the baseline and the forecast."""
+    first_day, last_day = start - timedelta(days=BASELINE_DAYS), start + timedelta(days=n_days - 1)
     sold = stash(
         state.sales("order_date", known_products_only=True)
         .where((F.col("quantity") > 0) & (F.col("order_date") <= last_day))
         .groupBy("category", "order_date")
         .agg(F.sum("quantity").alias("units"))
     )
-    every_day = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("order_date")
-    calendar = sold.where(F.col("order_date") < start).select("category").distinct().select("category", every_day)
+    sales_days = sold.agg(F.collect_set("order_date")).scalar()
+    every_day = F.array_union(sales_days, F.sequence(F.lit(first_day), F.lit(last_day)))
+    categories = sold.where(F.col("order_date") < start).select("category").distinct()
+    calendar = categories.withColumn("days", every_day).select("category", F.explode("days").alias("order_date"))
     return (
         union_all([sold, calendar.withColumn("wanted", F.lit(True))])
         .groupBy("category", "order_date")
