@@ -3,29 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.operators.history import next_instant
 from vaultloom.operators.joins import union_all
 
 # Each milestone with the versions that show it, furthest first.
-MILESTONES = {"refunded": "refund_amount IS NOT NULL", "returned": "NOT is_order", "cancelled": "quantity = 0"}
+MILESTONES = {
+    "refunded": "refund_amount > 0 AND NOT isnan(refund_amount)",
+    "returned": "NOT is_order",
+    "cancelled": "quantity = 0",
+}
 
 
 def order_lifecycle(order_versions: DataFrame, return_versions: DataFrame) -> DataFrame:
     """Each order with the load in which it was placed, last amended, and first seen at each milestone.
 
-    `stage` is the furthest of them. Both satellites go through one aggregation, so no join can multiply rows.
+    `stage` is the furthest milestone that still holds by the latest versions of the order and of its returns. So an
+    order that was reinstated is no longer cancelled, and one whose return was moved to another is no longer returned.
+    Both satellites go through one aggregation, so no join can multiply rows.
     """
-    events = union_all(
-        [
-            order_versions.selectExpr("order_id", "load_ts", "quantity", "true AS is_order"),
-            return_versions.selectExpr("order_id", "load_ts", "refund_amount", "false AS is_order"),
-        ]
+    def events(versions: DataFrame, key: str, measure: str) -> DataFrame:
+        flags = {"is_order": F.lit(key == "order_id"), "is_latest": next_instant([key]).isNull()}
+        return versions.withColumns(flags).select("order_id", "load_ts", measure, *flags)
+
+    both = union_all(
+        [events(order_versions, "order_id", "quantity"), events(return_versions, "return_id", "refund_amount")]
     )
     order_load, n_amendments = F.when(F.col("is_order"), F.col("load_ts")), F.count_if("is_order") - 1
-    orders = events.groupBy("order_id").agg(
+    holding = [F.when(F.bool_or(F.expr(f"is_latest AND {test}")), name) for name, test in MILESTONES.items()]
+    orders = both.groupBy("order_id").agg(
         F.min(order_load).alias("placed_at"),
         n_amendments.alias("n_amendments"),
         F.when(n_amendments > 0, F.max(order_load)).alias("amended_at"),
         *[F.min(F.when(F.expr(test), F.col("load_ts"))).alias(f"{name}_at") for name, test in MILESTONES.items()],
+        F.coalesce(*holding, F.lit("placed")).alias("stage"),
     )
-    stage = F.coalesce(*[F.when(F.isnotnull(f"{name}_at"), name) for name in MILESTONES], F.lit("placed"))
-    return orders.where("placed_at IS NOT NULL").withColumn("stage", stage)
+    return orders.where("placed_at IS NOT NULL")

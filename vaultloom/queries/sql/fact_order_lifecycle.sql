@@ -4,10 +4,14 @@ WITH placed AS (
     FROM order_versions GROUP BY order_id
 ),
 returned AS (
-    SELECT order_id, min(load_ts) AS returned_at, min(load_ts) FILTER (refund_amount IS NOT NULL) AS refunded_at
+    SELECT order_id, min(load_ts) AS returned_at,
+           min(load_ts) FILTER (refund_amount > 0 AND NOT isnan(refund_amount)) AS refunded_at
     FROM counted_returns GROUP BY order_id
 )
 SELECT order_id, placed_at, n_amendments, amended_at, refunded_at, returned_at, cancelled_at,
-       CASE WHEN refunded_at IS NOT NULL THEN 'refunded' WHEN returned_at IS NOT NULL THEN 'returned'
-            WHEN cancelled_at IS NOT NULL THEN 'cancelled' ELSE 'placed' END AS stage
+       CASE WHEN order_id IN (SELECT order_id FROM shop_returns WHERE refund_amount > 0 AND NOT isnan(refund_amount))
+                THEN 'refunded'
+            WHEN order_id IN (SELECT order_id FROM shop_returns) THEN 'returned'
+            WHEN order_id IN (SELECT order_id FROM shop_orders WHERE quantity = 0) THEN 'cancelled'
+            ELSE 'placed' END AS stage
 FROM placed LEFT JOIN returned USING (order_id)
