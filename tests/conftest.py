@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_rows import odd_tables, write_tables
-from tests.support import LIKE_A_CLUSTER, settings
+from tests.support import NO_BROADCAST, settings
 from vaultloom.model import Model
 from vaultloom.plans.warehouse import Warehouse
 from vaultloom.session import build_session
@@ -32,12 +32,12 @@ def new_warehouse(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def like_a_cluster(spark):
-    with settings(spark, LIKE_A_CLUSTER):
+def without_broadcasts(spark):
+    with settings(spark, NO_BROADCAST):
         yield
 
 
-@pytest.fixture(params=[{}, LIKE_A_CLUSTER], ids=["small", "like_a_cluster"])
+@pytest.fixture(params=[{}, NO_BROADCAST], ids=["small", "without_broadcasts"])
 def at_any_size(spark, request):
     """Runs a test with the plans that small tables get, and again with those of large ones."""
     with settings(spark, request.param):
@@ -46,6 +46,8 @@ def at_any_size(spark, request):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

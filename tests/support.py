@@ -1,7 +1,8 @@
 """Building inputs and comparing results."""
 
+import json
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import cache
@@ -18,12 +19,10 @@ from vaultloom import shop
 from vaultloom.model import Source
 from vaultloom.plans.warehouse import Warehouse
 from vaultloom.queries.definitions import statement
-from vaultloom.sources.batches import BUCKETS_SETTING
 from vaultloom.sources.extracts import extract_schema
 
+# The plans that large tables get: nothing is small enough to broadcast.
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-# The plans that large tables get: nothing is small enough to broadcast, and tables are bucketed.
-LIKE_A_CLUSTER = {**NO_BROADCAST, BUCKETS_SETTING: "4"}
 
 
 def week(number: int) -> datetime:
@@ -96,7 +95,7 @@ def data_files(folder: str) -> set[Path]:
 
 
 def stored_texts(folder: str) -> set[str]:
-    """Every text in any Parquet file below a folder, whether or not a snapshot lists the file."""
+    """Every text in any Parquet file below a folder, whether or not a table still uses the file."""
     columns = (column for file in data_files(folder) for column in pq.ParquetFile(file).read().columns)
     return {value for column in columns for value in column.to_pylist() if isinstance(value, str)}
 
@@ -110,6 +109,27 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
+    """Run a job with an event log in the folder, and count there the rows that its tasks wrote to shuffles."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "job", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf, context.hadoopConfiguration()
+    )
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        job()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(listener)
+        listener.stop()
+    with (folder / "job").open() as log:
+        tasks = [json.loads(line) for line in log if line.startswith('{"Event":"SparkListenerTaskEnd"')]
+    return sum(task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

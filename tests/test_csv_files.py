@@ -13,6 +13,7 @@ from tests.support import assert_same_rows, extracts, settings, tuples
 from vaultloom import shop
 from vaultloom.functions.csv_fields import field_text, split_fields, typed
 from vaultloom.sources import csv_files
+from vaultloom.sources.csv_columns import widened_source
 from vaultloom.sources.extracts import read_file_table
 
 
@@ -89,17 +90,13 @@ def test_files_of_earlier_loads_are_not_opened(spark, tmp_path):
     assert tuples(lines, "line") == [("2025-03-10",)]
 
 
-def test_another_spelling_of_a_masked_column_is_not_taken_in(spark):
-    headers = spark.createDataFrame([(["CustomerID", "E-Mail", "LoyaltyTier", "", "load ts"],)], "header array<string>")
-    added = csv_files.added_fields(headers, shop.CUSTOMERS)
-    assert [(field.name, field.header) for field in added] == [("loyalty_tier", "LoyaltyTier")]
-
-
-def test_two_spellings_of_an_added_column_are_two_columns(spark):
-    headers = spark.createDataFrame([(["Loyalty Tier", "LoyaltyTier", "loyaltyTier"],)], "header array<string>")
-    names = {field.header: field.name for field in csv_files.added_fields(headers, shop.CUSTOMERS)}
-    assert names["LoyaltyTier"] == "loyalty_tier"
-    assert len(set(names.values())) == 3
+def test_every_added_column_is_taken_in_and_another_spelling_of_a_masked_one_is_masked():
+    headers = ["CustomerID", "E-Mail", "Loyalty Tier", "LoyaltyTier", "loyaltyTier", "", "LoadTs", "CustomerId"]
+    widened = widened_source(shop.CUSTOMERS, headers)
+    names = {field.header: field.name for field in widened.fields}
+    assert names.keys() >= set(headers) - {""} and len(set(names.values())) == len(names)
+    assert names["LoyaltyTier"] == "loyalty_tier" and "load_ts" not in names.values()
+    assert widened.policy == {**shop.CUSTOMERS.policy, names["E-Mail"]: "hash"}
 
 
 def test_an_export_comes_back_unchanged(spark, tmp_path):

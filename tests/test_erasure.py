@@ -54,20 +54,20 @@ def subjects(spark):
 
 def test_nullifying_keeps_every_row_and_leaves_the_values_in_no_file(spark, warehouse, subjects):
     publish_tables(warehouse, "nullified")
-    sizes = {table.name: table.head.n_rows for table in warehouse.stored_tables()}
+    sizes = {table.name: table.read().count() for table in warehouse.stored_tables()}
     leaver = warehouse.read(shop.SAT_CUSTOMER).where("customer_id = 'leaver'")
     telltales = LEAVER_HASHES | {row[0] for row in tuples(leaver, "hash_diff")}
     assert telltales <= stored_texts(warehouse.root)
 
     assert erasure.nullify_subjects(warehouse, CUSTOMERS, subjects) == []
     assert not telltales & stored_texts(warehouse.root)
-    assert {name: warehouse.table(name).head.n_rows for name in sizes} == sizes
+    assert {name: warehouse.read(name).count() for name in sizes} == sizes
     stayer = ("stayer", "REDACTED", sha256(b"stay@madeup.example").hexdigest())
     layers = (CUSTOMERS, shop.SAT_CUSTOMER, shop.DIM_CUSTOMER, shop.FACT_ORDERS, shop.FACT_RETURNS, shop.PIT_CUSTOMER)
     for rows in (*map(warehouse.read, layers), spark.table("nullified.fact_orders")):
         assert set(tuples(rows, "customer_id", "customer_name", "email")) == {("leaver", None, None), stayer}
     with pytest.raises(LookupError):
-        warehouse.table(shop.DIM_CUSTOMER).read(0)
+        warehouse.table(shop.DIM_CUSTOMER).read_previous()
 
 
 def test_a_deletion_that_is_cut_short_finishes_when_run_again(warehouse, subjects, monkeypatch):
@@ -91,7 +91,7 @@ def test_a_deletion_that_is_cut_short_finishes_when_run_again(warehouse, subject
     assert tuples(warehouse.quarantine(ORDERS).read(), "customer_id") == [("stayer",)]
 
 
-def test_later_deliveries_do_not_undo_an_erasure(spark, new_warehouse, like_a_cluster):
+def test_later_deliveries_do_not_undo_an_erasure(spark, new_warehouse, without_broadcasts):
     def customers(number: int) -> dict:
         rows = [(number, name, "Testa Madeup", f"{number}@madeup.example") for name in ("blanked", "deleted", "kept")]
         return {CUSTOMERS: extracts(spark, CUSTOMERS, *rows)}
@@ -105,22 +105,24 @@ def test_later_deliveries_do_not_undo_an_erasure(spark, new_warehouse, like_a_cl
     assert versions == [("blanked", None), ("kept", "REDACTED"), ("kept", "REDACTED")]
 
 
-def test_only_writes_that_name_a_subject_are_redone_and_older_runs_folders_are_reported(spark, new_warehouse, subjects):
+def test_only_folders_that_name_a_subject_are_redone_and_older_runs_folders_are_reported(
+    spark, new_warehouse, subjects
+):
     first_run = new_warehouse(CUSTOMERS)
-    for row in [(1, "leaver", "Testa Madeup"), (2, "stayer", "Testo Madeup")]:
-        ingest(first_run, {CUSTOMERS: extracts(spark, CUSTOMERS, row)})
+    rows = [(1, "leaver", "Testa Madeup"), (2, "stayer", "Testo Madeup")]
+    ingest(first_run, {CUSTOMERS: extracts(spark, CUSTOMERS, *rows)})
     raw = first_run.table(CUSTOMERS)
-    with_leaver, without_leaver = raw.head.batches
+    with_leaver, without_leaver = raw.contents.folders
     files = data_files(raw.path)
 
     later_run = Warehouse(spark, first_run.root, first_run.model)
-    assert erasure.nullify_subjects(later_run, CUSTOMERS, subjects) == [raw.folders.path_of(with_leaver.name)]
-    assert without_leaver in raw.head.batches and with_leaver not in raw.head.batches
+    assert erasure.nullify_subjects(later_run, CUSTOMERS, subjects) == [f"{raw.path}/{with_leaver}"]
+    assert without_leaver in raw.contents.folders and with_leaver not in raw.contents.folders
     assert files < data_files(raw.path)
 
-    erased = raw.head.number
+    erased = raw.contents.number
     erasure.nullify_subjects(later_run, CUSTOMERS, subjects)
-    assert raw.head.number == erased
+    assert raw.contents.number == erased
 
 
 def test_an_export_has_the_subjects_full_rows_and_nobody_elses(deliveries, subjects, tmp_path):

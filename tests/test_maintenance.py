@@ -9,7 +9,7 @@ from vaultloom import Fact, run_extracts
 from vaultloom.operators.audits import AuditError
 from vaultloom.operators.layout import with_z_value
 from vaultloom.plans import maintenance
-from vaultloom.queries.maintenance import cluster_orders_by_key, zorder_orders
+from vaultloom.queries.maintenance import cluster_orders_by_key, warehouse_optimize, zorder_orders
 from vaultloom.shop import DIM_PRODUCT, LINK_ORDER, ORDERS, PRODUCTS, SAT_ORDER, SAT_PRODUCT
 
 
@@ -39,6 +39,34 @@ def test_a_filter_on_either_z_ordered_column_skips_most_rows(spark, request, fol
     assert share_read_per_value(orders, "order_date") < 0.35
 
 
+def test_an_optimized_warehouse_lets_filters_on_links_and_facts_skip_most_rows(spark, medium_folder):
+    tables = dict(list(warehouse_optimize(spark, medium_folder).toArrow().to_pandas().groupby("table_name")))
+    for name, column in [("link_order", "product_id"), ("fact_orders", "order_date")]:
+        rows = tables[name]
+        assert len(rows) / rows["data_file"].nunique() >= maintenance.MIN_FILE_ROWS
+        assert max(share_read_per_value(rows, "customer_id"), share_read_per_value(rows, column)) < 0.4
+
+
+def test_clustering_gathers_the_folders_of_all_loads_and_one_can_still_be_withdrawn(spark, new_warehouse):
+    warehouse = new_warehouse(PRODUCTS)
+    run_extracts(warehouse, {PRODUCTS: extracts(spark, PRODUCTS, (1, "P1"), (2, "P2"), (3, "P3"))})
+    raw = warehouse.table(PRODUCTS)
+    assert len(raw.contents.folders) == 3
+    maintenance.cluster(raw, PRODUCTS.key)
+    assert len(raw.contents.folders) == 1
+    maintenance.withdraw_load(warehouse, PRODUCTS, week(2))
+    assert tuples(raw.read(), "product_id") == [("P1",), ("P3",)]
+
+
+def test_a_withdrawal_leaves_the_folders_of_other_loads_and_quarters_alone(spark, new_warehouse):
+    warehouse = new_warehouse(SAT_PRODUCT)
+    run_extracts(warehouse, {PRODUCTS: extracts(spark, PRODUCTS, *[(n, "P1", f"name {n}") for n in (1, 20, 21, 45)])})
+    raw, versions = (warehouse.table(table).contents.folders.keys() for table in (PRODUCTS, SAT_PRODUCT))
+    maintenance.withdraw_load(warehouse, PRODUCTS, week(20))
+    assert warehouse.table(PRODUCTS).contents.folders.keys() < raw
+    assert [folder[-6:] for folder in versions - warehouse.table(SAT_PRODUCT).contents.folders.keys()] == ["2025Q2"]
+
+
 def test_a_z_value_interleaves_the_bits_of_the_ranks(spark):
     grid = spark.range(16).selectExpr("id DIV 4 AS x", "chr(65 + id % 4) AS y")
     found = {(x, y): z for x, y, z in with_z_value(grid, ["x", "y"], n_rows=16, bits=2).collect()}
@@ -98,6 +126,6 @@ def test_reconciling_fails_when_a_satellite_has_lost_a_row(spark, new_warehouse)
     warehouse = new_warehouse(SAT_PRODUCT)
     deliveries = {PRODUCTS: extracts(spark, PRODUCTS, (1, "P1"), (1, "P2"))}
     run_extracts(warehouse, deliveries)
-    warehouse.table(SAT_PRODUCT).rewrite("DAMAGE", lambda rows: rows.where("product_id = 'P1'"))
+    warehouse.table(SAT_PRODUCT).rewrite(lambda rows: rows.where("product_id = 'P1'"))
     with pytest.raises(AuditError, match="do not match"):
         maintenance.reconcile(warehouse, deliveries)

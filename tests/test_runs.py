@@ -6,11 +6,21 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, assert_same_tables, data_files, extracts, tuples, write_shop
+from tests.support import (
+    assert_same_rows,
+    assert_same_tables,
+    data_files,
+    extracts,
+    plan_of,
+    stored_texts,
+    tuples,
+    write_shop,
+)
 from vaultloom import Dimension, Model, Satellite, Warehouse, run, run_extracts, shop
 from vaultloom.__main__ import main
+from vaultloom.feeds import with_feeds
 from vaultloom.functions.instants import instant
-from vaultloom.plans.ingest import append
+from vaultloom.plans.ingest import ADDED_HEADERS, append
 from vaultloom.plans.publish import publish_tables, publish_views
 from vaultloom.queries.deliveries import deliveries_for
 from vaultloom.shop import DIM_PRODUCT, PRODUCTS
@@ -36,7 +46,7 @@ def test_a_second_export_adds_its_new_rows_and_skips_unchanged_tables(spark, tmp
     assert [warehouse.read(table).count() for table in shop.VAULT] == [21, 11, 22, 22, 5, 21, 11, 22, 5]
     assert warehouse.read(shop.PIT_CUSTOMER).where("customer_name = 'REDACTED'").count() == 21
     for unchanged in (shop.LINK_RETURN, shop.SAT_RETURN, shop.FACT_RETURNS):
-        assert warehouse.table(unchanged).head.number == 0
+        assert warehouse.table(unchanged).contents.number == 0
         assert f"{unchanged.name}: nothing new" in caplog.text
 
 
@@ -46,20 +56,48 @@ def test_only_the_loads_of_a_folder_that_have_a_new_file_are_read(new_warehouse,
 
     def load() -> list[int]:
         run(warehouse, str(tmp_path), "unused", ["ingest", "vault"])
-        return [batch.n_inserted for batch in raw.head.batches]
+        return [n for _, n in tuples(raw.read().groupBy("load_ts").count())]
 
     write_shop(tmp_path / "2025-07-21", n_customers=1, n_products=2, n_orders=1)
     assert load() == [2]
-    first_load = raw.head.batches[0]
+    [first_load] = raw.contents.folders
     write_shop(tmp_path / "2025-07-28", n_customers=1, n_products=3, n_orders=1)
     assert load() == [2, 3]
     files = data_files(warehouse.root)
     assert load() == [2, 3] and data_files(warehouse.root) == files
 
     (tmp_path / "2025-07-28" / "productCatalog.csv").write_text("ProductID\nP9")
-    assert load() == [2, 1] and raw.head.batches[0] == first_load
+    assert load() == [2, 1] and first_load in raw.contents.folders
     assert tuples(warehouse.read(shop.HUB_PRODUCT), "product_id") == [("P0",), ("P1",), ("P9",)]
 
+    (tmp_path / "2025-07-28" / "productCatalog.csv").write_text("ProductID\n")
+    assert load() == [2] and list(raw.contents.folders) == [first_load]
+    assert tuples(warehouse.read(shop.HUB_PRODUCT), "product_id") == [("P0",), ("P1",)]
+
+
+def test_columns_that_nobody_declared_reach_the_raw_tables_and_masks_still_hold(new_warehouse, tmp_path):
+    warehouse = new_warehouse(shop.SAT_CUSTOMER, shop.SAT_ORDER)
+    (tmp_path / "customer.csv").write_text(
+        "CustomerID,LoyaltyTier,Email,E-Mail\nC1,gold,a@madeup.example,b@madeup.example"
+    )
+    (tmp_path / "salesOrder.csv").write_text("Channel,OrderID,Problem\nweb,O1,none")
+    run(warehouse, str(tmp_path), "unused", ["ingest", "vault"])
+    assert tuples(warehouse.read(shop.CUSTOMERS), "loyalty_tier") == [("gold",)]
+    added = warehouse.table(shop.ORDERS).contents.marks[ADDED_HEADERS]
+    assert (
+        list(added.values()),
+        tuples(warehouse.read(shop.ORDERS), *added),
+    ) == (["Channel", "Problem"], [("web", "none")])
+    assert not [text for text in stored_texts(warehouse.root) if "madeup" in text]
+
+
+def test_a_feed_replaces_only_its_own_rows_of_a_load(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), with_feeds(Model(DIM_PRODUCT)))
+    source = warehouse.model.tables[PRODUCTS.name]
+    for feed, name in [("north", "Mug"), ("south", "Cup"), ("north", "Pot")]:
+        run_extracts(warehouse, {source: extracts(spark, source, (1, feed, "P1", name))})
+    assert tuples(warehouse.read(DIM_PRODUCT), "feed", "product_name") == [("north", "Pot"), ("south", "Cup")]
+
 
 def test_a_table_of_files_is_ingested_once_and_late_files_join_their_load(spark, new_warehouse, odd_folder, tmp_path):
     at_once, piecemeal = new_warehouse(shop.SAT_ORDER), new_warehouse(shop.SAT_ORDER)
@@ -100,10 +138,8 @@ def test_views_copy_nothing_and_show_only_finished_loads(spark, new_warehouse, a
 
     run_extracts(warehouse, catalogue(spark, 2, ("P1", "Cup")))
     dimension = warehouse.table(DIM_PRODUCT)
-    assert dimension.head.n_hidden == 1
-    with dimension.draft("COMPACT") as draft:
-        draft.rewrite(lambda rows: rows, dimension.head.batches)
-        assert_same_rows(spark.table("live.dim_product"), dimension.read())
+    dimension.write(dimension.read())
+    assert spark.table("live.dim_product").count() == 10 and "Join" not in plan_of(spark.table("live.dim_product"))
     assert_same_rows(spark.table("live.dim_product"), dimension.read())
 
 

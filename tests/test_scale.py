@@ -6,15 +6,23 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCAST, assert_same_rows, assert_same_tables, extracts, plan_of, settings, week
+from tests.support import (
+    NO_BROADCAST,
+    assert_same_rows,
+    assert_same_tables,
+    extracts,
+    plan_of,
+    rows_shuffled,
+    settings,
+    week,
+)
 from vaultloom import run_extracts, shop
 from vaultloom.functions.instants import instant
 from vaultloom.operators import history, joins
 from vaultloom.operators.star import star_rows
-from vaultloom.operators.vault import new_rows, vault_rows
+from vaultloom.operators.vault import vault_rows
 from vaultloom.plans import star as star_plan
 from vaultloom.plans.ingest import append
-from vaultloom.plans.vault import merge_into_vault
 from vaultloom.queries import reports
 from vaultloom.queries.catalogue import jobs_in
 from vaultloom.queries.deliveries import deliveries_for, derived_vault
@@ -84,24 +92,47 @@ def test_each_csv_line_is_split_once(spark, small_folder):
     assert plan_of(csv_read_returns(spark, small_folder).where("return_id > 'R'")).count("regexp_extract_all") == 1
 
 
-@pytest.mark.parametrize("table", [shop.HUB_ORDER, shop.LINK_ORDER, shop.SAT_ORDER], ids=lambda table: table.name)
-def test_a_merge_reads_a_bucketed_table_in_place(spark, new_warehouse, like_a_cluster, table):
-    warehouse = new_warehouse(table)
-    merge_into_vault(warehouse, {ORDERS: extracts(spark, ORDERS, (1, "O1", "C1", "P1"))})
-    plan = plan_of(new_rows(extracts(spark, ORDERS, (2, "O2", "C1", "P1")), warehouse.read(table), table))
-    assert "Bucketed: true" in plan and "Bucketed: false" not in plan
+@pytest.mark.parametrize("n_keys", [0, 3, 2000])
+def test_keys_that_cannot_be_broadcast_still_pick_their_rows_exactly(spark, lopsided, n_keys):
+    keys = spark.range(2 * n_keys).selectExpr("id DIV 2 * 3 AS key")
+    assert_same_rows(joins.naming_any(lopsided, [keys]), lopsided.join(keys, "key", "left_semi"))
+    assert_same_rows(joins.naming_none(lopsided, keys), lopsided.join(keys, "key", "left_anti"))
 
 
-def test_link_rows_reach_their_buckets_before_the_hub_hashes_widen_them(spark, new_warehouse, like_a_cluster):
-    link, rows = shop.LINK_ORDER, extracts(spark, ORDERS, (1, "O1", "C1", "P1"), (1, "O2", "C1", "P1"))
-    warehouse = new_warehouse(link)
-    merge_into_vault(warehouse, {ORDERS: rows})
-    n_buckets = warehouse.table(link).head.n_buckets
-    for written in (vault_rows(rows, link, n_buckets), new_rows(rows, warehouse.read(link), link)):
-        assert n_shuffles(written.repartition(n_buckets, "link_hk")) == n_shuffles(written) == 2
+def test_a_table_is_searched_for_a_keys_hot_values_only_once(spark, large_folder, tmp_path):
+    def search() -> list[int]:
+        return joins.hot_key_hashes(read_extracts(spark, large_folder, ORDERS), ["customer_id"])
+
+    with settings(spark, MANY_PARTITIONS):
+        assert search() and rows_shuffled(spark, tmp_path, search) == 0
+
+
+def test_one_new_order_shuffles_a_small_share_of_the_stored_facts(spark, new_warehouse, medium_folder, tmp_path):
+    warehouse = new_warehouse(shop.FACT_ORDERS)
+    run_extracts(warehouse, deliveries_for(warehouse, medium_folder))
+    facts = warehouse.table(shop.FACT_ORDERS)
+    before, n_facts = facts.contents, facts.read().count()
+    order = extracts(spark, ORDERS, (60, "new", *facts.read().select("customer_id", "product_id").first()))
+    with settings(spark, NO_BROADCAST):
+        assert 0 < rows_shuffled(spark, tmp_path, lambda: run_extracts(warehouse, {ORDERS: order})) < 0.05 * n_facts
+    assert facts.read().count() == n_facts + 1 and before.folders.keys() < facts.contents.folders.keys()
 
 
-def test_small_deliveries_to_large_tables_give_the_tables_of_one_run(spark, new_warehouse, medium_folder, monkeypatch):
+def test_current_rows_are_read_and_rewritten_apart_from_closed_ones(spark, new_warehouse, monkeypatch):
+    monkeypatch.setattr(star_plan, "PART_BYTES", 1)
+    monkeypatch.setattr(star_plan, "MAX_PARTS", 4)
+    warehouse = new_warehouse(shop.DIM_PRODUCT)
+    renamed = [(number, f"P{n}", f"name {number}") for n in range(40) for number in (1, 2)]
+    run_extracts(warehouse, {shop.PRODUCTS: extracts(spark, shop.PRODUCTS, *renamed)})
+    dimension = warehouse.table(shop.DIM_PRODUCT)
+    before = dimension.contents.folders
+    run_extracts(warehouse, {shop.PRODUCTS: extracts(spark, shop.PRODUCTS, (3, "P1", "name 3"))})
+    [replaced] = before.keys() - dimension.contents.folders.keys()
+    assert len(before) == 8 and replaced.endswith("current_ver=1") and dimension.read().count() == 81
+    assert re.search(r"PartitionFilters: \[.*current_ver#\d+ = 1", plan_of(dimension.read().where("current_ver = 1")))
+
+
+def test_small_deliveries_to_large_tables_give_the_tables_of_one_run(spark, new_warehouse, medium_folder):
     tables = (shop.DIM_CUSTOMER, shop.FACT_ORDERS, shop.CURRENT_ORDER_FACTS)
     at_once, piecemeal = new_warehouse(*tables), new_warehouse(*tables)
     year = deliveries_for(at_once, medium_folder)
@@ -120,24 +151,19 @@ def test_small_deliveries_to_large_tables_give_the_tables_of_one_run(spark, new_
     run_extracts(at_once, year | {source: year[source].union(in_order[source]).union(late[source]) for source in late})
     run_extracts(piecemeal, year)
 
-    narrowed = []
-
-    def pays_to_narrow(*given) -> bool:
-        narrowed.append(pays := joins.pays_to_narrow(*given))
-        return pays
-
-    monkeypatch.setattr(star_plan, "pays_to_narrow", pays_to_narrow)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "12k"}):
         run_extracts(piecemeal, in_order)
         run_extracts(piecemeal, late, append)
-    assert narrowed == [True] * 2 * len(tables)
     assert_same_tables(piecemeal, at_once)
 
 
-def test_a_newer_load_leaves_the_files_of_every_earlier_one_alone(spark, new_warehouse, small_folder):
-    warehouse = new_warehouse(shop.DIM_CUSTOMER)
+def test_a_newer_load_replaces_no_folder_but_those_of_current_rows(spark, new_warehouse, small_folder):
+    warehouse = new_warehouse(shop.DIM_CUSTOMER, shop.PIT_CUSTOMER)
     rows, is_earlier = read_extracts(spark, small_folder, CUSTOMERS), F.col("load_ts") < instant(week(45))
     run_extracts(warehouse, {CUSTOMERS: rows.where(is_earlier)})
-    before = {name: warehouse.table(name).head.batches for name in warehouse.model.tables}
+    before = {name: warehouse.table(name).contents.folders for name in warehouse.model.tables}
     run_extracts(warehouse, {CUSTOMERS: rows.where(~is_earlier)})
-    assert {name: warehouse.table(name).head.batches[:-1] for name in before} == before
+    for name, folders in before.items():
+        assert {
+            each for each in folders if not each.endswith("current_ver=1")
+        } < set(warehouse.table(name).contents.folders)

@@ -6,7 +6,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_files, extracts, tuples, week
+from tests.support import assert_same_rows, data_files, extracts, stated, tuples, week
 from vaultloom import Fact, Model, PointInTime, Satellite, Warehouse, run_extracts, shop
 from vaultloom.operators import star
 from vaultloom.operators.audits import AuditError
@@ -14,7 +14,9 @@ from vaultloom.plans.ingest import append
 from vaultloom.plans.star import load_star, merge_star_table
 from vaultloom.plans.time_travel import read_as_of
 from vaultloom.plans.vault import merge_into_vault
+from vaultloom.queries.star import fact_record_hashes
 from vaultloom.shop import CUSTOMERS, DIM_PRODUCT, FACT_ORDERS, ORDERS, PRODUCTS
+from vaultloom.sources.table import Table
 
 HISTORY = ("active_since", "product_name", "current_ver", "expiry_date")
 
@@ -51,7 +53,7 @@ def test_a_row_is_opened_again_when_its_successor_was_a_mistake(spark, new_wareh
 
 
 def test_a_fact_waits_for_its_customer_and_follows_only_its_own_columns(new_warehouse, load):
-    warehouse = new_warehouse(replace(FACT_ORDERS, record_hash=True))
+    warehouse = new_warehouse(replace(FACT_ORDERS, record_hash=FACT_ORDERS.attributes))
     load(warehouse, {CUSTOMERS: [], ORDERS: [(1, "O1", "C1", "P1")], PRODUCTS: [(1, "P1", "Mug", "Tea", 1.0)]})
     assert warehouse.read(FACT_ORDERS).isEmpty()
     load(warehouse, {CUSTOMERS: [(2, "C1")]})
@@ -62,7 +64,8 @@ def test_a_fact_waits_for_its_customer_and_follows_only_its_own_columns(new_ware
 
 
 def test_a_link_row_with_a_null_key_is_rejected_even_if_no_satellite_needs_that_key(new_warehouse, load):
-    fact = Fact("fact_quantities", shop.LINK_ORDER, {shop.SAT_ORDER: ("quantity",)}, record_hash=True)
+    hashed = (*shop.LINK_ORDER.key, "quantity")
+    fact = Fact("fact_quantities", shop.LINK_ORDER, {shop.SAT_ORDER: ("quantity",)}, record_hash=hashed)
     warehouse = new_warehouse(fact)
     load(warehouse, {ORDERS: [(1, "O1", "C1", "P1", None, 2), (1, "O2", "C1", None, None, 2)]})
     assert tuples(warehouse.read(fact), "order_id", "record_hk") == [("O1", sha256(b"C1||O1||P1||2").hexdigest())]
@@ -80,16 +83,42 @@ def test_building_a_stored_table_again_changes_nothing(new_warehouse, load):
 
 
 @pytest.mark.parametrize("fact", [FACT_ORDERS, shop.CURRENT_ORDER_FACTS], ids=lambda fact: fact.name)
-def test_a_fact_with_a_repeated_grain_is_not_written(spark, new_warehouse, fact):
+def test_a_fact_with_a_repeated_grain_fails_before_any_write_starts(spark, new_warehouse, fact, monkeypatch):
     warehouse = new_warehouse(fact)
     rows = {CUSTOMERS: (1, "C1"), PRODUCTS: (1, "P1"), ORDERS: (1, "O1", "C1", "P1")}
     merge_into_vault(warehouse, {source: extracts(spark, source, row) for source, row in rows.items()})
     vault = warehouse.read_inputs(fact)
     vault[fact.link] = vault[fact.link].union(vault[fact.link])
-    with pytest.raises(AuditError, match="two current rows"):
-        merge_star_table(warehouse.table(fact), fact, vault)
-    assert not warehouse.table(fact).exists
-    assert not data_files(warehouse.table(fact).path)
+    for _ in ("create", "update"):
+        with monkeypatch.context() as patch, pytest.raises(AuditError, match="two current rows"):
+            patch.setattr(Table, "write", lambda *given: pytest.fail("a write was started"))
+            merge_star_table(warehouse.table(fact), fact, vault)
+        load_star(warehouse)
+
+
+def test_a_keyed_fact_points_at_the_unknown_member_until_its_customer_is_described(new_warehouse, load, at_any_size):
+    fact = shop.KEYED_ORDER_FACTS
+    warehouse = new_warehouse(fact)
+
+    def customers() -> list[tuple]:
+        members = warehouse.read(fact.dimensions[0]).selectExpr("surrogate_key AS customer_key", "active_since")
+        return tuples(warehouse.read(fact).join(members, "customer_key"), "order_id", "active_since")
+
+    load(warehouse, {CUSTOMERS: [], PRODUCTS: [], ORDERS: [(1, "O1", "C1"), (1, "O2", None)]})
+    assert customers() == [("O1", None), ("O2", None)]
+    assert set(tuples(warehouse.read(fact), "customer_key", "product_key")) == {(-1, -1)}
+    load(warehouse, {CUSTOMERS: [(2, "C1"), (3, "C1", None, "")], ORDERS: [(4, "O3", "C1")]})
+    assert customers() == [("O1", week(2)), ("O2", None), ("O3", week(3))]
+
+
+@pytest.mark.parametrize("folder_name", ["small_folder", "empty_folder"])
+def test_record_hashes_are_those_of_the_plain_values_and_all_differ(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    found, expected = fact_record_hashes(spark, folder).toArrow(), stated(folder, "fact_records")
+    assert_same_rows(found, expected.drop_columns("plain_record"))
+    hashes = set(found["record_hk"].to_pylist())
+    plain = {sha256(text.encode()).hexdigest() for text in expected["plain_record"].drop_null().to_pylist()}
+    assert len(hashes) == len(found) and plain <= hashes and len(plain) >= len(found) / 2
 
 
 def test_surrogate_keys_stay_unique_and_stable_when_hashes_collide(new_warehouse, load, monkeypatch):
@@ -122,6 +151,6 @@ def test_a_point_in_time_table_is_built_again_for_other_instants_only(spark, new
     warehouse = new_warehouse(table)
     load(warehouse, {PRODUCTS: [(1, "P1", "Mug"), (2, "P1", "Cup")]})
     load_star(warehouse)
-    assert warehouse.table(table).head.number == 0
+    assert warehouse.table(table).contents.number == 0
     load_star(Warehouse(spark, warehouse.root, Model(replace(table, instants=(week(2),)))))
     assert tuples(warehouse.read(table), "ref_ts", "product_name") == [(week(2), "Cup")]

@@ -4,18 +4,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import data_files, failing, local_path, settings, tuples
-from vaultloom.operators.merge import CHANGE, differences, inserts
-from vaultloom.plans.time_travel import change_feed, read_snapshot, snapshot_history
-from vaultloom.sources import batches, scratch
-from vaultloom.sources.table import Table
+from tests.support import data_files, failing, local_path, tuples
+from vaultloom.operators.merge import differences, inserts
+from vaultloom.sources import scratch
+from vaultloom.sources.filesystem import Folder
+from vaultloom.sources.table import Layout, Table
 
 STEADY = {f"steady{n}": n for n in range(12)}
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "stock"))
+    return Table(spark, str(tmp_path / "stock"), Layout(part="left(item, 1)"))
 
 
 @pytest.fixture
@@ -27,43 +27,33 @@ def turn_into(table: Table, wanted) -> None:
     table.merge(differences(wanted, table.read_if_exists(), ["item"]), ["item"])
 
 
-def test_a_merge_writes_only_the_rows_that_change(table, stock, at_any_size):
-    turn_into(table, stock(**STEADY, changed=1, dropped=1))
-    files = data_files(table.path)
-    turn_into(table, stock(**STEADY, changed=None, added=1))
-    assert dict(tuples(table.read())) == {**STEADY, "changed": None, "added": 1}
-    assert files < data_files(table.path)
-    batch = table.head.batches[-1]
-    assert (batch.n_inserted, batch.n_updated, batch.n_deleted) == (1, 1, 1)
-
-    turn_into(table, stock(**STEADY, changed=None, added=2, dropped=3))
-    assert dict(tuples(table.read())) == {**STEADY, "changed": None, "added": 2, "dropped": 3}
-    assert tuples(change_feed(table, 0), "item", CHANGE) == [
-        ("added", "insert"),
-        ("changed", "update"),
-        ("dropped", "update"),
-    ]
-
-
-def test_nothing_is_written_without_new_rows(table, stock, at_any_size):
-    table.merge(stock(a=1), ["item"])
+def test_a_merge_writes_only_the_folders_whose_rows_change(table, stock, at_any_size):
+    turn_into(table, stock(**STEADY, changed=1, constant=1, dropped=1))
+    before = table.contents
+    turn_into(table, stock(**STEADY, changed=None, constant=1, added=1))
+    assert dict(tuples(table.read())) == {**STEADY, "changed": None, "constant": 1, "added": 1}
+    assert before.folders.keys() & table.contents.folders.keys() == set(before.folders_of("s".__eq__))
+    assert dict(tuples(table.read_previous())) == {**STEADY, "changed": 1, "constant": 1, "dropped": 1}
+
+
+def test_nothing_is_written_without_new_rows(table, stock):
+    table.append(stock(a=1))
     files = data_files(table.path)
-    table.merge(inserts(stock(a=2), table.read(), ["item"]), ["item"])
-    assert (table.head.number, data_files(table.path)) == (0, files)
+    table.append(inserts(stock(a=2), table.read(), ["item"]))
+    turn_into(table, stock(a=1))
+    assert (table.contents.number, data_files(table.path)) == (0, files)
 
 
-def test_a_table_with_many_hidden_rows_is_compacted(table, stock, at_any_size):
-    turn_into(table, stock(a=1, b=1))
-    turn_into(table, stock(a=2, b=2))
-    assert (len(table.head.batches), table.head.n_hidden) == (1, 0)
-    assert tuples(table.read()) == [("a", 2), ("b", 2)]
+def test_a_table_without_rows_keeps_its_columns(table, stock):
+    table.append(stock())
+    assert (table.exists, table.read().dtypes, tuples(table.read())) == (True, stock().dtypes, [])
 
 
-def test_new_columns_are_null_in_older_rows(table, stock, at_any_size):
-    table.merge(stock(a=1), ["item"])
-    table.merge(stock(b=2).withColumn("shelf", F.lit("top")).drop("n"), ["item"])
+def test_new_columns_are_null_in_older_rows(table, stock):
+    table.append(stock(a=1))
+    table.append(stock(b=2).withColumn("shelf", F.lit("top")).drop("n"))
     assert tuples(table.read()) == [("a", 1, None), ("b", None, "top")]
-    assert table.read(0).columns == ["item", "n"]
+    assert table.read_previous().columns == ["item", "n"]
 
 
 def test_only_an_overwrite_can_change_a_type(table, stock):
@@ -72,7 +62,7 @@ def test_only_an_overwrite_can_change_a_type(table, stock):
     with pytest.raises(TypeError, match="other types in: n"):
         table.append(retyped)
     table.overwrite(retyped)
-    assert (tuples(table.read()), tuples(table.read(0))) == ([("a", "one")], [("a", 1)])
+    assert (tuples(table.read()), tuples(table.read_previous())) == ([("a", "one")], [("a", 1)])
 
 
 @pytest.mark.parametrize(
@@ -80,7 +70,7 @@ def test_only_an_overwrite_can_change_a_type(table, stock):
     [
         lambda table: table.append(failing(table.read())),
         lambda table: table.overwrite(failing(table.read())),
-        lambda table: table.rewrite("CLUSTER", failing),
+        lambda table: table.rewrite(failing, compact=True),
     ],
     ids=["append", "overwrite", "rewrite"],
 )
@@ -91,21 +81,12 @@ def test_a_failed_write_leaves_the_table_whole(spark, table, stock, write):
     assert tuples(table.read()) == tuples(Table(spark, table.path).read()) == [("a", 1)]
 
 
-def test_written_rows_stay_invisible_until_the_draft_ends(spark, table, stock, at_any_size):
-    table.merge(stock(a=1), ["item"])
-    reader = Table(spark, table.path)
-    with table.draft("APPEND") as draft:
-        draft.add(stock(b=2))
-        assert (draft.read().count(), reader.read().count()) == (2, 1)
-    assert reader.read().count() == 2
-
-
-def test_the_slower_of_two_writers_fails(spark, table, stock):
+def test_written_rows_stay_invisible_until_the_pointer_is_switched(spark, table, stock):
     table.append(stock(a=1))
-    with pytest.raises(FileExistsError, match="another job"), table.draft("APPEND") as draft:
-        draft.add(stock(slow=1))
-        Table(spark, table.path).append(stock(quick=1))
-    assert tuples(table.read(), "item") == [("a",), ("quick",)]
+    reader, written = Table(spark, table.path), table.write(stock(b=2))
+    assert (tuples(table.rows_of(written)), reader.read().count()) == ([("b", 2)], 1)
+    table.switch(written)
+    assert reader.read().count() == 2
 
 
 def test_other_data_at_the_path_is_neither_used_nor_touched(table, stock):
@@ -116,46 +97,25 @@ def test_other_data_at_the_path_is_neither_used_nor_touched(table, stock):
     assert data_files(table.path) == files
 
 
-def test_expiry_removes_this_runs_folders_and_only_names_the_others(spark, table, stock):
+def test_a_purge_removes_this_runs_folders_and_only_names_the_others(spark, table, stock):
     table.overwrite(stock(a=1))
-    first_folder = table.folders.path_of(table.head.batches[0].name)
+    first_files = data_files(table.path)
     next_run = Table(spark, table.path)
-    next_run.overwrite(stock(a=2))
-    next_run.overwrite(stock(a=3))
-    assert next_run.expire() == [first_folder]
-    assert local_path(first_folder).exists() and len(next_run.folders.names()) == 2
-    assert tuples(table.read()) == [("a", 3)]
+    next_run.overwrite(stock(a=2, b=2))
+    turn_into(next_run, stock(a=3, b=2))
+    [left] = next_run.purge()
+    assert data_files(left) == first_files and len(data_files(table.path)) == 3
+    assert tuples(table.read()) == [("a", 3), ("b", 2)]
     with pytest.raises(LookupError):
-        table.read(0)
-
-
-def test_snapshots_are_read_by_number_or_else_by_time(table, stock):
-    for item in "abc":
-        table.append(stock(**{item: 1}))
-    history = tuples(snapshot_history(table), "snapshot", "operation", "n_rows", "written_at")
-    assert [entry[:3] for entry in history] == [(0, "APPEND", 1), (1, "APPEND", 2), (2, "APPEND", 3)]
-    second_write = history[1][3]
-    assert read_snapshot(table, written_by=second_write).count() == 2
-    assert read_snapshot(table, snapshot=0, written_by=second_write).count() == 1
-    assert read_snapshot(table).count() == 3
-
+        table.read_previous()
 
-def test_a_bucketed_table_needs_nothing_but_its_folder(spark, table, stock, like_a_cluster):
-    turn_into(table, stock(**STEADY, a=1))
-    turn_into(table, stock(**STEADY, a=2))
-    spark.sql(f"DROP TABLE {table.folders.in_catalog(table.head.layout, [])}")
-    with settings(spark, {batches.BUCKETS_SETTING: "7"}):
-        reopened = Table(spark, table.path)
-        turn_into(reopened, stock(**STEADY, a=3))
-        assert dict(tuples(reopened.read())) == {**STEADY, "a": 3}
-        assert reopened.head.n_buckets == 4
 
-
-def test_tables_are_bucketed_by_default_on_a_cluster_only(spark, monkeypatch):
-    assert batches.buckets_for_new_table(spark) == 0
-    monkeypatch.setattr(batches, "is_local", lambda spark: False)
-    with settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
-        assert batches.buckets_for_new_table(spark) == 4000
+def test_a_file_is_replaced_on_a_file_system_other_than_the_local_one(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounted.link./data", tmp_path.as_uri())
+    folder = Folder(spark, "viewfs://mounted/data/notes")
+    for content in (b"first", b"second"):
+        folder.replace_file("note", content)
+    assert (folder.names(), folder.read_text("note")) == (["note"], "second")
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
@@ -166,6 +126,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert shared.exists() and not any(file.exists() for file in files)
 
 
+def test_a_pass_frees_those_that_it_replaces(spark):
+    passes = scratch.Passes()
+    first, _ = passes.add(spark.range(3))
+    files = [local_path(file) for file in first.inputFiles()]
+    second, n_even = passes.replace(first.selectExpr("id + 1 AS id"), F.expr("id % 2 = 0"))
+    assert (second.count(), n_even) == (3, 1) and not any(file.exists() for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(scratch, "is_local", lambda spark: False)
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.unset.setting")

@@ -7,12 +7,10 @@ from pyspark.errors import PySparkException
 
 from tests.support import assert_same_tables, data_files, extracts, tuples, week
 from vaultloom import Entity, Field, Hub, Model, Satellite, Source, Warehouse, shop
-from vaultloom.plans import warehouse as warehouse_module
 from vaultloom.plans.ingest import append, ingest, overwrite
 from vaultloom.plans.time_travel import read_version, version_history
 from vaultloom.plans.vault import LoadStopped, load_vault, merge_into_vault, merge_shared_hub
 from vaultloom.shop import HUB_ORDER, HUB_PRODUCT, LINK_ORDER, ORDERS, PRODUCTS, SAT_ORDER, SAT_PRODUCT
-from vaultloom.sources.filesystem import Journal
 
 
 @pytest.fixture
@@ -70,9 +68,8 @@ def test_the_vault_keeps_what_an_overwritten_raw_table_forgets(new_warehouse, pr
 
 
 def test_a_load_that_is_cut_short_anywhere_ends_like_an_unbroken_one(spark, new_warehouse, monkeypatch):
-    class LostProgress(Journal):
-        def write(self, number: int, note: dict) -> None:
-            raise OSError("the job ended before it noted its progress")
+    def lose_progress(*given) -> None:
+        raise OSError("the job ended before it noted its progress")
 
     rows = [(1, "O1", "C1", "P1"), (2, "O1", "C2", "P1"), (2, "O2"), (3, "O2", "C1"), (3, "O3")]
     unbroken, broken = (new_warehouse(HUB_ORDER, LINK_ORDER, SAT_ORDER) for _ in range(2))
@@ -84,7 +81,7 @@ def test_a_load_that_is_cut_short_anywhere_ends_like_an_unbroken_one(spark, new_
         load_vault(broken, stop_before=lambda table: table is LINK_ORDER)
     ingest(broken, {ORDERS: extracts(spark, ORDERS, *rows[3:], first_row_id=3)})
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(warehouse_module, "Journal", LostProgress)
+        patch.setattr(Warehouse, "save_note", lose_progress)
         load_vault(broken)
 
     restarted = Warehouse(spark, broken.root, broken.model)
@@ -111,6 +108,26 @@ def test_a_new_attribute_leaves_the_stored_files_alone(spark, new_warehouse, pro
     assert files < data_files(wide.root)
 
 
+def test_a_multi_active_satellite_stores_each_changed_set_once_and_fits_late_rows_in(new_warehouse, products):
+    offers = shop.SAT_PRODUCT_OFFERS
+    warehouse = new_warehouse(offers)
+    later = products((3, "P1", "Cup"), (3, "P1", "Mug"), (4, "P1", "Mug"))
+    for delivery in (products((1, "P1", "Mug"), (1, "P1", "Cup")), later):
+        ingest(warehouse, delivery)
+        load_vault(warehouse)
+    files = data_files(warehouse.root)
+    merge_into_vault(warehouse, later)
+    assert data_files(warehouse.root) == files
+    assert tuples(warehouse.read(offers), "load_ts", "n_active") == [(week(1), 2), (week(1), 2), (week(4), 1)]
+    assert warehouse.read(offers).select("product_hk", "hash_diff", "product_name").distinct().count() == 2
+
+    with pytest.raises(PySparkException, match="contradicts sat_product_offers"):
+        merge_into_vault(warehouse, products((2, "P1", "Pot")))
+    ingest(warehouse, products((2, "P1", "Pot")))
+    load_vault(warehouse)
+    assert tuples(warehouse.read(offers), "load_ts") == [(week(n),) for n in (1, 1, 2, 3, 3, 4)]
+
+
 def test_keys_may_have_several_columns(spark, new_warehouse, at_any_size):
     fields = (Field("country"), Field("number", "int"), Field("city"))
     stores = Source("stores", Entity("store", ("country", "number")), fields)

@@ -1,7 +1,21 @@
 """Data Vault and star-schema loading on plain Spark and Parquet."""
 
 from vaultloom.functions.masking import Mask
-from vaultloom.model import Dimension, Entity, Fact, Field, Hub, Link, Model, PointInTime, Satellite, Source, VersionLog
+from vaultloom.model import (
+    Dimension,
+    Entity,
+    Fact,
+    Field,
+    Hub,
+    KeyedFact,
+    Link,
+    Model,
+    MultiActiveSatellite,
+    PointInTime,
+    Satellite,
+    Source,
+    VersionLog,
+)
 from vaultloom.plans.run import run, run_extracts
 from vaultloom.plans.warehouse import Warehouse
 
@@ -11,9 +25,11 @@ __all__ = [
     "Fact",
     "Field",
     "Hub",
+    "KeyedFact",
     "Link",
     "Mask",
     "Model",
+    "MultiActiveSatellite",
     "PointInTime",
     "Satellite",
     "Source",

@@ -1,6 +1,6 @@
 """Instants as literals without a time zone, so that no result depends on the session's zone."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import Column
@@ -22,6 +22,11 @@ def instant_array(moments: Iterable[datetime]) -> Column:
     return F.expr(f"CAST(array({literals}) AS array<timestamp_ntz>)")
 
 
+def is_among(column: str, moments: Collection[datetime]) -> Column:
+    """Whether a column holds one of the instants."""
+    return F.expr(f"{column} IN ({', '.join(map(_literal, moments)) or 'NULL'})")
+
+
 def _literal(moment: datetime) -> str:
     if moment.tzinfo is not None:
         raise ValueError(f"load times carry no time zone, but {moment} does")

@@ -149,6 +149,27 @@ class Satellite(VaultTable):
         return (*self.key, "load_ts")
 
 
+@dataclass(frozen=True, eq=False)
+class MultiActiveSatellite(VaultTable):
+    """The history of a source in which all of a key's distinct rows in a load hold at once.
+
+    Its rows are told apart by the hash of their values, which an erasure would have to destroy. It therefore takes no
+    source with personal columns.
+    """
+
+    def __post_init__(self) -> None:
+        if self.source.policy:
+            raise ValueError(f"{self.name} cannot hold personal columns")
+
+    @property
+    def attributes(self) -> tuple[str, ...]:
+        return self.source.attributes
+
+    @property
+    def row_key(self) -> tuple[str, ...]:
+        return (*self.key, "load_ts", "hash_diff")
+
+
 @dataclass(frozen=True, eq=False)
 class VersionLog:
     """Numbers the loads that changed a satellite and keeps their row counts, for time travel."""
@@ -166,11 +187,15 @@ class VersionLog:
 
 @dataclass(frozen=True, eq=False)
 class Dimension:
-    """A type 2 dimension over a hub and one of its satellites."""
+    """A type 2 dimension over a hub and one of its satellites.
+
+    With `unknown_member` it has one more row, without a key, for facts to point at that it cannot describe.
+    """
 
     name: str
     hub: Hub
     satellite: Satellite
+    unknown_member: bool = False
     history = True
 
     def __post_init__(self) -> None:
@@ -193,14 +218,15 @@ class Dimension:
 class Fact:
     """A link with chosen columns of its satellites: with type 2 history, or only as it is now.
 
-    Facts are compared by value. `record_hash` adds a `record_hk` for other readers, at about three times the size.
+    Facts are compared by value. For other readers, `record_hash` lists columns to hash into a `record_hk`, which about
+    triples the table's size.
     """
 
     name: str
     link: Link
     columns: Mapping[Satellite, tuple[str, ...]]
     history: bool = True
-    record_hash: bool = False
+    record_hash: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         for satellite, columns in self.columns.items():
@@ -208,6 +234,7 @@ class Fact:
             _require_columns(self.name, columns, satellite.attributes)
         if len({*self.key, *self.attributes}) < len(self.key) + len(self.attributes):
             raise ValueError(f"{self.name} takes a column from more than one table")
+        _require_columns(self.name, self.record_hash, (*self.key, *self.attributes, "link_load_ts"))
 
     @property
     def entity(self) -> Entity:
@@ -226,6 +253,23 @@ class Fact:
         return (self.link, *self.columns)
 
 
+@dataclass(frozen=True, eq=False)
+class KeyedFact(Fact):
+    """Every link row as it is now, with the surrogate key of the version that each dimension had when it was loaded."""
+
+    history: bool = False
+    dimensions: tuple[Dimension, ...] = ()
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if self.history or not all(dimension.unknown_member for dimension in self.dimensions):
+            raise ValueError(f"{self.name} keeps no history, and needs an unknown member in each dimension")
+
+    @property
+    def inputs(self) -> tuple[VaultTable | Dimension, ...]:
+        return (*super().inputs, *self.dimensions, *(dimension.satellite for dimension in self.dimensions))
+
+
 @dataclass(frozen=True, eq=False)
 class PointInTime:
     """Every key of a hub at each of some instants, with what its satellites held then."""

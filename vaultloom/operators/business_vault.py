@@ -48,35 +48,47 @@ def effectivity(raw: DataFrame, link: Link) -> DataFrame:
     )
 
 
-def multi_active_versions(raw: DataFrame, key: Sequence[str], attributes: Sequence[str]) -> DataFrame:
-    """A history in which all of a key's distinct rows in a load hold at once, and not only its last word.
+def bitemporal_history(raw: DataFrame, key: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+    """Each version with when it held at the source (`valid_`) and for as long as the arrived rows said so (`known_`).
 
-    The whole set is kept, with its size as `n_active`, for each load in which it differs from the set before.
-    Sets are compared by counting the members that were there last time, so none is ever gathered in one place.
+    Only the arrivals that change what a load says about a key are kept. Each is set beside every load of its key, so
+    the work is that of one history per such arrival and no rows are joined to one another.
     """
-    members = raw.where(all_present(key)).select(*key, "load_ts", *attributes)
-    dated = gathered(members, key).distinct()
-    seen = dated.withColumn("_seen", F.lag("load_ts").over(history.timeline([*key, *attributes])))
-    sets = seen.groupBy(*key, "load_ts").agg(
-        F.count("*").alias("n_active"), F.when(F.count("_seen") == F.count("*"), F.min("_seen")).alias("_all_seen")
+    of_load, values = history.timeline([*key, "load_ts"], "arrived_at"), F.struct(*attributes)
+    rows = gathered(raw.where(all_present(key)).select(*key, "load_ts", "arrived_at", "row_id", *attributes), key)
+    said = rows.select(*key, "load_ts", "arrived_at", F.max_by(values, "row_id").over(of_load).alias("_said"))
+    news = history.changes_only(said, [*key, "load_ts"], ["_said"], "arrived_at")
+    loads = news.withColumn("_loads", F.collect_set("load_ts").over(Window.partitionBy(*key)))
+    spread = loads.withColumnRenamed("load_ts", "_own").withColumn("load_ts", F.explode("_loads"))
+    grid = spread.groupBy(*key, "load_ts", "arrived_at").agg(F.expr("max(IF(load_ts = _own, _said, NULL)) AS _said"))
+    known = grid.withColumn("_said", F.last("_said", ignorenulls=True).over(of_load)).where("_said IS NOT NULL")
+
+    at_arrival = [*key, "arrived_at"]
+    versions = known.withColumn("_since", F.when(history.is_change(at_arrival, ["_said"]), F.col("load_ts")))
+    later = Window.partitionBy(*at_arrival).orderBy(F.desc("load_ts")).rowsBetween(Window.unboundedPreceding, -1)
+    believed = versions.withColumn("valid_to", F.min("_since").over(later))
+    stretches = history.changes_only(believed, [*key, "load_ts"], ["_since", "valid_to", "_said"], "arrived_at")
+    return (
+        stretches.withColumn("known_to", F.lead("arrived_at").over(of_load))
+        .where("_since IS NOT NULL")
+        .selectExpr(*key, "load_ts AS valid_from", "arrived_at AS known_from", "valid_to", "known_to", "_said.*")
     )
-    set_before = F.lag(F.struct("load_ts", "n_active")).over(history.timeline(key))
-    is_same = F.struct(F.col("_all_seen").alias("load_ts"), "n_active").eqNullSafe(set_before)
-    changed = sets.withColumn("_same", is_same).where("NOT _same").drop("_same", "_all_seen")
-    return lookup(dated, changed, [*key, "load_ts"], profile=members)
 
 
-def spelling_variants(hub: DataFrame, column: str) -> DataFrame:
+def spelling_variants(vault: VaultRows, hub: Hub) -> DataFrame:
     """The keys of a hub that differ from another only in case or surrounding spaces.
 
     `master_key` is the spelling that was loaded first, and the least of those that came together.
     """
-    keys = hub.select(F.col(column).alias("business_key"), "load_ts", folded(column).alias("_folded"))
+    [column] = hub.key
+    spelling = F.coalesce(folded(column), F.lit("")).alias("_folded")
+    keys = vault[hub].select(F.col(column).alias("business_key"), "load_ts", spelling)
     groups = keys.groupBy("_folded").agg(
         F.min(F.struct("load_ts", "business_key"))["business_key"].alias("master_key"),
         F.count("*").alias("n_spellings"),
     )
-    return lookup(keys, groups.where("n_spellings > 1"), ["_folded"]).drop("_folded")
+    profile = key_profile(vault, hub).select(spelling)
+    return lookup(keys, groups.where("n_spellings > 1"), ["_folded"], profile=profile).drop("_folded")
 
 
 def load_calendar(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vaultloom.functions.hashing import all_present
-from vaultloom.operators.joins import gathered
+from vaultloom.operators.joins import gathered, lookup
 
 # The columns that say where in its load a row stood: typed extracts have the first, CSV lines the others.
 POSITION_COLUMNS = ("row_id", "file_id", "line_no")
@@ -37,6 +37,24 @@ def versions(rows: DataFrame, key: Sequence[str], attributes: Sequence[str]) ->
     return changes_only(last_words(rows, key, attributes), key, attributes)
 
 
+def multi_active_versions(raw: DataFrame, key: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+    """A history in which all of a key's distinct rows in a load hold at once, and not only its last word.
+
+    The whole set is kept, with its size as `n_active`, for each load in which it differs from the set before.
+    Sets are compared by counting the members that were there last time, so none is ever gathered in one place.
+    """
+    members = raw.where(all_present(key)).select(*key, "load_ts", *attributes)
+    dated = gathered(members, key).distinct()
+    seen = dated.withColumn("_seen", F.lag("load_ts").over(timeline([*key, *attributes])))
+    sets = seen.groupBy(*key, "load_ts").agg(
+        F.count("*").alias("n_active"), F.when(F.count("_seen") == F.count("*"), F.min("_seen")).alias("_all_seen")
+    )
+    set_before = F.lag(F.struct("load_ts", "n_active")).over(timeline(key))
+    is_same = F.struct(F.col("_all_seen").alias("load_ts"), "n_active").eqNullSafe(set_before)
+    changed = sets.withColumn("_same", is_same).where("NOT _same").drop("_same", "_all_seen")
+    return lookup(dated, changed, [*key, "load_ts"], profile=members)
+
+
 def changes_only(states: DataFrame, key: Sequence[str], attributes: Sequence[str], at: str = "load_ts") -> DataFrame:
     """Of one row per key and instant, those that differ from the key's row before."""
     return states.withColumn("_changed", is_change(key, attributes, at)).where("_changed").drop("_changed")

@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.session import shuffle_partitions
+from vaultloom.session import Once, shuffle_partitions
 
 # Hot keys are found in this share of the rows, where fewer than MIN_SIGHTINGS could be chance. At most MAX_HOT_KEYS
 # are salted; any further key holds under a thousandth of the rows and is left to adaptive execution.
@@ -16,6 +17,15 @@ MAX_HOT_KEYS = 1000
 SALTS_PER_PARTITION = 4
 # Smaller tables are no burden even for a single task, and are not searched for hot keys.
 MIN_PROFILED_BYTES = 512 << 10
+# Keys that are too many to broadcast become a filter with one 64-bit word for so many of their bytes, of 16 MB at most.
+# Beyond MAX_FILTERED_BYTES it would let nearly every row pass.
+BYTES_PER_FILTER_WORD = 32
+MAX_FILTER_WORDS = 1 << 21
+MAX_FILTERED_BYTES = 1 << 30
+# The optimizer gives sizes like this to inputs that it knows nothing about.
+UNKNOWN_BYTES = 1 << 56
+
+_profiles = Once()
 
 
 def lookup(
@@ -61,28 +71,39 @@ def flag_known(
 
 
 def naming_any(rows: DataFrame, key_sets: Sequence[DataFrame]) -> DataFrame:
-    """The rows that name a key of at least one set. The columns of a set are the key it is matched on."""
-    if len(key_sets) == 1:
-        return lookup(rows, key_sets[0], key_sets[0].columns, "left_semi")
+    """The rows that name a key of at least one set. The columns of a set are the key it is matched on.
+
+    The size of the sets decides only how they are joined. Either way, nearly all other rows are dropped in the scan.
+    """
     flagged, flags = rows, []
+    if not all(map(fits_broadcast, key_sets)):
+        flagged = rows.where(reduce(or_, map(_might_name, key_sets)))
+    if len(key_sets) == 1:
+        return lookup(flagged, _joinable(key_sets[0]), key_sets[0].columns, "left_semi", profile=rows)
     for keys in key_sets:
         flags.append(f"_named_{len(flags)}")
         flagged = flag_known(flagged, keys, keys.columns, flags[-1], profile=rows)
     return flagged.where(" OR ".join(flags) or "false").drop(*flags)
 
 
+def naming_none(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that name none of the keys. Only those that might name one are ever shuffled."""
+    if fits_broadcast(keys):
+        return lookup(rows, keys, keys.columns, "left_anti")
+    suspect = _might_name(keys)
+    cleared = lookup(rows.where(suspect), keys.distinct(), keys.columns, "left_anti", profile=rows)
+    return rows.where(~suspect).unionByName(cleared)
+
+
 def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Spare a large table sort and shuffle by dropping, during its scan, keys that a small batch lacks.
+    """Spare a large table sort and shuffle by dropping, during its scan, keys that a batch lacks.
 
-    This is only a short cut: wherever it does not pay, all stored rows are returned.
+    This is only a short cut in front of a join on the key: other rows may remain.
     """
     keys = batch.select(*key)
-    return lookup(stored, keys, key, "left_semi") if pays_to_narrow(stored, [keys]) else stored
-
-
-def pays_to_narrow(stored: DataFrame, key_sets: Iterable[DataFrame]) -> bool:
-    """Whether the keys are few enough to broadcast, and the stored rows are not."""
-    return not fits_broadcast(stored) and all(map(fits_broadcast, key_sets))
+    if fits_broadcast(stored):
+        return stored
+    return lookup(stored, keys, key, "left_semi") if fits_broadcast(keys) else stored.where(_might_name(keys))
 
 
 def gathered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -121,14 +142,45 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def known_bytes(rows: DataFrame) -> int:
+    """The optimizer's size of the rows, or 0 if it has none."""
+    return size if (size := estimated_bytes(rows)) < UNKNOWN_BYTES else 0
+
+
 def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """The xxhash64 of each key that would on its own fill more than half of a shuffle partition."""
-    if estimated_bytes(rows) < MIN_PROFILED_BYTES:
+    """The xxhash64 of each key that would on its own fill more than half of a shuffle partition.
+
+    This runs a job over a sample, but only the first time that it is asked about the same key of the same rows.
+    """
+    if (size := estimated_bytes(rows)) < MIN_PROFILED_BYTES:
         return []
-    drawn = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction=PROFILE_FRACTION, seed=0)
-    largest = drawn.rollup("hash").count().orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS + 1)
-    if not largest:
+    hashes = rows.select(F.xxhash64(*key).alias("hash"))
+
+    def profile() -> list:
+        counts = hashes.sample(fraction=PROFILE_FRACTION, seed=0).rollup("hash").count()
+        return counts.orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS + 1)
+
+    if not (largest := _profiles.get((hashes.semanticHash(), size, PROFILE_FRACTION), profile)):
         return []
     total, *keys = largest
     limit = max(MIN_SIGHTINGS, total["count"] / (2 * shuffle_partitions(rows.sparkSession)))
     return [row["hash"] for row in keys if row["count"] >= limit]
+
+
+def _joinable(keys: DataFrame) -> DataFrame:
+    """Keys that are shuffled must not repeat, or a frequent one would crowd a task."""
+    return keys if fits_broadcast(keys) else keys.distinct()
+
+
+def _might_name(keys: DataFrame) -> Column:
+    """True for every row that names one of the keys, and for few others: a bitmap of their hashes, as a subquery."""
+    if (size := estimated_bytes(keys)) > MAX_FILTERED_BYTES:
+        return F.lit(True)
+    n_words = min(MAX_FILTER_WORDS, 1 + size // BYTES_PER_FILTER_WORD)
+    hashed = f"xxhash64({', '.join(f'`{name}`' for name in keys.columns)})"
+    word, bit = f"int(pmod(shiftright({hashed}, 6), {n_words}))", f"int({hashed} & 63)"
+    empty = keys.sparkSession.range(n_words, numPartitions=1).selectExpr("int(id) AS word", "0L AS bits")
+    marked = empty.union(keys.selectExpr(word, f"shiftleft(1L, {bit})"))
+    words = marked.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bitmap = words.selectExpr("sort_array(collect_list(struct(word, bits))).bits").scalar()
+    return F.bit_get(F.get(bitmap, F.expr(word)), F.expr(bit)) == 1

@@ -10,22 +10,29 @@ MAX_BITS = 12
 ROWS_PER_RANGE = 50
 
 
-def clustered(rows: DataFrame, columns: Sequence[str], n_files: int) -> DataFrame:
-    """The rows sorted into ranges that do not overlap, so that all rows of a value share a file."""
-    return rows.repartitionByRange(n_files, *columns).sortWithinPartitions(*columns)
+def clustered(rows: DataFrame, columns: Sequence[str], n_files: int, apart: Sequence[str] = ()) -> DataFrame:
+    """The rows sorted into ranges that do not overlap, so that all rows of a value share a file.
+
+    `apart` are columns by which the writer divides each range into files of its own.
+    """
+    return rows.repartitionByRange(n_files, *columns).sortWithinPartitions(*apart, *columns)
 
 
-def evenly_clustered(rows: DataFrame, columns: Sequence[str], n_files: int | None = None) -> DataFrame:
+def evenly_clustered(
+    rows: DataFrame, columns: Sequence[str], n_files: int | None = None, apart: Sequence[str] = ()
+) -> DataFrame:
     """The rows sorted into ranges of equal size; a very frequent value fills several files in a row."""
     bounds = [*columns, F.xxhash64(*rows.columns)]
     ranged = rows.repartitionByRange(n_files, *bounds) if n_files else rows.repartitionByRange(*bounds)
-    return ranged.sortWithinPartitions(*columns)
+    return ranged.sortWithinPartitions(*apart, *columns)
 
 
-def z_ordered(rows: DataFrame, columns: Sequence[str], n_rows: int, n_files: int) -> DataFrame:
+def z_ordered(
+    rows: DataFrame, columns: Sequence[str], n_rows: int, n_files: int, apart: Sequence[str] = ()
+) -> DataFrame:
     """The rows along a Z-curve, so that every file covers a narrow range of each of the columns."""
     bits = min(MAX_BITS, 62 // len(columns), n_files.bit_length() // len(columns) + 3)
-    return evenly_clustered(with_z_value(rows, columns, n_rows, bits), ["z_value"], n_files).drop("z_value")
+    return evenly_clustered(with_z_value(rows, columns, n_rows, bits), ["z_value"], n_files, apart).drop("z_value")
 
 
 def with_z_value(rows: DataFrame, columns: Sequence[str], n_rows: int, bits: int) -> DataFrame:

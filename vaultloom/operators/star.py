@@ -12,31 +12,39 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.hashing import all_present, fingerprint, hash_key, surrogate_key
 from vaultloom.functions.instants import instant
-from vaultloom.model import Dimension, Fact
+from vaultloom.model import Dimension, Fact, KeyedFact
 from vaultloom.operators import history
 from vaultloom.operators.joins import flag_known, lookup, narrow_to_batch, union_all
 from vaultloom.operators.merge import CHANGE, INSERT, UPDATE, differences
-from vaultloom.operators.vault import VaultRows, key_profile
+from vaultloom.operators.vault import ERASED_CHANGES, VaultRows, key_profile
 
 # The expiry date of rows that are still current.
 OPEN_END = date(9999, 12, 31)
+# The surrogate key of a dimension's unknown member.
+UNKNOWN_MEMBER = -1
 
 
 def star_rows(vault: VaultRows, table: Dimension | Fact) -> DataFrame:
     """All rows of a dimension or fact."""
-    return type2_rows(periods_of(vault, table), table) if table.history else current_facts(vault, table)
+    if not table.history:
+        return (keyed_facts if isinstance(table, KeyedFact) else current_facts)(vault, table)
+    rows = type2_rows(periods_of(vault, table), table)
+    if isinstance(table, Dimension) and table.unknown_member:
+        unknown = rows.sparkSession.sql(f"SELECT {UNKNOWN_MEMBER}L AS surrogate_key")
+        return with_validity(union_all([rows, unknown]))
+    return rows
 
 
 def periods_of(vault: VaultRows, table: Dimension | Fact, since: datetime = datetime.min) -> DataFrame:
-    """The values of each key, once for every period that begins at `since` or later."""
-    return (dimension_periods if isinstance(table, Dimension) else fact_periods)(vault, table, since)
+    """The values of each key, once for every period that lasts beyond `since`."""
+    periods = dimension_periods(vault, table) if isinstance(table, Dimension) else fact_periods(vault, table, since)
+    return periods.where(_lasts_beyond(since))
 
 
-def dimension_periods(vault: VaultRows, dimension: Dimension, since: datetime) -> DataFrame:
+def dimension_periods(vault: VaultRows, dimension: Dimension) -> DataFrame:
     """Each version of each key in the hub, with the period in which it held."""
     key = list(dimension.key)
-    recent = vault[dimension.satellite].where(F.col("load_ts") >= instant(since))
-    return recent.join(vault[dimension.hub], key, "left_semi").select(
+    return vault[dimension.satellite].join(vault[dimension.hub], key, "left_semi").select(
         *key,
         *dimension.attributes,
         F.col("load_ts").alias("active_since"),
@@ -47,19 +55,23 @@ def dimension_periods(vault: VaultRows, dimension: Dimension, since: datetime) -
 def fact_periods(vault: VaultRows, fact: Fact, since: datetime) -> DataFrame:
     """Each link row once for every period in which its values stood still.
 
-    Each satellite is first reduced to the changes of the columns that the fact takes from it. The link's
-    lifetime is then cut by one satellite's periods after the other. Every cut is a real change, so the
+    Each satellite is first reduced to the changes of the columns that the fact takes from it, erased ones included.
+    The link's lifetime is then cut by one satellite's periods after the other. Every cut is a real change, so the
     result, which is far larger than its inputs, needs no further sort or shuffle.
     """
     lifetime = {"active_since": F.col("link_load_ts"), "active_until": F.lit(None).cast("timestamp_ntz")}
     periods = _complete_links(vault, fact).withColumns(lifetime)
     overlaps = F.expr("(_until IS NULL OR active_since < _until) AND (active_until IS NULL OR _since < active_until)")
     for satellite, columns in fact.columns.items():
-        key = satellite.key
+        key, is_cut = satellite.key, history.is_change(satellite.key, columns)
+        if ERASED_CHANGES in vault[satellite].columns:
+            is_cut |= F.arrays_overlap(ERASED_CHANGES, F.lit(list(columns)))
         versions = (
-            history.changes_only(vault[satellite].select(*key, "load_ts", *columns), key, columns)
+            vault[satellite]
+            .select(*key, "load_ts", *columns, is_cut.alias("_is_cut"))
+            .where("_is_cut")
             .select(*key, *columns, F.col("load_ts").alias("_since"), history.next_instant(key).alias("_until"))
-            .where(F.col("_until").isNull() | (F.col("_until") > instant(since)))
+            .where(_lasts_beyond(since, "_until"))
         )
         periods = (
             lookup(periods, versions, key, where=overlaps, profile=key_profile(vault, fact.link))
@@ -67,7 +79,29 @@ def fact_periods(vault: VaultRows, fact: Fact, since: datetime) -> DataFrame:
             .withColumn("active_until", F.least("active_until", "_until"))
             .drop("_since", "_until")
         )
-    return periods.where(F.col("active_since") >= instant(since))
+    return periods
+
+
+def keyed_facts(vault: VaultRows, fact: KeyedFact) -> DataFrame:
+    """Each link row with its satellites' newest values and an `<entity>_key` for each dimension.
+
+    That is the surrogate key of the version that held when the row was loaded, or else of the first, or else of the
+    unknown member.
+    """
+    facts, profile = _links(vault, fact), key_profile(vault, fact.link)
+    for satellite, columns in fact.columns.items():
+        newest = history.latest(vault[satellite], satellite.key).select(*satellite.key, *columns)
+        facts = lookup(facts, newest, satellite.key, "left", profile=profile)
+    holds = F.expr(
+        "(_is_first OR active_since <= link_load_ts) AND (active_until IS NULL OR link_load_ts < active_until)"
+    )
+    for dimension in fact.dimensions:
+        is_first = history.is_first(dimension.key, "active_since").alias("_is_first")
+        versions = vault[dimension].select(*dimension.key, "surrogate_key", "active_since", "active_until", is_first)
+        pointer = F.coalesce("surrogate_key", F.lit(UNKNOWN_MEMBER)).alias(f"{dimension.hub.entity.name}_key")
+        joined = lookup(facts, versions, dimension.key, "left", where=holds, profile=profile)
+        facts = joined.select(*facts.columns, pointer)
+    return with_record_hashes(facts.withColumn("link_hk", fingerprint(facts, fact.key)), fact)
 
 
 def current_facts(vault: VaultRows, fact: Fact) -> DataFrame:
@@ -98,9 +132,10 @@ def type2_rows(periods: DataFrame, table: Dimension | Fact) -> DataFrame:
     return with_validity(with_record_hashes(rows, table))
 
 
-def type2_additions(periods: DataFrame, stored: DataFrame, table: Dimension | Fact) -> DataFrame:
-    """The change set that closes current rows and inserts new ones, for periods newer than every stored row."""
-    return _continued(_current_rows(stored, periods, table), periods, table)
+def type2_additions(periods: DataFrame, stored: DataFrame, table: Dimension | Fact, since: datetime) -> DataFrame:
+    """The change set that closes current rows and inserts new ones, if `since` is later than every stored row."""
+    begun = periods.where(F.col("active_since") >= instant(since))
+    return _continued(_current_rows(stored, begun, table), begun, table)
 
 
 def type2_corrections(periods: DataFrame, stored: DataFrame, table: Dimension | Fact, since: datetime) -> DataFrame:
@@ -109,43 +144,65 @@ def type2_corrections(periods: DataFrame, stored: DataFrame, table: Dimension |
     Rows that ended earlier are not read. A row whose successor turns out never to have held is opened again.
     """
     recent = F.col("active_since") >= instant(since)
-    earlier = stored.where(~recent)
+    begun, earlier = periods.where(recent), stored.where(~recent)
     closed_since = earlier.where(F.col("active_until") >= instant(since))
-    wanted = _continued(union_all([closed_since, _current_rows(earlier, periods, table)]), periods, table)
+    wanted = _continued(union_all([closed_since, _current_rows(earlier, begun, table)]), begun, table)
     changes = differences(wanted.drop(CHANGE), stored.where(recent), row_key(table), keep=["surrogate_key"])
     return changes.withColumn(CHANGE, F.when(recent, F.col(CHANGE)).otherwise(UPDATE))
 
 
+def type2_corrections_after(
+    periods: DataFrame, stored: DataFrame, table: Dimension | Fact, since: datetime, cutoff: datetime
+) -> DataFrame:
+    """Like `type2_corrections`, where the vault has forgotten versions before `cutoff`.
+
+    A key keeps its stored rows from before the cut-off. If the last of them no longer has the values that held at the
+    cut-off, a new row begins there. Keys that have no such rows are corrected as usual.
+    """
+    key, is_early = list(table.key), F.col("active_since") < instant(cutoff)
+    is_last = F.col("active_until").isNull() | (F.col("active_until") >= instant(cutoff))
+    frozen = stored.where(is_early & is_last).select(*key, F.struct(*table.attributes).alias("_held"))
+    clipped = (
+        periods.where(_lasts_beyond(cutoff))
+        .join(frozen, key)
+        .where(~(is_early & F.struct(*table.attributes).eqNullSafe(F.col("_held"))))
+        .withColumn("active_since", F.greatest("active_since", instant(cutoff)))
+        .drop("_held")
+    )
+    others = (rows.join(frozen, key, "left_anti") for rows in (periods, stored))
+    of_frozen = type2_corrections(clipped, stored.join(frozen, key, "left_semi"), table, cutoff)
+    return of_frozen.unionByName(type2_corrections(*others, table, since))
+
+
 def row_key(table: Dimension | Fact) -> list[str]:
     """The columns that identify one stored row."""
+    if isinstance(table, KeyedFact):
+        return list(table.link.row_key)
     return [*table.key, "active_since"] if table.history else list(table.key)
 
 
 def contested_keys(claims: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The surrogate keys of new rows that another new row or a stored one has too. Only the keys are shuffled."""
-    keys = claims.select("surrogate_key", F.lit(True).alias("is_new"))
+    """The surrogate keys of new rows that another new row has too, or that a stored one has (`is_taken`)."""
+    keys = claims.select("surrogate_key", F.lit(False).alias("is_taken"))
     if stored is not None:
-        keys = union_all([keys, narrow_to_batch(stored.select("surrogate_key"), claims, ["surrogate_key"])])
-    is_contested = (F.count("*") > 1) & F.bool_or("is_new")
-    return keys.groupBy("surrogate_key").agg(is_contested.alias("found")).where("found").drop("found")
+        taken = narrow_to_batch(stored.select("surrogate_key"), claims, ["surrogate_key"])
+        keys = keys.union(taken.withColumn("is_taken", F.lit(True)))
+    counts = keys.groupBy("surrogate_key").agg(F.count("*").alias("n"), F.bool_or("is_taken").alias("is_taken"))
+    return counts.where("n > 1").drop("n")
 
 
-def rekeyed(rows: DataFrame, published: DataFrame | None, table: Dimension | Fact, contested: DataFrame) -> DataFrame:
-    """Updates that give another surrogate key to all but one of the rows that share a contested one.
+def rekeyed(changes: DataFrame, table: Dimension | Fact, contested: DataFrame) -> DataFrame:
+    """The change set with another surrogate key for all but one of the rows that share a contested one.
 
-    Among billions of rows some 64-bit hashes do coincide. A row that readers have already seen in
-    `published` keeps its key; otherwise the oldest does.
+    Among billions of rows some 64-bit hashes do coincide. A stored row keeps its key; otherwise the oldest does.
     """
-    key = row_key(table)
-    clashing = rows.join(contested, "surrogate_key", "left_semi")
-    seen = clashing.limit(0) if published is None else published.join(contested, "surrogate_key", "left_semi")
-    claim = Window.partitionBy("surrogate_key").orderBy(F.desc("_seen"), "active_since", *table.key)
-    losers = flag_known(clashing, seen, key, "_seen").withColumn("_claim", F.row_number().over(claim))
-    return (
-        losers.where("_claim > 1")
-        .select(*rows.columns)
-        .withColumns({"surrogate_key": surrogate_key("surrogate_key", *key), CHANGE: F.lit(UPDATE)})
-    )
+    is_new = F.col(CHANGE) == INSERT
+    claim = F.row_number().over(Window.partitionBy("surrogate_key").orderBy("active_since", *table.key))
+    other_key = F.when(F.col("is_taken") | (claim > 1), surrogate_key("surrogate_key", *row_key(table)))
+    clashing = changes.where(is_new).join(contested, "surrogate_key")
+    settled = clashing.withColumn("surrogate_key", F.coalesce(other_key, "surrogate_key")).drop("is_taken")
+    uncontested = changes.where(is_new).join(contested, "surrogate_key", "left_anti")
+    return union_all([changes.where(~is_new), uncontested, settled])
 
 
 def repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -195,10 +252,9 @@ def with_current_and_previous(rows: DataFrame, dimension: Dimension, attribute:
 def with_record_hashes(rows: DataFrame, table: Dimension | Fact) -> DataFrame:
     """Add, or derive again, the hash of the whole record and a dimension's hub key."""
     if isinstance(table, Dimension):
-        rows = rows.withColumn(table.hub.entity.hash_key, hash_key(rows, table.key))
-    elif not table.record_hash:
-        return rows
-    return rows.withColumn("record_hk", fingerprint(rows, [*table.key, *table.attributes]))
+        record = fingerprint(rows, [*table.key, *table.attributes])
+        return rows.withColumns({table.hub.entity.hash_key: hash_key(rows, table.key), "record_hk": record})
+    return rows.withColumn("record_hk", fingerprint(rows, table.record_hash)) if table.record_hash else rows
 
 
 def with_validity(rows: DataFrame) -> DataFrame:
@@ -209,9 +265,17 @@ def with_validity(rows: DataFrame) -> DataFrame:
     )
 
 
+def _lasts_beyond(moment: datetime, until: str = "active_until") -> Column:
+    return F.col(until).isNull() | (F.col(until) > instant(moment))
+
+
+def _links(vault: VaultRows, fact: Fact) -> DataFrame:
+    return vault[fact.link].select(*fact.key, F.col("load_ts").alias("link_load_ts"))
+
+
 def _complete_links(vault: VaultRows, fact: Fact) -> DataFrame:
     """The link rows that have all of their keys. The others identify no fact."""
-    return vault[fact.link].where(all_present(fact.key)).select(*fact.key, F.col("load_ts").alias("link_load_ts"))
+    return _links(vault, fact).where(all_present(fact.key))
 
 
 def _current_rows(stored: DataFrame, periods: DataFrame, table: Dimension | Fact) -> DataFrame:
@@ -219,7 +283,7 @@ def _current_rows(stored: DataFrame, periods: DataFrame, table: Dimension | Fact
 
 
 def _continued(starting: DataFrame, periods: DataFrame, table: Dimension | Fact) -> DataFrame:
-    """Let periods follow on at most one stored row per key. One that repeats the values before it is no change."""
+    """Let periods follow on at most one stored row per key. That row changes if it gets another end."""
     marked = starting.select(
         *[name for name in periods.columns if name in starting.columns],
         F.col("surrogate_key").alias("_stored_key"),
@@ -227,7 +291,7 @@ def _continued(starting: DataFrame, periods: DataFrame, table: Dimension | Fact)
     )
     is_new = F.col("_stored_key").isNull()
     moved = (
-        history.changes_only(union_all([periods, marked]), table.key, table.attributes, "active_since")
+        union_all([periods, marked])
         .withColumn("active_until", history.next_instant(table.key, "active_since"))
         .where(is_new | ~F.col("active_until").eqNullSafe(F.col("_stored_until")))
     )

@@ -4,7 +4,7 @@ Rows are compared and shuffled by their business values. Hashes are longer than
 so they are added last and only to the rows that are written.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,24 +12,24 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.hashing import all_present, fingerprint, hash_key
 from vaultloom.functions.instants import instant
-from vaultloom.model import Entity, Link, Satellite, Source, VaultTable
+from vaultloom.model import Entity, Link, MultiActiveSatellite, Satellite, Source, VaultTable
 from vaultloom.operators import history
-from vaultloom.operators.joins import gathered, narrow_to_batch, same_key, union_all, with_missing_columns
-from vaultloom.operators.merge import CHANGE, differences, upserts
+from vaultloom.operators.joins import gathered, lookup, narrow_to_batch, same_key, union_all, with_missing_columns
+from vaultloom.operators.merge import CHANGE, differences, inserts, upserts
 
 # The rows of vault tables. Where they are plans and not stored, the raw rows of their sources may come with them.
 type VaultRows = Mapping[VaultTable | Source, DataFrame]
 
+# Once personal values are erased from a satellite, this column of their versions names the columns in which they had
+# differed from the version before. It keeps the history's shape without any of the values.
+ERASED_CHANGES = "erased_changes"
 
-def vault_rows(raw: DataFrame, table: VaultTable, n_buckets: int = 0) -> DataFrame:
-    """All rows of a hub, link or satellite.
 
-    A link is bucketed by its hash. With `n_buckets` its rows go to their buckets now, while they are still narrow.
-    """
-    rows = _collapse(_sightings(raw, table), table)
-    if n_buckets and isinstance(table, Link):
-        rows = rows.repartition(n_buckets, fingerprint(rows, table.key))
-    return with_hashes(rows, table)
+def vault_rows(raw: DataFrame, table: VaultTable) -> DataFrame:
+    """All rows of a hub, link or satellite."""
+    if isinstance(table, MultiActiveSatellite):
+        return with_hashes(history.multi_active_versions(raw, table.key, table.attributes), table)
+    return with_hashes(_collapse(_sightings(raw, table), table), table)
 
 
 def new_rows(raw: DataFrame, stored: DataFrame, table: VaultTable, last_load: datetime = datetime.min) -> DataFrame:
@@ -40,6 +40,8 @@ def new_rows(raw: DataFrame, stored: DataFrame, table: VaultTable, last_load: da
     """
     if isinstance(table, Satellite):
         return with_hashes(_new_versions(raw, stored, table, last_load), table)
+    if isinstance(table, MultiActiveSatellite):
+        return _new_sets(raw, stored, table, last_load)
     offered = vault_rows(raw, table).select(*dict.fromkeys((*table.key, "load_ts", *table.row_key)))
     return with_hashes(upserts(offered, stored, table.row_key, ["load_ts"], earliest_wins=True), table)
 
@@ -49,16 +51,33 @@ def corrections(raw: DataFrame, stored: DataFrame, table: VaultTable, since: dat
 
     Earlier stored rows are taken as right, so earlier raw rows are not read. Later ones must all be
     there: a resend that was once dropped as unchanged becomes a version if a late row slips in before it.
+    A version whose personal values were erased stays for as long as its load does, even if it equals its neighbour.
     """
-    recent = F.col("load_ts") >= instant(since)
+    recent, key = F.col("load_ts") >= instant(since), list(table.row_key)
     wanted = new_rows(raw.where(recent), stored.where(~recent), table).drop(CHANGE)
-    return differences(wanted, stored.where(recent), table.row_key)
+    if ERASED_CHANGES in stored.columns:
+        erased = stored.where(recent & F.col(ERASED_CHANGES).isNotNull()).select(*key, ERASED_CHANGES)
+        kept = with_hashes(_sightings(raw.where(recent), table).join(erased, key), table)
+        wanted = union_all([wanted.join(erased, key, "left_anti"), kept])
+    return differences(wanted, stored.where(recent), key)
+
+
+def unexpired(raw: DataFrame, stored: DataFrame, key: Sequence[str], cutoff: datetime) -> DataFrame:
+    """The raw rows without those from before the oldest version that retention at `cutoff` has left of their key."""
+    oldest = stored.where(F.col("load_ts") < instant(cutoff)).groupBy(*key).agg(F.min("load_ts").alias("_oldest"))
+    return lookup(raw, oldest, key, "left_anti", where=F.expr("load_ts < _oldest"))
+
+
+def changed_columns(versions: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each version's key and load, and as `ERASED_CHANGES` those of the columns that it changed."""
+    changed = F.array_compact(F.array(*[F.when(history.is_change(key, [name]), name) for name in columns]))
+    return versions.select(*key, "load_ts", changed.alias(ERASED_CHANGES))
 
 
 def with_hashes(rows: DataFrame, table: VaultTable) -> DataFrame:
     """Add, or derive again, the hash columns and the record source.
 
-    A hash that already identifies the rows is kept, so that Spark still knows how they are partitioned.
+    A hash that already identifies the rows is kept, and not computed a second time.
     """
     kept = set(table.row_key) & set(rows.columns)
     hashes = {name: value for name, value in hash_columns(rows, table).items() if name not in kept}
@@ -71,7 +90,7 @@ def hash_columns(rows: DataFrame, table: VaultTable) -> dict[str, Column]:
     columns = {entity.hash_key: hash_key(rows, entity.key) for entity in entities}
     if isinstance(table, Link):
         columns["link_hk"] = fingerprint(rows, table.key)
-    if isinstance(table, Satellite):
+    if isinstance(table, Satellite | MultiActiveSatellite):
         columns["hash_diff"] = fingerprint(rows, table.attributes)
     return columns
 
@@ -163,3 +182,14 @@ def _new_versions(raw: DataFrame, stored: DataFrame, satellite: Satellite, last_
     newer = placed.where(F.when(is_newer | is_repeat, is_newer).otherwise(too_late)).select("new.*", "_held")
     before = F.coalesce(F.lag(values).over(history.timeline(key)), "_held")
     return newer.withColumn("_changed", ~values.eqNullSafe(before)).where("_changed").select(*offered.columns)
+
+
+def _new_sets(raw: DataFrame, stored: DataFrame, satellite: MultiActiveSatellite, last_load: datetime) -> DataFrame:
+    """The stored sets of the offered keys stand in for their earlier raw rows."""
+    columns = [*satellite.key, "load_ts", *satellite.attributes]
+    known = narrow_to_batch(stored, raw, satellite.key)
+    added = inserts(vault_rows(raw.select(*columns).union(known.select(*columns)), satellite), known, satellite.row_key)
+    too_late = F.raise_error(F.lit(f"a late row contradicts {satellite.name}"))
+    # As a filter, this check would be moved in front of the join and meet the stored rows too.
+    is_newer = F.col("load_ts") > instant(last_load)
+    return added.withColumn("n_active", F.when(is_newer, F.col("n_active")).otherwise(too_late))

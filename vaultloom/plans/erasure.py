@@ -2,11 +2,12 @@
 
 The keys concerned are first written to registers. That lets an erasure that was cut short run again
 after the rows that led to those keys are gone, and keeps later deliveries from bringing subjects back.
-Earlier snapshots expire, so no read can show the erased values. Both erasures return the folders from
+Earlier contents are purged, so no read can show the erased values. Both erasures return the folders from
 earlier runs that still hold such values and that the owner of the storage has to delete.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+import logging
+from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 from graphlib import TopologicalSorter
 
@@ -16,59 +17,64 @@ from pyspark.sql import functions as F
 from vaultloom.functions.hashing import all_present
 from vaultloom.model import Declared, Dimension, Entity, Fact, Link, Satellite, Source, VaultTable
 from vaultloom.operators import privacy
-from vaultloom.operators.joins import fits_broadcast, naming_any, union_all
+from vaultloom.operators.joins import lookup, naming_any, naming_none, union_all, with_missing_columns
 from vaultloom.operators.merge import inserts
 from vaultloom.operators.star import with_record_hashes
-from vaultloom.operators.vault import with_hashes
-from vaultloom.plans.publish import COPY_PREFIX, refresh_copies
+from vaultloom.operators.vault import ERASED_CHANGES, changed_columns, with_hashes
+from vaultloom.plans.publish import COPY_PREFIX, retire_old_contents
 from vaultloom.plans.warehouse import Warehouse
 from vaultloom.session import run_each
-from vaultloom.sources.batches import BATCH
-from vaultloom.sources.scratch import stash, write_and_read
+from vaultloom.sources.scratch import stashed, write_and_read
 from vaultloom.sources.table import Table, Transform
 
+log = logging.getLogger(__name__)
+
 # The prefixes of the registers' table names.
 DELETED, NULLIFIED = "deleted_", "nullified_"
+# The note that has the key of each entity whose subjects were deleted, and how far its registers have been acted on.
+DELETIONS = "deletions"
 
 
 def nullify_subjects(warehouse: Warehouse, source: Source, subjects: DataFrame) -> list[str]:
-    """Null the subjects' values in the columns that the source masks, in every layer. All rows stay."""
+    """Null the subjects' values in the columns that the source masks, in every layer. All rows stay, now and later."""
     subjects = register(warehouse, NULLIFIED, source.entity, subjects)
 
-    def nullify(table: Table) -> list[str]:
+    def nullify(table: Table) -> None:
         declared = warehouse.model.tables.get(table.name)
-        personal = [column for column in _personal_columns(source) if _has(table, [*source.key, column])]
-        if not personal:
-            return []
-        has_values = " OR ".join(f"`{column}` IS NOT NULL" for column in personal)
-        keys = _as_bucket_keys(warehouse, table, subjects)
-        return _erase(
-            table,
-            lambda rows: privacy.rows_of(rows.where(has_values), keys),
-            lambda rows: _rehashed(privacy.nullified(rows, keys, personal), declared),
-        )
+        if not (personal := columns_from(table, source, _personal_columns(source))):
+            return
+
+        def exposed(rows: DataFrame) -> DataFrame:
+            return naming_any(rows.where(" OR ".join(f"`{column}` IS NOT NULL" for column in personal)), [subjects])
+
+        if isinstance(declared, Satellite):
+            _nullify_versions(table, declared, exposed(table.read()).select(*declared.key), personal)
+        else:
+            _erase(table, exposed, lambda rows: rehashed(privacy.nullified(rows, subjects, personal), declared))
 
-    return _finish(warehouse, run_each(warehouse.spark, nullify, _data_tables(warehouse)))
+    run_each(warehouse.spark, nullify, data_tables(warehouse))
+    return retire_old_contents(warehouse)
 
 
 def delete_subjects(warehouse: Warehouse, entity: Entity, subjects: DataFrame) -> list[str]:
     """Delete the subjects from every layer, and with them whatever ever named them or something so deleted."""
-    erased = _cascade(warehouse, entity, subjects)
+    register(warehouse, DELETED, entity, subjects)
+    return _delete(warehouse, entity, _cascade(warehouse, entity, {}))
 
-    def delete(table: Table) -> list[str]:
-        named = _deleted_by(warehouse, table, entity, erased)
-        if not named:
-            return []
-        key_sets = [_as_bucket_keys(warehouse, table, erased[other]) for other in named]
-        return _erase(table, partial(naming_any, key_sets=key_sets), partial(reduce, privacy.without, key_sets))
 
-    return _finish(warehouse, run_each(warehouse.spark, delete, _data_tables(warehouse)))
+def uphold_deletions(warehouse: Warehouse, delivered: Mapping[Source, DataFrame]) -> None:
+    """Extend earlier deletions to what delivered rows newly tie to their subjects, such as an order handed to one."""
+    for name, done in warehouse.note(DELETIONS).items():
+        entity = Entity(name, tuple(done["key"]))
+        registers = _cascade(warehouse, entity, delivered)
+        if _reached(registers) != done["registers"] and (left := _delete(warehouse, entity, registers)):
+            log.warning("folders of earlier runs still hold deleted rows: %s", ", ".join(left))
 
 
 def honour_erasures(warehouse: Warehouse, source: Source, rows: DataFrame) -> DataFrame:
     """Newly delivered rows without deleted subjects, and without the personal values of nullified ones."""
     for table in warehouse.stored_tables(DELETED):
-        if set(table.head.columns) <= set(source.columns):
+        if set(table.contents.columns) <= set(source.columns):
             rows = privacy.without(rows, table.read())
     if source.policy and (nullified := warehouse.table(f"{NULLIFIED}{source.entity.name}")).exists:
         rows = privacy.nullified(rows, nullified.read(), _personal_columns(source))
@@ -79,7 +85,7 @@ def register(warehouse: Warehouse, prefix: str, entity: Entity, keys: DataFrame)
     """Add keys to an entity's `DELETED` or `NULLIFIED` register, and return the whole register."""
     table = warehouse.table(f"{prefix}{entity.name}")
     offered = keys.select(*entity.key).where(all_present(entity.key)).distinct()
-    table.merge(inserts(offered, table.read_if_exists(), entity.key), entity.key)
+    table.append(inserts(offered, table.read_if_exists(), entity.key))
     return table.read()
 
 
@@ -92,21 +98,79 @@ def export_subjects(records: Mapping[Source, DataFrame], subjects: DataFrame, fo
     return write_and_read(found, folder)
 
 
-def _cascade(warehouse: Warehouse, entity: Entity, subjects: DataFrame) -> dict[Entity, DataFrame]:
-    """Register the subjects and then, source by source, the keys of rows that name anything registered.
+def data_tables(warehouse: Warehouse) -> list[Table]:
+    """All stored tables but registers and published copies."""
+    others = (DELETED, NULLIFIED, COPY_PREFIX)
+    return [table for table in warehouse.stored_tables() if not table.name.startswith(others)]
+
+
+def columns_from(table: Table, source: Source, columns: Iterable[str]) -> list[str]:
+    """Those of a source's columns that a table has beside the source's key."""
+    return [column for column in columns if _has(table, [*source.key, column])]
+
+
+def rehashed(rows: DataFrame, table: Declared | None) -> DataFrame:
+    """Derive record hashes again: the old ones would confirm a guess at the replaced values."""
+    match table:
+        case Satellite():
+            return with_hashes(rows, table)
+        case Dimension() | Fact():
+            return with_record_hashes(rows, table)
+    return rows
+
+
+def _nullify_versions(table: Table, satellite: Satellite, subjects: DataFrame, personal: list[str]) -> None:
+    """Null all versions of the subjects, and note on each which of the erased columns it had changed."""
+    key = list(satellite.row_key)
+    with stashed(changed_columns(naming_any(table.read(), [subjects]), satellite.key, personal)) as versions:
+
+        def blank(rows: DataFrame) -> DataFrame:
+            theirs = lookup(naming_any(rows.drop(ERASED_CHANGES), [versions.select(*key)]), versions, key)
+            nulls = {name: F.lit(None).cast(rows.schema[name].dataType) for name in personal}
+            others = naming_none(rows, versions.select(*key))
+            return union_all([others, with_hashes(theirs.withColumns(nulls), satellite)])
+
+        _erase(table, partial(naming_any, key_sets=[versions.select(*key)]), blank)
+
+
+def _cascade(warehouse: Warehouse, entity: Entity, delivered: Mapping[Source, DataFrame]) -> dict[Entity, Table]:
+    """Register, source by source, the keys of stored and delivered rows that name anything registered.
 
     The vault is searched as well as the raw tables, because raw rows may be past their retention.
     """
-    erased = {entity: register(warehouse, DELETED, entity, subjects)}
+    registers = {entity: warehouse.table(f"{DELETED}{entity.name}")}
     for source in _referrers(warehouse, entity):
         loaded = [table for table in warehouse.model.of_kind(Link, Satellite) if table.source is source]
-        if tables := [table for table in map(warehouse.table, (source, *loaded)) if table.exists]:
-            rows = union_all(table.read() for table in tables)
-            if key_sets := [keys for other, keys in erased.items() if set(other.key) <= set(rows.columns)]:
-                ids = dict.fromkeys([*source.key, "load_ts", *(name for keys in key_sets for name in keys.columns)])
-                hits = naming_any(rows.select(*ids), key_sets)
-                erased[source.entity] = register(warehouse, DELETED, source.entity, hits)
-    return erased
+        parts = [table.read() for table in map(warehouse.table, (source, *loaded)) if table.exists]
+        parts += [delivered[source]] if source in delivered else []
+        key_sets = [table.read() for other, table in registers.items() if set(other.key) <= set(source.columns)]
+        if parts and key_sets:
+            ids = dict.fromkeys([*source.key, "load_ts", *(name for keys in key_sets for name in keys.columns)])
+            types = {field.name: field.type for field in source.fields}
+            rows = with_missing_columns(union_all(parts), types).select(*ids)
+            register(warehouse, DELETED, source.entity, naming_any(rows, key_sets))
+            registers[source.entity] = warehouse.table(f"{DELETED}{source.entity.name}")
+    return registers
+
+
+def _delete(warehouse: Warehouse, subject: Entity, registers: Mapping[Entity, Table]) -> list[str]:
+    def delete(table: Table) -> None:
+        if key_sets := [registers[entity].read() for entity in _deleted_by(warehouse, table, subject, registers)]:
+            _erase(table, partial(naming_any, key_sets=key_sets), partial(reduce, naming_none, key_sets))
+
+    def note(reached: Mapping[str, int]) -> None:
+        done = {subject.name: {"key": subject.key, "registers": reached}}
+        warehouse.save_note(DELETIONS, warehouse.note(DELETIONS) | done)
+
+    note({})
+    run_each(warehouse.spark, delete, data_tables(warehouse))
+    left = retire_old_contents(warehouse)
+    note(_reached(registers))
+    return left
+
+
+def _reached(registers: Mapping[Entity, Table]) -> dict[str, int]:
+    return {table.name: table.contents.number for table in registers.values()}
 
 
 def _deleted_by(warehouse: Warehouse, table: Table, subject: Entity, erased: Iterable[Entity]) -> list[Entity]:
@@ -135,52 +199,14 @@ def _referrers(warehouse: Warehouse, entity: Entity) -> list[Source]:
     return list(TopologicalSorter(names).static_order())
 
 
-def _as_bucket_keys(warehouse: Warehouse, table: Table, keys: DataFrame) -> DataFrame:
-    """For a bucketed link or fact, the bucket keys of the rows that name one of the keys.
-
-    Looking them up shuffles a few narrow columns, after which the whole rows can be rewritten where they are.
-    """
-    head, layout, declared = table.head, table.head.layout, warehouse.model.tables.get(table.name)
-    is_part_of_key = isinstance(declared, Link | Fact) and set(keys.columns) < set(declared.key)
-    if not (layout.n_buckets and is_part_of_key) or fits_broadcast(keys):
-        return keys
-    narrow = table.scan(head, head.batches).select(*dict.fromkeys([*layout.bucket_key, *keys.columns]))
-    return stash(privacy.rows_of(narrow, keys).select(*layout.bucket_key))
-
-
-def _erase(table: Table, find: Transform, transform: Transform) -> list[str]:
-    """Rewrite the batches in which `find` turns up anything, hidden rows included, and expire earlier snapshots."""
-    head = table.head
-    found = find(table.scan(head, head.batches)).select(BATCH).distinct()
-    names = {row[BATCH] for row in found.collect()}
-    table.rewrite("ERASE", transform, [batch for batch in head.batches if batch.name in names])
-    return table.expire()
-
-
-def _finish(warehouse: Warehouse, leftovers: list[list[str]]) -> list[str]:
-    refresh_copies(warehouse)
-    leftovers += [copy.expire() for copy in warehouse.stored_tables(COPY_PREFIX)]
-    return sorted(folder for folders in leftovers for folder in folders)
-
-
-def _rehashed(rows: DataFrame, table: Declared | None) -> DataFrame:
-    """Derive record hashes again: the old ones would confirm a guess at the erased values."""
-    match table:
-        case Satellite():
-            return with_hashes(rows, table)
-        case Dimension() | Fact():
-            return with_record_hashes(rows, table)
-    return rows
-
-
-def _data_tables(warehouse: Warehouse) -> list[Table]:
-    others = (DELETED, NULLIFIED, COPY_PREFIX)
-    return [table for table in warehouse.stored_tables() if not table.name.startswith(others)]
+def _erase(table: Table, find: Transform, transform: Transform) -> None:
+    """Write anew the folders in which `find` turns up anything, and no others."""
+    table.rewrite(transform, table.folders_with(find))
 
 
 def _personal_columns(source: Source) -> list[str]:
     return [column for column in source.policy if column not in source.key]
 
 
-def _has(table: Table, columns: Sequence[str]) -> bool:
-    return set(columns) <= set(table.head.columns)
+def _has(table: Table, columns: Iterable[str]) -> bool:
+    return set(columns) <= set(table.contents.columns)

@@ -1,38 +1,62 @@
 """The ingest step: mask delivered rows and land them in raw tables and quarantines."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.model import Field, Source
+from vaultloom.feeds import FEED
+from vaultloom.functions.instants import is_among
+from vaultloom.functions.masking import Policy
+from vaultloom.model import Source
 from vaultloom.operators import history
-from vaultloom.operators.joins import lookup
+from vaultloom.operators.joins import lookup, union_all
 from vaultloom.operators.layout import evenly_clustered
 from vaultloom.operators.merge import inserts, upserts
 from vaultloom.operators.staging import accepted, rejected, stage
-from vaultloom.plans.erasure import honour_erasures
-from vaultloom.plans.warehouse import COMPLETE_FROM, Warehouse
+from vaultloom.plans.erasure import honour_erasures, uphold_deletions
+from vaultloom.plans.remasking import with_later_masks
+from vaultloom.plans.warehouse import COMPLETE_FROM, WITHDRAWN, Warehouse, load_part
 from vaultloom.session import run_all, run_each
-from vaultloom.sources.csv_files import CsvDelivery, files_of, parse_lines, read_export
-from vaultloom.sources.scratch import stashed
-from vaultloom.sources.table import Draft, Table
+from vaultloom.sources.csv_columns import bare_source, inferred_source, widened_source
+from vaultloom.sources.csv_files import CsvDelivery, parse_lines, read_export
+from vaultloom.sources.table import Table
 
-# How rows are written: the table, its share of a delivery, the whole delivery and the columns that identify a row.
+# How rows are written: the table, its share of a delivery, rows that name all loads of the delivery, and the columns
+# that identify a row.
 type Mode = Callable[[Table, DataFrame, DataFrame, Sequence[str]], None]
 
 INGESTED_FILES = "ingested_files"
+# The mark of a raw table that gives, for each column which its source does not declare, the name in the files.
+ADDED_HEADERS = "added_headers"
 _WITHOUT_HISTORY = {COMPLETE_FROM: str(datetime.max)}
 
 
-def replace_loads(table: Table, rows: DataFrame, delivery: DataFrame, key: Sequence[str]) -> None:
-    """For deliveries of whole loads: a load that is ingested again replaces itself."""
-    with table.draft("REPLACE LOADS") as draft:
-        if table.exists:
-            _remove_loads(draft, delivery.select("load_ts"))
-        draft.add(rows)
+def replace_loads(table: Table, rows: DataFrame, delivery: DataFrame, key: Sequence[str] = ()) -> None:
+    """For deliveries of whole loads: a load that is ingested again replaces itself, and no other feed's.
+
+    Only the folders of these loads are looked at, so new loads cost no read.
+    """
+    if not table.exists:
+        return table.append(rows)
+    before, identity = table.contents, [name for name in ("load_ts", FEED) if name in rows.columns]
+    loads = delivery.select(*identity).distinct()
+    times = [load["load_ts"] for load in loads.dropna().collect()]
+    parts = set(map(load_part, times))
+
+    def of_these_loads(stored: DataFrame) -> DataFrame:
+        return lookup(stored.where(is_among("load_ts", times)), loads, identity, "left_semi", profile=rows)
+
+    candidates = before.folders_of(parts.__contains__) if times and min(times) <= before.last_load else []
+    if not (folders := candidates and table.folders_with(of_these_loads, candidates)):
+        return table.append(rows)
+    others = lookup(table.read(folders), loads, identity, "left_anti")
+    replaced = {str(load): before.number + 1 for load in times if load <= before.last_load}
+    marks = {WITHDRAWN: before.marks.get(WITHDRAWN, {}) | replaced}
+    table.switch(table.write(union_all([others, rows])), folders, marks)
 
 
 def append(table: Table, rows: DataFrame, delivery: DataFrame, key: Sequence[str]) -> None:
@@ -40,6 +64,14 @@ def append(table: Table, rows: DataFrame, delivery: DataFrame, key: Sequence[str
     table.append(rows)
 
 
+def add_missing(table: Table, rows: DataFrame, delivery: DataFrame, key: Sequence[str]) -> None:
+    """Like `append`, but safe to repeat: a row is left out if its place in its load is already stored."""
+    place = [*(name for name in ("load_ts", FEED) if name in rows.columns), *history.position(rows)]
+    if not history.position(rows):
+        raise ValueError("rows without a position in their load cannot be told from stored ones")
+    table.append(inserts(rows, table.read_if_exists(), place))
+
+
 def overwrite(table: Table, rows: DataFrame, delivery: DataFrame, key: Sequence[str]) -> None:
     """For a source of full extracts, when only the newest is wanted."""
     table.overwrite(rows, _WITHOUT_HISTORY)
@@ -47,70 +79,128 @@ def overwrite(table: Table, rows: DataFrame, delivery: DataFrame, key: Sequence[
 
 def upsert(table: Table, rows: DataFrame, delivery: DataFrame, key: Sequence[str]) -> None:
     """For a raw table of each key's newest row. A row from an older load replaces nothing."""
-    order = ["load_ts", *history.position(rows)]
-    table.merge(upserts(history.latest(rows, key), table.read_if_exists(), key, order), key, _WITHOUT_HISTORY)
+    order, stored = ["load_ts", *history.position(rows)], table.read_if_exists()
+    if stored is None:
+        return table.append(history.latest(rows, key), _WITHOUT_HISTORY)
+    table.mark(_WITHOUT_HISTORY)
+    table.merge(upserts(history.latest(rows, key), stored, key, order), key)
 
 
 def ingest(warehouse: Warehouse, deliveries: Mapping[Source, DataFrame], mode: Mode = replace_loads) -> None:
-    """Land typed extracts. Only `replace_loads` and `append` keep the history that repairs of the vault need."""
-    staged = {source: stage(rows, source) for source, rows in deliveries.items()}
-    run_each(warehouse.spark, lambda source: land(warehouse, source, staged[source], mode), staged)
+    """Land typed extracts. `overwrite` and `upsert` give up the history that repairs of the vault need."""
+    land(warehouse, {source: stage(rows, source) for source, rows in deliveries.items()}, mode)
 
 
-def ingest_lines(
-    warehouse: Warehouse, source: Source, lines: DataFrame, mode: Mode = replace_loads, added: Sequence[Field] = ()
-) -> None:
-    """Parse a source's CSV lines once and land them clustered by key. `added` fields widen the tables."""
-    with stashed(stage(parse_lines(lines, (*source.fields, *added)), source)) as staged:
-        land(warehouse, source, staged, mode, cluster=True)
+def ingest_export(warehouse: Warehouse, source: Source, folder: str, mode: Mode = replace_loads) -> None:
+    """Parse a folder of typed extracts in CSV form once and land them."""
+    _land_parsed(warehouse, {source: stage(read_export(warehouse.spark, folder, source), source)}, mode)
 
 
-def ingest_folder(warehouse: Warehouse, folder: str) -> None:
-    """Land the CSV files of a folder, which has to hold all files of each load that it holds any of.
+def ingest_files(warehouse: Warehouse, files: str | DataFrame, feed: str | None = None) -> None:
+    """Land the CSV files of a folder or table, which has to hold all files of each load that it holds any of.
 
-    Landed files are listed in the table `ingested_files`. Only loads with a file that is not listed are
-    read, so a folder may keep its history without every run paying for it.
+    Landed files are listed in the table `ingested_files`. Only loads with a file that is not listed are read, so a
+    folder may keep its history without every run paying for it. In a model with feeds, `feed` says whose they are.
     """
-    delivery, sources = CsvDelivery(warehouse.spark, folder), warehouse.model.of_kind(Source)
-    register, listing = warehouse.table(INGESTED_FILES), delivery.listing(sources)
-    new_files = inserts(listing, register.read_if_exists(), listing.columns)
+    _ingest_new_loads(warehouse, CsvDelivery(warehouse.spark, files), warehouse.model.of_kind(Source), feed)
 
-    def ingest_source(source: Source) -> None:
-        if not (register.exists and warehouse.table(source).exists):
-            ingest_lines(warehouse, source, delivery.lines(source))
-            return
-        with stashed(files_of(new_files, source).select("load_ts").distinct()) as loads:
-            if first := loads.agg(F.min("load_ts")).first()[0]:
-                ingest_lines(warehouse, source, lookup(delivery.lines(source, first), loads, ["load_ts"], "left_semi"))
 
-    run_each(warehouse.spark, ingest_source, sources)
-    register.append(new_files)
+def ingest_inferred(
+    warehouse: Warehouse, files: str | DataFrame, keys: Mapping[str, str], masks: Mapping[str, Policy] | None = None
+) -> list[Source]:
+    """Land sources of which only the name and the header of the key are known, and return them as inferred.
 
+    `keys` and `masks` are given by source name, and masks by header. Types are taken from all values.
+    """
+    delivery, bare = CsvDelivery(warehouse.spark, files), [bare_source(name, key) for name, key in keys.items()]
+    headers = delivery.headers(bare)
 
-def ingest_export(warehouse: Warehouse, source: Source, folder: str, mode: Mode = replace_loads) -> None:
-    """Parse a folder of typed extracts in CSV form once and land them."""
-    with stashed(stage(read_export(warehouse.spark, folder, source), source)) as staged:
-        land(warehouse, source, staged, mode)
-
-
-def land(warehouse: Warehouse, source: Source, staged: DataFrame, mode: Mode, cluster: bool = False) -> None:
-    """Split masked rows between the source's raw table and its quarantine, keeping erased subjects out."""
-    allowed = honour_erasures(warehouse, source, staged)
-    good = accepted(allowed, source)
-    good = evenly_clustered(good, source.key) if cluster else good
-    bad = rejected(allowed, source).hint("rebalance")
-    run_all(
-        warehouse.spark,
-        partial(mode, warehouse.table(source), good, staged, source.key),
-        partial(mode, warehouse.quarantine(source), bad, staged, history.position(staged)),
-    )
-
-
-def _remove_loads(draft: Draft, loads: DataFrame) -> None:
-    """Take the loads out of the batches that hold them. New loads overlap with none and cost no read."""
-    first, last = loads.agg(F.min("load_ts"), F.max("load_ts")).first()
-    if first is None or not (overlapping := draft.snapshot.batches_between(first, last)):
-        return
-    with stashed(loads.distinct()) as distinct:
-        draft.rewrite(lambda rows: lookup(rows, distinct, ["load_ts"], "left_anti"), overlapping)
-    draft.touch(first)
+    def infer(source: Source) -> Source:
+        policy = (masks or {}).get(source.record_source, {})
+        return inferred_source(source, headers[source], delivery.lines(source), policy)
+
+    sources = run_each(warehouse.spark, infer, bare)
+    _ingest_new_loads(warehouse, delivery, sources)
+    return sources
+
+
+def ingest_delivery(
+    warehouse: Warehouse, delivery: CsvDelivery, sources: Sequence[Source], mode: Mode, feed: str | None = None
+) -> None:
+    """Parse all lines of a delivery once and land them. Columns that a source does not declare widen its tables."""
+    headers, listing = delivery.headers(sources), _of_feed(delivery.listing(sources), feed)
+    widened = {source: widened_source(source, headers[source]) for source in sources}
+
+    def parse(source: Source) -> DataFrame:
+        return stage(_of_feed(parse_lines(delivery.lines(source), widened[source].fields), feed), widened[source])
+
+    staged = dict(zip(sources, run_each(warehouse.spark, parse, sources)))
+    # Loads are taken from the listing, since a file that is corrected to have no lines still replaces its load.
+    loads = {source: listing.where(F.col("source_name") == source.record_source) for source in sources}
+    _land_parsed(warehouse, staged, mode, loads)
+    for source in sources:
+        if added := {field.name: field.header for field in widened[source].fields[len(source.fields) :]}:
+            raw = warehouse.table(source)
+            raw.mark({ADDED_HEADERS: raw.contents.marks.get(ADDED_HEADERS, {}) | added})
+
+
+def admitted(warehouse: Warehouse, staged: Mapping[Source, DataFrame]) -> dict[Source, DataFrame]:
+    """Staged rows as they may be stored, given the erasures and the stricter masks that the warehouse remembers."""
+    uphold_deletions(warehouse, staged)
+    masked = with_later_masks(warehouse, staged)
+    return {source: honour_erasures(warehouse, source, rows) for source, rows in masked.items()}
+
+
+def land(
+    warehouse: Warehouse,
+    staged: Mapping[Source, DataFrame],
+    mode: Mode,
+    loads: Mapping[Source, DataFrame] | None = None,
+    cluster: bool = False,
+) -> None:
+    """Split masked rows between each source's raw table and its quarantine.
+
+    Raw files are sorted by key. With `cluster`, those of a load also get ranges of keys that do not overlap.
+    """
+    writes = []
+    for source, rows in admitted(warehouse, staged).items():
+        good, bad = accepted(rows, source), rejected(rows, source).hint("rebalance")
+        delivery = (loads or staged)[source]
+        good = evenly_clustered(good, ["load_ts", *source.key]) if cluster else good
+        writes.append(partial(mode, warehouse.table(source), good, delivery, source.key))
+        writes.append(partial(mode, warehouse.quarantine(source), bad, delivery, history.position(rows)))
+    run_all(warehouse.spark, *writes)
+
+
+def _land_parsed(
+    warehouse: Warehouse,
+    staged: Mapping[Source, DataFrame],
+    mode: Mode,
+    loads: Mapping[Source, DataFrame] | None = None,
+) -> None:
+    cached = {source: rows.persist() for source, rows in staged.items()}
+    try:
+        land(warehouse, cached, mode, loads, cluster=True)
+    finally:
+        for rows in cached.values():
+            rows.unpersist()
+
+
+def _ingest_new_loads(
+    warehouse: Warehouse, delivery: CsvDelivery, sources: Sequence[Source], feed: str | None = None
+) -> None:
+    register, listing = warehouse.table(INGESTED_FILES), _of_feed(delivery.listing(sources), feed)
+    new_files = inserts(listing, register.read_if_exists(), listing.columns)
+    if register.exists:
+        loads = {source.record_source: [] for source in sources if warehouse.table(source).exists}
+        for name, load in new_files.select("source_name", "load_ts").distinct().collect():
+            loads.get(name, []).append(load)
+        delivery = replace(delivery, loads=loads)
+        sources = [source for source in sources if loads.get(source.record_source) != []]
+    if sources:
+        ingest_delivery(warehouse, delivery, sources, replace_loads, feed)
+        register.append(new_files)
+
+
+def _of_feed(rows: DataFrame, feed: str | None) -> DataFrame:
+    return rows if feed is None else rows.withColumn(FEED, F.lit(feed))

@@ -1,60 +1,104 @@
 """Publishing dimensions and facts in a catalog database, for BI tools."""
 
+import hashlib
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from vaultloom.model import Dimension, Fact
-from vaultloom.operators.merge import CHANGE, DELETE, INSERT
 from vaultloom.plans.warehouse import Warehouse
 from vaultloom.session import run_each
-from vaultloom.sources.batches import BATCH, create_database
-from vaultloom.sources.table import Table
+from vaultloom.sources.table import PART, WRITE, Table
 
 COPY_PREFIX = "published_"
+# The database of the external tables through which views reach the stored files.
+STORAGE_DATABASE = "vaultloom"
 
 
 def publish_views(warehouse: Warehouse, database: str) -> None:
-    """Publish the star as views. They copy no rows and show every later load as soon as it is complete."""
+    """Publish the star as views. They copy no rows, and each later load turns them to its finished result."""
     def publish(table: Dimension | Fact) -> None:
-        name = f"`{database}`.`{table.name}`"
-        _drop_copy(warehouse.spark, name)
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_view_text(warehouse.table(table))}")
+        target = warehouse.table(table)
+        _drop_copy(warehouse.spark, f"`{database}`.`{table.name}`")
+        _create_view(warehouse, database, target)
+        target.mark({"views": sorted({database, *_view_databases(target)})})
 
-    _create_database(warehouse, database)
     run_each(warehouse.spark, publish, warehouse.model.of_kind(Dimension, Fact))
 
 
 def publish_tables(warehouse: Warehouse, database: str) -> None:
     """Publish the star as plain Parquet copies, which stay as they are until they are published again."""
-    _create_database(warehouse, database)
     names = [table.name for table in warehouse.model.of_kind(Dimension, Fact)]
     run_each(warehouse.spark, partial(_publish_copy, warehouse, database), names)
 
 
-def refresh_copies(warehouse: Warehouse) -> None:
-    """Publish every existing copy again, in the database it was published in."""
-    for copy in warehouse.stored_tables(COPY_PREFIX):
-        marks = copy.head.marks
-        _create_database(warehouse, marks["database"])
-        _publish_copy(warehouse, marks["database"], marks["table"])
+def refresh_views(warehouse: Warehouse, table: Table) -> None:
+    """Turn a table's views, if it has any, to its present folders."""
+    for database in _view_databases(table):
+        _create_view(warehouse, database, table)
+
+
+def retire_old_contents(warehouse: Warehouse) -> list[str]:
+    """Bring all views and copies up to date and purge every table. Returns the folders that earlier runs left."""
+    def refresh(table: Table) -> None:
+        refresh_views(warehouse, table)
+        if table.name.startswith(COPY_PREFIX):
+            _publish_copy(warehouse, table.contents.marks["database"], table.contents.marks["table"])
+
+    tables = warehouse.stored_tables()
+    run_each(warehouse.spark, refresh, tables)
+    return sorted(folder for left in run_each(warehouse.spark, Table.purge, tables) for folder in left)
+
+
+def _view_databases(table: Table) -> list[str]:
+    return table.contents.marks.get("views", [])
+
+
+def _create_view(warehouse: Warehouse, database: str, table: Table) -> None:
+    """The view selects the table's folders among the partitions of an external table, and is replaced in one step."""
+    spark, contents = warehouse.spark, table.contents
+    types = {**contents.columns, WRITE: "string", PART: "string"}
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+    files = f"{STORAGE_DATABASE}.`{table.name}_{hashlib.sha256(f'{table.path} {columns}'.encode()).hexdigest()[:16]}`"
+    for name in (database, STORAGE_DATABASE):
+        _create_database(warehouse, name)
+    spark.sql(f"""
+        CREATE TABLE IF NOT EXISTS {files} ({columns}) USING parquet
+        PARTITIONED BY ({", ".join(contents.layout.levels)}) LOCATION {_literal(table.path)}
+    """)
+    listed = {row[0] for row in spark.sql(f"SHOW PARTITIONS {files}").collect()}
+    if added := contents.folders.keys() - listed:
+        spark.sql(f"ALTER TABLE {files} ADD {' '.join(_partitions(added))}")
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW `{database}`.`{table.name}` AS
+        SELECT {", ".join(f"`{name}`" for name in contents.columns)} FROM {files}
+        WHERE {contents.layout.folder_of_row} IN ({", ".join(map(_literal, contents.folders)) or "NULL"})
+    """)
+    if dropped := listed - contents.folders.keys():
+        spark.sql(f"ALTER TABLE {files} DROP {', '.join(_partitions(dropped))}")
 
 
 def _publish_copy(warehouse: Warehouse, database: str, table: str) -> None:
     """Copy the table if it has changed, and only then point the catalog at the copy."""
     spark, original = warehouse.spark, warehouse.table(table)
     copy = warehouse.table(f"{COPY_PREFIX}{database}_{table}")
-    marks = {"database": database, "table": table, "snapshot": original.head.number}
-    if copy.head.marks != marks:
+    marks = {"database": database, "table": table, "change_no": original.contents.number}
+    if copy.contents.marks != marks:
         copy.overwrite(original.read(), marks)
     name = f"`{database}`.`{table}`"
+    _create_database(warehouse, database)
     _drop_copy(spark, name)
     spark.sql(f"DROP VIEW IF EXISTS {name}")
-    spark.catalog.createTable(name, copy.folders.path_of(copy.head.batches[0].name), "parquet", copy.read().schema)
+    if database in _view_databases(original):
+        original.mark({"views": sorted(set(_view_databases(original)) - {database})})
+    folder = next(iter(copy.contents.folders), "empty")
+    spark.catalog.createTable(name, f"{copy.path}/{folder}", "parquet", copy.read().schema)
 
 
-def _create_database(warehouse: Warehouse, database: str) -> None:
-    create_database(warehouse.spark, database, f"{warehouse.root}/_catalog/{database}")
+def _create_database(warehouse: Warehouse, name: str) -> None:
+    location = _literal(f"{warehouse.root}/_catalog/{name}")
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {location}")
 
 
 def _drop_copy(spark: SparkSession, name: str) -> None:
@@ -66,24 +110,10 @@ def _drop_copy(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE {name}")
 
 
-def _view_text(table: Table) -> str:
-    """`Table.read` in SQL. The newest snapshot is looked up in each query and prunes the batch folders."""
-    head = table.head
-    note = "from_json(value, 'number int, batches array<struct<name: string, n_updated: long, n_deleted: long>>')"
-    return f"""
-        WITH newest AS (
-            SELECT max_by(note.batches, note.number) AS batches
-            FROM (SELECT {note} AS note FROM text.`{table.path}/snapshots`)
-        ),
-        written AS (SELECT * FROM {table.folders.in_catalog(head.layout, [batch.name for batch in head.batches])}),
-        old AS (
-            SELECT * FROM written
-            WHERE {CHANGE} != '{DELETE}' AND array_contains((SELECT batches.name FROM newest), {BATCH})
-        ),
-        new AS (
-            SELECT * FROM written
-            WHERE {CHANGE} != '{INSERT}'
-              AND array_contains((SELECT filter(batches, b -> b.n_updated + b.n_deleted > 0).name FROM newest), {BATCH})
-        )
-        SELECT {", ".join(f"old.`{name}`" for name in head.columns)} FROM old LEFT ANTI JOIN new ON {head.hides}
-    """
+def _partitions(folders: Iterable[str]) -> list[str]:
+    levels = ([level.split("=") for level in folder.split("/")] for folder in sorted(folders))
+    return [f"PARTITION ({', '.join(f'{name} = {_literal(value)}' for name, value in each)})" for each in levels]
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

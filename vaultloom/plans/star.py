@@ -1,33 +1,59 @@
 """The star step: bring dimensions, facts and point-in-time tables up to date with the vault.
 
-Changes are checked while they are still a draft, so a table that would break its grain is never written.
+An update derives only the rows that name a changed key. A type 2 table keeps its closed rows in folders of their own,
+to which loads that come in order only add.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.model import Dimension, Fact, PointInTime
+from vaultloom.functions.instants import instant
+from vaultloom.model import Dimension, Fact, KeyedFact, PointInTime, Satellite
 from vaultloom.operators import star
 from vaultloom.operators.audits import require_none
-from vaultloom.operators.joins import naming_any, narrow_to_batch, pays_to_narrow, union_all
+from vaultloom.operators.joins import known_bytes, naming_any, narrow_to_batch, union_all
 from vaultloom.operators.merge import CHANGE, INSERT, UPDATE, differences
 from vaultloom.operators.point_in_time import point_in_time
 from vaultloom.operators.vault import VaultRows
-from vaultloom.plans.warehouse import InputChanges, Warehouse, earliest_load
-from vaultloom.session import run_all, run_each
-from vaultloom.sources.scratch import stashed
-from vaultloom.sources.table import Table
+from vaultloom.plans.publish import refresh_views
+from vaultloom.plans.warehouse import InputChanges, Warehouse, Watcher, complete_from, earliest_load
+from vaultloom.session import run_each
+from vaultloom.sources.scratch import stashed, stashed_and_counted
+from vaultloom.sources.table import Layout, Table
 
+# A type 2 table is divided by a hash of its key, into one part for so many bytes of its hub or link.
+PART_BYTES = 1 << 30
+MAX_PARTS = 256
 
-def load_star(warehouse: Warehouse) -> None:
-    """Update every star table whose vault tables have changed. Nothing but the stored vault is read."""
+
+@dataclass(frozen=True)
+class Scope:
+    """What an update has to look at: the rows that name one of the `keys`, or without any all, from `since` on.
+
+    Satellites have lost versions before `frozen_before` to retention, so stored history before it is left as it is.
+    """
+
+    keys: Sequence[DataFrame] = ()
+    since: datetime = datetime.min
+    frozen_before: datetime = datetime.min
+
+
+def load_star(warehouse: Warehouse, watch: Watcher | None = None) -> None:
+    """Update every star table whose vault tables have changed, and its views. Nothing but the stored vault is read.
+
+    `watch` is shown the change set of each type 2 table that already existed.
+    """
 
     def merge(table: Dimension | Fact, changes: InputChanges) -> None:
-        merge_star_table(warehouse.table(table), table, warehouse.read_inputs(table), changes)
+        scope = _scope(warehouse, table, changes)
+        merge_star_table(warehouse.table(table), table, warehouse.read_inputs(table), scope, watch)
+        refresh_views(warehouse, warehouse.table(table))
 
     def load(table: Dimension | Fact | PointInTime) -> None:
         if isinstance(table, PointInTime):
@@ -35,93 +61,117 @@ def load_star(warehouse: Warehouse) -> None:
         else:
             warehouse.catch_up(table, partial(merge, table))
 
-    run_each(warehouse.spark, load, warehouse.model.of_kind(Dimension, Fact, PointInTime))
+    tables, keyed = warehouse.model.of_kind(Dimension, Fact, PointInTime), warehouse.model.of_kind(KeyedFact)
+    run_each(warehouse.spark, load, [table for table in tables if table not in keyed])
+    run_each(warehouse.spark, load, keyed)
 
 
 def merge_star_table(
-    target: Table, table: Dimension | Fact, vault: VaultRows, changes: InputChanges | None = None
+    target: Table, table: Dimension | Fact, vault: VaultRows, scope: Scope = Scope(), watch: Watcher | None = None
 ) -> None:
-    """Create or update one table from its vault rows. Knowing their `changes` limits the work to what they touch."""
-    if target.exists:
-        _update(target, table, vault, changes or {})
-    else:
-        _merge_checked(target, table, star.star_rows(vault, table))
-
-
-def _load_point_in_time(warehouse: Warehouse, table: PointInTime) -> None:
-    """Build the table anew if its vault tables or its instants have changed."""
-    target, marks = warehouse.table(table), {"instants": ", ".join(map(str, sorted(table.instants)))}
+    """Create or update one table from its vault rows. A fact whose grain repeats fails before anything is written."""
+    if not target.exists:
+        _check_grain(vault, table)
+        return _create(target, table, vault)
+    with _touched_part(table, vault, target.read(), scope.keys) as (touched, stored):
+        _check_grain(touched, table)
+        if table.history:
+            _update_history(target, table, touched, stored, scope, watch)
+        else:
+            key = star.row_key(table)
+            target.merge(differences(star.star_rows(touched, table), stored, key), key)
 
-    def build(changes: InputChanges) -> None:
-        target.overwrite(point_in_time(warehouse.read_inputs(table), table), marks)
 
-    warehouse.catch_up(table, build)
-    if target.head.marks != marks:
-        build({})
+def _scope(warehouse: Warehouse, table: Dimension | Fact | PointInTime, changes: InputChanges) -> Scope:
+    by_entity: dict[tuple[str, ...], list[DataFrame]] = {}
+    for upstream, change in changes.items():
+        by_entity.setdefault(upstream.entity.key, []).append(change.rows.select(*upstream.entity.key))
+    cutoffs = [complete_from(warehouse.table(each)) for each in table.inputs if isinstance(each, Satellite)]
+    return Scope(list(map(union_all, by_entity.values())), earliest_load(changes), max(cutoffs, default=datetime.min))
+
+
+def _check_grain(vault: VaultRows, table: Dimension | Fact) -> None:
+    """A satellite has one open version per key, so a fact has two current rows only if its link repeats the grain."""
+    if isinstance(table, Fact):
+        repeats = star.repeated(vault[table.link], table.key)
+        require_none(repeats, f"{table.name} would have two current rows for one key")
+
+
+def _create(target: Table, table: Dimension | Fact, vault: VaultRows) -> None:
+    rows = star.star_rows(vault, table)
+    if not table.history:
+        return target.append(rows)
+    n_parts = min(MAX_PARTS, 1 + known_bytes(vault[table.inputs[0]]) // PART_BYTES)
+    part = f"string(pmod(xxhash64({', '.join(table.inputs[0].entity.key)}), {n_parts}))" if n_parts > 1 else None
+    target.layout = Layout(part, split_by=["current_ver"])
+    if part:
+        rows = rows.withColumn("_lot", F.expr(part)).hint("rebalance", "_lot").drop("_lot")
+    written = target.write(rows)
+    claims = target.rows_of(written).withColumn(CHANGE, F.lit(INSERT))
+    with _with_unique_keys(claims, None, table) as unique:
+        target.switch(written if unique is claims else target.write(unique.drop(CHANGE)))
+
+
+def _update_history(
+    target: Table, table: Dimension | Fact, vault: VaultRows, stored: DataFrame, scope: Scope, watch: Watcher | None
+) -> None:
+    is_newer = scope.since > target.contents.last_load
+    with ExitStack() as scratch:
+        periods = scratch.enter_context(stashed(star.periods_of(vault, table, scope.since)))
+        if is_newer:
+            changes = star.type2_additions(periods, stored, table, scope.since)
+        elif datetime.min < scope.frozen_before >= scope.since:
+            changes = star.type2_corrections_after(periods, stored, table, scope.since, scope.frozen_before)
+        else:
+            changes = star.type2_corrections(periods, stored, table, scope.since)
+        changes, n_revised = scratch.enter_context(stashed_and_counted(changes, F.col(CHANGE) != INSERT))
+        changes = scratch.enter_context(_with_unique_keys(changes, target.read(), table))
+        if watch:
+            watch(table, changes)
+        if n_revised:
+            target.revise(changes, star.row_key(table), within=F.col("current_ver") == 1 if is_newer else None)
+        else:
+            target.append(changes.drop(CHANGE))
 
 
-def _update(target: Table, table: Dimension | Fact, vault: VaultRows, changes: InputChanges) -> None:
-    since = earliest_load(changes)
-    with _touched_part(table, vault, target.read(), changes) as (touched, stored):
-        if not table.history:
-            _merge_checked(target, table, differences(star.current_facts(touched, table), stored, table.key))
-            return
-        with stashed(star.periods_of(touched, table, since)) as periods:
-            if since > target.head.last_load:
-                _merge_checked(target, table, star.type2_additions(periods, target.read(), table))
-            else:
-                _merge_checked(target, table, star.type2_corrections(periods, stored, table, since))
+@contextmanager
+def _with_unique_keys(changes: DataFrame, stored: DataFrame | None, table: Dimension | Fact) -> Iterator[DataFrame]:
+    """The same change set, or in the rare case that hashes coincide, one in which new rows got other surrogate keys."""
+    with ExitStack() as scratch:
+        while (contested := star.contested_keys(changes.where(F.col(CHANGE) == INSERT), stored)).count():
+            changes = scratch.enter_context(stashed(star.rekeyed(changes, table, contested)))
+        yield changes
 
 
 @contextmanager
 def _touched_part(
-    table: Dimension | Fact, vault: VaultRows, stored: DataFrame, changes: InputChanges
+    table: Dimension | Fact | PointInTime, vault: VaultRows, stored: DataFrame, keys: Sequence[DataFrame]
 ) -> Iterator[tuple[VaultRows, DataFrame]]:
-    """The vault rows and stored rows that name a changed key.
-
-    They are picked during the scan of a large table if the changed keys can be broadcast. Otherwise picking
-    them would cost more than it saves, and all rows are taken.
-    """
-    keys = _changed_keys(changes)
-    if not keys or not pays_to_narrow(stored.select(*table.key), keys):
+    """The vault rows and stored rows that name a changed key, with the whole history of every key that they name."""
+    if not keys:
         yield vault, stored
-    elif isinstance(table, Dimension):
-        yield {upstream: naming_any(rows, keys) for upstream, rows in vault.items()}, naming_any(stored, keys)
-    else:
+    elif isinstance(table, Fact):
         with stashed(naming_any(vault[table.link].select(*table.key, "load_ts"), keys)) as links:
-            satellites = {each: narrow_to_batch(vault[each], links, each.key) for each in table.columns}
-            yield {table.link: links, **satellites}, naming_any(stored, keys)
+            described = {each: narrow_to_batch(vault[each], links, each.key) for each in table.inputs[1:]}
+            yield {table.link: links, **described}, naming_any(stored, keys)
+    else:
+        yield {upstream: naming_any(rows, keys) for upstream, rows in vault.items()}, naming_any(stored, keys)
 
 
-def _changed_keys(changes: InputChanges) -> list[DataFrame]:
-    """The changed keys of each entity; nothing if any table cannot say which of its rows changed."""
-    if any(change.rows is None for change in changes.values()):
-        return []
-    by_entity: dict[tuple[str, ...], list[DataFrame]] = {}
-    for table, change in changes.items():
-        by_entity.setdefault(table.entity.key, []).append(change.rows.select(*table.entity.key))
-    return [union_all(parts) for parts in by_entity.values()]
-
-
-def _merge_checked(target: Table, table: Dimension | Fact, changes: DataFrame) -> None:
-    """Apply a change set unless it gives a key two current rows, and keep surrogate keys unique."""
-    with target.draft("MERGE") as draft, ExitStack() as scratch:
-        if not draft.add(changes, star.row_key(table)):
-            return
-
-        def check_grain() -> None:
-            current = draft.read().where("current_ver = 1") if table.history else draft.last_written()
-            if table.history and target.exists:
-                current = narrow_to_batch(current, draft.last_written(), table.key)
-            require_none(star.repeated(current, table.key), f"{table.name} would have two current rows for one key")
-
-        def contested(kind_of_change: str) -> DataFrame | None:
-            if not table.history:
-                return None
-            claims = draft.last_written().where(F.col(CHANGE) == kind_of_change)
-            keys = scratch.enter_context(stashed(star.contested_keys(claims, draft.written_before())))
-            return None if keys.isEmpty() else keys
-
-        _, keys = run_all(target.spark, check_grain, partial(contested, INSERT))
-        while keys is not None and draft.add(star.rekeyed(draft.read(), target.read_if_exists(), table, keys)):
-            keys = contested(UPDATE)
+def _load_point_in_time(warehouse: Warehouse, table: PointInTime) -> None:
+    """Build the table if its instants have changed. Loads after the last of them only append their new keys."""
+    target, marks = warehouse.table(table), {"instants": ", ".join(map(str, sorted(table.instants)))}
+    key = [*table.hub.key, "ref_ts"]
+
+    def update(changes: InputChanges) -> None:
+        vault, scope = warehouse.read_inputs(table), _scope(warehouse, table, changes)
+        if target.contents.marks.get("instants") != marks["instants"]:
+            return target.overwrite(point_in_time(vault, table), marks)
+        with _touched_part(table, vault, target.read(), scope.keys) as (touched, stored):
+            is_open = F.col("ref_ts") >= instant(max(scope.since, scope.frozen_before))
+            changed = differences(point_in_time(touched, table), stored, key)
+            target.merge(changed.where(is_open | (F.col(CHANGE) != UPDATE)), key)
+
+    warehouse.catch_up(table, update)
+    if target.contents.marks["instants"] != marks["instants"]:
+        update({})

@@ -1,8 +1,7 @@
-"""Reading tables as they stood earlier, by either of two clocks.
+"""Reading tables as they stood earlier.
 
-*Versions* follow the loads. Satellites and type 2 tables keep their history with load times, so going
-back is a filter, and it does not matter how many runs the loads were spread over. *Snapshots* follow
-the runs: every table has one for each write, until they expire.
+Versions follow the loads. Satellites and type 2 tables keep their history with load times, so going
+back is a filter, and it does not matter how many runs the loads were spread over.
 """
 
 from datetime import datetime
@@ -13,11 +12,9 @@ from pyspark.sql import functions as F
 from vaultloom.functions.instants import instant
 from vaultloom.model import Dimension, Fact, VersionLog
 from vaultloom.operators.joins import lookup, union_all
-from vaultloom.operators.merge import differences, net_changes
+from vaultloom.operators.merge import differences
 from vaultloom.operators.star import as_known_at
 from vaultloom.plans.warehouse import Warehouse
-from vaultloom.sources.batches import BATCH
-from vaultloom.sources.table import Table
 
 
 def log_versions(warehouse: Warehouse, log: VersionLog, rows: DataFrame, since: datetime = datetime.min) -> None:
@@ -65,31 +62,3 @@ def read_version(
 def read_as_of(warehouse: Warehouse, table: Dimension | Fact, timestamp: datetime) -> DataFrame:
     """A type 2 dimension or fact as a reader would have found it at that time."""
     return as_known_at(warehouse.read(table), timestamp)
-
-
-def snapshot_history(table: Table) -> DataFrame:
-    """A table's snapshots: what made each one and when (in UTC), and how many rows the table then had."""
-    schema = "number int, operation string, written_at string, batches array<struct<n_inserted: long, n_deleted: long>>"
-    return table.spark.read.json(f"{table.path}/snapshots", schema).selectExpr(
-        "number AS snapshot",
-        "CAST(written_at AS timestamp_ntz) AS written_at",
-        "operation",
-        "aggregate(batches, 0L, (n, batch) -> n + batch.n_inserted - batch.n_deleted) AS n_rows",
-    )
-
-
-def read_snapshot(table: Table, snapshot: int | None = None, written_by: datetime | None = None) -> DataFrame:
-    """Any table at a snapshot, or else at the last one written by a time in UTC, or else as it is now."""
-    if snapshot is None and written_by is not None:
-        snapshot = snapshot_history(table).where(F.col("written_at") <= instant(written_by)).count() - 1
-    return table.read(snapshot)
-
-
-def change_feed(table: Table, after: int) -> DataFrame:
-    """The rows that merges have inserted, updated and deleted after a snapshot, each with its kind of change."""
-    changes, head = table.changes_after(after), table.head
-    if changes is None:
-        return table.scan(head, head.batches).drop(BATCH).limit(0)
-    if changes.rows is None:
-        raise LookupError(f"rows of {table.name} were replaced or have expired since snapshot {after}")
-    return net_changes(changes.rows, head.key, BATCH) if head.key else changes.rows.drop(BATCH)

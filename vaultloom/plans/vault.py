@@ -1,45 +1,62 @@
 """The vault step: bring hubs, links and satellites up to date with the raw tables."""
 
 from collections.abc import Callable, Mapping
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vaultloom.model import Entity, Satellite, Source, VaultTable, VersionLog
-from vaultloom.operators.joins import lookup, pays_to_narrow
+from vaultloom.functions.instants import instant, is_among
+from vaultloom.model import Entity, MultiActiveSatellite, Satellite, Source, VaultTable, VersionLog
+from vaultloom.operators.joins import naming_any, union_all
+from vaultloom.operators.merge import CHANGE, INSERT
 from vaultloom.operators.staging import stage
-from vaultloom.operators.vault import corrections, new_rows, shared_hub_changes, vault_rows
-from vaultloom.plans.erasure import honour_erasures
+from vaultloom.operators.vault import corrections, new_rows, shared_hub_changes, unexpired, vault_rows
+from vaultloom.plans.ingest import admitted
 from vaultloom.plans.time_travel import log_versions
-from vaultloom.plans.warehouse import InputChanges, Warehouse, earliest_load, has_history_from
+from vaultloom.plans.warehouse import (
+    Changes,
+    InputChanges,
+    Warehouse,
+    Watcher,
+    complete_from,
+    earliest_load,
+    load_part,
+)
 from vaultloom.session import run_each
-from vaultloom.sources.batches import buckets_for_new_table
-from vaultloom.sources.table import Changes
+from vaultloom.sources.scratch import stashed_and_counted
 
 
 class LoadStopped(Exception):
     """The load was told to stop. The tables it finished are whole, and the next load does the rest."""
 
 
-def load_vault(warehouse: Warehouse, stop_before: Callable[[VaultTable], bool] = lambda table: False) -> None:
+def load_vault(
+    warehouse: Warehouse,
+    stop_before: Callable[[VaultTable], bool] = lambda table: False,
+    watch: Watcher | None = None,
+) -> None:
     """Take in what the raw tables gained since the last load.
 
-    Newer loads are merged insert-only. If rows came late, or a load was replaced or withdrawn, the
-    history is corrected from that load on. `stop_before` is asked before each table, and can end the
-    load early, for instance when a maintenance window closes.
+    Newer loads are merged insert-only. If rows came late, or a load was replaced or withdrawn, the history of the keys
+    concerned is corrected from that load on, and `watch` is shown the correction. `stop_before` is asked before each
+    table, and can end the load early, for instance when a maintenance window closes.
     """
     def load(table: VaultTable) -> None:
         if stop_before(table):
             raise LoadStopped(f"stopped before {table.name}")
-        warehouse.catch_up(table, partial(_update, warehouse, table))
+        warehouse.catch_up(table, partial(_update, warehouse, table, watch))
         for log in _version_logs(warehouse, table):
             warehouse.catch_up(log, partial(_update_log, warehouse, log))
 
     run_each(warehouse.spark, load, warehouse.model.of_kind(VaultTable))
 
 
-def merge_into_vault(warehouse: Warehouse, deliveries: Mapping[Source, DataFrame]) -> None:
-    """Mask extracts and merge them insert-only, without keeping raw tables.
+def merge_into_vault(
+    warehouse: Warehouse, deliveries: Mapping[Source, DataFrame], watch: Watcher | None = None
+) -> None:
+    """Mask extracts and merge them insert-only, without keeping raw tables. `watch` is shown what each merge adds.
 
     This is for sources whose loads come whole and in order; repeating a load is harmless. A late row
     that contradicts a satellite is an error: fitting it in takes the raw history, and so `load_vault`.
@@ -47,7 +64,7 @@ def merge_into_vault(warehouse: Warehouse, deliveries: Mapping[Source, DataFrame
     staged = _admitted(warehouse, deliveries)
 
     def load(table: VaultTable) -> None:
-        _insert(warehouse, table, staged[table.source])
+        _insert(warehouse, table, staged[table.source], watch)
         for log in _version_logs(warehouse, table):
             log_versions(warehouse, log, staged[table.source])
 
@@ -64,49 +81,76 @@ def merge_shared_hub(warehouse: Warehouse, name: str, entity: Entity, deliveries
 
 
 def _admitted(warehouse: Warehouse, deliveries: Mapping[Source, DataFrame]) -> dict[Source, DataFrame]:
-    return {source: honour_erasures(warehouse, source, stage(rows, source)) for source, rows in deliveries.items()}
+    return admitted(warehouse, {source: stage(rows, source) for source, rows in deliveries.items()})
 
 
-def _update(warehouse: Warehouse, table: VaultTable, changes: InputChanges) -> None:
-    change = changes.get(table.source)
-    if change and _needs_correction(warehouse, table, change):
-        _correct(warehouse, table, change)
-    elif change and change.rows is not None:
-        _insert(warehouse, table, change.rows)
+def _update(warehouse: Warehouse, table: VaultTable, watch: Watcher | None, changes: InputChanges) -> None:
+    target, change = warehouse.table(table), changes.get(table.source)
+    if change is None:
+        _insert(warehouse, table, warehouse.read(table.source), watch)
+    elif change.in_order and not change.withdrawn and change.since > target.contents.last_load:
+        target.append(new_rows(change.rows, target.read(), table).drop(CHANGE))
+    elif _needs_correction(warehouse, table, change):
+        _correct(warehouse, table, change, watch)
     else:
-        _insert(warehouse, table, warehouse.read(table.source))
+        _insert(warehouse, table, change.rows, watch)
 
 
 def _needs_correction(warehouse: Warehouse, table: VaultTable, change: Changes) -> bool:
-    """Stored rows are revised if raw rows were taken back or, for a satellite, came late.
+    """Late rows can only backdate the keys of a hub or link, but they can make and unmake a satellite's versions.
 
-    That is never done from a raw table that has forgotten rows, or the vault would forget them too.
+    A raw table that keeps no history is never used for corrections, or the vault would forget it too.
     """
-    is_late = not change.in_order or change.since <= warehouse.table(table).head.last_load
-    is_affected = change.rows is None or (is_late and isinstance(table, Satellite))
-    return is_affected and has_history_from(warehouse.table(table.source), change.since)
+    is_affected = bool(change.withdrawn) or isinstance(table, Satellite | MultiActiveSatellite)
+    return is_affected and complete_from(warehouse.table(table.source)) < datetime.max
 
 
-def _correct(warehouse: Warehouse, table: VaultTable, change: Changes) -> None:
-    raw, stored, key = warehouse.read(table.source), warehouse.read(table), table.entity.key
-    if change.rows is not None and pays_to_narrow(raw, [keys := change.rows.select(*key)]):
-        raw, stored = (lookup(rows, keys, key, "left_semi") for rows in (raw, stored))
-    with warehouse.table(table).draft("MERGE") as draft:
-        if draft.add(corrections(raw, stored, table, change.since), table.row_key):
-            # A key whose first load moves to a later one also changes the load that it leaves.
-            draft.touch(change.since)
+def _correct(warehouse: Warehouse, table: VaultTable, change: Changes, watch: Watcher | None) -> None:
+    """Derive again the keys that have a new row, or that owe a stored one to a withdrawn load, and no others."""
+    stored, key = warehouse.read(table), table.entity.key
+    since = max(change.since, complete_from(warehouse.table(table.source)))
+    orphaned = [stored.where(is_among("load_ts", change.withdrawn))] if change.withdrawn else []
+    keys = [union_all(rows.select(*key) for rows in (change.rows, *orphaned))]
+    raw, stored = naming_any(_raw_since(warehouse, table.source, since), keys), naming_any(stored, keys)
+    if since < (cutoff := complete_from(warehouse.table(table))):
+        raw = unexpired(raw, stored, key, cutoff)
+    _apply(warehouse, table, corrections(raw, stored, table, since), watch, since)
 
 
-def _insert(warehouse: Warehouse, table: VaultTable, rows: DataFrame) -> None:
+def _insert(warehouse: Warehouse, table: VaultTable, rows: DataFrame, watch: Watcher | None) -> None:
     target = warehouse.table(table)
     if target.exists:
-        target.merge(new_rows(rows, target.read(), table, target.head.last_load), table.row_key)
+        _apply(warehouse, table, new_rows(rows, target.read(), table, target.contents.last_load), watch)
     else:
-        target.merge(vault_rows(rows, table, buckets_for_new_table(warehouse.spark)), table.row_key)
+        target.append(vault_rows(rows, table))
+
+
+def _apply(
+    warehouse: Warehouse, table: VaultTable, changes: DataFrame, watch: Watcher | None, since: datetime = datetime.max
+) -> None:
+    """Append a change set that only inserts. Of any other, the keys are first logged for the tables downstream."""
+    target = warehouse.table(table)
+    changes = changes if CHANGE in changes.columns else changes.withColumn(CHANGE, F.lit(INSERT))
+    with stashed_and_counted(changes, F.col(CHANGE) != INSERT) as (changes, n_revised):
+        if watch:
+            watch(table, changes)
+        if not n_revised:
+            return target.append(changes.drop(CHANGE))
+        # A key whose first load moves to a later one also changes the load that it leaves.
+        first_load = F.least("load_ts", instant(since)).alias("load_ts")
+        change_no = F.lit(target.contents.number + 1).alias("change_no")
+        warehouse.corrections(table).append(changes.select(*table.entity.key, first_load, change_no))
+        target.revise(changes, table.row_key, is_new=False)
+
+
+def _raw_since(warehouse: Warehouse, source: Source, since: datetime) -> DataFrame:
+    raw = warehouse.table(source)
+    return raw.read(raw.contents.folders_of(lambda part: part >= load_part(since)))
 
 
 def _update_log(warehouse: Warehouse, log: VersionLog, changes: InputChanges) -> None:
-    log_versions(warehouse, log, warehouse.read(log.satellite.source), earliest_load(changes))
+    since = earliest_load(changes)
+    log_versions(warehouse, log, _raw_since(warehouse, log.satellite.source, since), since)
 
 
 def _version_logs(warehouse: Warehouse, table: VaultTable) -> list[VersionLog]:

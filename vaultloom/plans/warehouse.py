@@ -1,27 +1,60 @@
 """A model and the folder that its tables are stored in."""
 
+import json
 import logging
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vaultloom.model import Declared, Model, Source
-from vaultloom.sources.filesystem import Folder, Journal
+from vaultloom.model import Declared, Model, Source, VaultTable
+from vaultloom.operators.joins import union_all
+from vaultloom.session import Once
+from vaultloom.sources.filesystem import Folder
 from vaultloom.sources.scratch import scratch_folder
-from vaultloom.sources.table import Changes, Table
+from vaultloom.sources.table import Layout, Table
 
 log = logging.getLogger(__name__)
 
-type InputChanges = Mapping[Declared, Changes]
-
-# The mark by which a raw table says that it no longer has all rows of the loads before some time.
+# The mark by which a table says that it no longer has all rows of the loads before some time.
 COMPLETE_FROM = "complete_from"
+# The mark that lists the loads which a raw table has lost rows of, each with the number of that change.
+WITHDRAWN = "withdrawn"
+
+# Raw tables have a folder for each load. Vault tables have one for each quarter, since corrections are mostly recent.
+BY_LOAD = "translate(string(load_ts), ' :-', 'T')"
+BY_QUARTER = "concat(year(load_ts), 'Q', quarter(load_ts))"
+
+
+@dataclass(frozen=True)
+class Changes:
+    """What a raw or vault table has gained and lost since a table built from it was last updated.
+
+    No load before `since` was touched. `rows` are the new rows, and for a vault table also the keys of corrected ones.
+    `in_order` says that all of it is newer than anything that the table held before.
+    """
+
+    since: datetime
+    rows: DataFrame
+    withdrawn: tuple[datetime, ...]
+    in_order: bool
+
 
+type InputChanges = Mapping[Source | VaultTable, Changes]
+# Is shown each change set before it is applied to a stored table. The rows can be read only during the call.
+type Watcher = Callable[[Declared, DataFrame], None]
 
-def has_history_from(raw: Table, load: datetime) -> bool:
-    """Whether a raw table still has every row that was delivered for this load and the later ones."""
-    return raw.head.marks.get(COMPLETE_FROM, "") <= str(load)
+
+def load_part(load: datetime) -> str:
+    """The value of `BY_LOAD` for a load. These sort like the loads."""
+    return load.isoformat(timespec="microseconds").replace("-", "").replace(":", "").rstrip("0").rstrip(".")
+
+
+def complete_from(table: Table) -> datetime:
+    """The time from which on a table still has every row."""
+    return datetime.fromisoformat(table.contents.marks.get(COMPLETE_FROM, str(datetime.min)))
 
 
 def earliest_load(changes: InputChanges) -> datetime:
@@ -37,7 +70,9 @@ class Warehouse:
         self.model = model
         self._folder = Folder(spark, root)
         self.root = self._folder.path
+        self._notes = Folder(spark, f"{self.root}/_notes")
         self._tables: dict[str, Table] = {}
+        self._changes = Once()
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, *tables: Declared) -> "Warehouse":
@@ -48,16 +83,21 @@ class Warehouse:
         """The stored table for a declaration or a name; it need not exist yet."""
         name = table if isinstance(table, str) else table.name
         if name not in self._tables:
-            self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}"))
+            layout = _layout_of(self.model.tables.get(name, table))
+            self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}", layout))
         return self._tables[name]
 
     def quarantine(self, source: Source) -> Table:
         """The table of a source's rows that could not be loaded."""
         return self.table(f"quarantine_{source.entity.name}")
 
+    def corrections(self, table: Source | VaultTable) -> Table:
+        """The keys whose stored rows in a vault table were corrected, each with the load from which on."""
+        return self.table(f"corrections_{table.name}")
+
     def stored_tables(self, prefix: str = "") -> list[Table]:
         """The tables in the folder whose name begins with `prefix`, whether or not the model declares them."""
-        names = [name for name in self._folder.names() if name.startswith(prefix) and not name.startswith("_")]
+        names = [name for name in self._folder.matching(f"{prefix}*") if not name.startswith("_")]
         return [table for table in map(self.table, names) if table.exists]
 
     def read(self, table: Declared | str) -> DataFrame:
@@ -68,25 +108,51 @@ class Warehouse:
         """The rows of each table that this one is built from."""
         return {upstream: self.read(upstream) for upstream in table.inputs}
 
+    def note(self, name: str) -> dict:
+        """What was last saved under a name; at first nothing."""
+        return json.loads(self._notes.read_text(f"{name}.json")) if self._notes.has(f"{name}.json") else {}
+
+    def save_note(self, name: str, note: dict) -> None:
+        self._notes.replace_file(f"{name}.json", json.dumps(note).encode())
+
     def catch_up(self, table: Declared, update: Callable[[InputChanges], None]) -> None:
-        """Call `update` with what changed in the table's inputs since it was last updated, if anything did.
+        """Call `update` with what changed in the table's raw or vault inputs since its last update, if anything did.
 
         A table that does not exist yet gets an empty mapping. Progress is noted only afterwards, so an
         update that was cut short is called again and has to be safe to repeat.
         """
-        progress = Journal(Folder(self.spark, f"{self.root}/_progress/{table.name}"))
-        n_notes = len(progress)
-        seen = progress.read(n_notes - 1) if n_notes else {}
-        newest = {upstream.name: self.table(upstream).head.number for upstream in table.inputs}
+        inputs = {each: self.table(each).contents for each in table.inputs if isinstance(each, Source | VaultTable)}
+        reached = {upstream.name: [contents.number, contents.newest_load] for upstream, contents in inputs.items()}
+        seen = self.note(f"progress_{table.name}")
         if not self.table(table).exists:
             update({})
-        elif changes := self._changes(table, seen):
+        elif changes := {each: found for each in inputs if (found := self._changes_of(each, *seen.get(each.name, ())))}:
             update(changes)
         else:
             log.info("%s: inputs unchanged, skipped", table.name)
-        if newest != seen:
-            progress.write(n_notes, newest)
-
-    def _changes(self, table: Declared, seen: Mapping[str, int]) -> InputChanges:
-        found = {upstream: self.table(upstream).changes_after(seen.get(upstream.name, -1)) for upstream in table.inputs}
-        return {upstream: changes for upstream, changes in found.items() if changes}
+        if reached != seen:
+            self.save_note(f"progress_{table.name}", reached)
+
+    def _changes_of(
+        self, upstream: Source | VaultTable, seen: int = -1, seen_load: str = "0001-01-01"
+    ) -> Changes | None:
+        """What a table has gained and lost after its change number `seen`. All its readers share the answer."""
+        table, corrections = self.table(upstream), self.corrections(upstream)
+        contents = table.contents
+
+        def find() -> Changes | None:
+            rows = table.read([folder for folder, number in contents.folders.items() if number > seen])
+            if corrections.exists:
+                rows = union_all([rows, corrections.read().where(F.col("change_no") > seen).drop("change_no")])
+            lost = contents.marks.get(WITHDRAWN, {})
+            withdrawn = tuple(datetime.fromisoformat(load) for load, number in lost.items() if number > seen)
+            since = min(filter(None, (rows.agg(F.min("load_ts")).first()[0], *withdrawn)), default=None)
+            return since and Changes(since, rows, withdrawn, since > datetime.fromisoformat(seen_load))
+
+        return self._changes.get((upstream.name, seen, contents.number), find) if contents.number > seen else None
+
+
+def _layout_of(table: Declared | str) -> Layout:
+    if isinstance(table, Source):
+        return Layout(BY_LOAD, sort_by=table.key)
+    return Layout(BY_QUARTER) if isinstance(table, VaultTable) else Layout()

@@ -1,13 +1,14 @@
 """What the jobs share: reading extracts, whole or split into two runs, and storing tables made from them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultloom.functions.instants import instant
-from vaultloom.model import Dimension, Fact, Source, VaultTable, VersionLog
+from vaultloom.model import Declared, Dimension, Fact, Source, VaultTable, VersionLog
+from vaultloom.operators.merge import CHANGE, INSERT
 from vaultloom.operators.staging import stage
 from vaultloom.operators.vault import VaultRows, vault_rows
 from vaultloom.plans.star import merge_star_table
@@ -15,6 +16,7 @@ from vaultloom.plans.vault import merge_into_vault
 from vaultloom.plans.warehouse import Warehouse
 from vaultloom.session import run_each
 from vaultloom.sources.extracts import read_extracts
+from vaultloom.sources.scratch import stash
 
 type Deliveries = dict[Source, DataFrame]
 
@@ -57,6 +59,13 @@ def built_mart(spark: SparkSession, folder: str, table: Dimension | Fact) -> War
     return warehouse
 
 
+def change_set_of(warehouse: Warehouse, table: Declared, step: Callable[..., None], *arguments) -> DataFrame:
+    """Run a step on the warehouse and return the change set that it applied to one table, which may be empty."""
+    applied = {table: warehouse.read(table).withColumn(CHANGE, F.lit(INSERT)).limit(0)}
+    step(warehouse, *arguments, watch=lambda changed, changes: applied.update({changed: stash(changes)}))
+    return applied[table]
+
+
 def store(rows: DataFrame, name: str) -> DataFrame:
     """Write a table of its own and read it back."""
     table = Warehouse.in_scratch(rows.sparkSession).table(name)

@@ -50,6 +50,12 @@ def order_change_log(spark: SparkSession, folder: str) -> DataFrame:
     return business_vault.change_log(states, key, attributes)
 
 
+def order_bitemporal_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order version with when it held at the source, and from when to when the warehouse believed so."""
+    orders = read_extracts(spark, folder, shop.ORDERS)
+    return store(business_vault.bitemporal_history(orders, shop.ORDERS.key, shop.ORDERS.attributes), "order_history")
+
+
 def pit_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's masked attributes as known at each reference date; null before their first load."""
     table = replace(shop.PIT_CUSTOMER, instants=distinct_instants(read_reference_dates(spark, folder)))

@@ -7,35 +7,33 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultloom.functions.hashing import as_text
 from vaultloom.functions.instants import instant
 from vaultloom.functions.measures import total
 from vaultloom.model import Source
 from vaultloom.operators.joins import union_all
 from vaultloom.operators.staging import NULL_KEY, rejected, stage
-from vaultloom.plans.ingest import ingest, ingest_folder, ingest_lines, overwrite, upsert
+from vaultloom.plans.ingest import ingest, ingest_files, ingest_inferred, overwrite, upsert
 from vaultloom.plans.warehouse import Warehouse
 from vaultloom.queries.deliveries import deliveries_for, split_at
 from vaultloom.session import run_each
 from vaultloom.shop import AUDIT_DATE, CUSTOMERS, PRODUCTS, RETURNS, SOURCES
-from vaultloom.sources.csv_files import (
-    added_fields,
-    files_of,
-    infer_types,
-    lines_of_file_table,
-    parse_lines,
-    with_header,
-)
+from vaultloom.sources.csv_columns import infer_types
+from vaultloom.sources.csv_files import files_of, lines_of_file_table, parse_lines, with_header
 from vaultloom.sources.extracts import read_extracts, read_file_table
 
 AUDIT_COLUMNS = ("load_ts AS ingestion_time", "record_source")
 FIRST_UPSERT = datetime(2025, 9, 20)
 PREVIEW_ROWS = 5
+# All that an ingest without declarations is told: each source's key and masks, by their names in the files.
+KEY_HEADERS = {source.record_source: source.fields[0].header for source in SOURCES}
+HEADER_MASKS = {"customer": {"CustomerName": "redact", "Email": "hash"}}
 
 
 def ingest_step(spark: SparkSession, folder: str) -> DataFrame:
     """Land all CSV files as masked, clustered raw tables with quarantines, and account for each load's lines."""
     warehouse = Warehouse.in_scratch(spark, *SOURCES)
-    ingest_folder(warehouse, folder)
+    ingest_files(warehouse, folder)
 
     def stored_counts(source: Source) -> DataFrame:
         load = (F.col("record_source").alias("source_name"), "load_ts")
@@ -145,9 +143,7 @@ def csv_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     """The raw customer table after later files have added the loyalty columns; older rows read null in them."""
     warehouse = Warehouse.in_scratch(spark, CUSTOMERS)
     for delivery in split_at({CUSTOMERS: files_of(read_file_table(spark, folder), CUSTOMERS)}, AUDIT_DATE):
-        files = delivery[CUSTOMERS]
-        added = added_fields(with_header(files), CUSTOMERS)
-        ingest_lines(warehouse, CUSTOMERS, lines_of_file_table(files), added=added)
+        ingest_files(warehouse, delivery[CUSTOMERS])
     raw = warehouse.read(CUSTOMERS)
     loyalty = [
         name if name in raw.columns else F.lit(None).cast("string").alias(name)
@@ -156,6 +152,36 @@ def csv_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     return raw.select("file_id", "line_no", *CUSTOMERS.columns, *loyalty)
 
 
+def ingest_inferred_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the CSV sources knowing only their keys, and describe each column that the raw tables were given."""
+    warehouse = Warehouse.in_scratch(spark)
+
+    def described(source: Source) -> DataFrame:
+        raw = warehouse.read(source)
+        types = {field.header: raw.schema[field.name].dataType for field in source.fields}
+        cells = [
+            F.struct(
+                F.lit(field.header).alias("column_name"),
+                F.lit(types[field.header].simpleString()).alias("stored_type"),
+                as_text(field.name, types[field.header]).alias("value"),
+            )
+            for field in source.fields
+        ]
+        # A row of nulls, which is not counted, lets an empty table report its columns too.
+        rows = union_all([raw.withColumn("is_row", F.lit(True)), spark.sql("SELECT false AS is_row")])
+        columns = rows.select(F.lit(source.record_source).alias("source_name"), "is_row", F.inline(F.array(*cells)))
+        figures = columns.groupBy("source_name", "column_name", "stored_type").agg(
+            F.count_if("is_row").alias("n_rows"),
+            F.count("value").alias("n_values"),
+            F.count_distinct("value").alias("n_distinct"),
+        )
+        return figures.withColumn("n_quarantined", warehouse.quarantine(source).read().agg(F.count("*")).scalar())
+
+    sources = ingest_inferred(warehouse, folder, KEY_HEADERS, HEADER_MASKS)
+    named = with_header(read_file_table(spark, folder)).select("source_name", F.explode("header").alias("column_name"))
+    return union_all(map(described, sources)).join(named.distinct(), ["source_name", "column_name"], "left_semi")
+
+
 def raw_rows(warehouse: Warehouse, source: Source) -> DataFrame:
     """A raw table of typed extracts with its audit columns."""
     return warehouse.read(source).selectExpr("row_id", *source.columns, *AUDIT_COLUMNS)

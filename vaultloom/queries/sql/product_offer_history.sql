@@ -7,4 +7,5 @@ changed AS (
     GROUP BY product_id, load_ts
     QUALIFY members IS DISTINCT FROM lag(members) OVER (PARTITION BY product_id ORDER BY load_ts)
 )
-SELECT offers.*, n_active FROM offers JOIN changed USING (product_id, load_ts)
+SELECT offers.*, n_active, sha256(product_id) AS product_hk, 'productCatalog' AS record_source
+FROM offers JOIN changed USING (product_id, load_ts)

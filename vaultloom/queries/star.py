@@ -1,5 +1,7 @@
 """Building dimensions and facts."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,15 +9,24 @@ from vaultloom import shop
 from vaultloom.analytics.lifecycle import order_lifecycle
 from vaultloom.model import Dimension, Fact
 from vaultloom.operators.history import latest
-from vaultloom.operators.joins import union_all
+from vaultloom.operators.joins import lookup, union_all
 from vaultloom.operators.merge import CHANGE, INSERT
 from vaultloom.operators.point_in_time import as_of_join
 from vaultloom.operators.star import rejected_links, with_current_and_previous
 from vaultloom.plans.star import load_star
-from vaultloom.plans.time_travel import change_feed
 from vaultloom.plans.vault import merge_into_vault
 from vaultloom.plans.warehouse import Warehouse
-from vaultloom.queries.deliveries import DECEMBER, built_mart, deliveries_for, derived_vault, labelled, split_at, store
+from vaultloom.queries.deliveries import (
+    DECEMBER,
+    built_mart,
+    change_set_of,
+    deliveries_for,
+    derived_vault,
+    labelled,
+    split_at,
+    store,
+)
+from vaultloom.session import run_each
 from vaultloom.sources.extracts import read_extracts
 
 VALIDITY = ("current_ver", "expiry_date")
@@ -45,12 +56,10 @@ def dim_customer_merge(spark: SparkSession, folder: str) -> DataFrame:
     earlier, later = split_at(deliveries_for(warehouse, folder), DECEMBER)
     merge_into_vault(warehouse, earlier)
     load_star(warehouse)
-    dimension = warehouse.table(shop.DIM_CUSTOMER)
-    before = dimension.head.number
     merge_into_vault(warehouse, later)
-    load_star(warehouse)
+    changes = change_set_of(warehouse, shop.DIM_CUSTOMER, load_star)
     kind = F.when(F.col(CHANGE) == INSERT, "inserted").otherwise("closed").alias("change_kind")
-    return change_feed(dimension, before).select("customer_id", "active_since", kind, "email", "join_date", *VALIDITY)
+    return changes.select("customer_id", "active_since", kind, "email", "join_date", *VALIDITY)
 
 
 def fact_orders_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,6 +84,32 @@ def fact_returns_scd2(spark: SparkSession, folder: str) -> DataFrame:
     return _fact_history(spark, folder, shop.FACT_RETURNS, RETURN_GRAIN)
 
 
+def fact_record_hashes(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored hash of each current order and return fact, by which a consumer can tell the rows that changed."""
+    grains = {shop.FACT_ORDERS: ORDER_GRAIN, shop.FACT_RETURNS: RETURN_GRAIN}
+
+    def hashed(fact: Fact) -> DataFrame:
+        current = replace(fact, history=False, record_hash=(*grains[fact], *fact.attributes, "link_load_ts"))
+        return labelled(_stored(spark, folder, current), fact_name=fact.name)
+
+    return union_all(run_each(spark, hashed, grains)).select("fact_name", *RETURN_GRAIN, "link_load_ts", "record_hk")
+
+
+def fact_orders_keyed(spark: SparkSession, folder: str) -> DataFrame:
+    """Order facts with the surrogate keys of their customer and product versions, and what those keys lead to."""
+    fact = shop.KEYED_ORDER_FACTS
+    warehouse = Warehouse.in_scratch(spark, fact)
+    for delivery in split_at(deliveries_for(warehouse, folder), DECEMBER):
+        merge_into_vault(warehouse, delivery)
+        load_star(warehouse)
+    facts, (customers, products) = warehouse.read(fact), map(warehouse.read, fact.dimensions)
+    customers = customers.selectExpr("surrogate_key AS customer_key", "active_since AS customer_since")
+    products = products.selectExpr("surrogate_key AS product_key", "active_since AS product_since", "price")
+    described = lookup(lookup(facts, customers, ["customer_key"]), products, ["product_key"], profile=facts)
+    pointers = ("customer_key", "product_key", "customer_since", "product_since")
+    return described.select(*ORDER_GRAIN, "link_load_ts", *fact.attributes, *pointers, "price")
+
+
 def fact_order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """One row per order with when it was placed, amended, cancelled, returned and refunded."""
     vault = derived_vault(spark, folder, (shop.SAT_ORDER, shop.SAT_RETURN))

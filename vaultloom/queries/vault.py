@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from vaultloom import shop, wholesale
 from vaultloom.functions.instants import instant, utc_now
 from vaultloom.model import Hub, Link, Model, Satellite, Source
-from vaultloom.operators.business_vault import multi_active_versions, spelling_variants
+from vaultloom.operators.business_vault import spelling_variants
 from vaultloom.operators.joins import flag_known, union_all
 from vaultloom.operators.merge import CHANGE, DELETE, INSERT
 from vaultloom.operators.vault import load_counts
 from vaultloom.plans.ingest import append, ingest
-from vaultloom.plans.time_travel import change_feed
 from vaultloom.plans.vault import LoadStopped, load_vault, merge_into_vault, merge_shared_hub
 from vaultloom.plans.warehouse import Warehouse
 from vaultloom.queries.deliveries import (
     DECEMBER,
+    change_set_of,
     deliveries_for,
     derived_vault,
     labelled,
@@ -62,10 +62,7 @@ def hub_order_merge(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark, shop.HUB_ORDER)
     earlier, later = split_at(deliveries_for(warehouse, folder), DECEMBER)
     merge_into_vault(warehouse, earlier)
-    hub = warehouse.table(shop.HUB_ORDER)
-    before = hub.head.number
-    merge_into_vault(warehouse, later)
-    return change_feed(hub, before).select("order_id", "order_hk", "load_ts")
+    return change_set_of(warehouse, shop.HUB_ORDER, merge_into_vault, later).select("order_id", "order_hk", "load_ts")
 
 
 def hub_customer_multi_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +86,7 @@ def link_return_load(spark: SparkSession, folder: str) -> DataFrame:
 def key_spelling_link(spark: SparkSession, folder: str) -> DataFrame:
     """A same-as link for hub keys that differ only in case or spaces, so that marts can count them as one."""
     vault = derived_vault(spark, folder, shop.HUBS)
-    variants = union_all(labelled(spelling_variants(vault[hub], *hub.key), hub_name=hub.name) for hub in shop.HUBS)
+    variants = union_all(labelled(spelling_variants(vault, hub), hub_name=hub.name) for hub in shop.HUBS)
     return store(variants, "link_key_same_as")
 
 
@@ -115,8 +112,10 @@ def sat_return_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def sat_product_multi_active(spark: SparkSession, folder: str) -> DataFrame:
     """A multi-active satellite that keeps every offer of a product that a catalogue lists more than once."""
-    catalogues = read_extracts(spark, folder, shop.PRODUCTS)
-    return store(multi_active_versions(catalogues, shop.PRODUCTS.key, shop.PRODUCTS.attributes), "sat_product_offers")
+    warehouse = Warehouse.in_scratch(spark, shop.SAT_PRODUCT_OFFERS)
+    for delivery in split_at(deliveries_for(warehouse, folder), DECEMBER):
+        merge_into_vault(warehouse, delivery)
+    return warehouse.read(shop.SAT_PRODUCT_OFFERS)
 
 
 def sat_add_attribute(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,12 +136,9 @@ def sat_late_rows_repair(spark: SparkSession, folder: str) -> DataFrame:
     late, _ = split_at(pending, REPAIR_DAY)
     ingest(warehouse, arrived)
     load_vault(warehouse)
-    satellite = warehouse.table(shop.SAT_ORDER)
-    before = satellite.head.number
     ingest(warehouse, late, append)
-    load_vault(warehouse)
+    changes = change_set_of(warehouse, shop.SAT_ORDER, load_vault)
     kind = F.when(F.col(CHANGE) == INSERT, "added").when(F.col(CHANGE) == DELETE, "removed").otherwise("replaced")
-    changes = change_feed(satellite, before)
     return changes.select("order_id", "load_ts", kind.alias("change_kind"), *shop.ORDERS.attributes)
 
 

@@ -1,6 +1,7 @@
 """Creating a Spark session, and running independent jobs in it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -15,12 +16,33 @@ DEFAULT_SETTINGS = {
     # Extracts compress to a few bytes a row, so even a small file or shuffle block is worth a task of its own.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A year of weekly loads is listed faster than a job can be started to list it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A run builds hundreds of plans, many of them alike from one load to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+class Once:
+    """Remembers the latest results by key. Threads that ask for the same one at the same time wait for the first."""
+
+    def __init__(self, capacity: int = 256) -> None:
+        self._capacity = capacity
+        self._entries: dict[Hashable, tuple[threading.Lock, list]] = {}
+        self._lock = threading.Lock()
+
+    def get[R](self, key: Hashable, compute: Callable[[], R]) -> R:
+        with self._lock:
+            lock, result = self._entries.setdefault(key, (threading.Lock(), []))
+            if len(self._entries) > self._capacity:
+                del self._entries[next(iter(self._entries))]
+        with lock:
+            if not result:
+                result.append(compute())
+        return result[0]
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("vaultloom").config(map={**DEFAULT_SETTINGS, **(settings or {})})

@@ -1,5 +1,6 @@
 """The online shop's warehouse: four sources, a vault of nine tables and a star of four."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from vaultloom.model import (
@@ -8,8 +9,10 @@ from vaultloom.model import (
     Fact,
     Field,
     Hub,
+    KeyedFact,
     Link,
     Model,
+    MultiActiveSatellite,
     PointInTime,
     Satellite,
     Source,
@@ -119,3 +122,14 @@ SHOP = Model(*VAULT, CUSTOMER_VERSIONS, PRODUCT_VERSIONS, *STAR, PIT_CUSTOMER)
 # The same facts without history, for marts that only need today's values.
 CURRENT_ORDER_FACTS = Fact("fact_orders_current", LINK_ORDER, FACT_ORDERS.columns, history=False)
 CURRENT_RETURN_FACTS = Fact("fact_returns_current", LINK_RETURN, FACT_RETURNS.columns, history=False)
+
+# Order facts that point at their dimensions instead of repeating them, for a star of its own.
+KEYED_ORDER_FACTS = KeyedFact(
+    "fact_orders_keyed",
+    LINK_ORDER,
+    {SAT_ORDER: ("order_date", "quantity")},
+    dimensions=tuple(replace(dimension, unknown_member=True) for dimension in (DIM_CUSTOMER, DIM_PRODUCT)),
+)
+
+# Every offer of a product that a catalogue lists more than once.
+SAT_PRODUCT_OFFERS = MultiActiveSatellite("sat_product_offers", PRODUCTS)

@@ -5,28 +5,28 @@ lines (`file_id`, `load_ts`, `header`, `line_no`, `line`) and then parsed, so th
 and never affects the next. Exports with one fixed header go through Spark's own reader.
 """
 
-import re
-import zlib
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultloom.functions.csv_fields import SPELLINGS, field_text, split_fields, typed
-from vaultloom.functions.instants import instant
+from vaultloom.functions.csv_fields import field_text, split_fields, typed
+from vaultloom.functions.instants import instant, is_among
 from vaultloom.model import Field, Source
-from vaultloom.operators.history import POSITION_COLUMNS
+from vaultloom.operators.joins import union_all
 from vaultloom.sources.extracts import FILE_TABLE, extract_schema, read_file_table
 from vaultloom.sources.filesystem import Folder
 
 # A long file is parsed by many tasks, in runs of this many lines.
 LINES_PER_RUN = 2000
-MAX_ADDED_COLUMNS = 1000
+MAX_COLUMNS = 4000
 
 _BYTE_ORDER_MARK = "\ufeff"
 _UNSTEADY_SPLITS = "two scans split a file differently; set spark.sql.files.minPartitionNum and run again"
-_RESERVED = (*POSITION_COLUMNS, "load_ts", "record_source", "problem", "column_name")
 
 # RFC 4180 with nothing trimmed, as options of Spark's CSV reader and writer.
 _EXPORT_FORMAT = {
@@ -39,30 +39,64 @@ _EXPORT_FORMAT = {
 }
 
 
+@dataclass(frozen=True)
 class CsvDelivery:
-    """The CSV files of a folder: the rows of its table of files if it has one, or else the files in and below it."""
+    """CSV files: the rows of a table of files, those of a folder's such table, or else the files in and below a folder.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._folder = spark, folder
-        self._table = read_file_table(spark, folder) if Folder(spark, folder).has(f"{FILE_TABLE}.parquet") else None
+    For the sources that `loads` names, the delivery has only the files of the loads given there.
+    """
+
+    spark: SparkSession
+    origin: str | DataFrame
+    loads: Mapping[str, Collection[datetime]] = field(default_factory=dict)
 
     def listing(self, sources: Sequence[Source]) -> DataFrame:
         """Each file's `source_name`, `load_ts` and a text that tells this `file` from any other. None is opened."""
         if self._table is not None:
-            return files_of(self._table, *sources).selectExpr("source_name", "load_ts", "string(file_id) AS file")
+            return self._chosen(self._table, sources).selectExpr("source_name", "load_ts", "string(file_id) AS file")
         names = ",".join(source.record_source for source in sources)
-        reader = self._spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"{{{names}}}.csv")
-        return reader.load(self._folder, "binaryFile").select(
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"{{{names}}}.csv")
+        files = reader.load(self.origin, "binaryFile").select(
             F.regexp_extract("path", r"([^/]*)\.csv\z", 1).alias("source_name"),
             _load_of_file().alias("load_ts"),
             F.concat_ws(" ", "path", "length", F.unix_micros("modificationTime")).alias("file"),
         )
+        return self._chosen(files, sources)
+
+    def headers(self, sources: Sequence[Source]) -> dict[Source, set[str]]:
+        """The column names in each source's files, whether or not they have data lines."""
+        if self._table is not None:
+            files = with_header(self._chosen(self._table, sources))
+        else:
+            files = union_all(_headers_in_folder(self.spark, self.origin, each, self._since(each)) for each in sources)
+        names = files.select("source_name", F.explode("header")).distinct().orderBy("source_name").take(MAX_COLUMNS + 1)
+        if len(names) > MAX_COLUMNS:
+            raise ValueError(f"the files have more than {MAX_COLUMNS} column names")
+        return {source: {name for owner, name in names if owner == source.record_source} for source in sources}
+
+    def lines(self, source: Source) -> DataFrame:
+        """The data lines of a source."""
+        if self._table is not None:
+            return lines_of_file_table(self._chosen(self._table, [source]))
+        return lines_of_folder(self.spark, self.origin, source, self._since(source)).where(self._has_load(source))
+
+    @cached_property
+    def _table(self) -> DataFrame | None:
+        if not isinstance(self.origin, str):
+            return self.origin
+        has_table = Folder(self.spark, self.origin).has(f"{FILE_TABLE}.parquet")
+        return read_file_table(self.spark, self.origin) if has_table else None
 
-    def lines(self, source: Source, since: datetime = datetime.min) -> DataFrame:
-        """The data lines of a source's loads from `since` on."""
-        if self._table is None:
-            return lines_of_folder(self._spark, self._folder, source, since)
-        return lines_of_file_table(files_of(self._table, source).where(F.col("load_ts") >= instant(since)))
+    def _since(self, source: Source) -> datetime:
+        return min(self.loads.get(source.record_source, ()), default=datetime.min)
+
+    def _has_load(self, source: Source) -> Column:
+        name = source.record_source
+        return is_among("load_ts", self.loads[name]) if name in self.loads else F.lit(True)
+
+    def _chosen(self, files: DataFrame, sources: Sequence[Source]) -> DataFrame:
+        tests = [(F.col("source_name") == source.record_source) & self._has_load(source) for source in sources]
+        return files.where(reduce(or_, tests))
 
 
 def files_of(files: DataFrame, *sources: Source) -> DataFrame:
@@ -92,15 +126,7 @@ def lines_of_folder(spark: SparkSession, folder: str, source: Source, since: dat
     modified; files of loads before `since` are not opened. `file_id` numbers the files of a load in the
     order of their modification.
     """
-    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"{source.record_source}.csv")
-    recent = reader.text(folder).where(_load_of_file() >= instant(since))
-    text = recent.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.struct("_metadata.file_block_start", "_metadata.file_block_length").alias("split"),
-        F.col("_metadata.file_modification_time").alias("modified"),
-        F.monotonically_increasing_id().alias("position"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
+    text = _text_in_folder(spark, folder, source, since)
     in_file = Window.partitionBy("path").orderBy("split")
     splits = (
         text.groupBy("path", "split", "modified")
@@ -155,45 +181,6 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return parsed.select("file_id", "line_no", "load_ts", record)
 
 
-def added_fields(headers: DataFrame, source: Source) -> tuple[Field, ...]:
-    """A text field for each name in the `header` column that the source does not declare.
-
-    Another spelling of a declared name, such as `E-Mail`, is not taken in: it would bypass that column's mask.
-    """
-    names = headers.select(F.explode("header").alias("name")).distinct().take(MAX_ADDED_COLUMNS + 1)
-    if len(names) > MAX_ADDED_COLUMNS:
-        raise ValueError(f"the files of {source.record_source} have more than {MAX_ADDED_COLUMNS} column names")
-    taken = {"", *map(_letters, (*source.columns, *(field.header for field in source.fields), *_RESERVED))}
-    undeclared = sorted(row["name"] for row in names if _letters(row["name"]) not in taken)
-    return tuple(Field(_column_name(header), "string", header) for header in undeclared)
-
-
-def infer_types(files: DataFrame) -> DataFrame:
-    """For each column of each file, its number of values and the narrowest type that all of them fit."""
-    values = (
-        lines_of_file_table(files)
-        .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
-        .where(F.array_size("fields") == F.array_size("header"))
-        .select("file_id", F.posexplode("fields").alias("index", "field"))
-        .withColumn("value", field_text(F.col("field")))
-        .where("value IS NOT NULL")
-    )
-    fits = values.groupBy("file_id", "index").agg(
-        F.count("*").alias("n_values"),
-        *[F.bool_and(typed(F.col("value"), name).isNotNull()).alias(f"fits_{name}") for name in SPELLINGS],
-    )
-    columns = with_header(files).select("file_id", "source_name", F.posexplode("header").alias("index", "column_name"))
-    narrowest = F.coalesce(*[F.when(F.col(f"fits_{name}"), name) for name in SPELLINGS], F.lit("string"))
-    return columns.join(fits, ["file_id", "index"], "left").select(
-        "file_id",
-        "source_name",
-        (F.col("index") + 1).alias("column_no"),
-        "column_name",
-        F.coalesce("n_values", F.lit(0)).alias("n_values"),
-        narrowest.alias("inferred_type"),
-    )
-
-
 def write_export(rows: DataFrame, folder: str) -> None:
     """Write CSV files to a new folder, in a form that `read_export` reads back unchanged."""
     rows.write.options(**_EXPORT_FORMAT, quoteAll=True).csv(folder)
@@ -212,6 +199,24 @@ def read_export(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     return reader.options(**_EXPORT_FORMAT, **options).csv(folder).withColumns(columns).drop("_malformed")
 
 
+def _text_in_folder(spark: SparkSession, folder: str, source: Source, since: datetime) -> DataFrame:
+    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"{source.record_source}.csv")
+    recent = reader.text(folder).where(_load_of_file() >= instant(since))
+    return recent.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.struct("_metadata.file_block_start", "_metadata.file_block_length").alias("split"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.monotonically_increasing_id().alias("position"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+
+
+def _headers_in_folder(spark: SparkSession, folder: str, source: Source, since: datetime) -> DataFrame:
+    beginnings = _text_in_folder(spark, folder, source, since).where("split.file_block_start = 0")
+    headers = beginnings.groupBy("path").agg(F.split(F.min_by("line", "position"), ",").alias("header"))
+    return headers.withColumn("source_name", F.lit(source.record_source))
+
+
 def _load_of_file(path: str = "_metadata.file_path", modified: str = "_metadata.file_modification_time") -> Column:
     folder_date = typed(F.regexp_extract(path, r"([^/]*)/[^/]*\z", 1), "date").cast("timestamp_ntz")
     in_utc = F.expr(f"timestampadd(MICROSECOND, unix_micros({modified}), TIMESTAMP_NTZ '1970-01-01')")
@@ -220,18 +225,3 @@ def _load_of_file(path: str = "_metadata.file_path", modified: str = "_metadata.
 
 def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where("line_no > 1 AND line != ''").select("file_id", "load_ts", "header", "line_no", "line")
-
-
-def _column_name(header: str) -> str:
-    """`LoyaltyTier` as `loyalty_tier`. Other spellings are other columns, told apart by a checksum of the header."""
-    name = _snake_case(header)
-    is_usual = header == "".join(word.capitalize() for word in name.split("_"))
-    return name if is_usual else f"{name}_{zlib.crc32(header.encode()):08x}"
-
-
-def _snake_case(header: str) -> str:
-    return "_".join(re.findall(r"[^\W_]+", re.sub(r"(?<=[a-z0-9])(?=[A-Z])", " ", header))).lower()
-
-
-def _letters(name: str) -> str:
-    return _snake_case(name).replace("_", "")

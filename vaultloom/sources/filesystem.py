@@ -1,8 +1,8 @@
-"""Folders and small JSON notes on whatever file system the cluster reads its tables from."""
+"""Folders and small files on whatever file system the cluster reads its tables from."""
 
 from __future__ import annotations
 
-import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,6 +12,7 @@ class Folder:
     """A folder reached through Hadoop's file system API; it need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -19,9 +20,13 @@ class Folder:
         self.path: str = self._path.toString()
 
     def names(self) -> list[str]:
-        if not self._fs.exists(self._path):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return self.matching("*")
+
+    def matching(self, pattern: str) -> list[str]:
+        """The relative paths that fit a glob pattern."""
+        literal = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", self.path)
+        found = self._fs.globStatus(self._new_path(f"{literal}/{pattern}")) or ()
+        return sorted(status.getPath().toString().removeprefix(f"{self.path}/") for status in found)
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
@@ -33,19 +38,21 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        self.create_file(name, text.encode())
-
-    def create_file(self, name: str, content: bytes) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
-        hidden = self._child(f".{uuid.uuid4().hex}.tmp")
-        stream = self._fs.create(hidden, False)
+    def replace_file(self, name: str, content: bytes) -> None:
+        """Write a file under another name and rename it, so that readers find the old content or all of the new."""
+        # On a local disk Hadoop keeps a checksum in a second file, which could not be replaced in the same step.
+        fs = self._fs.getRawFileSystem() if self.path.startswith("file:") else self._fs
+        hidden, target = self._child(f".{uuid.uuid4().hex}.tmp"), self._child(name)
+        stream = fs.create(hidden, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(hidden, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+        if self.path.startswith("file:"):
+            if not fs.rename(hidden, target):
+                raise OSError(f"{self.path}/{name} could not be replaced")
+        else:
+            self._rename_over(hidden, target)
 
     def new_subfolder(self, prefix: str) -> OwnFolder:
         """Reserve a subfolder under a name that nothing else has."""
@@ -54,6 +61,13 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(self._path, name)
 
+    def _rename_over(self, source, target) -> None:
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(target.toUri(), self._spark._jsc.hadoopConfiguration())
+        context.rename(source, target, options)
+
 
 class OwnFolder:
     """A folder that this run made. It is the only kind of path that the library can remove."""
@@ -62,34 +76,10 @@ class OwnFolder:
         self._fs, self._path = fs, path
         self.path: str = path.toString()
 
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
+    def remove(self, subfolder: str = "") -> None:
+        """Remove the folder, or one below it."""
+        self._fs.delete(self._path.suffix(f"/{subfolder}") if subfolder else self._path, True)
 
     def remove_at_exit(self) -> None:
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
-
-
-class Journal:
-    """JSON notes numbered from 0 that are only ever added, by one writer at a time."""
-
-    def __init__(self, folder: Folder) -> None:
-        self.folder = folder
-        self._length = sum(name.endswith(".json") for name in folder.names())
-
-    def __len__(self) -> int:
-        length = self._length
-        while self.folder.has(self._name(length)):
-            length += 1
-        self._length = length
-        return length
-
-    def read(self, number: int) -> dict:
-        return json.loads(self.folder.read_text(self._name(number)))
-
-    def write(self, number: int, note: dict) -> None:
-        self.folder.create_text(self._name(number), json.dumps(note))
-
-    @staticmethod
-    def _name(number: int) -> str:
-        return f"{number:08d}.json"

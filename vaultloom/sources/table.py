@@ -1,337 +1,265 @@
-"""A stored table: folders of Parquet files, and a note that says which of them count.
+"""A stored table: folders of plain Parquet, and one pointer that says which of them are in use.
 
-    <table>/data/_batch=<name>/   the rows of one write, never changed afterwards
-    <table>/snapshots/<n>.json    the batches that make up the table after its n-th change
+    <table>/_write=<id>/_part=<value>/   rows that are never changed afterwards
+    <table>/current.json                 the folders that make up the table
 
-Plain Parquet cannot be changed in place, so every job writes a new batch and then adds a snapshot.
-Readers only follow snapshots and so never see half of a write. Updates and deletes are rows of a later
-batch that hide earlier rows with the same key, which keeps a merge as small as the change it makes.
-A table has one writer at a time.
+A job writes new folders and then replaces the pointer, so readers never see half of a write and a failed job leaves
+the table whole. The replaced folders stay readable until they are purged. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
-from itertools import pairwise
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vaultloom.functions.instants import utc_now
-from vaultloom.operators.merge import CHANGE, DELETE, INSERT, UPDATE
-from vaultloom.sources.batches import BATCH, BatchFolders, Layout, buckets_for_new_table
-from vaultloom.sources.filesystem import Folder, Journal
+from vaultloom.operators.joins import naming_any, naming_none, union_all
+from vaultloom.operators.merge import CHANGE, DELETE, INSERT
+from vaultloom.sources.filesystem import Folder, OwnFolder
+from vaultloom.sources.scratch import stashed_and_counted
 
 log = logging.getLogger(__name__)
 
-type Marks = Mapping[str, int | str]
+type Marks = Mapping[str, Any]
 type Transform = Callable[[DataFrame], DataFrame]
 
+POINTER = "current.json"
+WRITE, PART = "_write", "_part"
+# The part of a write that is not divided. It sorts after every load and quarter.
+WHOLE = "all"
 # The columns that say which load a row belongs to: the second in type 2 tables, the first in all others.
 LOAD_COLUMNS = ("load_ts", "active_since")
-BEGINNING = str(datetime.min)
-# A table is rewritten without its hidden rows once they exceed this share of the visible ones.
-MAX_HIDDEN_SHARE = 0.5
+# Hex hashes make up most of a vault. The fastest level of zstd halves them; snappy does not shrink them at all.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 @dataclass(frozen=True)
-class Batch:
-    """One write: its row counts, and the range of loads that its rows belong to."""
+class Layout:
+    """How a write is divided into folders: by the SQL expression `part`, and then by the columns `split_by`."""
 
-    name: str
-    n_inserted: int
-    n_updated: int
-    n_deleted: int
-    first_load: str
-    last_load: str
+    part: str | None = None
+    split_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
     @property
-    def n_hiding(self) -> int:
-        return self.n_updated + self.n_deleted
+    def levels(self) -> list[str]:
+        return [WRITE, PART, *self.split_by]
+
+    @property
+    def folder_of_row(self) -> str:
+        """In SQL, the folder that a row was read from."""
+        return " || '/' || ".join(f"'{level}=' || string({level})" for level in self.levels)
 
 
-@dataclass
-class Snapshot:
-    """A table after one change.
+@dataclass(frozen=True)
+class Contents:
+    """What a pointer says.
 
-    `changed_since` is the earliest load that the change touched, or None if tables built from this
-    one have nothing to catch up with. Snapshots before `oldest` have expired. `marks` are notes of the
-    writer, such as the last micro-batch it applied, that take effect together with the rows.
+    `number` counts the table's changes, and each folder has that of the change which brought its newest rows. `marks`
+    are notes of the writer, such as the last micro-batch it applied, that take effect together with the rows.
     """
 
-    number: int = -1
-    operation: str = ""
-    written_at: str = ""
-    columns: dict[str, str] = field(default_factory=dict)
-    key: list[str] = field(default_factory=list)
-    n_buckets: int = 0
-    batches: list[Batch] = field(default_factory=list)
-    changed_since: str | None = None
-    oldest: int = 0
+    layout: Layout = Layout()
+    columns: Mapping[str, str] = field(default_factory=dict)
+    folders: Mapping[str, int] = field(default_factory=dict)
+    newest_load: str = str(datetime.min)
     marks: Marks = field(default_factory=dict)
-
-    @property
-    def n_rows(self) -> int:
-        return sum(batch.n_inserted - batch.n_deleted for batch in self.batches)
-
-    @property
-    def n_hidden(self) -> int:
-        return sum(batch.n_hiding for batch in self.batches)
+    number: int = -1
 
     @property
     def last_load(self) -> datetime:
-        return datetime.fromisoformat(max((batch.last_load for batch in self.batches), default=BEGINNING))
-
-    @property
-    def layout(self) -> Layout:
-        """All rows of a business key share a bucket, whatever their load."""
-        bucket_key = [name for name in self.key if name not in LOAD_COLUMNS]
-        return Layout({**self.columns, CHANGE: "string"}, bucket_key, self.n_buckets if bucket_key else 0)
-
-    @property
-    def hides(self) -> str:
-        """In SQL, that the row `new` hides the row `old`.
-
-        An equality on the load would become part of the join key, and Spark would no longer use the buckets.
-        """
-        tests = [
-            f"old.{name} BETWEEN new.{name} AND new.{name}"
-            if self.layout.n_buckets and name in LOAD_COLUMNS
-            else f"old.`{name}` = new.`{name}`"
-            for name in self.key
-        ]
-        return " AND ".join([f"old.{BATCH} < new.{BATCH}", *tests])
-
-    def batches_between(self, first: datetime, last: datetime) -> list[Batch]:
-        """The batches that may hold loads from `first` to `last`."""
-        return [batch for batch in self.batches if batch.first_load <= str(last) and str(first) <= batch.last_load]
-
+        """The newest load that was ever written."""
+        return datetime.fromisoformat(self.newest_load)
 
-@dataclass(frozen=True)
-class Changes:
-    """What happened to a table after some snapshot.
-
-    No load before `since` was touched. `rows` is the change set, or None if rows were replaced wholesale.
-    `in_order` says that all of it is newer than anything the table held before.
-    """
-
-    since: datetime
-    rows: DataFrame | None
-    in_order: bool
+    def folders_of(self, is_wanted: Callable[[str], bool]) -> list[str]:
+        """The folders whose part passes a test, and those that are not divided."""
+        parts = {folder: folder.split("/")[1].removeprefix(f"{PART}=") for folder in self.folders}
+        return [folder for folder, part in parts.items() if part == WHOLE or is_wanted(part)]
 
 
 class Table:
-    """The table in a folder. It comes into being with its first write."""
+    """The table in a folder. It comes into being, with `layout`, at its first write."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()) -> None:
+        self.spark, self.layout = spark, layout
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self.name = self.path.rpartition("/")[2]
-        self.folders = BatchFolders(spark, f"{self.path}/data", self.name)
-        self._journal = Journal(Folder(spark, f"{self.path}/snapshots"))
-        self._head = Snapshot()
+        self._own_writes: dict[str, OwnFolder] = {}
+        self._last_scan: tuple[tuple, DataFrame] | None = None
+        self._scan_lock = threading.Lock()
 
     @property
-    def head(self) -> Snapshot:
-        """The newest snapshot; its number is -1 until the table exists."""
-        newest = len(self._journal) - 1
-        if self._head.number != newest:
-            self._head = self.snapshot(newest)
-        return self._head
+    def exists(self) -> bool:
+        return self._folder.has(POINTER)
 
     @property
-    def exists(self) -> bool:
-        return self.head.number >= 0
-
-    def snapshot(self, number: int) -> Snapshot:
-        if number < 0:
-            return Snapshot()
-        note = self._journal.read(number)
-        return Snapshot(**{**note, "batches": [Batch(**batch) for batch in note["batches"]]})
-
-    def read(self, snapshot: int | None = None) -> DataFrame:
-        """The table's rows now, or at an earlier snapshot."""
-        head = self.head
-        if head.number < 0:
+    def contents(self) -> Contents:
+        return self._pointed_to("current") or Contents(self.layout)
+
+    def read(self, folders: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or those in some of its folders."""
+        if not self.exists:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        if snapshot is not None and not head.oldest <= snapshot <= head.number:
-            raise LookupError(f"{self.name} has snapshots {head.oldest} to {head.number}, not {snapshot}")
-        return self.rows_of(head if snapshot is None else self.snapshot(snapshot))
+        return self.rows_of(self.contents, folders)
 
     def read_if_exists(self) -> DataFrame | None:
         return self.read() if self.exists else None
 
-    def rows_of(self, snapshot: Snapshot) -> DataFrame:
-        """The rows of a snapshot's batches that no later one of them hides."""
-        rows = self.scan(snapshot, snapshot.batches)
-        if hiding := [batch for batch in snapshot.batches if batch.n_hiding]:
-            later = self.scan(snapshot, hiding).where(F.col(CHANGE) != INSERT).select(*snapshot.key, BATCH)
-            written = rows.where(F.col(CHANGE) != DELETE)
-            rows = written.alias("old").join(later.alias("new"), F.expr(snapshot.hides), "left_anti")
-        return rows.drop(CHANGE, BATCH)
-
-    def scan(self, snapshot: Snapshot, batches: Sequence[Batch]) -> DataFrame:
-        """The rows of some batches as written, with their kind of change and their batch."""
-        return self.folders.read(snapshot.layout, [batch.name for batch in batches])
-
-    def changes_after(self, number: int) -> Changes | None:
-        """What a reader that has seen snapshot `number` is missing; None if nothing."""
-        head = self.head
-        chain = [*(self.snapshot(earlier) for earlier in range(number, head.number)), head]
-        steps = [(old, new) for old, new in pairwise(chain) if new.changed_since]
-        if not steps:
-            return None
-        since = datetime.fromisoformat(min(new.changed_since for _, new in steps))
-        if any(new.number < head.oldest or new.batches[: len(old.batches)] != old.batches for old, new in steps):
-            return Changes(since, None, in_order=False)
-        added = [batch for old, new in steps for batch in new.batches[len(old.batches) :]]
-        return Changes(since, self.scan(head, added), in_order=since > chain[0].last_load)
+    def read_previous(self) -> DataFrame:
+        """The rows before the last change."""
+        if not (previous := self._pointed_to("previous")):
+            raise LookupError(f"{self.name} has no earlier contents")
+        return self.rows_of(previous)
+
+    def rows_of(self, contents: Contents, folders: Collection[str] | None = None) -> DataFrame:
+        return self._scan(contents, folders).selectExpr(*[f"`{name}`" for name in contents.columns])
+
+    def folders_with(self, find: Transform, among: Collection[str] | None = None) -> list[str]:
+        """The folders in which `find` turns up any row."""
+        contents = self.contents
+        found = find(self._scan(contents, among)).select(*contents.layout.levels).distinct()
+        return [row[0] for row in found.selectExpr(contents.layout.folder_of_row).collect()]
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows, widening the table by their new columns. Without rows an existing table stays as it is."""
-        with self.draft("APPEND", marks) as draft:
-            draft.add(rows)
-
-    def merge(self, changes: DataFrame, key: Sequence[str], marks: Marks | None = None) -> None:
-        """Apply a change set from `operators.merge` to a table that has one row per key, none of it null."""
-        with self.draft("MERGE", marks) as draft:
-            draft.add(changes, key)
+        self.switch(self.write(rows), marks=marks)
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Replace rows and schema. The replaced snapshot stays readable."""
-        with self.draft("OVERWRITE", marks) as draft:
-            draft.clear()
-            draft.add(rows)
-
-    def rewrite(self, operation: str, transform: Transform, batches: Sequence[Batch] | None = None) -> None:
-        """Pass all batches, or the given ones, through `transform` without alerting dependent tables."""
-        with self.draft(operation) as draft:
-            draft.rewrite(transform, self.head.batches if batches is None else batches)
-
-    def compact(self) -> None:
-        """Gather all batches into one, leaving out the rows that updates and deletes have hidden."""
-        self.rewrite("COMPACT", lambda rows: rows)
-
-    def expire(self) -> list[str]:
-        """Make all earlier snapshots unreadable and return the folders that only they needed.
+        """Replace rows and schema."""
+        before, written = self.contents, self.write(rows)
+        self._point_to(replace(written, marks={**before.marks, **(marks or {})}), before)
+
+    def rewrite(
+        self,
+        transform: Transform,
+        folders: Collection[str] | None = None,
+        marks: Marks | None = None,
+        compact: bool = False,
+    ) -> None:
+        """Replace all folders, or the given ones, by their transformed rows, which do not count as new."""
+        folders = list(self.contents.folders if folders is None else folders)
+        if folders:
+            self.switch(self.write(transform(self.read(folders)), compact), folders, marks, is_new=False)
+        elif marks:
+            self.mark(marks)
+
+    def merge(self, changes: DataFrame, key: Sequence[str]) -> None:
+        """Apply a change set from `operators.merge` to a table that has one row per key, none of it null."""
+        if CHANGE not in changes.columns:
+            return self.append(changes)
+        with stashed_and_counted(changes, F.col(CHANGE) != INSERT) as (stored_changes, n_revised):
+            if n_revised:
+                self.revise(stored_changes, key)
+            else:
+                self.append(stored_changes.drop(CHANGE))
+
+    def revise(self, changes: DataFrame, key: Sequence[str], within: Column | None = None, is_new: bool = True) -> None:
+        """Apply a stashed change set by writing anew the folders with a row that it updates or deletes.
+
+        `within` is a condition that all such rows are known to meet.
+        """
+        outdated = changes.where(F.col(CHANGE) != INSERT).select(*key)
+        folders = self.folders_with(lambda rows: naming_any(rows if within is None else rows.where(within), [outdated]))
+        rows = changes.where(F.col(CHANGE) != DELETE).drop(CHANGE)
+        if folders:
+            rows = union_all([naming_none(self.read(folders), outdated), rows])
+        self.switch(self.write(rows), folders, is_new=is_new)
+
+    def mark(self, marks: Marks) -> None:
+        """Store notes without changing any row."""
+        before = self.contents
+        if (merged := {**before.marks, **marks}) != before.marks:
+            self._point_to(replace(before, marks=merged), self._pointed_to("previous"))
+
+    def purge(self) -> list[str]:
+        """Make earlier contents unreadable and return the folders that only they needed.
 
         Those that this run wrote are removed at once. The rest are left to the storage's owner to delete.
         """
-        head = self.head
-        if head.oldest < head.number:
-            number = head.number + 1
-            self._publish(replace(head, number=number, oldest=number, operation="EXPIRE", changed_since=None))
-        live = {batch.name for batch in head.batches}
-        for name in set(self.folders.names()) - live:
-            self.folders.remove_if_own(name)
-        return [self.folders.path_of(name) for name in self.folders.names() if name not in live]
-
-    @contextmanager
-    def draft(self, operation: str, marks: Marks | None = None) -> Iterator[Draft]:
-        """Collect writes that become visible together when the block ends, or not at all if it raises."""
-        head = self.head
-        if head.number < 0 and set(self._folder.names()) - {"data", "snapshots"}:
+        contents = self.contents
+        if self._pointed_to("previous"):
+            self._point_to(contents, None)
+        in_use = {folder.partition("/")[0] for folder in contents.folders}
+        left = []
+        for write in self._folder.matching(f"{WRITE}=*"):
+            folders = self._folders_in(write, contents.layout) if write in in_use else [write]
+            for folder in sorted(set(folders) - set(contents.folders)):
+                if write in self._own_writes:
+                    self._own_writes[write].remove(folder.partition("/")[2])
+                else:
+                    left.append(f"{self.path}/{folder}")
+        return left
+
+    def write(self, rows: DataFrame, compact: bool = False) -> Contents:
+        """Write rows to new folders, which readers do not see before `switch`. With `compact` they form one part."""
+        before = self.contents
+        if not self.exists and any(not name.startswith((f"{WRITE}=", ".")) for name in self._folder.names()):
             raise FileExistsError(f"{self.path} holds data that is not a table of this warehouse")
-        marks = {**head.marks, **(marks or {})}
-        result = replace(head, number=head.number + 1, operation=operation, changed_since=None, marks=marks)
-        draft = Draft(self, result)
+        layout, columns, own = before.layout, dict(rows.dtypes), self._folder.new_subfolder(f"{WRITE}=w")
+        name = own.path.rpartition("/")[2]
+        self._own_writes[name] = own
+
+        path, levels = f"{own.path}/{PART}={WHOLE}", layout.split_by
+        if layout.part and not compact:
+            path, levels = own.path, layout.levels[1:]
+            rows = rows.withColumn(PART, F.expr(layout.part)).sortWithinPartitions(*levels, *layout.sort_by)
+        seen, load = Observation(), next((name for name in LOAD_COLUMNS if name in columns), "NULL")
+        observed = rows.observe(seen, F.expr("count(*) AS n_rows"), F.expr(f"string(max({load})) AS newest"))
         try:
-            yield draft
+            observed.write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=list(levels) or None)
         except Exception:
-            draft.discard()
+            own.remove()
             raise
-        if (result.batches, result.columns) == (head.batches, head.columns):
+        if not seen.get["n_rows"]:
+            own.remove()
+        number = before.number + 1
+        folders = dict.fromkeys(self._folders_in(name, layout), number)
+        return Contents(layout, columns, folders, seen.get["newest"] or Contents.newest_load, number=number)
+
+    def switch(
+        self, written: Contents, replaced: Collection[str] = (), marks: Marks | None = None, is_new: bool = True
+    ) -> None:
+        """Put written folders in use, in the place of the `replaced` ones."""
+        before = self.contents
+        if retyped := [name for name, kind in written.columns.items() if before.columns.get(name, kind) != kind]:
+            raise TypeError(f"{self.name} stores other types in: {', '.join(retyped)}")
+        columns, folders = {**before.columns, **written.columns}, dict(before.folders)
+        inherited = max([folders.pop(folder) for folder in replaced], default=-1)
+        folders |= dict.fromkeys(written.folders, before.number + 1 if is_new else inherited)
+        if (folders, columns) == (before.folders, before.columns):
             log.info("%s: nothing new, not written", self.name)
             return
-        self._publish(result)
-        if result.n_hidden > MAX_HIDDEN_SHARE * result.n_rows:
-            self.compact()
-
-    def _publish(self, snapshot: Snapshot) -> None:
-        snapshot.written_at = str(utc_now())
-        self._journal.write(snapshot.number, asdict(snapshot))
-        self._head = snapshot
-        log.info("%s: snapshot %d (%s), %d rows", self.name, snapshot.number, snapshot.operation, snapshot.n_rows)
-
-
-class Draft:
-    """The next snapshot of a table while it is put together. It can be read, and so checked, beforehand."""
-
-    def __init__(self, table: Table, snapshot: Snapshot) -> None:
-        self._table = table
-        self._written: list[str] = []
-        self.snapshot = snapshot
-
-    def read(self) -> DataFrame:
-        return self._table.rows_of(self.snapshot)
-
-    def last_written(self) -> DataFrame:
-        """The change set that was added last, read back from its files."""
-        return self._table.scan(self.snapshot, self.snapshot.batches[-1:])
-
-    def written_before(self) -> DataFrame | None:
-        """All rows before the last change set, hidden ones too, which unlike `read` takes no join."""
-        earlier = self.snapshot.batches[:-1]
-        return self._table.scan(self.snapshot, earlier) if earlier else None
-
-    def add(self, rows: DataFrame, key: Sequence[str] = ()) -> bool:
-        """Add plain rows, or a change set over `key`. Returns whether there were any."""
-        if key and not self.snapshot.batches:
-            self.snapshot.n_buckets = buckets_for_new_table(self._table.spark)
-        self.snapshot.key = list(key) or self.snapshot.key
-        batch = self._write(rows)
-        if batch is not None:
-            self.touch(datetime.fromisoformat(batch.first_load))
-        return batch is not None
-
-    def clear(self) -> None:
-        """Start from no rows and no columns."""
-        self.snapshot.batches, self.snapshot.columns, self.snapshot.key, self.snapshot.n_buckets = [], {}, [], 0
-
-    def rewrite(self, transform: Transform, batches: Sequence[Batch]) -> None:
-        """Replace batches by their transformed rows. Batches that hide one another's rows go together."""
-        if not batches:
-            return
-        chosen = replace(self.snapshot, batches=self.snapshot.batches if self.snapshot.n_hidden else list(batches))
-        self.snapshot.batches = [batch for batch in self.snapshot.batches if batch not in chosen.batches]
-        self._write(transform(self._table.rows_of(chosen)))
-
-    def touch(self, load: datetime) -> None:
-        """Tell dependent tables that loads from this one on may have changed."""
-        self.snapshot.changed_since = min(str(load), self.snapshot.changed_since or str(load))
-
-    def discard(self) -> None:
-        """Remove the folders that this draft has written or begun."""
-        for name in self._written:
-            self._table.folders.remove_if_own(name)
-
-    def _write(self, rows: DataFrame) -> Batch | None:
-        """Write and list a batch. An empty one is kept only as the sole batch, to carry the schema."""
-        snapshot = self.snapshot
-        columns = {name: kind for name, kind in rows.dtypes if name != CHANGE}
-        if retyped := [name for name, kind in columns.items() if snapshot.columns.get(name, kind) != kind]:
-            raise TypeError(f"{self._table.name} stores other types in: {', '.join(retyped)}")
-        snapshot.columns = {**snapshot.columns, **columns}
-        batch = self._write_counted(rows if CHANGE in rows.columns else rows.withColumn(CHANGE, F.lit(INSERT)))
-        is_empty = batch.n_inserted + batch.n_hiding == 0
-        if is_empty and snapshot.batches:
-            self._table.folders.remove_if_own(batch.name)
-        else:
-            snapshot.batches = [*snapshot.batches, batch]
-        return None if is_empty else batch
-
-    def _write_counted(self, changes: DataFrame) -> Batch:
-        load = next((name for name in LOAD_COLUMNS if name in changes.columns), "NULL")
-        counts = [F.expr(f"count_if({CHANGE} = '{kind}') AS `{kind}`") for kind in (INSERT, UPDATE, DELETE)]
-        bounds = [F.expr(f"CAST({end}({load}) AS string) AS {end}") for end in ("min", "max")]
-        # Names sort in the order of writing, which is how a later row is told from an earlier one.
-        name = self._table.folders.reserve(f"s{self.snapshot.number:08d}-{len(self._written):03d}")
-        self._written.append(name)
-        seen = self._table.folders.write(name, self.snapshot.layout, changes, [*counts, *bounds])
-        first, last = (str(datetime.fromisoformat(seen[end] or BEGINNING)) for end in ("min", "max"))
-        return Batch(name, seen[INSERT], seen[UPDATE], seen[DELETE], first, last)
+        newest, marks = max(before.newest_load, written.newest_load), {**before.marks, **(marks or {})}
+        self._point_to(Contents(before.layout, columns, folders, newest, marks, before.number + 1), before)
+
+    def _point_to(self, current: Contents, previous: Contents | None) -> None:
+        pointer = {"current": asdict(current), "previous": asdict(previous) if previous and previous.columns else None}
+        self._folder.replace_file(POINTER, json.dumps(pointer).encode())
+        log.info("%s: change %d, %d folders", self.name, current.number, len(current.folders))
+
+    def _pointed_to(self, which: str) -> Contents | None:
+        note = json.loads(self._folder.read_text(POINTER))[which] if self.exists else None
+        return note and Contents(**{**note, "layout": Layout(**note["layout"])})
+
+    def _folders_in(self, write: str, layout: Layout) -> list[str]:
+        return self._folder.matching("/".join([write, *(f"{level}=*" for level in layout.levels[1:])]))
+
+    def _scan(self, contents: Contents, folders: Collection[str] | None) -> DataFrame:
+        """The rows with the columns that name their folder. Jobs that read the same folders share one listing."""
+        types = {**contents.columns, WRITE: "string", PART: "string"}
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+        paths = [f"{self.path}/{folder}" for folder in sorted(contents.folders if folders is None else folders)]
+        with self._scan_lock:
+            if not self._last_scan or self._last_scan[0] != (schema, paths):
+                reader = self.spark.read.schema(schema)
+                reader = reader.option("basePath", self.path) if paths else reader
+                self._last_scan = (schema, paths), reader.parquet(*paths)
+            return self._last_scan[1]

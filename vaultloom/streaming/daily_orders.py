@@ -9,6 +9,7 @@ from vaultloom.operators.joins import union_all
 from vaultloom.operators.merge import upserts
 from vaultloom.plans.warehouse import Warehouse
 from vaultloom.shop import ORDER
+from vaultloom.sources.scratch import stashed_and_counted
 from vaultloom.sources.table import Table
 from vaultloom.streaming.micro_batches import MicroBatch, start
 
@@ -28,11 +29,11 @@ def follow_daily_orders(warehouse: Warehouse, orders: DataFrame, interval: str |
     def apply(batch: MicroBatch) -> None:
         before = counted.read_if_exists()
         newer = upserts(latest(batch.rows["orders"], ORDER.key), before, ORDER.key, ["load_ts", "row_id"])
-        # The report is written first: until the draft takes effect, a repeat finds the same newer rows.
-        with counted.draft("MERGE") as draft:
-            has_newer = draft.add(newer, ORDER.key)
-            if (has_newer or before is None) and not batch.was_applied_to(report):
-                _update_report(report, draft.last_written(), before, batch)
+        # The report is written first: until the merge takes effect, a repeat finds the same newer rows.
+        with stashed_and_counted(newer) as (newer, n_newer):
+            if (n_newer or before is None) and not batch.was_applied_to(report):
+                _update_report(report, newer, before, batch)
+            counted.merge(newer, ORDER.key)
 
     columns = orders.select("order_id", "load_ts", "row_id", "order_date", "quantity")
     return start(warehouse, REPORT, {"orders": columns}, apply, interval)

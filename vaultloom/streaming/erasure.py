@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vaultloom.model import Source
 from vaultloom.operators.history import latest
-from vaultloom.operators.joins import narrow_to_batch, union_all
+from vaultloom.operators.joins import naming_any, union_all
 from vaultloom.operators.merge import differences
 from vaultloom.operators.privacy import subjects_asking
 from vaultloom.operators.staging import stage
@@ -24,7 +24,7 @@ def follow_erasures(
     """Keep the latest masked row of each subject, blanked or deleted once they have asked for it.
 
     Requests are remembered, so they also hold for rows that come afterwards. They take effect for
-    readers with their micro-batch; `purge` then gets rid of the old values in the files.
+    readers with their micro-batch; `Table.purge` then gets rid of the old values in the files.
     """
     current, key = current_table(warehouse, source), source.key
 
@@ -36,7 +36,7 @@ def follow_erasures(
         run_each(warehouse.spark, remember, REGISTERS)
         rows, stored = batch.rows["extracts"], current.read_if_exists()
         if stored is not None:
-            stored = narrow_to_batch(stored, union_all(part.select(*key) for part in batch.rows.values()), key)
+            stored = naming_any(stored, [union_all(part.select(*key) for part in batch.rows.values())])
             rows = union_all([rows, stored])
         current.merge(differences(honour_erasures(warehouse, source, latest(rows, key)), stored, key), key)
 
@@ -46,13 +46,3 @@ def follow_erasures(
 def current_table(warehouse: Warehouse, source: Source) -> Table:
     """The table that `follow_erasures` keeps."""
     return warehouse.table(f"current_{source.entity.name}")
-
-
-def purge(table: Table) -> list[str]:
-    """Rewrite a table without its replaced and deleted rows and expire its snapshots, between two runs of the stream.
-
-    Returns the folders from earlier runs that still hold old values.
-    """
-    if table.head.n_hidden:
-        table.compact()
-    return table.expire()
