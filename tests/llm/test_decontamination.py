@@ -9,7 +9,8 @@ from vaultloom.llm.decontamination import drop_contaminated, flag_contamination
 
 # A question that is made up for the tests.
 QUESTION = (
-    "{0} walks {2} {4} to the market and {1} walks {3} {5} to the river. How much further than {1} does {6} walk on the way?"
+    "{0} walks {2} {4} to the market and {1} walks {3} {5} to the river. "
+    "How much further than {1} does {6} walk on the way?"
 )
 ITEM = QUESTION.format("Alice", "Bob", 12, 7, "miles", "miles", "Alice")
 
@@ -19,7 +20,9 @@ def benchmark(spark, *texts):
 
 
 def leaks_in(spark, items, *passages):
-    docs = numbered(spark, [f"{prose(100 + n, 20)} {passage} {prose(200 + n, 20)}" for n, passage in enumerate(passages)])
+    docs = numbered(
+        spark, [f"{prose(100 + n, 20)} {passage} {prose(200 + n, 20)}" for n, passage in enumerate(passages)]
+    )
     found = sorted(flag_contamination(docs, benchmark(spark, *items)).collect())
     assert all(row.contaminated == bool(row.leaks) for row in found)
     return [[(leak.item_id, leak.is_verbatim) for leak in row.leaks] for row in found]
@@ -78,7 +81,9 @@ def test_the_job_flags_the_documents_that_share_thirteen_words_with_an_item(spar
         words = re.findall(r"\w+", text.casefold())
         return zip(*(words[n:] for n in range(13)))
 
-    known = {run for text in pq.read_table(f"{large_folder}/benchmark.parquet")["text"].to_pylist() for run in runs_of(text)}
+    known = {
+        run for text in pq.read_table(f"{large_folder}/benchmark.parquet")["text"].to_pylist() for run in runs_of(text)
+    }
     documents = pq.read_table(f"{large_folder}/documents.parquet").to_pylist()
     expected = {row["doc_id"]: not known.isdisjoint(runs_of(row["text"])) for row in documents}
     assert by_id(queries.benchmark_leaks(spark, large_folder), "contaminated") == expected and any(expected.values())

@@ -14,7 +14,8 @@ from vaultloom.llm.style_tree import PageTree
 
 STORY = f"<h1>Title</h1><p>{prose(1, 30)}</p><p>{prose(2, 30)}</p>"
 STORY_TEXT = f"Title\n{prose(1, 30)}\n{prose(2, 30)}"
-FRAGMENTS = "<p> </p> <div> </div> <article> </article> <h1> </h1> <header> <li> <td> <a\thref=x> <!-- <script> < > \" = text &amp".split(" ")
+FRAGMENTS = '<p> </p> <div> </div> <article> </article> <h1> </h1> <header> <li> <td> <!-- <script> < > " ='.split()
+FRAGMENTS += ["<a href=x>", "text", "&amp"]
 
 
 def pages(spark, rows):
@@ -30,7 +31,9 @@ def unmarked_page(seed):
     blocks = [prose(seed, 4), prose(seed + 1000, 20), prose(seed + 2000, 20)]
     box = f"<div class=q><p>{prose(-1, 25)}</p><p>{seed} readers</p></div>"
     article = f"<div class=b><h2>{blocks[0]}</h2><p>{blocks[1]}</p>{box}<p>{blocks[2]}</p></div>"
-    return f"<div class=a>{prose(-2, 150)}</div>{article}<div class=c>{prose(-3 - seed % 2, 12)}</div>", "\n".join(blocks)
+    return f"<div class=a>{prose(-2, 150)}</div>{article}<div class=c>{prose(-3 - seed % 2, 12)}</div>", "\n".join(
+        blocks
+    )
 
 
 @pytest.mark.parametrize(
@@ -39,15 +42,33 @@ def unmarked_page(seed):
         ("<p>a &amp;lt; b&nbsp;&#x63;\n\t <B>d</B>e<br>f<P>f", "a &lt; b c de\nf\nf"),
         ('<title>t</title><script>x="</p>"</script><!-- <p>c --><p title="a>b">1 < 2<style>p{}</style></p>', "1 < 2"),
         ("<p>a<span hidden>b<span>c</span></span><button>d</button>e</p><div style='display: none'><p>f</div>", "ae"),
-        ("<article><h1>h</h1><ul><li>a<li>b</ul><table><tr><td>c<td>d</table><p><a href=x>e</a></article>", "h\na\nb\nc\nd\ne"),
+        (
+            "<article><h1>h</h1><ul><li>a<li>b</ul><table><tr><td>c<td>d</table><p><a href=x>e</a></article>",
+            "h\na\nb\nc\nd\ne",
+        ),
         ("no markup at all", "no markup at all"),
         ("<nav>only a menu</nav>", ""),
-        (f"<header><h1>Site</h1></header><main>{STORY}<form>Sign up</form></main><aside>{prose(3, 300)}</aside>", STORY_TEXT),
+        (
+            f"<header><h1>Site</h1></header><main>{STORY}<form>Sign up</form></main><aside>{prose(3, 300)}</aside>",
+            STORY_TEXT,
+        ),
         (f"<article>{STORY}<div id=readerComments><article><p>{prose(3, 300)}</article></div></article>", STORY_TEXT),
-        (f"<form><div class='has-sidebar'><div>{STORY}</div><div><div>{prose(3, 90)}</div></div></div></form>", STORY_TEXT),
-        (f"<div>{STORY}<ul><li><a href=1>More</a><li><a href=2>news</a></ul></div><div class=cookie-bar>Agree</div>", STORY_TEXT),
-        ("<article><header><h1>Title</h1><p>Posted today</p></header><p>Text</p><footer>Tags</footer></article>", "Title\nText"),
-        (f"<h1>Title</h1><section><p>{prose(1, 30)}</section><section><p>{prose(2, 30)}</section><div>End</div>", STORY_TEXT),
+        (
+            f"<form><div class='has-sidebar'><div>{STORY}</div><div><div>{prose(3, 90)}</div></div></div></form>",
+            STORY_TEXT,
+        ),
+        (
+            f"<div>{STORY}<ul><li><a href=1>More</a><li><a href=2>news</a></ul></div><div class=cookie-bar>Agree</div>",
+            STORY_TEXT,
+        ),
+        (
+            "<article><header><h1>Title</h1><p>Posted today</p></header><p>Text</p><footer>Tags</footer></article>",
+            "Title\nText",
+        ),
+        (
+            f"<h1>Title</h1><section><p>{prose(1, 30)}</section><section><p>{prose(2, 30)}</section><div>End</div>",
+            STORY_TEXT,
+        ),
         ("<div>" * 5000 + "deep", "deep"),
     ],
     ids=range(13),
@@ -65,9 +86,13 @@ def test_any_tag_soup_gives_trimmed_blocks(fragments):
 @pytest.mark.parametrize("broadcast_nodes", [0, 1000])
 def test_the_style_tree_removes_what_a_site_repeats(spark, broadcast_nodes):
     markups, articles = zip(*map(unmarked_page, range(30)))
-    rows = [(f"http{'s' * (n % 2)}://{'Site' if n % 3 else 'site'}.example/{n}", markup) for n, markup in enumerate(markups)]
+    rows = [
+        (f"http{'s' * (n % 2)}://{'Site' if n % 3 else 'site'}.example/{n}", markup) for n, markup in enumerate(markups)
+    ]
     elsewhere = ("http://other.example/", markups[0])
-    found = by_id(extract_main_text(pages(spark, [*rows, elsewhere]), broadcast_nodes=broadcast_nodes), "text", "page_id")
+    found = by_id(
+        extract_main_text(pages(spark, [*rows, elsewhere]), broadcast_nodes=broadcast_nodes), "text", "page_id"
+    )
     assert found.pop(30) == alone(markups[0]) != articles[0]
     assert found == dict(enumerate(articles))
 
@@ -82,7 +107,9 @@ def test_copies_keep_their_article_and_odd_rows_have_a_text(spark, broadcast_nod
         (None, STORY),
         ("not a url", ""),
     ]
-    found = extract_main_text(cluttered(pages(spark, rows), "host", "text", "nodes"), broadcast_nodes=broadcast_nodes).collect()
+    found = extract_main_text(
+        cluttered(pages(spark, rows), "host", "text", "nodes"), broadcast_nodes=broadcast_nodes
+    ).collect()
     assert Counter(row.text for row in found) == {STORY_TEXT: 51, "": 2, "\n".join(long): 1}
     assert {row.host for row in found} == {"mine"}
 

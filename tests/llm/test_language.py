@@ -33,7 +33,9 @@ def trained(spark, rows, **options):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(lang, prose(seed, 40, syllables)) for lang, syllables in SYLLABLES.items() for seed in range(60)]
-    return trained(spark, [*rows, (None, "unlabelled"), ("north", None), ("never written", None)], texts_per_language=30)
+    return trained(
+        spark, [*rows, (None, "unlabelled"), ("north", None), ("never written", None)], texts_per_language=30
+    )
 
 
 def test_the_lattice_sums_over_all_segmentations():
@@ -77,4 +79,6 @@ def test_the_job_is_accurate_on_documents_that_it_has_not_seen(spark, medium_fol
 
 def test_the_job_learns_nothing_from_held_out_documents(spark):
     rows = [(n, "secret" if zlib.crc32(str(n).encode()) % 4 == 2 else "open", prose(n, 9)) for n in range(40)]
-    assert queries.language_model(spark.createDataFrame(rows, "doc_id long, lang string, text string")).languages == ["open"]
+    assert queries.language_model(
+        spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    ).languages == ["open"]

@@ -27,20 +27,28 @@ def test_every_wording_is_found_wherever_it_falls_among_the_windows(spark):
     wordings = [(name, text) for name, texts in NOTICES.items() for text in texts]
     cases = [*enumerate(wordings), *((n, ("All-Rights-Reserved", "ALL rights\nreserved!")) for n in range(40))]
     texts = [f"{prose(n, n % 40)} {text} {prose(n, 9 * (len(text) > 20))}" for n, (_, text) in cases]
-    assert by_id(scan_licenses(numbered(spark, texts)), "licenses") == {n: [name] for n, (_, (name, _)) in enumerate(cases)}
+    assert by_id(scan_licenses(numbered(spark, texts)), "licenses") == {
+        n: [name] for n, (_, (name, _)) in enumerate(cases)
+    }
 
 
 def test_containment_decides_and_odd_texts_have_no_licence(spark):
     template = prose(0, 32)
     texts = [edited(template, 10), edited(template, 5, 15, 25), f"{prose(1, 100_000)} {template}", *ODD_TEXTS]
     found = sorted(scan_licenses(numbered(spark, texts), {"own": [template], "twin": [template]}).collect())
-    assert [row[1:] for row in found[:3]] == [(["own", "twin"], "own", 0.9), ([], None, None), (["own", "twin"], "own", 1.0)]
+    assert [row[1:] for row in found[:3]] == [
+        (["own", "twin"], "own", 0.9),
+        ([], None, None),
+        (["own", "twin"], "own", 1.0),
+    ]
     assert [row[1:] for row in found[3:]] == [([], None, None)] * len(ODD_TEXTS)
 
 
 def test_every_row_gets_the_licences_of_its_id(spark):
     both = "Released under the MIT License. All rights reserved."
-    rows = with_ids(spark, [(1, both), (1, both), (None, "Licensed under CC BY-NC 4.0."), (2, "Licensed under nothing.")])
+    rows = with_ids(
+        spark, [(1, both), (1, both), (None, "Licensed under CC BY-NC 4.0."), (2, "Licensed under nothing.")]
+    )
     found = scan_licenses(cluttered(rows, "license", "words", "window")).collect()
     expected = {(1, "All-Rights-Reserved", "MIT"): 2, (None, "CC-BY-NC-4.0"): 1, (2,): 1}
     assert Counter((row.doc_id, *row.licenses) for row in found) == expected

@@ -64,7 +64,8 @@ def test_recall_over_several_shards(spark, shape):
 
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (5, [2, 1]), (3, [2, 7]), (3, [2, 7]), (4, [-1, 0]), (4, [9, 9])]
-    unusable = [(6, None), (7, [0, 0]), (8, [1, None]), (9, [math.nan, 1]), (10, [1, -math.inf]), (11, []), (12, [1, 2, 3]), (None, [5, 5])]
+    unusable = [None, [0, 0], [1, None], [math.nan, 1], [1, -math.inf], [], [1, 2, 3]]
+    unusable = [*enumerate(unusable, 6), (None, [5, 5])]
     rows = cluttered(embeddings(spark, [*usable, *unusable]), "score", "shard")
     found = nearest_neighbours(rows, rows.where("vec_id = 0 OR vec_id > 5")).collect()
     assert sorted(found) == [(0, 1, 3, 2.0), (0, 2, 5, 2.0), (0, 3, 4, -1.0)]

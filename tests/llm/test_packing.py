@@ -16,7 +16,7 @@ from vaultloom.llm.packing import first_fit, pack, sequences, token_pieces
 from vaultloom.llm.tokens import Encoder, vocabulary_path
 
 brief = settings(deadline=None, database=None, max_examples=200)
-AWKWARD = ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'", "It", "a", "É", "Σ", "́", "̸", " ", "\n", "\xa0", "\x1c", "7", ".", ";", "!"]
+AWKWARD = ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "It", *"'aÉΣ\u0301\u0338 \n\xa0\x1c7.;!"]
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +68,8 @@ def test_documents_can_be_read_back_from_the_sequences(spark, tokenizer, tokeniz
     restored = [[] for _ in texts]
     for piece in sorted(packed.collect()):
         assert piece.start == len(restored[piece.doc_id]) and piece.offset in built[piece.sequence_id].offsets
-        restored[piece.doc_id] += np.frombuffer(built[piece.sequence_id].ids, "<u4")[piece.offset :][: piece.length].tolist()
+        ids = np.frombuffer(built[piece.sequence_id].ids, "<u4")
+        restored[piece.doc_id] += ids[piece.offset : piece.offset + piece.length].tolist()
     assert restored == [ids_of(tokenizer, text) for text in texts]
     assert all(len(row.ids) == 4 * (row.n_tokens if row.n_tokens.bit_count() == 1 else 128) for row in built.values())
 
@@ -76,7 +77,9 @@ def test_documents_can_be_read_back_from_the_sequences(spark, tokenizer, tokeniz
 def test_partitioning_changes_no_place_even_among_ties_and_repeated_rows(spark, tokenizer_file):
     rows = [*((n, prose(n % 5, 6)) for n in range(200)), (3, prose(3, 6)), (None, "no id")]
     one, many = (
-        Counter(pack(token_pieces(with_ids(spark, rows, n), tokenizer_file, 1, 64), 64, group_size=50).collect()) for n in (1, 4)
+        Counter(
+            pack(token_pieces(with_ids(spark, rows, n), tokenizer_file, 1, 64), 64, group_size=50).collect()
+        ) for n in (1, 4)
     )
     assert one == many and len(one) == len(rows)
 
@@ -86,9 +89,16 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_job_places_every_id_once_with_little_padding(spark, medium_folder, tokenizer):
-    ids = {row["doc_id"]: ids_of(tokenizer, row["text"]) for row in pq.read_table(f"{medium_folder}/documents.parquet").to_pylist()}
-    pieces = sorted(queries.packed_documents(spark, medium_folder).collect(), key=lambda row: (row.sequence_id, row.offset))
-    assert sorted((row.doc_id, row.start) for row in pieces) == sorted((n, at) for n in ids for at in range(0, len(ids[n]), 2048))
+    ids = {
+        row["doc_id"]: ids_of(tokenizer, row["text"])
+        for row in pq.read_table(f"{medium_folder}/documents.parquet").to_pylist()
+    }
+    pieces = sorted(
+        queries.packed_documents(spark, medium_folder).collect(), key=lambda row: (row.sequence_id, row.offset)
+    )
+    assert sorted((row.doc_id, row.start) for row in pieces) == sorted(
+        (n, at) for n in ids for at in range(0, len(ids[n]), 2048)
+    )
     for row in pieces:
         own = np.array(ids[row.doc_id][row.start : row.start + 2048], "<u4")
         assert (row.length, row.ids_crc32, row.doc_tokens) == (len(own), zlib.crc32(own), len(ids[row.doc_id]))

@@ -41,7 +41,9 @@ def covered_by_earlier(texts, width):
 @given(st.lists(st.integers(0, 60), max_size=5), st.integers(1, 12), st.integers(0, 99))
 def test_compact_windows_are_the_wide_nodes_of_the_cartesian_tree(sizes, width, seed):
     hashes, offsets = np.random.default_rng(seed).integers(0, 2**64, sum(sizes), np.uint64), offsets_of(sizes)
-    expected = [node for start, end in zip(offsets, offsets[1:]) for node in cartesian_tree(hashes, start, end - 1, width)]
+    expected = [
+        node for start, end in zip(offsets, offsets[1:]) for node in cartesian_tree(hashes, start, end - 1, width)
+    ]
     assert list(zip(*compact_windows(hashes, offsets, width))) == expected
 
 
@@ -82,7 +84,13 @@ def test_an_earlier_part_of_a_passage_hides_no_repeat_of_the_whole(spark):
 
 
 def test_a_passage_in_most_documents_and_very_long_texts(spark):
-    texts = [*(around(n, prose(0, 70)) for n in range(400)), prose(1, 30_000), prose(1, 20_000), "la " * 50_000, "la " * 60]
+    texts = [
+        *(around(n, prose(0, 70)) for n in range(400)),
+        prose(1, 30_000),
+        prose(1, 20_000),
+        "la " * 50_000,
+        "la " * 60,
+    ]
     removed = by_id(remove_repeated_passages(numbered(spark, texts)), "n_removed_words")
     expected = [len(words) for words in covered_by_earlier(texts, 50)]
     assert [removed[n] for n in range(len(texts))] == expected

@@ -29,7 +29,14 @@ def least_reachable(fingerprints, max_distance):
 
 def test_fingerprints_and_groups_agree_with_brute_force(spark):
     original = prose(0, 600)
-    texts = [*(edited(original, n, 7 * n) for n in range(40)), original.upper(), "Two words", "two\fWORDS", prose(1, 200_000), *ODD_TEXTS]
+    texts = [
+        *(edited(original, n, 7 * n) for n in range(40)),
+        original.upper(),
+        "Two words",
+        "two\fWORDS",
+        prose(1, 200_000),
+        *ODD_TEXTS,
+    ]
     found = sorted(near_duplicate_groups(numbered(spark, texts)).collect())
     fingerprints = [simhash(text) for text in texts]
     assert [row.fingerprint % 2**64 for row in found] == fingerprints
@@ -43,14 +50,26 @@ def test_no_link_is_lost_among_crowded_fingerprints(spark, monkeypatch, max_dist
     while len(set(values)) < 400:
         values.append(chance.choice(values) ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 4))))
     values = list(dict.fromkeys(values))
-    nodes = spark.createDataFrame(list(enumerate(np.array(values, np.uint64).view(np.int64).tolist())), "node long, fingerprint long")
-    parents = by_id(components.connected_components(fingerprint_links(nodes, max_distance, cell_size)), "parent", "node")
+    nodes = spark.createDataFrame(
+        list(enumerate(np.array(values, np.uint64).view(np.int64).tolist())), "node long, fingerprint long"
+    )
+    parents = by_id(
+        components.connected_components(fingerprint_links(nodes, max_distance, cell_size)), "parent", "node"
+    )
     assert [parents.get(n, n) for n in range(len(values))] == least_reachable(values, max_distance)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark, at_any_size):
     first, second = prose(1, 60), prose(2, 60)
-    rows = [(1, first), (1, first), *((n, first) for n in range(10, 400)), (5, second), (None, second), (6, None), (7, "")]
+    rows = [
+        (1, first),
+        (1, first),
+        *((n, first) for n in range(10, 400)),
+        (5, second),
+        (None, second),
+        (6, None),
+        (7, ""),
+    ]
     docs = cluttered(with_ids(spark, rows), "fingerprint", "component_id", "stays")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -64,5 +83,7 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_job_agrees_with_brute_force(spark, medium_folder):
     documents = pq.read_table(f"{medium_folder}/documents.parquet").sort_by("doc_id")
     ids, fingerprints = documents["doc_id"].to_pylist(), [simhash(text) for text in documents["text"].to_pylist()]
-    expected = [(n, f"{value:016x}", ids[least]) for n, value, least in zip(ids, fingerprints, least_reachable(fingerprints, 2))]
+    expected = [
+        (n, f"{value:016x}", ids[least]) for n, value, least in zip(ids, fingerprints, least_reachable(fingerprints, 2))
+    ]
     assert sorted(queries.near_duplicate_documents(spark, medium_folder).collect()) == expected

@@ -45,7 +45,11 @@ def test_multikey_quicksort_gives_each_suffix_its_place(parts, length):
 def test_repeats_around_the_least_length_and_odd_texts(spark):
     shared = prose(0, 400, ["ab", "cd", "ef", "gh", "ij"])
     texts = [
-        *(f"{prose(n, 80)}{mark}{shared[500 * k :][: 399 + k]}{mark}" for k in range(3) for n, mark in ((k + 1, "<"), (k + 5, ">"))),
+        *(
+            f"{prose(n, 80)}{mark}{shared[500 * k :][: 399 + k]}{mark}"
+            for k in range(3)
+            for n, mark in ((k + 1, "<"), (k + 5, ">"))
+        ),
         "é" * 200,
         "ü" * 201,
         "z" * 401,

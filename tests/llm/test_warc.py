@@ -40,7 +40,10 @@ def test_both_derivatives_are_linked_and_keep_what_the_response_said():
     assert conversion.body.decode() == "One & twö\nWARC/1.1"
     for row, derived, kind in zip(rows, (metadata, conversion), ("metadata", "conversion")):
         assert (derived.get("WARC-Type"), derived.get("WARC-Refers-To")) == (kind, "<urn:test:1>")
-        assert (derived.get("WARC-Date"), derived.get("WARC-Target-URI")) == ("2025-01-06T02:00:00Z", "http://site.example/1")
+        assert (
+            derived.get("WARC-Date"),
+            derived.get("WARC-Target-URI"),
+        ) == ("2025-01-06T02:00:00Z", "http://site.example/1")
         assert derived.get("WARC-Block-Digest") == row["block_digest"] == sha1(derived.body) and row["source_is_intact"]
     assert metadata.get("WARC-Concurrent-To") == facts["conversion_id"] == conversion.get("WARC-Record-ID")
     assert facts["http_fields"] == [["Set-Cookie", "a"], ["Set-Cookie", "b"], ["X-Folded", "one two"]]
@@ -52,7 +55,9 @@ def test_both_derivatives_are_linked_and_keep_what_the_response_said():
 def test_chunks_compression_and_character_sets_are_undone():
     packed = gzip.compress("<meta charset=latin-1>déjà vu".encode("latin-1"))
     chunked = b"".join(b"%x\r\n%s\r\n" % (len(part), part) for part in (packed[:11], packed[11:], b""))
-    _, conversion = derivatives_of(record(response(chunked, "Transfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n")))
+    _, conversion = derivatives_of(
+        record(response(chunked, "Transfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n"))
+    )
     assert parse_record(conversion["record"]).body.decode() == "déjà vu"
     assert (conversion["source_payload_digest"], conversion["source_is_intact"]) == (sha1(packed), None)
 
@@ -101,5 +106,9 @@ def test_a_file_is_split_around_its_damage():
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_records_come_back_from_their_files(spark, tmp_path, compression):
     sources = [record(response(bytes(range(256)) * n), number=n) for n in range(20)]
-    write_warc(spark.createDataFrame([(each,) for each in (*sources, None)], "record binary"), str(tmp_path / "out"), compression)
+    write_warc(
+        spark.createDataFrame([(each,) for each in (*sources, None)], "record binary"),
+        str(tmp_path / "out"),
+        compression,
+    )
     assert sorted(row.record for row in read_warc(spark, str(tmp_path / "out")).collect()) == sorted(sources)

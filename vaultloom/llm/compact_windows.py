@@ -91,7 +91,8 @@ def deeply_covered(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray, dep
     events = np.sort(np.concatenate([(bases + starts) * 2, (bases + ends) * 2 + 1]))
     is_end = events & 1
     covering = np.cumsum(1 - 2 * is_end)
-    starts, ends = events[(covering == depth) & (is_end == 0)] >> 1, events[(covering == depth - 1) & (is_end == 1)] >> 1
+    starts = events[(covering == depth) & (is_end == 0)] >> 1
+    ends = events[(covering == depth - 1) & (is_end == 1)] >> 1
     starts, ends = starts[starts < ends], ends[starts < ends]
     groups = starts >> POSITION_BITS
     return groups, starts - (groups << POSITION_BITS), ends - (groups << POSITION_BITS)

@@ -78,8 +78,9 @@ def _item_windows(benchmark: DataFrame, rules: Matching) -> DataFrame:
                         "kinds": _windows_as_bytes(tokens.kinds, starts, width),
                     })
 
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.hash("text").alias("item_checksum"), "text")
-    schema = "key long, item_id long, item_checksum int, n_tokens long, item_position long, item_values binary, kinds binary"
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", "hash(text) AS item_checksum", "text")
+    item = "item_id long, item_checksum int, n_tokens long"
+    schema = f"key long, {item}, item_position long, item_values binary, kinds binary"
     return items.mapInArrow(cut, schema).distinct()
 
 
@@ -87,7 +88,8 @@ def _promising_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
     """The windows of the texts that pass the filter of the items' windows."""
     widths = [row[0] for row in items.select(F.length("kinds")).distinct().collect()]
     bits = F.expr("bit_or(shiftleft(1L, int(key & 63)) | shiftleft(1L, int(shiftright(key, 6) & 63)))")
-    filled = items.groupBy(F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("word")).agg(bits.alias("bits")).toArrow()
+    by_word = items.groupBy(F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("word"))
+    filled = by_word.agg(bits.alias("bits")).toArrow()
     words = np.zeros(1 << FILTER_BITS, np.uint64)
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
     sent = texts.sparkSession.sparkContext.broadcast(words)
@@ -143,4 +145,5 @@ def _within_texts(tokens: Tokens, starts: np.ndarray, width: int) -> tuple[np.nd
 
 def _windows_as_bytes(values: np.ndarray, starts: np.ndarray, width: int) -> pa.BinaryArray:
     offsets = np.arange(len(starts) + 1) * width * values.itemsize
-    return from_flat_bytes(values[starts[:, None] + np.arange(width)].ravel(), offsets, pa.large_binary()).cast(pa.binary())
+    windows = values[starts[:, None] + np.arange(width)]
+    return from_flat_bytes(windows.ravel(), offsets, pa.large_binary()).cast(pa.binary())

@@ -74,7 +74,7 @@ class Page:
 def read_page(html: str | None) -> Page:
     """Character references are decoded, and white space in a block becomes one space. A line break ends a block."""
     reader = _Reader()
-    first, *rest = _MARKUP.split((html or "").removeprefix("﻿"))
+    first, *rest = _MARKUP.split((html or "").removeprefix("\ufeff"))
     reader.add_text(first)
     for raw_tag, raw_text, slash, tag, attributes, text in zip(*[iter(rest)] * 6):
         if tag and slash:

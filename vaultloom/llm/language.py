@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 from vaultloom.llm.documents import with_result
 from vaultloom.llm.lattice import Lattice, Vocabulary
 from vaultloom.llm.runtime import ship_library
-from vaultloom.llm.words import LETTERS, WordMemo, Words, case_folded, flat_bytes, in_portions, split_words, text_portions
+from vaultloom.llm.words import (
+    LETTERS,
+    WordMemo,
+    Words,
+    case_folded,
+    flat_bytes,
+    in_portions,
+    split_words,
+    text_portions,
+)
 from vaultloom.session import shuffle_partitions
 
 UNDETERMINED = "und"

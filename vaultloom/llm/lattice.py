@@ -43,7 +43,9 @@ class Vocabulary:
     @classmethod
     def from_sentencepiece(cls, path: str) -> "Vocabulary":
         model = SentencePieceProcessor(model_file=path)
-        ordinary = (n for n in range(len(model)) if not (model.is_control(n) or model.is_unknown(n) or model.is_byte(n)))
+        ordinary = (
+            n for n in range(len(model)) if not (model.is_control(n) or model.is_unknown(n) or model.is_byte(n))
+        )
         return cls.of([model.id_to_piece(n).replace("▁", " ").encode() for n in ordinary])
 
 
@@ -69,7 +71,8 @@ class Lattice:
             while len(parts):
                 nodes, end = vocabulary.edges.get_indexer(256 * nodes + data[starts[parts] + end]) + 1, end + 1
                 pieces = vocabulary.piece_of_node[nodes]
-                self._arcs.append((start, end, parts[pieces >= 0].astype(np.int32), pieces[pieces >= 0].astype(np.int32)))
+                fits = pieces >= 0
+                self._arcs.append((start, end, parts[fits].astype(np.int32), pieces[fits].astype(np.int32)))
                 goes_on = (nodes > 0) & (parts < self._n_reaching[end + 1])
                 parts, nodes = parts[goes_on], nodes[goes_on]
 
@@ -84,7 +87,9 @@ class Lattice:
         weights = probabilities * self._scales
         forward = self._forward(weights)
         shares = word_counts[self._owners] / self._at_ends(forward).clip(min=np.finfo(float).tiny)
-        backward = [np.where(self._lengths[: len(sums)] == at, shares[: len(sums)], 0) for at, sums in enumerate(forward)]
+        backward = [
+            np.where(self._lengths[: len(sums)] == at, shares[: len(sums)], 0) for at, sums in enumerate(forward)
+        ]
         counts = np.zeros(len(weights))
         for start, end, parts, pieces in reversed(self._arcs):
             onward = weights[pieces] * backward[end][parts]

@@ -68,13 +68,16 @@ def scan_licenses(
     wordings = _wordings(docs.sparkSession, templates)
     by_size = [banding_for(least_similarity(n, containment), probability) for n in range(1, PIECE_SHINGLES + 1)]
     bandings = [max(each for each in by_size if each.rows == rows) for rows in sorted({each.rows for each in by_size})]
-    pieces = _pieces(wordings).withColumn("rows", F.element_at(F.lit([each.rows for each in by_size]), F.size("shingles")))
+    band_rows = F.element_at(F.lit([each.rows for each in by_size]), F.size("shingles"))
+    pieces = _pieces(wordings).withColumn("rows", band_rows)
     template_bands = _banded(pieces, bandings, "template", "rows").where("band.rows = rows").select("template", "band")
 
     windows = _promising_windows(docs, wordings.select(F.explode_outer("shingles").alias("shingle")))
     retrieved = _banded(windows, bandings, "doc_id").join(F.broadcast(template_bands.distinct()), "band")
     held = windows.select("doc_id", F.explode_outer("shingles").alias("shingle"))
-    known = wordings.select("template", "license", F.size("shingles").alias("size"), F.explode_outer("shingles").alias("shingle"))
+    known = wordings.select(
+        "template", "license", F.size("shingles").alias("size"), F.explode_outer("shingles").alias("shingle")
+    )
     evidence = held.join(F.broadcast(known), "shingle").alias("evidence")
     is_retrieved = F.expr("evidence.doc_id <=> retrieved.doc_id AND evidence.template = retrieved.template")
     matches = (
@@ -122,7 +125,9 @@ def _wordings(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> Da
 def _pieces(wordings: DataFrame) -> DataFrame:
     """The templates in pieces. The last of a template overlaps the one before, so as to be no shorter."""
     last = F.greatest(F.size("in_order") - PIECE_SHINGLES, F.lit(0))
-    starts = wordings.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("in_order") - 1, F.lit(PIECE_SHINGLES))))
+    starts = wordings.withColumn(
+        "start", F.explode(F.sequence(F.lit(0), F.size("in_order") - 1, F.lit(PIECE_SHINGLES)))
+    )
     piece = F.slice("in_order", F.least("start", last) + 1, PIECE_SHINGLES)
     return starts.select("template", F.array_distinct(piece).alias("shingles"))
 
@@ -130,7 +135,8 @@ def _pieces(wordings: DataFrame) -> DataFrame:
 def _promising_windows(docs: DataFrame, known: DataFrame) -> DataFrame:
     """The `shingles` of each distinct window of a document that has any `shingle` of the templates."""
     n_words = WINDOW_SHINGLES + SHINGLE_WORDS - 1
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - n_words + PIECE_SHINGLES - 1, F.lit(0)), F.lit(PIECE_SHINGLES))
+    last = F.greatest(F.size("words") - n_words + PIECE_SHINGLES - 1, F.lit(0))
+    starts = F.sequence(F.lit(0), last, F.lit(PIECE_SHINGLES))
     # Inside a lambda, `slice` would copy all the words for every window.
     windows = F.transform(starts, lambda start: F.array(*[F.get("words", start + later) for later in range(n_words)]))
     probes = (
@@ -141,7 +147,8 @@ def _promising_windows(docs: DataFrame, known: DataFrame) -> DataFrame:
     )
     hashes = known.select(F.xxhash64(F.split("shingle", " ")).alias("hash"))
     promising = probes.join(F.broadcast(hashes), "hash", "left_semi").select("doc_id", "window").distinct()
-    return promising.withColumn("words", F.array_compact("window")).select("doc_id", _shingles("words").alias("shingles"))
+    worded = promising.withColumn("words", F.array_compact("window"))
+    return worded.select("doc_id", _shingles("words").alias("shingles"))
 
 
 def _banded(sets: DataFrame, bandings: Sequence[Banding], *kept: str) -> DataFrame:
@@ -158,7 +165,8 @@ def _banded(sets: DataFrame, bandings: Sequence[Banding], *kept: str) -> DataFra
 
     functions = F.sequence(F.lit(0), F.lit(max(map(math.prod, bandings)) - 1))
     # Passing a value through `explode` keeps the optimizer from computing it anew inside the next lambda.
-    hashed = sets.select(*kept, F.explode(F.array(F.transform("shingles", lambda text: F.xxhash64(text)))).alias("hashes"))
+    hashes = F.transform("shingles", lambda text: F.xxhash64(text))
+    hashed = sets.select(*kept, F.explode(F.array(hashes)).alias("hashes"))
     signed = hashed.select(*kept, F.explode(F.array(F.transform(functions, min_hash))).alias("signature"))
     return signed.select(*kept, F.explode(F.concat(*map(bands_of, bandings))).alias("band"))
 
@@ -167,10 +175,12 @@ def _per_document(matches: DataFrame) -> DataFrame:
     """Each document's `matches`, the best first and without those that a better one accounts for."""
     def stands(match: Column) -> Column:
         def accounts_for_it(other: Column) -> Column:
-            return (other["containment"] > match["containment"]) & (F.size(F.array_except(match["found"], other["found"])) == 0)
+            has_all = F.size(F.array_except(match["found"], other["found"])) == 0
+            return has_all & (other["containment"] > match["containment"])
 
         return ~F.exists("matches", accounts_for_it)
 
     entry = F.struct((-F.col("containment")).alias("order"), "license", "containment", "found")
-    listed = matches.groupBy(F.col("doc_id").alias("matched_id")).agg(F.sort_array(F.collect_list(entry)).alias("matches"))
+    by_document = matches.groupBy(F.col("doc_id").alias("matched_id"))
+    listed = by_document.agg(F.sort_array(F.collect_list(entry)).alias("matches"))
     return listed.withColumn("matches", F.filter("matches", stands))

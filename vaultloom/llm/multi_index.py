@@ -32,7 +32,8 @@ class Codes:
 
     def radius_for(self, cosine: float) -> int:
         share = math.acos(min(1.0, max(-1.0, cosine))) / math.pi
-        return min(self.n_bits, math.ceil(self.n_bits * share + self.slack * math.sqrt(self.n_bits * share * (1 - share))))
+        deviation = math.sqrt(self.n_bits * share * (1 - share))
+        return min(self.n_bits, math.ceil(self.n_bits * share + self.slack * deviation))
 
 
 def learn_rotation(sample: np.ndarray, n_bits: int) -> np.ndarray:
@@ -82,7 +83,8 @@ class MultiIndex:
 
     def _slots(self, bits: np.ndarray) -> np.ndarray:
         n_substrings, width = self._codes.n_substrings, self._codes.substring_bits
-        return bits.reshape(len(bits), n_substrings, width) @ (1 << np.arange(width)) + (np.arange(n_substrings) << width)
+        values = bits.reshape(len(bits), n_substrings, width) @ (1 << np.arange(width))
+        return values + (np.arange(n_substrings) << width)
 
 
 class Shard:

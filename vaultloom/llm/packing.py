@@ -20,7 +20,9 @@ PORTION_BYTES = 4 << 20
 SEQUENCE_BITS = 32
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, wordwise: bool = False) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, wordwise: bool = False
+) -> DataFrame:
     """Tokenize each text, append `end_id`, and cut the ids into pieces of `capacity` and one for the rest.
 
     `tokenizer` is the path of a file for the library `tokenizers`; see `tokens.Encoder` for `wordwise`. A piece has
@@ -66,7 +68,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_size: int = 8192, seed:
         ordered = pa.Table.from_struct_array(group["piece"]).sort_by(order)
         sequences, offsets = first_fit(ordered["length"].to_pylist(), capacity)
         sequence_ids = (key[0].as_py() << SEQUENCE_BITS) + np.array(sequences, np.int64)
-        return ordered.append_column("sequence_id", [sequence_ids]).append_column("offset", [np.array(offsets, np.int64)])
+        numbered = ordered.append_column("sequence_id", [sequence_ids])
+        return numbered.append_column("offset", [np.array(offsets, np.int64)])
 
     dealt = stored.select(F.struct("*").alias("piece"))
     groups = dealt.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "piece"), F.lit(n_groups))).groupBy("group")

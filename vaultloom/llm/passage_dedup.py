@@ -125,7 +125,7 @@ def _agreeing(batch: pa.RecordBatch, windows: pd.DataFrame, rules: Passages) ->
     n_ended = np.searchsorted(bases + ends, window_bases + window_starts, "right")
     meets = n_ended < n_begun
     sources = windows[meets].groupby(n_ended[meets]).agg(
-        {"row": "first", "source_doc_id": "first", "source_checksum": "first", "source_start": "min", "source_end": "max"}
+        dict.fromkeys(["row", *_SOURCE], "first") | {"source_start": "min", "source_end": "max"}
     )
     sources = sources.astype({"source_start": np.int64, "source_end": np.int64})
     own = {**keys_of(batch, sources["row"].to_numpy()), "start": starts, "end": ends}
@@ -161,7 +161,8 @@ def _compared(regions: DataFrame, excerpts: DataFrame, rules: Passages) -> DataF
     sources = excerpts.toDF(*_SOURCE, "source_shingles")
     has_source = F.col("source_doc_id").isNotNull()
     paired = lookup(regions.where(has_source), sources, _SOURCE)
-    both = paired.unionByName(regions.where(~has_source), allowMissingColumns=True).drop(*_SOURCE).join(excerpts, _REGION)
+    with_crowded = paired.unionByName(regions.where(~has_source), allowMissingColumns=True)
+    both = with_crowded.drop(*_SOURCE).join(excerpts, _REGION)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,7 +212,9 @@ def _later_holders(findings: DataFrame) -> DataFrame:
     return lookup(passages, shared, ["passage"], "left_semi", where=F.expr("doc_id > first_id"))
 
 
-def _word_spans_in_bytes(data: np.ndarray, offsets: np.ndarray, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+def _word_spans_in_bytes(
+    data: np.ndarray, offsets: np.ndarray, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray
+):
     words = split_words(data, offsets, NOT_SPACE)
     bounds, bases = np.append(words.starts, len(data)), words.text_offsets[texts]
     return bounds[bases + starts], np.minimum(bounds[bases + ends], offsets[texts + 1])

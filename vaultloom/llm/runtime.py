@@ -8,15 +8,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultloom.operators.joins import estimated_bytes
+from vaultloom.operators.joins import known_bytes
 from vaultloom.session import shuffle_partitions
 from vaultloom.sources.filesystem import Folder
 from vaultloom.sources.scratch import scratch_folder
 
 ARCHIVE = "vaultloom.zip"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# The optimizer gives sizes like this to inputs that it knows nothing about.
-UNKNOWN_BYTES = 1 << 56
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -29,7 +27,7 @@ def ship_library(spark: SparkSession) -> None:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
     folder = Folder(spark, scratch_folder(spark))
-    folder.create_file(ARCHIVE, content.getvalue())
+    folder.replace_file(ARCHIVE, content.getvalue())
     spark.sparkContext.addPyFile(f"{folder.path}/{ARCHIVE}")
 
 
@@ -47,8 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def bucket_count(rows: DataFrame, bytes_per_bucket: int) -> int:
     """Enough buckets to give each so many bytes of the input, and every shuffle partition several."""
-    size = estimated_bytes(rows)
-    return max(4 * shuffle_partitions(rows.sparkSession), size // bytes_per_bucket if size < UNKNOWN_BYTES else 0)
+    return max(4 * shuffle_partitions(rows.sparkSession), known_bytes(rows) // bytes_per_bucket)
 
 
 @contextmanager

@@ -36,13 +36,15 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most `max_distance` bits. Cells with more than `cell_size` fingerprints are
     divided further, which changes no result. A text without words, null included, has the fingerprint zero and links
-    like any other. Rows with the same id are in the same group; rows without one are in none. Other columns are ignored.
+    like any other. Rows with the same id share a group; rows without one are in none. Other columns are ignored.
     """
     ship_library(docs.sparkSession)
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": fingerprints(batch["text"], shingle_words)})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "fingerprint": fingerprints(batch["text"], shingle_words)}
+            )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     prints = materialize(texts.mapInArrow(fingerprint, "doc_id long, fingerprint long"))
@@ -102,12 +104,14 @@ def fingerprint_links(nodes: DataFrame, max_distance: int, cell_size: int) -> Da
         return star_links(*_close_pairs(bucket.sort_by("cell"), max_distance))
 
     links = []
-    entries = nodes.select("fingerprint", "node", F.lit(None).cast("int").alias("start"), F.lit(0).cast("long").alias("mask"))
+    entries = nodes.selectExpr("fingerprint", "node", "int(NULL) AS start", "0L AS mask")
     n_entries = nodes.count()
     while n_entries:
         placed = _in_finer_cells(entries, max_distance)
         crowded = materialize(placed.groupBy("cell").count().where(F.col("count") > cell_size))
-        n_buckets = max(4 * shuffle_partitions(nodes.sparkSession), n_entries * _n_segments(max_distance) // BUCKET_ENTRIES)
+        n_buckets = max(
+            4 * shuffle_partitions(nodes.sparkSession), n_entries * _n_segments(max_distance) // BUCKET_ENTRIES
+        )
         if n_entries := crowded.agg(F.sum("count")).first()[0]:
             entries = materialize(lookup(placed, crowded, ["cell"], "left_semi").drop("cell"))
             placed = lookup(placed, crowded, ["cell"], "left_anti")
@@ -126,7 +130,8 @@ def _chains(agreed: int, max_distance: int) -> np.ndarray:
     """For the ring of the bits outside `agreed`, the bits of each chain by its first segment and length less one."""
     free = [bit for bit in range(64) if not agreed >> bit & 1]
     segments = [sum(1 << int(bit) for bit in bits) for bits in np.array_split(free, _n_segments(max_distance))]
-    return np.array([list(accumulate(segments[start:] + segments[:start])) for start in range(len(segments))], np.uint64)
+    rotations = (segments[start:] + segments[:start] for start in range(len(segments)))
+    return np.array([list(accumulate(rotation)) for rotation in rotations], np.uint64)
 
 
 def _in_finer_cells(entries: DataFrame, max_distance: int) -> DataFrame:
@@ -159,7 +164,8 @@ def _close_pairs(entries: pa.Table, max_distance: int) -> tuple[np.ndarray, np.n
     while len(paired := paired[cells[paired] == cells[paired + gap]]):
         viable, differences = paired, bits[paired] ^ bits[paired + gap]
         for length in range(3, len(chains)):
-            within = np.bitwise_count(differences & chains[starts[viable], length - 1]) <= length * max_distance // len(chains)
+            budget = length * max_distance // len(chains)
+            within = np.bitwise_count(differences & chains[starts[viable], length - 1]) <= budget
             viable, differences = viable[within], differences[within]
         close = viable[np.bitwise_count(differences) <= max_distance]
         found.append(np.stack([nodes[close], nodes[close + gap]]))

@@ -40,7 +40,7 @@ _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 
 class NodeStats(NamedTuple):
-    """A node over its site. The repetitions are the mean logarithm of the number of pages that share a style or text."""
+    """A node over its site. A repetition is the mean logarithm of the number of pages that share a style or text."""
 
     n_pages: int = 1
     n_styles: int = 1
@@ -86,7 +86,8 @@ class PageTree:
         masses = [0.0] * len(stats)
         for block in self._blocks:
             if not dropped[block.element]:
-                masses[block.element] += (1 + len(block.text) - block.n_linked) * max(LEAST_WEIGHT, novelty[block.element])
+                weight = max(LEAST_WEIGHT, novelty[block.element])
+                masses[block.element] += weight * (1 + len(block.text) - block.n_linked)
         if not any(masses):
             return ""
 
@@ -100,10 +101,13 @@ class PageTree:
             is_noise = importance[number] < typical - margin and not (element.tag in HEADINGS and number in inside)
             dropped[number] |= number not in protected and (is_noise or dropped[element.parent])
         start = first if title is None or dropped[title] else min(first, title)
-        return "\n".join(block.text for block in self._blocks if start <= block.element < inside.stop and not dropped[block.element])
+        kept = {number for number in range(start, inside.stop) if not dropped[number]}
+        return "\n".join(block.text for block in self._blocks if block.element in kept)
 
-    def _composite_importance(self, stats: list[NodeStats], novelty: list[float], most_repetition: float) -> list[float]:
-        """For each branch, the entropy of its styles blended with the importance of what it holds, by length of text."""
+    def _composite_importance(
+        self, stats: list[NodeStats], novelty: list[float], most_repetition: float
+    ) -> list[float]:
+        """For each branch, the entropy of its styles blended with the importance of the text that it holds."""
         own = self._own(len(block.text) for block in self._blocks)
         sizes = self._summed_up(own)
         held = [size * value for size, value in zip(own, novelty)]

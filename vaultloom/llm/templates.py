@@ -13,7 +13,15 @@ import pandas as pd
 import pyarrow as pa
 
 from vaultloom.llm.arrays import offsets_of, window_hashes
-from vaultloom.llm.words import LETTERS_AND_DIGITS, Words, bytes_among, bytes_in_class, case_folded, flat_bytes, words_at
+from vaultloom.llm.words import (
+    LETTERS_AND_DIGITS,
+    Words,
+    bytes_among,
+    bytes_in_class,
+    case_folded,
+    flat_bytes,
+    words_at,
+)
 
 LITERAL, NUMBER, UNIT, NAME = range(4)
 

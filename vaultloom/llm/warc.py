@@ -53,7 +53,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         )
         return _in_batches(rows, _RECORDS)
 
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(split, from_arrow_schema(_RECORDS))
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    return files.mapInArrow(split, from_arrow_schema(_RECORDS))
 
 
 def write_warc(records: DataFrame, folder: str, compression: str = "gzip") -> None:
@@ -82,7 +83,7 @@ def build_derivatives(records: DataFrame) -> DataFrame:
         sources = (record.as_py() for batch in batches for record in batch["record"])
         return _in_batches((row for source in sources for row in derivatives_of(source)), _DERIVATIVES)
 
-    return records.select(F.col("record").cast("binary").alias("record")).mapInArrow(derive, from_arrow_schema(_DERIVATIVES))
+    return records.selectExpr("binary(record) AS record").mapInArrow(derive, from_arrow_schema(_DERIVATIVES))
 
 
 def derivatives_of(record: bytes | None) -> list[dict]:
@@ -130,7 +131,10 @@ def _content(response: Message, payload: bytes) -> tuple[str | None, dict]:
 
 def _provenance(source: Message, payload: bytes) -> dict:
     block_digest, payload_digest = source.get("WARC-Block-Digest"), source.get("WARC-Payload-Digest")
-    checks = {warc_format.digest_matches(block_digest, source.body), warc_format.digest_matches(payload_digest, payload)}
+    checks = {
+        warc_format.digest_matches(block_digest, source.body),
+        warc_format.digest_matches(payload_digest, payload),
+    }
     return {
         "refers_to": source.get("WARC-Record-ID"),
         "target_uri": source.get("WARC-Target-URI"),

@@ -54,7 +54,8 @@ def parse_response(block: bytes) -> Message:
 
 def format_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
     """A whole record. Fields without a value are left out, and the length is added."""
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value), f"Content-Length: {len(block)}"]
+    named = [f"{name}: {value}" for name, value in fields.items() if value]
+    lines = ["WARC/1.1", *named, f"Content-Length: {len(block)}"]
     return b"".join(["\r\n".join(lines).encode(), b"\r\n\r\n", block, RECORD_END])
 
 
@@ -95,7 +96,7 @@ def digest_matches(claimed: str | None, content: bytes) -> bool | None:
 
 
 def payload_of(response: Message) -> bytes:
-    """The body without its transfer coding. Many crawlers store it so but keep the field, and then it stays as it is."""
+    """The body without its transfer coding. Many crawlers undo it but keep the field; such a body stays as it is."""
     if "chunked" not in (response.get("Transfer-Encoding") or "").lower():
         return response.body
     chunks, at = [], 0
