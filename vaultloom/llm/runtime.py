@@ -1,6 +1,7 @@
 """What the corpus operators need from a session: their code on the executors, scratch tables and bucket counts."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,19 +17,22 @@ from vaultloom.sources.scratch import scratch_folder
 ARCHIVE = "vaultloom.zip"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_shipping = threading.Lock()
+
 
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable in Python tasks, whether or not it is installed on the executors."""
     package = Path(__file__).resolve().parents[1]
-    if not package.is_dir() or any(path.endswith(ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    folder = Folder(spark, scratch_folder(spark))
-    folder.replace_file(ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/{ARCHIVE}")
+    with _shipping:
+        if not package.is_dir() or any(path.endswith(ARCHIVE) for path in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+        folder = Folder(spark, scratch_folder(spark))
+        folder.replace_file(ARCHIVE, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/{ARCHIVE}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -47,12 +47,12 @@ class Words:
         eights = overlapping(np.append(self.data, np.zeros(8, np.uint8)), "<u8")
         lengths = self.ends - self.starts
         hashes = scrambled(eights[self.starts] & _LOW_BYTES.take(lengths, mode="clip"))
-        longer, done = np.flatnonzero(lengths > 8), 8
-        while len(longer):
-            rest = lengths[longer] - done
-            following = eights[self.starts[longer] + done] & _LOW_BYTES.take(rest, mode="clip")
-            hashes[longer] = scrambled(scrambled(hashes[longer]) + following)
-            longer, done = longer[rest > 8], done + 8
+        longer = np.flatnonzero(lengths > 8)
+        n_more = (lengths[longer] - 1) // 8
+        owners, skipped = np.repeat(longer, n_more), 8 * ranges(np.ones_like(n_more), n_more)
+        following = eights[self.starts[owners] + skipped] & _LOW_BYTES.take(lengths[owners] - skipped, mode="clip")
+        terms = scrambled(scrambled(following) + skipped.view(np.uint64))
+        hashes[longer] += np.add.reduceat(terms, offsets_of(n_more)[:-1])
         return scrambled(hashes + lengths.view(np.uint64))
 
 
