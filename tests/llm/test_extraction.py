@@ -70,8 +70,12 @@ def unmarked_page(seed):
             STORY_TEXT,
         ),
         ("<div>" * 5000 + "deep", "deep"),
+        (f"<table><tr><td>Site<tr><td><p>{prose(3, 20)}<td>{STORY}<td>{prose(4, 20)}<tr><td>End</table>", STORY_TEXT),
+        (f"<div>{STORY}<h3>2 Comments</h3><div><p>{prose(3, 90)}</div><p>{prose(4, 9)}</div>", STORY_TEXT),
+        (f"<article>{STORY}<div><article>{prose(3, 90)}</article></div><p class=cookiebar>Agree</article>", STORY_TEXT),
+        ("<div class=post-header><h1>Title</h1><p>Posted today</div><div class=text><p>Text</div>", "Title\nText"),
     ],
-    ids=range(13),
+    ids=range(17),
 )
 def test_a_page_on_its_own_is_judged_by_its_markup(markup, expected):
     assert alone(markup) == expected

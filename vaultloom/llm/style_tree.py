@@ -16,16 +16,21 @@ from xxhash import xxh3_64_intdigest
 
 from vaultloom.llm.dom import HEADINGS, Element, read_page
 
-# Elements that lay a page out. Each has a node of its own, while the paragraphs or items in one share theirs.
+# Elements that lay a page out, as a cell does too if it holds blocks. Each of them and of a table's parts has a node of
+# its own, while the paragraphs or items in one share theirs.
 CONTAINERS = frozenset("article aside body center div footer form header main nav section".split())
+TABLE_PARTS = frozenset(["table", "tr", "td"])
 # The tags, ARIA roles and words in class names and ids by which markup says that something is not the article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset("""
-    ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget
-""".split())
+FURNITURE_WORD = re.compile(
+    r"ads?|banner|consent|disqus|foot|header|masthead|modal|navigation|notice|pager|pagination|popup|promo|related"
+    r"|replies|reply|share|sharing|social|subscribe|toolbar|widget"
+    r"|\w*(advert|breadcrumb|comment(?!ar)|cookie|footer|newsletter|sidebar|sponsor)\w*|\w*(menu|nav)(bar)?"
+)
+# The words that show an element to belong to the article, and headings of readers' comments in four languages.
+ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
+COMMENTS_HEADING = re.compile(r"[\W\d]*((readers?'? )?comments?|commentaires?|kommentare?|comentarios?)[\W\d]*", re.I)
 
 # With each further style at a node, the weight of its content against its presentation falls by this factor.
 ATTENUATION = 0.9
@@ -60,7 +65,7 @@ class PageTree:
         seen: Counter[tuple[int, str]] = Counter()
         for number, element in enumerate(self._elements[1:], 1):
             step = self._labels[number]
-            if element.tag in CONTAINERS:
+            if element.tag in CONTAINERS or element.tag in TABLE_PARTS:
                 seen[element.parent, step] += 1
                 step = f"{step}/{seen[element.parent, step]}"
             self.nodes.append(_hash(step, self.nodes[element.parent]))
@@ -133,19 +138,36 @@ class PageTree:
             self._summed_up([element.tag == tag for element in self._elements]) for tag in ("main", "h1", "p")
         )
         dropped, in_article, in_byline = ([False] * len(self._elements) for _ in range(3))
+        discussions = self._discussions()
         for number, element in enumerate(self._elements[1:], 1):
             parent, kinds = element.parent, _furniture_kinds(element, self._labels[number])
-            in_article[number] = in_article[parent] or element.tag in ("article", "main")
+            is_article = element.tag == "main" or not ARTICLE_WORDS.isdisjoint(self._labels[number].split())
+            in_article[number] = in_article[parent] or is_article
             # Of an article's own header only the headings are kept.
-            is_own_header = kinds == {"header"} and in_article[parent]
+            is_own_header = kinds == {"header"} and in_article[number]
             in_byline[number] = in_byline[parent] or is_own_header
             is_byline = in_byline[number] and element.tag not in HEADINGS and not self._children[number]
             holds_story = n_titles[number] and n_paragraphs[number] and 2 * n_chars[number] > n_chars[0]
             is_marked = bool(kinds) and not (is_own_header or n_mains[number] or holds_story and "header" not in kinds)
             is_menu = n_blocks[number] > 1 and n_linked[number] >= MENU_LINK_SHARE * n_chars[number]
-            dropped[number] = dropped[parent] or is_byline or is_marked or (is_menu and not n_titles[number])
+            is_beside = (is_menu or number in discussions) and not n_titles[number]
+            dropped[number] = dropped[parent] or is_byline or is_marked or is_beside
         return dropped
 
+    def _discussions(self) -> set[int]:
+        """Each heading that announces comments with the elements that follow it, and each article within an article."""
+        found = set()
+        for block in self._blocks:
+            heading = self._elements[block.element]
+            if heading.tag in HEADINGS and heading.tag != "h1" and COMMENTS_HEADING.fullmatch(block.text):
+                found.update(number for number in self._children[heading.parent] if number >= block.element)
+        is_nested = [False] * len(self._elements)
+        for number, element in enumerate(self._elements[1:], 1):
+            is_nested[number] = is_nested[element.parent] or self._elements[element.parent].tag == "article"
+            if is_nested[number] and element.tag == "article":
+                found.add(number)
+        return found
+
     def _article(self, masses: list[float], title: int | None) -> tuple[int, int]:
         """The first and last of the sibling elements that hold the article.
 
@@ -161,13 +183,14 @@ class PageTree:
         scores: Counter[int] = Counter()
         for number, element in enumerate(self._elements):
             outer = holders[element.parent]
-            holders[number] = number if element.tag in CONTAINERS and self._elements[outer].tag != "article" else outer
+            is_container = element.tag in CONTAINERS or (element.tag == "td" and self._children[number])
+            holders[number] = number if is_container and self._elements[outer].tag != "article" else outer
             scores[holders[number]] += masses[number]
         favoured = set(articles)
         if title is not None:
             favoured.add(next((holders[n] for n in range(title + 1, len(masses)) if masses[n]), holders[title]))
         core = max(scores, key=lambda number: scores[number] * (TITLE_BONUS if number in favoured else 1))
-        if core == 0 or core in around_title or self._labels[core] in ("div", "article"):
+        if core == 0 or core in around_title or self._labels[core] in ("article", "div", "td"):
             return core, core
         parts = [n for n in self._children[self._elements[core].parent] if self._labels[n] == self._labels[core]]
         return parts[0], parts[-1]
@@ -210,7 +233,8 @@ def _furniture_kinds(element: Element, label: str) -> set[str]:
     kinds = {element.tag} & FURNITURE_TAGS
     # The id of a heading is usually made of its words, and says nothing about its role.
     if element.attributes and element.tag not in HEADINGS:
-        kinds |= FURNITURE_WORDS.intersection(label.split()[1:]) | FURNITURE_ROLES & {element.attributes.get("role")}
+        kinds |= set(filter(FURNITURE_WORD.fullmatch, label.split()[1:]))
+        kinds |= FURNITURE_ROLES & {element.attributes.get("role")}
     return kinds
 
 
