@@ -25,7 +25,7 @@ from vaultloom.llm.documents import (
     unnested,
     with_result,
 )
-from vaultloom.llm.runtime import materialize, ship_library
+from vaultloom.llm.runtime import materialize, ship_library, spread
 from vaultloom.llm.templates import Hit, Matching, Tokens, best_occurrence, tokens_of
 from vaultloom.llm.words import from_flat_bytes, in_portions
 from vaultloom.operators.joins import lookup
@@ -113,7 +113,7 @@ def _promising_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
                         "values": _windows_as_bytes(tokens.values, starts, width),
                     })
 
-    return texts.mapInArrow(cut, f"key long, {TEXT_KEY_SCHEMA}, position long, values binary")
+    return spread(texts).mapInArrow(cut, f"key long, {TEXT_KEY_SCHEMA}, position long, values binary")
 
 
 def _leaks(hits: DataFrame, rules: Matching) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultloom.llm.license_notices import NOTICES
+from vaultloom.llm.runtime import spread
 
 SHINGLE_WORDS = 3
 # Windows begin a piece apart and are two pieces long.
@@ -72,7 +73,7 @@ def scan_licenses(
     pieces = _pieces(wordings).withColumn("rows", band_rows)
     template_bands = _banded(pieces, bandings, "template", "rows").where("band.rows = rows").select("template", "band")
 
-    windows = _promising_windows(docs, wordings.select(F.explode_outer("shingles").alias("shingle")))
+    windows = _promising_windows(spread(docs), wordings.select(F.explode_outer("shingles").alias("shingle")))
     retrieved = _banded(windows, bandings, "doc_id").join(F.broadcast(template_bands.distinct()), "band")
     held = windows.select("doc_id", F.explode_outer("shingles").alias("shingle"))
     known = wordings.select(

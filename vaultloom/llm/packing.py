@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from vaultloom.llm.arrays import offsets_of, ranges
-from vaultloom.llm.runtime import materialize, ship_library
+from vaultloom.llm.runtime import materialize, ship_library, spread
 from vaultloom.llm.tokens import worker_encoder
 from vaultloom.llm.words import from_flat_bytes, in_portions
 
@@ -49,7 +49,7 @@ def token_pieces(
             })
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return spread(texts).mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, group_size: int = 8192, seed: int = 0) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from vaultloom.llm.arrays import runs
 from vaultloom.llm.documents import TEXT_KEY
-from vaultloom.llm.runtime import bucket_count, materialize
+from vaultloom.llm.runtime import bucket_count, materialize, spread
 from vaultloom.llm.words import in_portions
 
 # A bucket gets the records of about this much stored input.
@@ -59,7 +59,7 @@ def repeated_records(texts: DataFrame, extract: Extract, fields: Mapping[str, st
         return pa.table({name: records[name][kept] for name in columns})
 
     # A task that runs again has to form the same sendings, so it takes its texts in a fixed order.
-    blocks = texts.sortWithinPartitions(*TEXT_KEY).mapInArrow(send, "bucket long, block binary")
+    blocks = spread(texts).sortWithinPartitions(*TEXT_KEY).mapInArrow(send, "bucket long, block binary")
     schema = pa.schema([(name, pa.from_numpy_dtype(np.dtype(kind))) for name, kind in columns.items()])
     return materialize(blocks.groupBy("bucket").applyInArrow(sift, from_arrow_schema(schema)))
 

@@ -16,6 +16,8 @@ from vaultloom.sources.scratch import scratch_folder
 
 ARCHIVE = "vaultloom.zip"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# An input within these sizes is worth several tasks, and cheap to shuffle.
+SPREAD_BYTES = range(2 << 20, 128 << 20)
 
 _shipping = threading.Lock()
 
@@ -47,6 +49,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input of few files over all cores. It may be a single row group, which only one task can read."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_narrow = known_bytes(rows) in SPREAD_BYTES and 0 < len(rows.inputFiles()) < n_cores / 2
+    return rows.repartition(n_cores) if is_narrow else rows
+
+
 def bucket_count(rows: DataFrame, bytes_per_bucket: int) -> int:
     """Enough buckets to give each so many bytes of the input, and every shuffle partition several."""
     return max(4 * shuffle_partitions(rows.sparkSession), known_bytes(rows) // bytes_per_bucket)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.llm.arrays import offsets_of, ranges
 from vaultloom.llm.components import LINK_SCHEMA, connected_components, star_links
-from vaultloom.llm.runtime import materialize, ship_library
+from vaultloom.llm.runtime import materialize, ship_library, spread
 from vaultloom.llm.words import NOT_ASCII_SPACE, ascii_lower, bytes_in_class, flat_bytes, in_portions, words_at
 from vaultloom.operators.joins import lookup, union_all
 from vaultloom.session import shuffle_partitions
@@ -47,7 +47,7 @@ def near_duplicate_groups(
             )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    prints = materialize(texts.mapInArrow(fingerprint, "doc_id long, fingerprint long"))
+    prints = materialize(spread(texts).mapInArrow(fingerprint, "doc_id long, fingerprint long"))
     nodes = materialize(prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     labels = nodes.join(connected_components(fingerprint_links(nodes, max_distance, cell_size)), "node", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("parent", "node")).alias("component_id")
