@@ -116,7 +116,7 @@ def gathered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def same_key(key: Sequence[str]) -> Column:
-    """Join condition between frames aliased `old` and `new`. Unlike a null-safe one, it can use buckets."""
+    """Join condition between frames aliased `old` and `new`."""
     return F.expr(" AND ".join(f"old.`{name}` = new.`{name}`" for name in key))
 
 

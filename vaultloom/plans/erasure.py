@@ -59,14 +59,14 @@ def nullify_subjects(warehouse: Warehouse, source: Source, subjects: DataFrame)
 def delete_subjects(warehouse: Warehouse, entity: Entity, subjects: DataFrame) -> list[str]:
     """Delete the subjects from every layer, and with them whatever ever named them or something so deleted."""
     register(warehouse, DELETED, entity, subjects)
-    return _delete(warehouse, entity, _cascade(warehouse, entity, {}))
+    return _delete(warehouse, entity, _cascade(warehouse, entity, {}, {}))
 
 
 def uphold_deletions(warehouse: Warehouse, delivered: Mapping[Source, DataFrame]) -> None:
     """Extend earlier deletions to what delivered rows newly tie to their subjects, such as an order handed to one."""
     for name, done in warehouse.note(DELETIONS).items():
         entity = Entity(name, tuple(done["key"]))
-        registers = _cascade(warehouse, entity, delivered)
+        registers = _cascade(warehouse, entity, delivered, done["registers"])
         if _reached(registers) != done["registers"] and (left := _delete(warehouse, entity, registers)):
             log.warning("folders of earlier runs still hold deleted rows: %s", ", ".join(left))
 
@@ -133,15 +133,19 @@ def _nullify_versions(table: Table, satellite: Satellite, subjects: DataFrame, p
         _erase(table, partial(naming_any, key_sets=[versions.select(*key)]), blank)
 
 
-def _cascade(warehouse: Warehouse, entity: Entity, delivered: Mapping[Source, DataFrame]) -> dict[Entity, Table]:
+def _cascade(
+    warehouse: Warehouse, entity: Entity, delivered: Mapping[Source, DataFrame], acted_on: Mapping[str, int]
+) -> dict[Entity, Table]:
     """Register, source by source, the keys of stored and delivered rows that name anything registered.
 
-    The vault is searched as well as the raw tables, because raw rows may be past their retention.
+    Stored rows are searched only if a register has grown since it was `acted_on`. The vault is then searched as well
+    as the raw tables, because raw rows may be past their retention.
     """
     registers = {entity: warehouse.table(f"{DELETED}{entity.name}")}
     for source in _referrers(warehouse, entity):
         loaded = [table for table in warehouse.model.of_kind(Link, Satellite) if table.source is source]
-        parts = [table.read() for table in map(warehouse.table, (source, *loaded)) if table.exists]
+        has_grown = not _reached(registers).items() <= acted_on.items()
+        parts = [table.read() for table in map(warehouse.table, (source, *loaded)) if has_grown and table.exists]
         parts += [delivered[source]] if source in delivered else []
         key_sets = [table.read() for other, table in registers.items() if set(other.key) <= set(source.columns)]
         if parts and key_sets:
@@ -149,7 +153,8 @@ def _cascade(warehouse: Warehouse, entity: Entity, delivered: Mapping[Source, Da
             types = {field.name: field.type for field in source.fields}
             rows = with_missing_columns(union_all(parts), types).select(*ids)
             register(warehouse, DELETED, source.entity, naming_any(rows, key_sets))
-            registers[source.entity] = warehouse.table(f"{DELETED}{source.entity.name}")
+        if key_sets and (own := warehouse.table(f"{DELETED}{source.entity.name}")).exists:
+            registers[source.entity] = own
     return registers
 
 
