@@ -60,7 +60,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def write_warc(records: DataFrame, folder: str, compression: str = "gzip") -> None:
     """Write each partition's non-null `record`s as one file in a new folder, compressed as a whole."""
     # Spark's text files end every value with a separator, so the records go without their own last bytes.
-    unended = F.substring("record", 1, F.length("record") - len(warc_format.RECORD_END)).cast("string")
+    n_ending = F.when(F.endswith("record", F.lit(warc_format.RECORD_END)), len(warc_format.RECORD_END)).otherwise(0)
+    unended = F.substring("record", 1, F.length("record") - n_ending).cast("string")
     lines = records.where(F.col("record").isNotNull()).select(unended)
     lines.write.text(folder, compression=compression, lineSep=warc_format.RECORD_END.decode())
 

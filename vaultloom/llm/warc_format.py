@@ -72,10 +72,7 @@ def split_records(content: bytes) -> Iterator[bytes]:
                 lines.append(line)
             if lines and not line.strip() and lines[0].startswith(b"WARC/"):
                 head, lines = b"".join(lines), []
-                try:
-                    yield head + stream.read(_content_length(_parse(head, "WARC/"))) + RECORD_END * bool(stream.read(1))
-                except MalformedRecord:
-                    yield head
+                yield head + _rest_of_record(head, stream)
     except (EOFError, gzip.BadGzipFile, zlib.error):
         lines.append(b"")
     if lines:
@@ -121,6 +118,15 @@ def decoded_text(response: Message, payload: bytes) -> str:
         return content.decode("utf-8", "replace")
 
 
+def _rest_of_record(head: bytes, stream: io.BufferedIOBase) -> bytes:
+    try:
+        length = _content_length(_parse(head, "WARC/"))
+    except MalformedRecord:
+        return b""
+    block = stream.read(length)
+    return block + RECORD_END if len(block) == length else block
+
+
 def _unpacked(payload: bytes, coding: str) -> bytes:
     if coding in ("gzip", "x-gzip", "deflate"):
         for framing in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
@@ -154,6 +160,6 @@ def _parse(content: bytes, protocol: str) -> Message:
 
 def _content_length(record: Message) -> int:
     length = record.get("Content-Length") or ""
-    if not re.fullmatch(r"[0-9]{1,10}", length):
+    if not re.fullmatch(r"[0-9]{1,9}", length):
         raise MalformedRecord("there is no valid Content-Length")
     return int(length)
