@@ -2,7 +2,7 @@
 
 Both are turned into templates with typed placeholders, and their windows are joined on a hash. The windows that a
 document shares with an item must cover enough of it and fill its slots consistently. A bit filter of fixed size keeps
-nearly all other windows out of the join, so documents are neither shuffled nor multiplied.
+nearly all other windows out of the join.
 """
 
 from collections.abc import Iterator
@@ -16,14 +16,12 @@ from vaultloom.llm.arrays import runs
 from vaultloom.llm.documents import (
     TEXT_KEY,
     TEXT_KEY_SCHEMA,
-    attach,
-    keyed_rows,
     keyed_texts,
     keys_of,
     set_aside,
     taken_back,
     unnested,
-    with_result,
+    with_findings,
 )
 from vaultloom.llm.runtime import materialize, ship_library, spread
 from vaultloom.llm.templates import Hit, Matching, Tokens, best_occurrence, tokens_of
@@ -46,8 +44,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: Matching =
     hits = lookup(materialize(_promising_windows(keyed_texts(docs), items)), items, ["key"])
     leaks = _leaks(hits, rules).groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
     none = F.array().cast(leaks.schema["leaks"].dataType)
-    result = F.struct(F.col("leaks").isNotNull().alias("contaminated"), F.coalesce("leaks", none).alias("leaks"))
-    return with_result(attach(keyed_rows(docs), leaks, "left"), result)
+    return with_findings(docs, leaks, contaminated=F.col("leaks").isNotNull(), leaks=F.coalesce("leaks", none))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Matching = Matching()) -> DataFrame:

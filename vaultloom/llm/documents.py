@@ -18,14 +18,24 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("text").isNotNull()).select(*_text_key(), "text")
 
 
-def keyed_rows(docs: DataFrame) -> DataFrame:
-    """`TEXT_KEY` and the whole row as the struct `row`, where its columns cannot clash with working ones."""
-    return docs.select(*_text_key(), F.struct("*").alias("row"))
+def attach(texts: DataFrame, findings: DataFrame) -> DataFrame:
+    """The keyed texts that have a narrow row of findings. A hash join spares sorting, and so spilling, the texts."""
+    return texts.join(findings.hint("shuffle_hash"), TEXT_KEY)
 
 
-def attach(texts: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
-    """Join one narrow row per text to the texts. A hash join spares sorting, and so spilling, the texts."""
-    return texts.join(findings.hint("shuffle_hash"), TEXT_KEY, how)
+def beside(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each document as the struct `row`, where its columns cannot clash, with its text's findings or nulls."""
+    joined, own = _left_joined(docs, findings)
+    return joined.select(F.struct(*own.values()).alias("row"), *findings.drop(*TEXT_KEY).columns)
+
+
+def with_findings(docs: DataFrame, findings: DataFrame, **results: Column) -> DataFrame:
+    """The documents with columns made of their findings, added or put in the place of their namesakes.
+
+    Columns that nobody goes on to read, such as the text, are not shuffled.
+    """
+    joined, own = _left_joined(docs, findings)
+    return joined.select(*(own | {name: value.alias(name) for name, value in results.items()}).values())
 
 
 def per_text(rows: DataFrame, name: str) -> DataFrame:
@@ -67,5 +77,13 @@ def taken_back(rows: DataFrame, *updated: Column) -> DataFrame:
     return with_result(rows, F.struct("text", *updated))
 
 
+def _left_joined(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """The join, with the documents' columns under working names, and by lower-case name how to get each back."""
+    renamed = {f"column_{number}": name for number, name in enumerate(docs.columns)}
+    keyed = docs.select(*_text_key(), "*").toDF(*TEXT_KEY, *renamed)
+    own = {name.lower(): F.col(working).alias(name) for working, name in renamed.items()}
+    return keyed.join(findings.hint("shuffle_hash"), TEXT_KEY, "left"), own
+
+
 def _text_key() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"), F.hash("text").alias("checksum")]

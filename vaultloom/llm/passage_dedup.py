@@ -24,7 +24,7 @@ from vaultloom.llm.documents import (
     TEXT_KEY,
     TEXT_KEY_SCHEMA,
     attach,
-    keyed_rows,
+    beside,
     keyed_texts,
     keys_of,
     per_text,
@@ -59,7 +59,7 @@ def remove_repeated_passages(docs: DataFrame, rules: Passages = Passages()) -> D
     findings = materialize(_compared(regions, materialize(_excerpts(texts, regions, rules)), rules))
     repeats = findings.where(F.col("passage").isNull()).unionByName(_later_holders(findings))
     spans = repeats.select(*TEXT_KEY, "start", (F.col("end") + rules.n_words - 1).alias("end"))
-    cut = cut_spans(attach(keyed_rows(docs), per_text(spans, "spans"), "left"), _word_spans_in_bytes)
+    cut = cut_spans(beside(docs, per_text(spans, "spans")), _word_spans_in_bytes)
     result = F.struct(
         F.col("kept").cast("string").alias("text"),
         total_length("spans").alias("n_removed_words"),

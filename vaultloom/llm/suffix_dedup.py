@@ -21,7 +21,7 @@ from vaultloom.llm.documents import (
     TEXT_KEY,
     TEXT_KEY_SCHEMA,
     attach,
-    keyed_rows,
+    beside,
     keyed_texts,
     keys_of,
     per_text,
@@ -66,7 +66,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, runs_per_bucket: i
 
     marks = materialize(segments.groupBy("bucket").applyInArrow(sort_bucket, _MARKS))
     within = marks.where(F.col("open_suffix").isNull()).drop("open_suffix")
-    marked = attach(keyed_rows(docs), per_text(within.unionByName(_across_boundaries(marks)), "spans"), "left")
+    marked = beside(docs, per_text(within.unionByName(_across_boundaries(marks)), "spans"))
     result = F.struct(
         F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long").alias("n_bytes"),
         total_length("spans").alias("n_removed"),
