@@ -134,8 +134,7 @@ def type2_rows(periods: DataFrame, table: Dimension | Fact) -> DataFrame:
 
 def type2_additions(periods: DataFrame, stored: DataFrame, table: Dimension | Fact, since: datetime) -> DataFrame:
     """The change set that closes current rows and inserts new ones, if `since` is later than every stored row."""
-    begun = periods.where(F.col("active_since") >= instant(since))
-    return _continued(_current_rows(stored, begun, table), begun, table)
+    return _continued(stored.where("current_ver = 1"), periods.where(F.col("active_since") >= instant(since)), table)
 
 
 def type2_corrections(periods: DataFrame, stored: DataFrame, table: Dimension | Fact, since: datetime) -> DataFrame:

@@ -23,7 +23,7 @@ from vaultloom.operators.point_in_time import point_in_time
 from vaultloom.operators.vault import VaultRows
 from vaultloom.plans.publish import refresh_views
 from vaultloom.plans.warehouse import InputChanges, Warehouse, Watcher, complete_from, earliest_load
-from vaultloom.session import run_each
+from vaultloom.session import run_all, run_each
 from vaultloom.sources.scratch import stashed, stashed_and_counted
 from vaultloom.sources.table import Layout, Table
 
@@ -71,7 +71,6 @@ def merge_star_table(
 ) -> None:
     """Create or update one table from its vault rows. A fact whose grain repeats fails before anything is written."""
     if not target.exists:
-        _check_grain(vault, table)
         return _create(target, table, vault)
     with _touched_part(table, vault, target.read(), scope.keys) as (touched, stored):
         _check_grain(touched, table)
@@ -98,7 +97,7 @@ def _check_grain(vault: VaultRows, table: Dimension | Fact) -> None:
 
 
 def _create(target: Table, table: Dimension | Fact, vault: VaultRows) -> None:
-    rows = star.star_rows(vault, table)
+    rows, _ = run_all(target.spark, partial(star.star_rows, vault, table), partial(_check_grain, vault, table))
     if not table.history:
         return target.append(rows)
     n_parts = min(MAX_PARTS, 1 + known_bytes(vault[table.inputs[0]]) // PART_BYTES)
@@ -117,7 +116,8 @@ def _update_history(
 ) -> None:
     is_newer = scope.since > target.contents.last_load
     with ExitStack() as scratch:
-        periods = scratch.enter_context(stashed(star.periods_of(vault, table, scope.since)))
+        periods = star.periods_of(vault, table, scope.since)
+        periods = periods if is_newer else scratch.enter_context(stashed(periods))
         if is_newer:
             changes = star.type2_additions(periods, stored, table, scope.since)
         elif datetime.min < scope.frozen_before >= scope.since:
@@ -129,7 +129,8 @@ def _update_history(
         if watch:
             watch(table, changes)
         if n_revised:
-            target.revise(changes, star.row_key(table), within=F.col("current_ver") == 1 if is_newer else None)
+            current = [folder for folder in target.contents.folders if folder.endswith("current_ver=1")]
+            target.revise(changes, star.row_key(table), among=current if is_newer else None)
         else:
             target.append(changes.drop(CHANGE))
 

@@ -130,7 +130,10 @@ def _apply(
 ) -> None:
     """Append a change set that only inserts. Of any other, the keys are first logged for the tables downstream."""
     target = warehouse.table(table)
-    changes = changes if CHANGE in changes.columns else changes.withColumn(CHANGE, F.lit(INSERT))
+    if CHANGE not in changes.columns:
+        if not watch:
+            return target.append(changes)
+        changes = changes.withColumn(CHANGE, F.lit(INSERT))
     with stashed_and_counted(changes, F.col(CHANGE) != INSERT) as (changes, n_revised):
         if watch:
             watch(table, changes)

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     # Extracts compress to a few bytes a row, so even a small file or shuffle block is worth a task of its own.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A task writes the quarters of a year, or current and closed rows, side by side and need not sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
     # A year of weekly loads is listed faster than a job can be started to list it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A run builds hundreds of plans, many of them alike from one load to the next.

@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vaultloom.operators.joins import naming_any, naming_none, union_all
@@ -161,13 +161,17 @@ class Table:
             else:
                 self.append(stored_changes.drop(CHANGE))
 
-    def revise(self, changes: DataFrame, key: Sequence[str], within: Column | None = None, is_new: bool = True) -> None:
-        """Apply a stashed change set by writing anew the folders with a row that it updates or deletes.
+    def revise(
+        self, changes: DataFrame, key: Sequence[str], among: Collection[str] | None = None, is_new: bool = True
+    ) -> None:
+        """Apply a stashed change set that updates or deletes rows, by writing anew the folders that hold them.
 
-        `within` is a condition that all such rows are known to meet.
+        `among` are folders outside of which there is known to be no such row.
         """
         outdated = changes.where(F.col(CHANGE) != INSERT).select(*key)
-        folders = self.folders_with(lambda rows: naming_any(rows if within is None else rows.where(within), [outdated]))
+        folders = list(self.contents.folders if among is None else among)
+        if len(folders) > 1:
+            folders = self.folders_with(lambda rows: naming_any(rows, [outdated]), folders)
         rows = changes.where(F.col(CHANGE) != DELETE).drop(CHANGE)
         if folders:
             rows = union_all([naming_none(self.read(folders), outdated), rows])
@@ -209,8 +213,8 @@ class Table:
 
         path, levels = f"{own.path}/{PART}={WHOLE}", layout.split_by
         if layout.part and not compact:
-            path, levels = own.path, layout.levels[1:]
-            rows = rows.withColumn(PART, F.expr(layout.part)).sortWithinPartitions(*levels, *layout.sort_by)
+            path, levels, rows = own.path, layout.levels[1:], rows.withColumn(PART, F.expr(layout.part))
+            rows = rows.sortWithinPartitions(*levels, *layout.sort_by) if layout.sort_by else rows
         seen, load = Observation(), next((name for name in LOAD_COLUMNS if name in columns), "NULL")
         observed = rows.observe(seen, F.expr("count(*) AS n_rows"), F.expr(f"string(max({load})) AS newest"))
         try:
