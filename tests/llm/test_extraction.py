@@ -47,6 +47,7 @@ def unmarked_page(seed):
             "h\na\nb\nc\nd\ne",
         ),
         ("no markup at all", "no markup at all"),
+        (f"a&#{'9' * 5000};b", "a\ufffdb"),
         ("<nav>only a menu</nav>", ""),
         (
             f"<header><h1>Site</h1></header><main>{STORY}<form>Sign up</form></main><aside>{prose(3, 300)}</aside>",
@@ -75,7 +76,7 @@ def unmarked_page(seed):
         (f"<article>{STORY}<div><article>{prose(3, 90)}</article></div><p class=cookiebar>Agree</article>", STORY_TEXT),
         ("<div class=post-header><h1>Title</h1><p>Posted today</div><div class=text><p>Text</div>", "Title\nText"),
     ],
-    ids=range(17),
+    ids=range(18),
 )
 def test_a_page_on_its_own_is_judged_by_its_markup(markup, expected):
     assert alone(markup) == expected

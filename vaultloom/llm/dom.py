@@ -39,6 +39,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -82,7 +83,7 @@ def read_page(html: str | None) -> Page:
         elif tag:
             reader.start(tag.lower(), attributes)
         elif raw_tag and raw_tag.lower() == "title" and reader.page.title is None:
-            reader.page.title = " ".join(unescape(raw_text).split())
+            reader.page.title = " ".join(_decoded(raw_text).split())
         if text:
             reader.add_text(text)
     reader.end_block()
@@ -101,7 +102,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if not self._skipped_depth:
-            self._parts.append(unescape(text))
+            self._parts.append(_decoded(text))
             self._n_linked += self._in_link and len(self._parts[-1])
 
     def start(self, tag: str, attributes: str) -> None:
@@ -154,8 +155,13 @@ class _Reader:
         return element.tag
 
 
+def _decoded(text: str) -> str:
+    """The text with its character references replaced. Python refuses to read numbers of thousands of digits."""
+    return unescape(_OVERLONG_NUMBER.sub("\ufffd", text)) if "&" in text else text
+
+
 def _attributes(text: str) -> dict[str, str]:
-    return {name.lower(): unescape("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(text))}
+    return {name.lower(): _decoded("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(text))}
 
 
 def _hides(attributes: dict[str, str]) -> bool:
