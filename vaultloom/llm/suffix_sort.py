@@ -63,20 +63,32 @@ def multikey_quicksort(data: np.ndarray, suffixes: np.ndarray, ranks: np.ndarray
     tied = np.random.default_rng(0).permutation(n)
     pivots, depth = np.empty(n, np.int64), 0
     while depth < length and len(tied := tied[np.bincount(ranks[tied], minlength=n)[ranks[tied]] > 1]):
-        width = min(length - depth, max(8, min(8 * depth, TOKEN_BYTES // len(tied))))
-        tokens = overlapping(data, f"S{width}")[suffixes[tied] + depth]
-        tokens = tokens.view(">u8").astype(np.uint64) if width == 8 else tokens
-        unplaced, partitions = tied, ranks[tied]
+        width = min(length - depth, 8 * max(1, min(depth, TOKEN_BYTES // (8 * len(tied)))))
+        unplaced, partitions, tokens = tied, ranks[tied], _tokens(data, suffixes[tied] + depth, width)
         while len(unplaced):
             pivots[partitions] = np.arange(len(unplaced))
-            pivot_tokens = tokens[pivots[partitions]]
-            others = np.flatnonzero(tokens != pivot_tokens)
-            is_above = tokens[others] > pivot_tokens[others]
-            n_below = np.bincount(partitions[others[~is_above]], minlength=n)
-            n_above = np.bincount(partitions[others[is_above]], minlength=n)
-            n_not_above = np.bincount(partitions, minlength=n) - n_above
-            ranks[unplaced] = partitions + n_below[partitions]
-            unplaced, tokens, partitions = unplaced[others], tokens[others], partitions[others]
-            partitions += is_above * n_not_above[partitions]
+            own_pivots = pivots[partitions]
+            others, is_above = _compared(tokens, tokens.take(own_pivots, axis=0))
+            n_above = np.bincount(own_pivots[others[is_above]], minlength=len(unplaced))
+            n_below = np.bincount(own_pivots[others], minlength=len(unplaced)) - n_above
+            n_not_above = np.bincount(own_pivots, minlength=len(unplaced)) - n_above
+            ranks[unplaced] = partitions + n_below[own_pivots]
+            partitions = partitions[others] + is_above * n_not_above[own_pivots[others]]
+            unplaced, tokens = unplaced[others], tokens.take(others, axis=0)
         depth += width
     return ranks
+
+
+def _tokens(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The `width` bytes at each start as a row of 64-bit words, filled up with zeros."""
+    tokens = overlapping(data, f"S{width}")[starts].astype(f"S{-(-width // 8) * 8}", copy=False)
+    return tokens.view(np.uint64).reshape(len(starts), -1)
+
+
+def _compared(tokens: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens that differ from their pivot, and whether each of them is the greater in the order of its bytes."""
+    n_words = tokens.shape[1]
+    deciding = np.flatnonzero(tokens != pivots)
+    if n_words > 1:
+        deciding = deciding[runs(deciding // n_words)[0]]
+    return deciding // n_words, tokens.take(deciding).view(">u8") > pivots.take(deciding).view(">u8")
