@@ -82,7 +82,7 @@ def test_a_page_on_its_own_is_judged_by_its_markup(markup, expected):
     assert alone(markup) == expected
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_tag_soup_gives_trimmed_blocks(fragments):
     assert all(line and line == " ".join(line.split()) for line in alone("".join(fragments)).splitlines())

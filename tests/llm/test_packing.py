@@ -15,7 +15,7 @@ from vaultloom.llm import queries
 from vaultloom.llm.packing import first_fit, pack, sequences, token_pieces
 from vaultloom.llm.tokens import Encoder, vocabulary_path
 
-brief = settings(deadline=None, database=None, max_examples=200)
+brief = settings(deadline=None, derandomize=True, max_examples=200)
 AWKWARD = ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "It", *"'aÉΣ\u0301\u0338 \n\xa0\x1c7.;!"]
 
 

@@ -12,7 +12,7 @@ from vaultloom.llm.arrays import offsets_of
 from vaultloom.llm.compact_windows import compact_windows, deeply_covered
 from vaultloom.llm.passage_dedup import remove_repeated_passages
 
-brief = settings(deadline=None, database=None, max_examples=60)
+brief = settings(deadline=None, derandomize=True, max_examples=60)
 
 
 def cartesian_tree(values, left, right, width):

@@ -33,7 +33,7 @@ def assert_like_brute_force(spark, texts, length, **options):
     assert results == list(brute_force(texts, length))
 
 
-@settings(deadline=None, database=None, max_examples=60)
+@settings(deadline=None, derandomize=True, max_examples=60)
 @given(st.lists(st.sampled_from([b"\0", b"\xff", b"a" * 9, b"ab"]), min_size=30, max_size=80), st.integers(1, 30))
 def test_multikey_quicksort_gives_each_suffix_its_place(parts, length):
     text = b"".join(parts)

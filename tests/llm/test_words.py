@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from vaultloom.llm.arrays import merged_spans, window_hashes, window_minima
 from vaultloom.llm.words import LETTERS, NOT_SPACE, WordMemo, case_folded, flat_bytes, split_words
 
-brief = settings(deadline=None, database=None, max_examples=60)
+brief = settings(deadline=None, derandomize=True, max_examples=60)
 
 
 def words_of(texts, characters=NOT_SPACE):
