@@ -54,6 +54,11 @@ class Folder:
         else:
             self._rename_over(hidden, target)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that nothing in the folder has yet."""
+        if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"{self.path}/{name} could not be renamed to {new_name}")
+
     def new_subfolder(self, prefix: str) -> OwnFolder:
         """Reserve a subfolder under a name that nothing else has."""
         return OwnFolder(self._fs, self._child(f"{prefix}-{uuid.uuid4().hex[:16]}"))
