@@ -4,11 +4,14 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import cluttered, prose
+from vaultloom.llm import warc_format
 from vaultloom.llm.warc import build_derivatives, derivatives_of, read_warc, write_warc
 from vaultloom.llm.warc_format import parse_record, split_records
 
@@ -62,6 +65,20 @@ def test_chunks_compression_and_character_sets_are_undone():
     assert (conversion["source_payload_digest"], conversion["source_is_intact"]) == (sha1(packed), None)
 
 
+@pytest.mark.parametrize("codings", ["br", "zstd", "gzip, br"])
+def test_a_packed_body_is_read_unless_it_is_damaged_or_too_large(codings, monkeypatch):
+    def derived(body):
+        return derivatives_of(record(response(body, f"Content-Encoding: {codings}\r\n")))
+
+    packed = text = prose(0, 50_000).encode()
+    for coding in codings.split(", "):
+        packed = pa.compress(packed, coding.replace("br", "brotli"), asbytes=True)
+    assert parse_record(derived(packed)[1]["record"]).body == text
+    failures = [*derived(packed[:-50]), *derived(b"not packed at all")]
+    monkeypatch.setattr(warc_format, "MAX_UNPACKED_BYTES", 1000)
+    assert ["cannot be unpacked" in row["problem"] for row in failures + derived(packed)] == [True] * 3
+
+
 def test_a_wrong_digest_is_kept_and_reported():
     metadata, _ = derivatives_of(record(response(b"text"), fields="WARC-Payload-Digest: sha1:WRONG\r\n"))
     assert (metadata["source_payload_digest"], metadata["source_is_intact"]) == ("sha1:WRONG", False)
@@ -112,3 +129,16 @@ def test_records_come_back_from_their_files(spark, tmp_path, compression):
         compression,
     )
     assert sorted(row.record for row in read_warc(spark, str(tmp_path / "out")).collect()) == sorted(sources)
+
+
+def test_each_written_record_can_be_unpacked_on_its_own(spark, tmp_path):
+    sources = [record(b"first"), record(b"x" * (17 << 20), number=2), record(b"", number=3)]
+    write_warc(spark.createDataFrame(pa.table({"record": sources})).coalesce(1), str(tmp_path / "out"))
+    (file,) = (tmp_path / "out").glob("*.warc.gz")
+    rest, members = file.read_bytes(), []
+    while rest:
+        unpacker = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(unpacker.decompress(rest))
+        assert unpacker.eof
+        rest = unpacker.unused_data
+    assert list(filter(None, members)) == sources

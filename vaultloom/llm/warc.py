@@ -3,6 +3,7 @@
 Every record is converted where it is read, so nothing is shuffled.
 """
 
+import gzip
 import json
 import uuid
 from collections.abc import Iterable, Iterator
@@ -16,11 +17,14 @@ from vaultloom.llm import warc_format
 from vaultloom.llm.dom import read_page
 from vaultloom.llm.runtime import ship_library
 from vaultloom.llm.warc_format import MalformedRecord, Message
+from vaultloom.sources.filesystem import Folder
 
 HTML_TYPES = ("text/html", "application/xhtml+xml")
 # A task hands its records back once they are this large together.
 BATCH_BYTES = 8 << 20
 
+# For each compression, how the name of a file ends, and how each record in it does.
+_ENDINGS = {"gzip": (".warc.gz", b"\0"), "none": (".warc", warc_format.RECORD_END)}
 _RECORDS = pa.schema({"path": pa.string(), "position": pa.int64(), "record": pa.binary()})
 _DERIVATIVES = pa.schema({
     "warc_type": pa.string(),
@@ -58,12 +62,24 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_warc(records: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Write each partition's non-null `record`s as one file in a new folder, compressed as a whole."""
+    """Write each partition's non-null `record`s as one `.warc.gz` file in a new folder, or `.warc` with `none`.
+
+    Each record is compressed on its own, so that a reader can begin at any of them.
+    """
+    if compression not in _ENDINGS:
+        raise ValueError(f"compression must be one of {sorted(_ENDINGS)}")
+    extension, ending = _ENDINGS[compression]
+    stored = records.where(F.col("record").isNotNull()).selectExpr("binary(record) AS record")
+    if compression == "gzip":
+        ship_library(records.sparkSession)
+        stored = stored.select(F.arrow_udf(_gzip_members, "binary")("record").alias("record"))
     # Spark's text files end every value with a separator, so the records go without their own last bytes.
-    n_ending = F.when(F.endswith("record", F.lit(warc_format.RECORD_END)), len(warc_format.RECORD_END)).otherwise(0)
-    unended = F.substring("record", 1, F.length("record") - n_ending).cast("string")
-    lines = records.where(F.col("record").isNotNull()).select(unended)
-    lines.write.text(folder, compression=compression, lineSep=warc_format.RECORD_END.decode())
+    n_ending = F.when(F.substring("record", -len(ending), len(ending)) == F.lit(ending), len(ending)).otherwise(0)
+    lines = stored.select(F.substring("record", 1, F.length("record") - n_ending).cast("string"))
+    lines.write.text(folder, compression="none", lineSep=ending.decode())
+    written = Folder(records.sparkSession, folder)
+    for name in written.matching("part-*.txt"):
+        written.rename(name, name.removesuffix(".txt") + extension)
 
 
 def build_derivatives(records: DataFrame) -> DataFrame:
@@ -164,6 +180,12 @@ def _derived(kind: str, media_type: str, content: str, common: dict, companion:
     return common | {"warc_type": kind, "record_id": record_id, "block_digest": digest, "record": record}
 
 
+def _gzip_members(records: pa.Array) -> pa.Array:
+    """Each record gzipped so that it ends in a zero byte. One of 16 MB or more needs an empty member after it."""
+    members = (gzip.compress(record.as_py(), compresslevel=6, mtime=0) for record in records)
+    return pa.array([member + gzip.compress(b"", mtime=0) if member[-1] else member for member in members], pa.binary())
+
+
 def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     pending, size = [], 0
     for row in rows:

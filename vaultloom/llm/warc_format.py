@@ -10,6 +10,8 @@ import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
+
 RECORD_END = b"\r\n\r\n"
 # A compressed body that would grow beyond this is reported and not unpacked.
 MAX_UNPACKED_BYTES = 256 << 20
@@ -18,6 +20,9 @@ _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+)[^\n]*\n")
 _DIGESTS = {"md5", "sha1", "sha256", "sha512"}
+# The content codings that zlib does not know, and Arrow's names for them.
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+_READ_BYTES = 1 << 18
 
 
 class MalformedRecord(ValueError):
@@ -107,8 +112,9 @@ def payload_of(response: Message) -> bytes:
 
 def decoded_text(response: Message, payload: bytes) -> str:
     """The payload unpacked and read in the character set that the response or the page names, or else in UTF-8."""
-    coding = (response.get("Content-Encoding") or "identity").lower()
-    content = payload if coding == "identity" else _unpacked(payload, coding)
+    content = payload
+    for coding in reversed((response.get("Content-Encoding") or "").lower().replace(",", " ").split()):
+        content = content if coding == "identity" else _unpacked(content, coding)
     if content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
         return content.decode("utf-16", "replace")
     named = _CHARSET.search((response.get("Content-Type") or "").encode()) or _CHARSET.search(content, 0, 1024)
@@ -128,15 +134,33 @@ def _rest_of_record(head: bytes, stream: io.BufferedIOBase) -> bytes:
 
 
 def _unpacked(payload: bytes, coding: str) -> bytes:
+    content = None
     if coding in ("gzip", "x-gzip", "deflate"):
-        for framing in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
-            try:
-                content = zlib.decompressobj(framing).decompress(payload, MAX_UNPACKED_BYTES)
-            except zlib.error:
-                continue
-            if len(content) < MAX_UNPACKED_BYTES:
-                return content
-    raise MalformedRecord(f"the body cannot be unpacked as {coding}")
+        content = _inflated(payload)
+    elif coding in _ARROW_CODECS:
+        content = _decompressed(payload, _ARROW_CODECS[coding])
+    if content is None or len(content) >= MAX_UNPACKED_BYTES:
+        raise MalformedRecord(f"the body cannot be unpacked as {coding}")
+    return content
+
+
+def _inflated(payload: bytes) -> bytes | None:
+    for framing in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+        try:
+            return zlib.decompressobj(framing).decompress(payload, MAX_UNPACKED_BYTES)
+        except zlib.error:
+            continue
+    return None
+
+
+def _decompressed(payload: bytes, codec: str) -> bytes | None:
+    stream, content = pa.CompressedInputStream(pa.BufferReader(payload), codec), bytearray()
+    try:
+        while len(content) < MAX_UNPACKED_BYTES and (part := stream.read(_READ_BYTES)):
+            content += part
+    except OSError:
+        return None
+    return bytes(content)
 
 
 def _parse(content: bytes, protocol: str) -> Message:
