@@ -59,6 +59,14 @@ def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark, mo
     assert [round(row.score, 3) for row in found] == [1, 1, 1, 1, 0, 0, 0]
 
 
+def test_a_language_that_was_not_learned_is_unfamiliar(spark, model):
+    north, south = (prose(99, 50, syllables) for syllables in SYLLABLES.values())
+    third = prose(1, 50, "zy wo ky bo xy dov".split())
+    texts = [north, south, f"{north} {south}", f"{north} по-русски", third, "Это другой язык", "日本語の文章", "12", None]
+    found = sorted(identify_language(cluttered(numbered(spark, texts), "familiarity"), model).collect())
+    assert [round(row.familiarity, 3) for row in found] == [1, 1, 1, 1, 0, 0, 0, 0, 0]
+
+
 def test_a_tie_goes_to_the_first_language_for_every_row(spark):
     twins = trained(spark, [("south", prose(0, 40)), ("north", prose(0, 40))])
     found = identify_language(with_ids(spark, [(1, "bade"), (1, "bade"), (None, "日本語")]), twins).collect()
@@ -75,6 +83,7 @@ def test_the_job_is_accurate_on_documents_that_it_has_not_seen(spark, medium_fol
     found = queries.document_languages(spark, medium_folder).collect()
     assert {row.doc_id: row.held_out for row in found} == {n: zlib.crc32(str(n).encode()) % 4 == 2 for n in truth}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) > 0.97
+    assert np.mean([row.familiarity > 0.5 for row in found if row.held_out]) > 0.99
 
 
 def test_the_job_learns_nothing_from_held_out_documents(spark):

@@ -81,14 +81,17 @@ def train_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the likeliest language of each whole `text` as `lang_pred`, and its posterior probability as `score`.
 
+    The score only compares the learned languages. `familiarity` is the probability that the text is in the likeliest
+    of them rather than in an unknown one, for which all pieces are equally likely.
+
     These replace input columns of the same name; no column but `text` is looked at. All languages are equally likely
-    beforehand, and a tie goes to the first in the alphabet. A text that is null or has no letter is `und` with the
-    score 0, as is every text if the model knows no language.
+    beforehand, and a tie goes to the first in the alphabet. A text that is null or has no letter is `und` with score
+    and familiarity 0, as is every text if the model knows no language.
     """
     ship_library(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    @F.arrow_udf("struct<lang_pred: string, score: double, familiarity: double>")
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(Predictor(sent.value), columns)
 
@@ -100,24 +103,32 @@ class Predictor:
     """Applies a model to columns of texts, and scores each distinct word only once."""
 
     def __init__(self, model: LanguageModel) -> None:
-        self._model, self._n_languages = model, len(model.languages)
+        self._vocabulary, self._n_languages = model.vocabulary, len(model.languages)
+        self._probabilities = np.column_stack([model.probabilities, _even(model.vocabulary)])
         self._labels = pa.array([*model.languages, UNDETERMINED])
         self._word_scores = WordMemo(self._score, REMEMBERED_SCORES // self._n_languages) if model.languages else None
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
-        best, scores = np.full(len(texts), self._n_languages), np.zeros(len(texts))
+        best, (scores, familiarities) = np.full(len(texts), self._n_languages), np.zeros((2, len(texts)))
         for portion in text_portions(texts, SCORED_BYTES // self._n_languages) if self._n_languages else ():
             words = _words(texts[portion])
             worded = np.flatnonzero(words.counts)
-            of_words = self._word_scores(words).flatten().to_numpy().reshape(-1, self._n_languages)
+            of_words = self._word_scores(words).flatten().to_numpy().reshape(-1, self._n_languages + 1)
             logs = np.add.reduceat(of_words, words.text_offsets[worded], axis=0)
-            best[portion.start + worded] = logs.argmax(axis=1)
-            scores[portion.start + worded] = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
-        return pa.StructArray.from_arrays([self._labels.take(best), scores], ["lang_pred", "score"])
+            rows, learned, unknown = portion.start + worded, logs[:, :-1], logs[:, -1]
+            best[rows], highest = learned.argmax(axis=1), learned.max(axis=1)
+            scores[rows] = 1 / np.exp(learned - highest[:, None]).sum(axis=1)
+            familiarities[rows] = np.exp(-np.logaddexp(0, unknown - highest))
+        columns = [self._labels.take(best), scores, familiarities]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "familiarity"])
 
     def _score(self, words: pa.Array) -> pa.FixedSizeListArray:
-        logs = Lattice(words, self._model.vocabulary).log_likelihoods(self._model.probabilities)
-        return pa.FixedSizeListArray.from_arrays(logs.ravel(), self._n_languages)
+        logs = Lattice(words, self._vocabulary).log_likelihoods(self._probabilities)
+        return pa.FixedSizeListArray.from_arrays(logs.ravel(), self._n_languages + 1)
+
+
+def _even(vocabulary: Vocabulary) -> np.ndarray:
+    return np.full(len(vocabulary.lengths), 1 / len(vocabulary.lengths))
 
 
 def _words(texts: pa.Array) -> Words:
@@ -138,7 +149,7 @@ def _fitted(word_counts: Counter[str], vocabulary: Vocabulary, n_iterations: int
     words = sorted(word_counts)
     lattice = Lattice(pa.array(words, pa.large_string()), vocabulary)
     weights = np.array([word_counts[word] for word in words], float)
-    probabilities = even = np.full(len(vocabulary.lengths), 1 / len(vocabulary.lengths))
+    probabilities = even = _even(vocabulary)
     for _ in range(n_iterations):
         counts = lattice.expected_counts(probabilities, weights)
         probabilities = (1 - SMOOTHING) * counts / max(1, counts.sum()) + SMOOTHING * even

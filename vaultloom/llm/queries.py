@@ -75,7 +75,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the quarter of them marked `held_out`."""
     documents = read_table(spark, sf_dir, "documents")
     identified = identify_language(documents.select("doc_id", "text"), language_model(documents))
-    return identified.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score")
+    return identified.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score", "familiarity")
 
 
 def language_model(documents: DataFrame) -> LanguageModel:
