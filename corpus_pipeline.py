@@ -15,14 +15,14 @@ from vaultloom.llm.queries import language_model, packing_plan, read_table
 from vaultloom.llm.runtime import materialize
 from vaultloom.llm.simhash import drop_near_duplicates
 
-# A document stays if one language is at least as likely as all others together.
+# A document stays if one language is at least as likely as all others together, and as an unknown one.
 MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters, and those that cannot be given one of the corpus's languages."""
     identified = identify_language(set_aside(docs), language_model(docs))
-    return taken_back(identified.where(F.col("score") >= MIN_LANGUAGE_SCORE))
+    return taken_back(identified.where(F.least("score", "familiarity") >= MIN_LANGUAGE_SCORE))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
