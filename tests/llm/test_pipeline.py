@@ -39,6 +39,13 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
     assert by_id(packing(spark, docs, folder), "doc_tokens").keys() == {0, 4, 5, 8}
 
 
+def test_a_document_in_none_of_the_corpus_languages_goes(spark, folder):
+    rows = [(n, prose(n, 80), "xx", None, None) for n in range(20)]
+    unlabelled = [(20, prose(20, 80), None, None, None), (21, "Это совсем другой язык", None, None, None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows + unlabelled, DOCUMENTS), folder)
+    assert sorted(by_id(kept, "text")) == list(range(21))
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, folder):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
