@@ -4,7 +4,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, edited, numbered, prose, with_ids
-from vaultloom.llm import queries
+from vaultloom.llm import decontamination, queries
 from vaultloom.llm.decontamination import drop_contaminated, flag_contamination
 
 # A question that is made up for the tests.
@@ -62,6 +62,24 @@ def test_enough_of_an_item_has_to_be_there(spark):
     assert found == [[(0, True)], [(0, True)], [(0, True)], [], [], [(1, True)], [], [(3, True)], []]
 
 
+def test_a_stock_phrase_counts_towards_a_leak_but_pairs_nothing_on_its_own(spark, at_any_size, monkeypatch):
+    opening = prose(1, 11)
+    items = [f"{opening} {prose(10 + n, 9)}" for n in range(60)]
+    just_enough, too_little = (" ".join(items[7].split()[:n_words]) for n_words in (13, 12))
+    checked, check = [], decontamination._leaks
+    monkeypatch.setattr(decontamination, "_leaks", lambda hits, rules: checked.append(hits) or check(hits, rules))
+    found = leaks_in(spark, items, items[3], just_enough, too_little, *[opening] * 80)
+    assert found == [[(3, True)], [(7, True)], *[[]] * 81]
+    assert sorted(checked[0].select("doc_id", "item_id").distinct().collect()) == [(0, 3), (1, 7), (2, 7)]
+
+
+def test_an_item_that_the_benchmark_has_many_times_is_found_under_every_id(spark):
+    ids = [None, *range(20)]
+    items = with_ids(spark, [(n, ITEM) for n in ids]).withColumnRenamed("doc_id", "item_id")
+    (found,) = flag_contamination(numbered(spark, [ITEM]), items).collect()
+    assert [(leak.item_id, leak.n_matched == leak.n_tokens) for leak in found.leaks] == [(n, True) for n in ids]
+
+
 def test_clean_rows_stay_as_they_are_whatever_their_ids_and_columns(spark):
     clean = [(1, prose(1, 30)), (1, prose(1, 30)), (None, prose(2, 30)), *enumerate(ODD_TEXTS, 10)]
     docs = cluttered(with_ids(spark, [*clean, (1, ITEM), (None, ITEM), (2, ITEM), (2, ITEM)]), "contaminated", "leaks")

@@ -2,14 +2,15 @@
 
 Both are turned into templates with typed placeholders, and their windows are joined on a hash. The windows that a
 document shares with an item must cover enough of it and fill its slots consistently. A bit filter of fixed size keeps
-nearly all other windows out of the join.
+nearly all other windows out of the join. A stock phrase, which many items have and which is too short to be a leak,
+is only looked up for a document and an item that share some other window.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.llm.arrays import runs
@@ -24,12 +25,16 @@ from vaultloom.llm.documents import (
     with_findings,
 )
 from vaultloom.llm.runtime import materialize, ship_library, spread
-from vaultloom.llm.templates import Hit, Matching, Tokens, best_occurrence, tokens_of
+from vaultloom.llm.templates import SHORT_ITEM_SHARE, Hit, Matching, Tokens, best_occurrence, tokens_of
 from vaultloom.llm.words import from_flat_bytes, in_portions
 from vaultloom.operators.joins import lookup
 
 # The filter has 2**20 words of 64 bits, or 8 MB. A key sets two bits of the word that its top bits choose.
 FILTER_BITS = 20
+# A window that the items have more often than this may be a stock phrase. The number changes no result.
+STOCK_OCCURRENCES = 8
+
+_ITEM = ["item_id", "item_checksum", "n_tokens"]
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: Matching = Matching()) -> DataFrame:
@@ -41,7 +46,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: Matching =
     """
     ship_library(docs.sparkSession)
     items = materialize(_item_windows(benchmark, rules))
-    hits = lookup(materialize(_promising_windows(keyed_texts(docs), items)), items, ["key"])
+    hits = _hits(materialize(_promising_windows(keyed_texts(docs), items)), items, rules)
     leaks = _leaks(hits, rules).groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
     none = F.array().cast(leaks.schema["leaks"].dataType)
     return with_findings(docs, leaks, contaminated=F.col("leaks").isNotNull(), leaks=F.coalesce("leaks", none))
@@ -113,6 +118,27 @@ def _promising_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
     return spread(texts).mapInArrow(cut, f"key long, {TEXT_KEY_SCHEMA}, position long, values binary")
 
 
+def _hits(windows: DataFrame, items: DataFrame, rules: Matching) -> DataFrame:
+    """The equal windows of each text and item that have more in common than a stock phrase."""
+    stock = materialize(_stock_windows(items, rules))
+    if stock.isEmpty():
+        return lookup(windows, items, ["key"])
+    telling = materialize(lookup(windows, materialize(items.exceptAll(stock)), ["key"]))
+    item = F.struct(*_ITEM).alias("item")
+    wanted = lookup(telling.select(*TEXT_KEY, item).distinct(), stock.select(item, "*"), ["item"])
+    return telling.unionByName(wanted.drop("item").join(windows, [*TEXT_KEY, "key"]))
+
+
+def _stock_windows(items: DataFrame, rules: Matching) -> DataFrame:
+    """Each item's most frequent windows, as long as they span too few tokens for a leak. A leak has one of the rest."""
+    frequent = items.groupBy("key").count().where(F.col("count") > STOCK_OCCURRENCES)
+    so_far = Window.partitionBy(*_ITEM).orderBy(F.desc("count"), "item_position", "key")
+    span = F.max("item_position").over(so_far) - F.min("item_position").over(so_far) + F.length("kinds")
+    needed = F.least(F.lit(rules.enough_tokens), F.ceil(SHORT_ITEM_SHARE * F.col("n_tokens")))
+    spanned = lookup(items, frequent, ["key"]).withColumn("span", span)
+    return spanned.where(F.col("span") < needed).select(*items.columns)
+
+
 def _leaks(hits: DataFrame, rules: Matching) -> DataFrame:
     """One `leak` for each text and item whose shared windows pass the checks."""
 
@@ -125,7 +151,7 @@ def _leaks(hits: DataFrame, rules: Matching) -> DataFrame:
         ]
         return pa.array(found, pa.struct([("is_verbatim", pa.bool_()), ("n_matched", pa.int64())]))
 
-    pairs = hits.groupBy(*TEXT_KEY, "item_id", "item_checksum", "n_tokens")
+    pairs = hits.groupBy(*TEXT_KEY, *_ITEM)
     checked = pairs.agg(F.collect_list(F.struct(*Hit._fields)).alias("hits")).withColumn(
         "found", check.asNondeterministic()("hits", "n_tokens")
     )

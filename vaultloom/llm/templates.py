@@ -24,6 +24,8 @@ from vaultloom.llm.words import (
 )
 
 LITERAL, NUMBER, UNIT, NAME = range(4)
+# This share of an item is enough for a leak, however few tokens that is.
+SHORT_ITEM_SHARE = 0.8
 
 # English numerals.
 NUMBER_WORDS = """
@@ -122,7 +124,7 @@ def tokens_of(texts: pa.Array) -> Tokens:
 
 def best_occurrence(hits: Iterable[Hit], n_tokens: int, rules: Matching) -> Occurrence | None:
     """The best place at which the hits show an item of `n_tokens` to be in a text: verbatim if any is, then longest."""
-    needed = min(rules.enough_tokens, math.ceil(0.8 * n_tokens))
+    needed = min(rules.enough_tokens, math.ceil(SHORT_ITEM_SHARE * n_tokens))
     found = []
     for cluster in _clusters(hits, rules.window):
         verbatim: set[int] = set()
