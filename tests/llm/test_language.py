@@ -73,6 +73,12 @@ def test_a_tie_goes_to_the_first_language_for_every_row(spark):
     assert [(row.lang_pred, math.isclose(row.score, 0.5)) for row in found] == [("north", True)] * 3
 
 
+def test_copies_of_one_text_do_not_crowd_a_language_out_of_the_sample(spark):
+    rows = [(lang, prose(seed, 40, syllables)) for lang, syllables in SYLLABLES.items() for seed in range(10)]
+    plain, crowded = (trained(spark, rows + rows[:1] * n_copies, texts_per_language=20) for n_copies in (0, 3000))
+    assert crowded.languages == ["north", "south"] and np.array_equal(crowded.probabilities, plain.probabilities)
+
+
 def test_empty_tables(spark, model):
     assert identify_language(numbered(spark, []), model).collect() == []
     assert by_id(identify_language(numbered(spark, ["words"]), trained(spark, [])), "lang_pred") == {0: "und"}

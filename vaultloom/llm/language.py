@@ -52,15 +52,15 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit each language's piece probabilities to `text` and `lang` by expectation maximisation.
 
-    `vocabulary_file` is a SentencePiece model, of which only the pieces are used. A language with more rows than
+    `vocabulary_file` is a SentencePiece model, of which only the pieces are used. A language with more texts than
     `texts_per_language` is fitted on about that many, chosen by a hash of the text. Rows with a null text or label
     are left out, and equal texts count once. Without any rows the model knows no language.
     """
     spark = labelled.sparkSession
     ship_library(spark)
     vocabulary = Vocabulary.from_sentencepiece(vocabulary_file)
-    rows = labelled.where(F.col("lang").isNotNull()).select("lang", "text")
-    sizes = rows.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    rows = labelled.select("lang", "text").dropna()
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("text")).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     if not sizes:
@@ -71,7 +71,7 @@ def train_language_model(
         return pa.table({"lang": [key[0].as_py()], "probabilities": [probabilities.tobytes()]})
 
     n_rows = F.create_map(*[F.lit(value) for size in sizes for value in size])[F.col("lang")]
-    sample = rows.where(F.pmod(F.xxhash64("text"), n_rows) < texts_per_language).dropna().distinct()
+    sample = rows.where(F.pmod(F.xxhash64("text"), n_rows) < texts_per_language).distinct()
     by_language = sample.repartition(max(shuffle_partitions(spark), 8 * len(sizes)), "lang").groupBy("lang")
     fitted = dict(sorted(by_language.applyInArrow(fit, "lang string, probabilities binary").collect()))
     probabilities = np.frombuffer(b"".join(fitted.values())).reshape(len(fitted), len(vocabulary.lengths))
