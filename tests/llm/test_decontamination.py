@@ -80,7 +80,7 @@ def test_an_item_that_the_benchmark_has_many_times_is_found_under_every_id(spark
     assert [(leak.item_id, leak.n_matched == leak.n_tokens) for leak in found.leaks] == [(n, True) for n in ids]
 
 
-def test_clean_rows_stay_as_they_are_whatever_their_ids_and_columns(spark):
+def test_clean_rows_stay_as_they_are_whatever_their_ids_and_columns(spark, at_any_size):
     clean = [(1, prose(1, 30)), (1, prose(1, 30)), (None, prose(2, 30)), *enumerate(ODD_TEXTS, 10)]
     docs = cluttered(with_ids(spark, [*clean, (1, ITEM), (None, ITEM), (2, ITEM), (2, ITEM)]), "contaminated", "leaks")
     items = with_ids(spark, [(0, ITEM), (0, ITEM), (None, ITEM)]).withColumnRenamed("doc_id", "item_id")
