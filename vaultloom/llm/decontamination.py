@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.llm.arrays import runs
-from vaultloom.llm.documents import TEXT_KEY, TEXT_KEY_SCHEMA, keyed_texts, keys_of, unnested, with_findings, without
+from vaultloom.llm.documents import (
+    TEXT_KEY,
+    TEXT_KEY_SCHEMA,
+    keyed_texts,
+    keys_of,
+    set_aside,
+    taken_back,
+    unnested,
+    with_findings,
+)
 from vaultloom.llm.runtime import materialize, ship_library, spread
 from vaultloom.llm.templates import SHORT_ITEM_SHARE, Hit, Matching, Tokens, best_occurrence, tokens_of
 from vaultloom.llm.words import from_flat_bytes, in_portions
@@ -35,21 +44,17 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: Matching =
     punctuation, and `n_matched` of the item's `n_tokens`; they are ordered by item. A null or empty text, on either
     side, matches nothing. Each row is judged by its own text, whatever its id; a repeated item counts once.
     """
-    by_text = _leaks_in(docs, benchmark, rules).groupBy(*TEXT_KEY)
-    leaks = by_text.agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
+    ship_library(docs.sparkSession)
+    items = materialize(_item_windows(benchmark, rules))
+    hits = _hits(materialize(_promising_windows(keyed_texts(docs), items)), items, rules)
+    leaks = _leaks(hits, rules).groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
     none = F.array().cast(leaks.schema["leaks"].dataType)
     return with_findings(docs, leaks, contaminated=F.col("leaks").isNotNull(), leaks=F.coalesce("leaks", none))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Matching = Matching()) -> DataFrame:
     """The rows without a leak, unchanged."""
-    return without(docs, materialize(_leaks_in(docs, benchmark, rules).select(*TEXT_KEY).distinct()))
-
-
-def _leaks_in(docs: DataFrame, benchmark: DataFrame, rules: Matching) -> DataFrame:
-    ship_library(docs.sparkSession)
-    items = materialize(_item_windows(benchmark, rules))
-    return _leaks(_hits(materialize(_promising_windows(keyed_texts(docs), items)), items, rules), rules)
+    return taken_back(flag_contamination(set_aside(docs), benchmark, rules).where("NOT contaminated"))
 
 
 def _item_windows(benchmark: DataFrame, rules: Matching) -> DataFrame:

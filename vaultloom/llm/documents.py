@@ -6,8 +6,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.operators.joins import naming_none
-
 # What identifies a text. The checksum keeps rows apart that share an id, or lack one, but differ in their text.
 TEXT_KEY = ["doc_id", "checksum"]
 TEXT_KEY_SCHEMA = "doc_id long, checksum int"
@@ -40,11 +38,6 @@ def with_findings(docs: DataFrame, findings: DataFrame, **results: Column) -> Da
     return joined.select(*(own | {name: value.alias(name) for name, value in results.items()}).values())
 
 
-def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose `TEXT_KEY` is not in a stored table. As long as few are, few texts are shuffled."""
-    return naming_none(docs.select(*_text_key(), F.struct("*").alias("row")), keys).select("row.*")
-
-
 def per_text(rows: DataFrame, name: str) -> DataFrame:
     """Each text's rows as the array `name`. It is for findings whose number the text's own length bounds."""
     others = [column for column in rows.columns if column not in TEXT_KEY]
