@@ -83,6 +83,19 @@ def test_an_earlier_part_of_a_passage_hides_no_repeat_of_the_whole(spark):
     assert removed == {n: 50 * (n >= 80) for n in range(120)}
 
 
+def test_earlier_parts_of_a_passage_hide_no_near_repeat_of_the_whole(spark, at_any_size):
+    passages = [prose(seed, 56).split() for seed in range(90)]
+    spans = [[(0, 30)], [(0, 30), (26, 56)], [(0, 45), (11, 56), (5, 48), (20, 40)]]
+    parts = [words[start:end] for n, words in enumerate(passages) for start, end in spans[n // 30]]
+    edits = [(["other"], 29), ([], 29), (["other"], 28)] * 30
+    near = [[*words[:28], *new, *words[rest:]] for words, (new, rest) in zip(passages, edits)]
+    texts = [around(n, " ".join(words)) for n, words in enumerate([*parts, *passages, *near])]
+    removed = by_id(remove_repeated_passages(numbered(spark, texts)), "n_removed_words")
+    cut = {n: n_words for n, n_words in removed.items() if n_words}
+    assert min(cut) >= len(parts) + len(passages) and set(cut.values()) <= set(range(50, 58))
+    assert len(cut) >= 0.97 * len(near)
+
+
 def test_a_passage_in_most_documents_and_very_long_texts(spark):
     texts = [
         *(around(n, prose(0, 70)) for n in range(400)),

@@ -44,6 +44,12 @@ class Passages:
     def n_shingles(self) -> int:
         return self.n_words - self.shingle_words + 1
 
+    @property
+    def max_shift(self) -> int:
+        """The most words that can be put into a passage, or left out of it, with the two still similar."""
+        n_differing = math.floor(self.n_shingles * (1 - self.similarity) / (1 + self.similarity))
+        return max(0, min(n_differing - self.shingle_words + 1, self.n_shingles - 1))
+
 
 def shingles_of(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the texts' word shingles end to end, and their offsets.
@@ -124,6 +130,12 @@ def near_passages(shingles: np.ndarray, source: np.ndarray, starts: np.ndarray,
     return starts[is_near]
 
 
+def end_hashes(shingles: np.ndarray, starts: np.ndarray, rules: Passages) -> np.ndarray:
+    """The distinct hashes of each passage's first shingle with one of its last, which allows for a shift between."""
+    lasts = starts[:, None] + (rules.n_shingles - 1) - np.arange(rules.max_shift + 1)
+    return np.unique(shingles[starts, None].astype(np.uint64) << np.uint64(32) | shingles[lasts])
+
+
 def _nearest_smaller(values: np.ndarray, asked: np.ndarray, step: int) -> np.ndarray:
     """For each asked place, the nearest in the direction `step` with a smaller value, by jumping along pointers."""
     pointers = np.arange(len(values)) + step

@@ -7,7 +7,8 @@
 4. Their shingles and those of the earlier passage are fetched and compared.
 
 Where more than two windows share a min-hash, the earliest need not hold the passage that the others have in common.
-Passages in such crowded windows are therefore also matched by their exact hash, so no literal repeat is missed.
+Such a crowded window therefore counts for any source. Passages in enough of them are also matched by their exact hash,
+so no literal repeat is missed, and by their two ends, which a document with only a part of the passage cannot have.
 """
 
 from collections.abc import Iterator
@@ -18,8 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.llm.arrays import merged_spans, runs, scrambled, window_hashes
-from vaultloom.llm.compact_windows import Passages, compact_windows, deeply_covered, near_passages, shingles_of
+from vaultloom.llm.arrays import merged_spans, ranges, runs, scrambled, window_hashes
+from vaultloom.llm.compact_windows import (
+    Passages,
+    compact_windows,
+    deeply_covered,
+    end_hashes,
+    near_passages,
+    shingles_of,
+)
 from vaultloom.llm.documents import (
     TEXT_KEY,
     TEXT_KEY_SCHEMA,
@@ -35,13 +43,18 @@ from vaultloom.llm.repeats import repeated_records
 from vaultloom.llm.runtime import materialize, ship_library
 from vaultloom.llm.spans import POSITION_BITS, cut_spans, merged_per_text, total_length
 from vaultloom.llm.words import NOT_SPACE, in_portions, split_words
-from vaultloom.operators.joins import lookup
+from vaultloom.operators.joins import lookup, union_all
+
+# Crowded passages are fetched in regions of at most so many, since one region may be compared with many others.
+CROWDED_PASSAGES = 256
 
 # A region is the passages of one text that begin at the words from `start` to just before `end`.
 _REGION = [*TEXT_KEY, "start", "end"]
 _SOURCE = [f"source_{name}" for name in _REGION]
 _REGION_SCHEMA = f"{TEXT_KEY_SCHEMA}, start long, end long"
 _SOURCE_SCHEMA = "source_doc_id long, source_checksum int, source_start long, source_end long"
+# What a comparison finds: a region that repeats its source, an open passage's hash, or a hash of one's two ends.
+_REPEAT, _PASSAGE, _ENDS = range(3)
 
 
 def remove_repeated_passages(docs: DataFrame, rules: Passages = Passages()) -> DataFrame:
@@ -56,9 +69,12 @@ def remove_repeated_passages(docs: DataFrame, rules: Passages = Passages()) -> D
     ship_library(docs.sparkSession)
     texts = keyed_texts(docs)
     regions = materialize(_candidate_regions(_tied_to_earliest(_shared_windows(texts, rules)), rules))
-    findings = materialize(_compared(regions, materialize(_excerpts(texts, regions, rules)), rules))
-    repeats = findings.where(F.col("passage").isNull()).unionByName(_later_holders(findings))
-    spans = repeats.select(*TEXT_KEY, "start", (F.col("end") + rules.n_words - 1).alias("end"))
+    excerpts = materialize(_excerpts(texts, regions, rules))
+    findings = materialize(_compared(regions, excerpts, rules))
+    short_excerpts = excerpts.where(F.col("end") - F.col("start") <= CROWDED_PASSAGES)
+    in_crowds = _compared(materialize(_tied_by_ends(findings)), short_excerpts, rules)
+    repeats = union_all([_of_kind(findings, _REPEAT), _later_holders(findings), _of_kind(in_crowds, _REPEAT)])
+    spans = materialize(repeats.select(*TEXT_KEY, "start", (F.col("end") + rules.n_words - 1).alias("end")))
     cut = cut_spans(beside(docs, per_text(spans, "spans")), _word_spans_in_bytes)
     result = F.struct(
         F.col("kept").cast("string").alias("text"),
@@ -115,7 +131,8 @@ def _candidate_regions(tied: DataFrame, rules: Passages) -> DataFrame:
 def _agreeing(batch: pa.RecordBatch, windows: pd.DataFrame, rules: Passages) -> pa.RecordBatch:
     pairs = windows.groupby(["row", "source_doc_id", "source_checksum"], sort=False).ngroup().to_numpy(np.int64)
     window_starts, window_ends = windows["start"].to_numpy(), windows["end"].to_numpy()
-    owners, starts, ends = deeply_covered(pairs, window_starts, window_ends, rules.n_agreeing)
+    agreed = deeply_covered(pairs, window_starts, window_ends, rules.n_agreeing)
+    owners, starts, ends = map(np.concatenate, zip(agreed, _backed_by_crowds(pairs, windows)))
     # Regions whose passages overlap become one. A window then meets at most one region.
     owners, starts, ends = merged_per_text(owners, starts, ends + rules.n_shingles)
     ends -= rules.n_shingles
@@ -132,10 +149,26 @@ def _agreeing(batch: pa.RecordBatch, windows: pd.DataFrame, rules: Passages) ->
     return pa.record_batch(own | {name: sources[name].to_numpy() for name in _SOURCE})
 
 
+def _backed_by_crowds(pairs: np.ndarray, windows: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """Pair, start and end of each uncrowded window as far as it meets crowded ones, which its source may be in too."""
+    is_crowded, bases = windows["is_crowded"].to_numpy(), windows["row"].to_numpy() << POSITION_BITS
+    starts, ends = bases + windows["start"].to_numpy(), bases + windows["end"].to_numpy()
+    crowd_starts, crowd_ends = merged_spans(starts[is_crowded], ends[is_crowded])
+    firsts, lasts = np.searchsorted(crowd_ends, starts, "right"), np.searchsorted(crowd_starts, ends) - 1
+    backed = np.flatnonzero(~is_crowded & (firsts <= lasts))
+    starts = np.maximum(starts[backed], crowd_starts[firsts[backed]])
+    ends = np.minimum(ends[backed], crowd_ends[lasts[backed]])
+    return pairs[backed], starts - bases[backed], ends - bases[backed]
+
+
 def _crowded(batch: pa.RecordBatch, windows: pd.DataFrame, rules: Passages) -> pa.RecordBatch:
-    """Two equal passages share all min-hashes. If too few of those are theirs alone, all the others are crowded."""
-    depth = rules.n_hashes - rules.n_agreeing + 1
-    rows, starts, ends = deeply_covered(*(windows[name].to_numpy() for name in ("row", "start", "end")), depth)
+    """The regions whose passages could agree with another in crowded windows alone."""
+    columns = (windows[name].to_numpy() for name in ("row", "start", "end"))
+    rows, starts, ends = deeply_covered(*columns, rules.n_agreeing)
+    n_parts = -((starts - ends) // CROWDED_PASSAGES)
+    rows, starts, ends = (np.repeat(column, n_parts) for column in (rows, starts, ends))
+    starts += CROWDED_PASSAGES * ranges(np.zeros_like(n_parts), n_parts)
+    ends = np.minimum(ends, starts + CROWDED_PASSAGES)
     own = pa.record_batch({**keys_of(batch, rows), "start": starts, "end": ends})
     return pa.record_batch([*own.columns, *(pa.nulls(len(own), kind) for kind in own.schema.types)], _REGION + _SOURCE)
 
@@ -157,7 +190,7 @@ def _excerpts(texts: DataFrame, regions: DataFrame, rules: Passages) -> DataFram
 
 
 def _compared(regions: DataFrame, excerpts: DataFrame, rules: Passages) -> DataFrame:
-    """The regions that do repeat their source, and with its hash each crowded `passage` that no source holds."""
+    """The findings of `_compare_text` for each text, with their `kind` and, as `key`, their hash."""
     sources = excerpts.toDF(*_SOURCE, "source_shingles")
     has_source = F.col("source_doc_id").isNotNull()
     paired = lookup(regions.where(has_source), sources, _SOURCE)
@@ -169,23 +202,20 @@ def _compared(regions: DataFrame, excerpts: DataFrame, rules: Passages) -> DataF
             rows, fields = unnested(batch["regions"])
             listed = list(zip(fields["start"], fields["shingles"], fields["source_shingles"]))
             found = [_compare_text(listed[first : first + size], rules) for first, size in zip(*runs(rows))]
-            starts, ends, open_starts, passages = map(np.concatenate, zip(*found))
-            owners = [np.repeat(np.arange(len(found)), [len(each[part]) for each in found]) for part in (0, 2)]
-            yield pa.record_batch({
-                **keys_of(batch, np.concatenate(owners)),
-                "start": np.concatenate([starts, open_starts]),
-                "end": np.concatenate([ends, open_starts + 1]),
-                "passage": pa.concat_arrays([pa.nulls(len(starts), pa.int64()), pa.array(passages.view(np.int64))]),
-            })
+            owners = np.repeat(np.arange(len(found)), [each.shape[1] for each in found])
+            yield pa.record_batch(keys_of(batch, owners) | dict(zip(["start", "end", "kind", "key"], np.hstack(found))))
 
-    return per_text(both, "regions").mapInArrow(compare, f"{_REGION_SCHEMA}, passage long")
+    return per_text(both, "regions").mapInArrow(compare, f"{_REGION_SCHEMA}, kind long, key long")
 
 
-def _compare_text(regions: list[tuple[int, bytes, bytes | None]], rules: Passages) -> tuple[np.ndarray, ...]:
-    """Start and end of one text's repeated regions, and start and hash of its crowded passages that remain open."""
+def _compare_text(regions: list[tuple[int, bytes, bytes | None]], rules: Passages) -> np.ndarray:
+    """Start, end, kind and hash of one text's findings, as four rows.
+
+    A crowded passage stays open unless a source holds it. Unless one is near it, its ends stand for its whole region.
+    """
     size = max(start + len(excerpt) // 4 for start, excerpt, _ in regions)
     hashes = np.zeros(size, np.uint64)
-    is_equal, is_near, is_crowded = np.zeros((3, size), bool)
+    (is_equal, is_near), crowded = np.zeros((2, size), bool), []
     for start, excerpt, source_excerpt in regions:
         shingles = np.frombuffer(excerpt, np.uint32)
         here = slice(start, start + len(shingles) - rules.n_shingles + 1)
@@ -194,22 +224,44 @@ def _compare_text(regions: list[tuple[int, bytes, bytes | None]], rules: Passage
             continue
         hashes[here] = window_hashes(shingles.astype(np.uint64), rules.n_shingles)
         if source_excerpt is None:
-            is_crowded[here] = True
+            crowded.append((here, shingles))
             continue
         source = np.frombuffer(source_excerpt, np.uint32)
         known = np.sort(window_hashes(source.astype(np.uint64), rules.n_shingles))
         is_equal[here] |= known.take(np.searchsorted(known, hashes[here]), mode="clip") == hashes[here]
         is_near[start + near_passages(shingles, source, np.flatnonzero(~is_equal[here]), rules)] = True
-    repeated, still_open = np.flatnonzero(is_equal | is_near), np.flatnonzero(is_crowded & ~is_equal)
-    return *merged_spans(repeated, repeated + 1), still_open, hashes[still_open]
+
+    is_repeated = is_equal | is_near
+    repeated = np.flatnonzero(is_repeated)
+    found = [_findings(*merged_spans(repeated, repeated + 1), _REPEAT, 0)]
+    for here, shingles in crowded:
+        still_open = here.start + np.flatnonzero(~is_equal[here])
+        if len(still_open):
+            ends = end_hashes(shingles, np.flatnonzero(~is_repeated[here]), rules)
+            found.append(_findings(still_open, still_open + 1, _PASSAGE, hashes[still_open].view(np.int64)))
+            found.append(_findings(here.start, here.stop, _ENDS, ends.view(np.int64)))
+    return np.hstack(found)
+
+
+def _findings(*rows: np.ndarray | int) -> np.ndarray:
+    return np.array(np.broadcast_arrays(*rows), np.int64)
+
+
+def _of_kind(findings: DataFrame, kind: int) -> DataFrame:
+    return findings.where(F.col("kind") == kind).drop("kind")
 
 
 def _later_holders(findings: DataFrame) -> DataFrame:
     """The open passages that an earlier document has too. The first holder of a passage always leaves it open."""
-    passages = findings.where(F.col("passage").isNotNull())
-    holders = passages.groupBy("passage").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    passages = _of_kind(findings, _PASSAGE)
+    holders = passages.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     shared = holders.where("first_id < last_id").drop("last_id")
-    return lookup(passages, shared, ["passage"], "left_semi", where=F.expr("doc_id > first_id"))
+    return lookup(passages, shared, ["key"], "left_semi", where=F.expr("doc_id > first_id"))
+
+
+def _tied_by_ends(findings: DataFrame) -> DataFrame:
+    """Each crowded region with, as its sources, the earliest ones in which a passage has the same two ends."""
+    return _tied_to_earliest(_of_kind(findings, _ENDS)).where("doc_id > source_doc_id").drop("is_crowded").distinct()
 
 
 def _word_spans_in_bytes(
