@@ -3,15 +3,16 @@
 import io
 import threading
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.operators.joins import known_bytes
 from vaultloom.session import shuffle_partitions
-from vaultloom.sources.filesystem import Folder
+from vaultloom.sources.filesystem import Folder, OwnFolder
 from vaultloom.sources.scratch import scratch_folder
 
 ARCHIVE = "vaultloom.zip"
@@ -20,6 +21,8 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 SPREAD_BYTES = range(2 << 20, 128 << 20)
 
 _shipping = threading.Lock()
+# The tables that `materialize` has written within the running `in_stages`.
+_tables: ContextVar[list[OwnFolder]] = ContextVar("tables")
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -43,10 +46,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table outlives any executor, so the shuffle files behind it are released at once.
     """
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
+    folder = Folder(spark, scratch_folder(spark)).new_subfolder("rows")
     with _releasing_shuffles(spark):
-        rows.write.option("parquet.compression.codec.zstd.level", "1").parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
+        rows.write.option("parquet.compression.codec.zstd.level", "1").parquet(folder.path, compression="zstd")
+    _tables.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each stage to the stored result of the one before.
+
+    Once a result is written, the scratch tables that led to it are removed, so at most two results exist at a time.
+    """
+    tables: list[OwnFolder] = []
+    outer = _tables.set(tables)
+    try:
+        for stage in stages:
+            rows = materialize(stage(rows))
+            while len(tables) > 1:
+                tables.pop(0).remove()
+    finally:
+        _tables.reset(outer)
+    return rows
 
 
 def spread(rows: DataFrame) -> DataFrame:
