@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 the last return the columns that they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from vaultloom.llm.documents import set_aside, taken_back
 from vaultloom.llm.language import identify_language
 from vaultloom.llm.passage_dedup import remove_repeated_passages
 from vaultloom.llm.queries import language_model, packing_plan, read_table
-from vaultloom.llm.runtime import materialize
+from vaultloom.llm.runtime import in_stages
 from vaultloom.llm.simhash import drop_near_duplicates
 
 # A document stays if one language is at least as likely as all others together, and as an unknown one.
@@ -60,7 +62,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the table `documents` through all stages. Each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    stages = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return in_stages(read_table(spark, sf_dir, "documents"), stages)
