@@ -82,6 +82,32 @@ def test_a_page_on_its_own_is_judged_by_its_markup(markup, expected):
     assert alone(markup) == expected
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><h1>Title</h1><div>{}</div><div>{}</div><div>{}</div></main><div>Imprint</div>",
+        "<h1>Title</h1><div>{}</div><div>{}</div><div>{}</div>",
+        "<div><h1>Title</h1><div><p>{}<p>{}</div><div class=ad>Buy</div><div><p>{}</div></div>",
+        "<div><h1>Title</h1><p>{}<p>{}</div><div class=ad>Buy</div><div><p>{}</div>",
+        "<div><div class=lead><h1>Title</h1><p>{}</div><div><div>{}</div></div><section>{}</section></div>",
+        "<main><h1>Title</h1><div><div>{}</div></div>{}<p>{}</main>",
+    ],
+)
+def test_an_article_in_several_branches_is_kept_whole(layout):
+    paragraphs = [prose(seed, 30) for seed in range(3)]
+    assert alone(layout.format(*paragraphs)).splitlines() == ["Title", *paragraphs]
+    assert alone(layout.replace("<h1>Title</h1>", "").format(*paragraphs)).splitlines() == paragraphs
+
+
+def test_only_unimportant_branches_beside_an_article_go(spark):
+    articles = [[prose(10 * seed + n, 20) for n in range(4)] for seed in range(30)]
+    fixed = f"<div>{prose(-1000, 25)}</div>"
+    layout = f"<main><h1>{{}}</h1><div>{{}}</div>{fixed}<div>{{}}</div><div>{{}}</div>{fixed}</main>"
+    rows = [(f"http://site.example/{n}", layout.format(*blocks)) for n, blocks in enumerate(articles)]
+    found = by_id(extract_main_text(pages(spark, rows)), "text", "page_id")
+    assert found == dict(enumerate(map("\n".join, articles)))
+
+
 @settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_tag_soup_gives_trimmed_blocks(fragments):

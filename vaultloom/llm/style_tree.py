@@ -9,7 +9,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from itertools import groupby
+from itertools import dropwhile, groupby
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -97,17 +97,22 @@ class PageTree:
             return ""
 
         title = max(self._with_tag("h1", masses), key=lambda number: round(novelty[number], 1), default=None)
-        first, last = self._article(masses, title)
-        inside = range(first, self._end_of(last))
-        typical = sum(masses[n] * novelty[n] for n in inside) / sum(masses[n] for n in inside)
+        core = self._core(masses, title)
+        in_core = range(core, self._end_of(core))
+        typical = sum(masses[n] * novelty[n] for n in in_core) / sum(masses[n] for n in in_core)
+        container, inside = self._article(core, title, masses)
         importance = self._composite_importance(stats, novelty, most_repetition)
-        protected = {*self._ancestry(first), *self._ancestry(max(inside, key=masses.__getitem__))}
+        protected = set(self._ancestry(max(in_core, key=masses.__getitem__)))
         for number, element in enumerate(self._elements):
-            is_noise = importance[number] < typical - margin and not (element.tag in HEADINGS and number in inside)
+            is_own_heading = element.tag in HEADINGS and number in inside
+            is_noise = importance[number] < typical - margin and not is_own_heading
             dropped[number] |= number not in protected and (is_noise or dropped[element.parent])
-        start = first if title is None or dropped[title] else min(first, title)
+        start = inside.start if title is None or dropped[title] else min(inside.start, title)
         kept = {number for number in range(start, inside.stop) if not dropped[number]}
-        return "\n".join(block.text for block in self._blocks if block.element in kept)
+        blocks = list(dropwhile(lambda block: block.element not in kept, self._blocks))
+        if novelty[container] >= typical - margin:
+            kept.add(container)
+        return "\n".join(block.text for block in blocks if block.element in kept)
 
     def _composite_importance(
         self, stats: list[NodeStats], novelty: list[float], most_repetition: float
@@ -168,16 +173,13 @@ class PageTree:
                 found.add(number)
         return found
 
-    def _article(self, masses: list[float], title: int | None) -> tuple[int, int]:
-        """The first and last of the sibling elements that hold the article.
-
-        It is the `article` with the title, or else the container with the most important text and any parts like it.
-        """
+    def _core(self, masses: list[float], title: int | None) -> int:
+        """The `article` with the title, or else the container with the most important text."""
         totals = self._summed_up(masses)
         around_title = [] if title is None else list(self._ancestry(title))
         articles = self._with_tag("article", totals)
         if titled := [number for number in articles if number in around_title]:
-            return titled[-1], titled[-1]
+            return titled[-1]
 
         holders = [0] * len(masses)
         scores: Counter[int] = Counter()
@@ -189,11 +191,36 @@ class PageTree:
         favoured = set(articles)
         if title is not None:
             favoured.add(next((holders[n] for n in range(title + 1, len(masses)) if masses[n]), holders[title]))
-        core = max(scores, key=lambda number: scores[number] * (TITLE_BONUS if number in favoured else 1))
-        if core == 0 or core in around_title or self._labels[core] in ("article", "div", "td"):
-            return core, core
-        parts = [n for n in self._children[self._elements[core].parent] if self._labels[n] == self._labels[core]]
-        return parts[0], parts[-1]
+        return max(scores, key=lambda number: scores[number] * (TITLE_BONUS if number in favoured else 1))
+
+    def _article(self, core: int, title: int | None, masses: list[float]) -> tuple[int, range]:
+        """The container of the core, the title and the branches beside them, and the elements of those branches."""
+        around_title = set(self._ancestry(core if title is None else title))
+        n_texts = self._summed_up([mass > 0 for mass in masses])
+        for container in self._ancestry(core):
+            if container in around_title and (n_texts[container] > n_texts[core] or self._stands_alone(container)):
+                break
+        if container == core or self._elements[core].tag == "article":
+            return core, range(core, self._end_of(core))
+
+        branches = self._children[container]
+        own = max(number for number in branches if number <= core)
+        if container == 0 or self._elements[container].tag in ("html", "body"):
+            # No element closes the article here, so it ends with the last branch that has paragraphs or is like it.
+            n_paragraphs = self._summed_up(
+                [mass > 0 and element.tag not in CONTAINERS for mass, element in zip(masses, self._elements)]
+            )
+            branches = [n for n in branches if n_paragraphs[n] or self._elements[n].tag == self._elements[own].tag]
+        start = title + 1 if title is not None and title < core else container + 1
+        return container, range(start, self._end_of(branches[-1]))
+
+    def _stands_alone(self, number: int) -> bool:
+        """Whether markup says that an element's text does not go on beside it, as it does for a column of a layout."""
+        element = self._elements[number]
+        if number == 0 or element.tag in ("article", "main", "td"):
+            return True
+        has_title = any(self._elements[n].tag == "h1" for n in range(number, self._end_of(number)))
+        return has_title and "sidebar" in self._labels[element.parent]
 
     def _with_tag(self, tag: str, amounts: list[float]) -> list[int]:
         return [number for number, element in enumerate(self._elements) if element.tag == tag and amounts[number]]
