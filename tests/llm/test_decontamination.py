@@ -43,6 +43,24 @@ def test_a_question_is_found_with_other_values_if_they_are_consistent(spark, at_
     assert found == [[(0, True)], [(0, True)], [(0, False)], [(0, False)], [], [], []]
 
 
+def test_windows_of_mostly_slots_count_towards_a_leak(spark, at_any_size):
+    # The questions are made up for the test.
+    found = leaks_in(
+        spark,
+        ["Tom has 3 kg, Ann has 5 kg. How many in all?"],
+        "Bob has 4 lb, Sue has 9 lb. How many in all?",
+        "Bob has 4 lb, Sue has 9 km. How many in all?",
+        "Bob has 4 lb, Sue has 9 lb.",
+    )
+    assert found == [[(0, False)], [], []]
+
+
+def test_a_stock_phrase_and_windows_of_mostly_slots_make_a_leak_together(spark):
+    # The questions are made up for the test.
+    items = [f"Tom has {n} kg, Ann has 5 kg. How many in all?" for n in range(12)]
+    assert leaks_in(spark, items, "Bob has 4 lb, Sue has 9 lb. How many in all?") == [[(n, False) for n in range(12)]]
+
+
 def test_enough_of_an_item_has_to_be_there(spark):
     long, sums = prose(1, 60), "12 + 7 = 19, 3 x 4 = 12, 40 - 1 = 39"
     words = long.split()

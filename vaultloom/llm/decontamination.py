@@ -3,7 +3,7 @@
 Both are turned into templates with typed placeholders, and their windows are joined on a hash. The windows that a
 document shares with an item must cover enough of it and fill its slots consistently. A bit filter of fixed size keeps
 nearly all other windows out of the join. A stock phrase, which many items have and which is too short to be a leak,
-is only looked up for a document and an item that share some other window.
+is only looked up for a document and an item that share some other window. So is a window of mostly placeholders.
 """
 
 from collections.abc import Iterator
@@ -53,7 +53,7 @@ def _leaks_in(docs: DataFrame, benchmark: DataFrame, rules: Matching) -> DataFra
 
 
 def _item_windows(benchmark: DataFrame, rules: Matching) -> DataFrame:
-    """The windows of each item, but for those that are mostly placeholders."""
+    """The windows of each item. One that is mostly placeholders `is_vague`."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches):
@@ -63,8 +63,8 @@ def _item_windows(benchmark: DataFrame, rules: Matching) -> DataFrame:
             for width in np.unique(widths[widths > 0]).tolist():
                 for last_kind, keys in tokens.window_keys(width):
                     starts, rows = _within_texts(tokens, np.arange(len(keys)), width)
-                    telling = (widths[rows] == width) & (2 * tokens.n_slots(starts, width, last_kind) <= width)
-                    starts, rows = starts[telling], rows[telling]
+                    fitting = widths[rows] == width
+                    starts, rows = starts[fitting], rows[fitting]
                     yield pa.record_batch({
                         "key": keys[starts].view(np.int64),
                         "item_id": batch["item_id"].take(rows),
@@ -73,11 +73,12 @@ def _item_windows(benchmark: DataFrame, rules: Matching) -> DataFrame:
                         "item_position": starts - tokens.offsets[rows],
                         "item_values": _windows_as_bytes(tokens.values, starts, width),
                         "kinds": _windows_as_bytes(tokens.kinds, starts, width),
+                        "is_vague": 2 * tokens.n_slots(starts, width, last_kind) > width,
                     })
 
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "hash(text) AS item_checksum", "text")
     item = "item_id long, item_checksum int, n_tokens long"
-    schema = f"key long, {item}, item_position long, item_values binary, kinds binary"
+    schema = f"key long, {item}, item_position long, item_values binary, kinds binary, is_vague boolean"
     return items.mapInArrow(cut, schema).distinct()
 
 
@@ -114,8 +115,8 @@ def _promising_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _hits(windows: DataFrame, items: DataFrame, rules: Matching) -> DataFrame:
-    """The equal windows of each text and item that have more in common than a stock phrase."""
-    stock = materialize(_stock_windows(items, rules))
+    """The equal windows of each text and item that have more in common than a stock phrase and vague windows."""
+    stock = materialize(_stock_windows(items, rules).unionByName(items.where("is_vague")))
     if stock.isEmpty():
         return lookup(windows, items, ["key"])
     telling = materialize(lookup(windows, materialize(items.exceptAll(stock)), ["key"]))
@@ -125,13 +126,25 @@ def _hits(windows: DataFrame, items: DataFrame, rules: Matching) -> DataFrame:
 
 
 def _stock_windows(items: DataFrame, rules: Matching) -> DataFrame:
-    """Each item's most frequent windows, as long as they span too few tokens for a leak. A leak has one of the rest."""
-    frequent = items.groupBy("key").count().where(F.col("count") > STOCK_OCCURRENCES)
+    """Each item's most frequent windows, as long as they make no leak even with its vague ones.
+
+    A leak that has any of them therefore has one of the rest.
+    """
+    vague, clear = items.where("is_vague"), items.where("NOT is_vague")
+    frequent = clear.groupBy("key").count().where(F.col("count") > STOCK_OCCURRENCES)
     so_far = Window.partitionBy(*_ITEM).orderBy(F.desc("count"), "item_position", "key")
-    span = F.max("item_position").over(so_far) - F.min("item_position").over(so_far) + F.length("kinds")
+    first, end = F.min("item_position").over(so_far), F.max("item_position").over(so_far) + F.length("kinds")
+    item, token = F.struct(*_ITEM), F.expr("explode(sequence(item_position, item_position + length(kinds) - 1))")
+    tokens = vague.select(item.alias("item"), token.alias("token"))
+    vague_tokens = tokens.groupBy("item").agg(F.collect_set("token").alias("vague_tokens"))
+    spanned = lookup(clear, frequent, ["key"]).withColumns({"item": item, "first": first, "end": end})
+
+    span = F.col("end") - F.col("first")
+    outside = F.filter("vague_tokens", lambda at: (at < F.col("first")) | (at >= F.col("end")))
+    covered = span + F.coalesce(F.array_size(outside), F.lit(0))
     needed = F.least(F.lit(rules.enough_tokens), F.ceil(SHORT_ITEM_SHARE * F.col("n_tokens")))
-    spanned = lookup(items, frequent, ["key"]).withColumn("span", span)
-    return spanned.where(F.col("span") < needed).select(*items.columns)
+    is_stock = (span < needed) & (covered < F.greatest(needed, rules.template_share * F.col("n_tokens")))
+    return spanned.join(vague_tokens, "item", "left").where(is_stock).select(*items.columns)
 
 
 def _leaks(hits: DataFrame, rules: Matching) -> DataFrame:
