@@ -1,5 +1,6 @@
 import string
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -37,6 +38,27 @@ def covered_by_earlier(texts, width):
         seen.update(own)
 
 
+def nearly_covered(texts):
+    """For each text without repeats of its own, the words of all passages that are like one between the same ends."""
+    shingled = [list(zip(*(text.split()[n:] for n in range(5)))) for text in texts]
+    for number, own in enumerate(shingled):
+        covered = set()
+        for source in shingled[:number]:
+            places = {shingle: at for at, shingle in enumerate(source)}
+            shared = [(at, places[shingle]) for at, shingle in enumerate(own) if shingle in places]
+            for (first, their_first), (last, their_last) in combinations(shared, 2):
+                if last - first >= 45:
+                    ours, theirs = set(own[first : last + 1]), set(source[their_first : their_last + 1])
+                    if 5 * len(ours & theirs) >= 4 * (len(ours | theirs) + max(0, 46 - len(theirs))):
+                        covered.update(range(first, last + 5))
+        yield covered
+
+
+def removed_words(spark, texts):
+    found = sorted(remove_repeated_passages(numbered(spark, texts)).collect())
+    return [{at for span in row.removed_spans for at in range(span.start, span.end)} for row in found]
+
+
 @brief
 @given(st.lists(st.integers(0, 60), max_size=5), st.integers(1, 12), st.integers(0, 99))
 def test_compact_windows_are_the_wide_nodes_of_the_cartesian_tree(sizes, width, seed):
@@ -96,6 +118,30 @@ def test_earlier_parts_of_a_passage_hide_no_near_repeat_of_the_whole(spark, at_a
     assert len(cut) >= 0.97 * len(near)
 
 
+def test_a_variant_is_a_source_even_if_it_is_cut_itself(spark):
+    chains = [edited(prose(seed, 50), *places) for seed in range(40) for places in ([], [15], [15, 33])]
+    texts = [around(n, passage) for n, passage in enumerate(chains)]
+    found, expected = removed_words(spark, texts), list(nearly_covered(texts))
+    assert [len(words) for words in expected] == [0, 50, 50] * 40
+    # At the least similarity, too few min-hashes agree for 0.7% of all pairs.
+    assert all(map(set.issubset, found, expected)) and sum(map(set.__ne__, found, expected)) <= 2
+
+
+def test_every_filling_of_a_boilerplate_is_a_source(spark, at_any_size):
+    fillings = [f"{prose(1, 20)} {prose(100 + n, 3)} {prose(2, 27)}" for n in range(40)]
+    texts = [around(n, text) for n, text in enumerate([*fillings, *(edited(text, 35) for text in fillings)])]
+    expected = list(nearly_covered(texts))
+    assert all(expected[40:]) and removed_words(spark, texts) == expected
+
+
+def test_a_source_is_found_that_is_the_first_to_have_none_of_its_shingles(spark):
+    passages = [prose(seed, 56) for seed in range(10)]
+    parts = [" ".join(passage.split()[start : start + 40]) for passage in passages for start in (0, 16)]
+    texts = [around(n, text) for n, text in enumerate([*parts, *passages, *(edited(text, 28) for text in passages)])]
+    expected = list(nearly_covered(texts))
+    assert all(expected[30:]) and removed_words(spark, texts) == expected
+
+
 def test_a_passage_in_most_documents_and_very_long_texts(spark):
     texts = [
         *(around(n, prose(0, 70)) for n in range(400)),

@@ -1,26 +1,25 @@
-"""The steps of passage deduplication that run inside a task: shingles, compact windows, interval joins, checks.
+"""The steps of passage deduplication that run inside a task: shingles, compact windows and interval joins.
 
 Compact windows follow Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale for Large Language Model
 Memorization Evaluation" (2023).
 """
 
-import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
-from vaultloom.llm.arrays import offsets_of, ranges, runs, scrambled, window_hashes, window_minima
+from vaultloom.llm.arrays import offsets_of, portions, ranges, runs, scrambled, window_hashes, window_minima
 from vaultloom.llm.spans import POSITION_BITS
 from vaultloom.llm.words import NOT_SPACE, bytes_among, case_folded, flat_bytes, split_words
 
 # An odd number and its inverse modulo 2**32, which shuffle positions and restore them.
 _SHUFFLE = 0x9E3779B1
 _UNSHUFFLE = pow(_SHUFFLE, -1, 1 << 32)
-# So many passages are compared as sets at a time.
-COMPARED_AT_ONCE = 1 << 14
+# So many pairs of windows are looked at in one step.
+PAIRS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -44,12 +43,6 @@ class Passages:
     def n_shingles(self) -> int:
         return self.n_words - self.shingle_words + 1
 
-    @property
-    def max_shift(self) -> int:
-        """The most words that can be put into a passage, or left out of it, with the two still similar."""
-        n_differing = math.floor(self.n_shingles * (1 - self.similarity) / (1 + self.similarity))
-        return max(0, min(n_differing - self.shingle_words + 1, self.n_shingles - 1))
-
 
 def shingles_of(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the texts' word shingles end to end, and their offsets.
@@ -104,36 +97,23 @@ def deeply_covered(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray, dep
     return groups, starts - (groups << POSITION_BITS), ends - (groups << POSITION_BITS)
 
 
-def near_passages(shingles: np.ndarray, source: np.ndarray, starts: np.ndarray, rules: Passages) -> np.ndarray:
-    """Those `starts` whose passage begins and ends with a shingle of the source and is similar to a passage there.
+def meeting_windows(
+    starts: np.ndarray, centres: np.ndarray, ends: np.ndarray, width: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """In portions, each window with each that has a passage in common with it, and the span of those passages.
 
-    The source's passage is the one that begins or ends with the same shingle. Similarity is Jaccard's, of the sets.
+    Windows are half-open and ordered by centre. Two meet if the intervals in which their passages begin overlap, and
+    those in which they end do too. Every window meets itself.
     """
-    width = rules.n_shingles
-    values, first_places = np.unique(source, return_index=True)
-    found = np.searchsorted(values, shingles).clip(max=len(values) - 1)
-    is_shared = values[found] == shingles
-    n_shared = offsets_of(is_shared)
-    enough = n_shared[starts + width] - n_shared[starts] >= math.floor(rules.similarity * width)
-    starts = starts[enough & is_shared[starts] & is_shared[starts + width - 1]]
-    if not len(starts):
-        return starts
-
-    own, theirs = sliding_window_view(shingles, width), sliding_window_view(source, width)
-    is_near = np.zeros(len(starts), bool)
-    for edge in (0, width - 1):
-        undecided = np.flatnonzero(~is_near)
-        for first in range(0, len(undecided), COMPARED_AT_ONCE):
-            some = undecided[first : first + COMPARED_AT_ONCE]
-            aligned = (first_places[found[starts[some] + edge]] - edge).clip(0, len(theirs) - 1)
-            is_near[some] = _jaccard(own[starts[some]], theirs[aligned]) >= rules.similarity
-    return starts[is_near]
-
-
-def end_hashes(shingles: np.ndarray, starts: np.ndarray, rules: Passages) -> np.ndarray:
-    """The distinct hashes of each passage's first shingle with one of its last, which allows for a shift between."""
-    lasts = starts[:, None] + (rules.n_shingles - 1) - np.arange(rules.max_shift + 1)
-    return np.unique(shingles[starts, None].astype(np.uint64) << np.uint64(32) | shingles[lasts])
+    firsts = np.searchsorted(centres, starts)
+    counts = np.searchsorted(centres, ends) - firsts
+    for part in portions(counts, PAIRS_AT_ONCE):
+        own, other = np.repeat(np.arange(part.start, part.stop), counts[part]), ranges(firsts[part], counts[part])
+        is_mutual = (starts[other] <= centres[own]) & (centres[own] < ends[other])
+        own, other = own[is_mutual], other[is_mutual]
+        first, end = np.maximum(starts[own], starts[other]), np.minimum(ends[own], ends[other])
+        is_wide = end - first >= width
+        yield own[is_wide], other[is_wide], first[is_wide], end[is_wide]
 
 
 def _nearest_smaller(values: np.ndarray, asked: np.ndarray, step: int) -> np.ndarray:
@@ -143,13 +123,3 @@ def _nearest_smaller(values: np.ndarray, asked: np.ndarray, step: int) -> np.nda
     while len(moving := moving[values[pointers[moving]] > values[moving]]):
         pointers[moving] = pointers[pointers[moving]]
     return pointers[asked]
-
-
-def _jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    union = _n_distinct(np.hstack([left, right]))
-    return (_n_distinct(left) + _n_distinct(right) - union) / union
-
-
-def _n_distinct(rows: np.ndarray) -> np.ndarray:
-    ordered = np.sort(rows, axis=1)
-    return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)

@@ -2,13 +2,13 @@
 
 1. For each of several hash functions, a Cartesian tree over a text's shingle hashes groups all its passages into a
    few compact windows, each with one min-hash.
-2. A window whose min-hash other documents have too is tied to the earliest window that has it, never to all.
+2. A window whose min-hash other documents have too is first tied to the earliest window that has it.
 3. An interval join finds the passages that enough hash functions tie to the same earlier document.
 4. Their shingles and those of the earlier passage are fetched and compared.
 
 Where more than two windows share a min-hash, the earliest need not hold the passage that the others have in common.
-Such a crowded window therefore counts for any source. Passages in enough of them are also matched by their exact hash,
-so no literal repeat is missed, and by their two ends, which a document with only a part of the passage cannot have.
+Such a crowded window therefore counts for any source, and passages in enough of them are searched for among all
+earlier ones by `crowded_passages`.
 """
 
 from collections.abc import Iterator
@@ -19,15 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.llm.arrays import merged_spans, ranges, runs, scrambled, window_hashes
-from vaultloom.llm.compact_windows import (
-    Passages,
-    compact_windows,
-    deeply_covered,
-    end_hashes,
-    near_passages,
-    shingles_of,
-)
+from vaultloom.llm.arrays import scrambled
+from vaultloom.llm.compact_windows import Passages, compact_windows, deeply_covered, meeting_windows, shingles_of
+from vaultloom.llm.crowded_passages import compared, with_crowded_repeats
 from vaultloom.llm.documents import (
     TEXT_KEY,
     TEXT_KEY_SCHEMA,
@@ -43,18 +37,13 @@ from vaultloom.llm.repeats import repeated_records
 from vaultloom.llm.runtime import materialize, ship_library
 from vaultloom.llm.spans import POSITION_BITS, cut_spans, merged_per_text, total_length
 from vaultloom.llm.words import NOT_SPACE, in_portions, split_words
-from vaultloom.operators.joins import lookup, union_all
-
-# Crowded passages are fetched in regions of at most so many, since one region may be compared with many others.
-CROWDED_PASSAGES = 256
+from vaultloom.operators.joins import lookup
 
-# A region is the passages of one text that begin at the words from `start` to just before `end`.
+# A region is the passages of one text that lie within its shingles from `start` to just before `end`.
 _REGION = [*TEXT_KEY, "start", "end"]
 _SOURCE = [f"source_{name}" for name in _REGION]
 _REGION_SCHEMA = f"{TEXT_KEY_SCHEMA}, start long, end long"
 _SOURCE_SCHEMA = "source_doc_id long, source_checksum int, source_start long, source_end long"
-# What a comparison finds: a region that repeats its source, an open passage's hash, or a hash of one's two ends.
-_REPEAT, _PASSAGE, _ENDS = range(3)
 
 
 def remove_repeated_passages(docs: DataFrame, rules: Passages = Passages()) -> DataFrame:
@@ -70,11 +59,8 @@ def remove_repeated_passages(docs: DataFrame, rules: Passages = Passages()) -> D
     texts = keyed_texts(docs)
     regions = materialize(_candidate_regions(_tied_to_earliest(_shared_windows(texts, rules)), rules))
     excerpts = materialize(_excerpts(texts, regions, rules))
-    findings = materialize(_compared(regions, excerpts, rules))
-    short_excerpts = excerpts.where(F.col("end") - F.col("start") <= CROWDED_PASSAGES)
-    in_crowds = _compared(materialize(_tied_by_ends(findings)), short_excerpts, rules)
-    repeats = union_all([_of_kind(findings, _REPEAT), _later_holders(findings), _of_kind(in_crowds, _REPEAT)])
-    spans = materialize(repeats.select(*TEXT_KEY, "start", (F.col("end") + rules.n_words - 1).alias("end")))
+    direct = materialize(compared(_paired(regions, excerpts.where("NOT is_crowded")), np.uint32, rules))
+    spans = with_crowded_repeats(direct, excerpts.where("is_crowded").drop("is_crowded"), rules)
     cut = cut_spans(beside(docs, per_text(spans, "spans")), _word_spans_in_bytes)
     result = F.struct(
         F.col("kept").cast("string").alias("text"),
@@ -85,7 +71,7 @@ def remove_repeated_passages(docs: DataFrame, rules: Passages = Passages()) -> D
 
 
 def _shared_windows(texts: DataFrame, rules: Passages) -> DataFrame:
-    """The compact windows whose min-hash `key` is not theirs alone, each as the region of its passages."""
+    """The compact windows whose min-hash `key` is not theirs alone, each as a region with its `centre`."""
     width = rules.n_shingles
 
     def extract(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
@@ -94,13 +80,14 @@ def _shared_windows(texts: DataFrame, rules: Passages) -> DataFrame:
         for function in range(rules.n_hashes):
             hashes = scrambled(shingles, function)
             left, centre, right = compact_windows(hashes, offsets, width)
-            found.append((hashes[centre], np.maximum(left, centre - width + 1), np.minimum(centre, right - width + 1)))
-        keys, firsts, lasts = map(np.concatenate, zip(*found))
+            left, right = np.maximum(left, centre - width + 1), np.minimum(right, centre + width - 1)
+            found.append((hashes[centre], left, centre, right))
+        keys, firsts, centres, lasts = map(np.concatenate, zip(*found))
         rows = np.searchsorted(offsets, firsts, "right") - 1
-        region = {"start": firsts - offsets[rows], "end": lasts + 1 - offsets[rows]}
+        region = {"start": firsts - offsets[rows], "centre": centres - offsets[rows], "end": lasts + 1 - offsets[rows]}
         return {"key": keys.view(np.int64), **keys_of(batch, rows), **region}
 
-    return repeated_records(texts, extract, {"start": "i4", "end": "i4"})
+    return repeated_records(texts, extract, {"start": "i4", "centre": "i4", "end": "i4"})
 
 
 def _tied_to_earliest(windows: DataFrame) -> DataFrame:
@@ -121,27 +108,41 @@ def _candidate_regions(tied: DataFrame, rules: Passages) -> DataFrame:
     def join_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, fields = unnested(batch["windows"])
-            windows = pd.DataFrame({"row": rows, **fields})
-            yield _agreeing(batch, windows[batch["doc_id"].to_numpy()[rows] > fields["source_doc_id"]], rules)
-            yield _crowded(batch, windows[fields["is_crowded"]], rules)
+            order = np.argsort((rows << POSITION_BITS) + fields["centre"])
+            windows = pd.DataFrame({name: values[order] for name, values in {"row": rows, **fields}.items()})
+            windows["pair"] = windows.groupby(["row", "source_doc_id", "source_checksum"], sort=False).ngroup()
+            with_source, in_crowds = _agreements(windows, rules)
+            yield _agreeing(batch, with_source)
+            yield _crowded(batch, in_crowds)
 
     return per_text(tied, "windows").mapInArrow(join_intervals, f"{_REGION_SCHEMA}, {_SOURCE_SCHEMA}")
 
 
-def _agreeing(batch: pa.RecordBatch, windows: pd.DataFrame, rules: Passages) -> pa.RecordBatch:
-    pairs = windows.groupby(["row", "source_doc_id", "source_checksum"], sort=False).ngroup().to_numpy(np.int64)
-    window_starts, window_ends = windows["start"].to_numpy(), windows["end"].to_numpy()
-    agreed = deeply_covered(pairs, window_starts, window_ends, rules.n_agreeing)
-    owners, starts, ends = map(np.concatenate, zip(agreed, _backed_by_crowds(pairs, windows)))
-    # Regions whose passages overlap become one. A window then meets at most one region.
-    owners, starts, ends = merged_per_text(owners, starts, ends + rules.n_shingles)
-    ends -= rules.n_shingles
-
-    bases, window_bases = owners << POSITION_BITS, pairs << POSITION_BITS
-    n_begun = np.searchsorted(bases + starts, window_bases + window_ends)
-    n_ended = np.searchsorted(bases + ends, window_bases + window_starts, "right")
-    meets = n_ended < n_begun
-    sources = windows[meets].groupby(n_ended[meets]).agg(
+def _agreements(windows: pd.DataFrame, rules: Passages) -> list[pd.DataFrame]:
+    """The windows as far as enough of them could agree with their source, and as far as enough are crowded.
+
+    A crowded window backs an uncrowded one, whose source may be in the crowd too.
+    """
+    bases = windows["row"].to_numpy() << POSITION_BITS
+    pairs, is_crowded = windows["pair"].to_numpy(), windows["is_crowded"].to_numpy()
+    places = (bases + windows[name].to_numpy() for name in ("start", "centre", "end"))
+    with_source, in_crowds = [], []
+    for own, other, starts, ends in meeting_windows(*places, rules.n_shingles):
+        agrees = (pairs[own] == pairs[other]) | (is_crowded[other] & ~is_crowded[own])
+        starts, ends = starts - bases[own], ends - bases[own]
+        for found, counts in ((with_source, agrees), (in_crowds, is_crowded[own] & is_crowded[other])):
+            found.append(deeply_covered(own[counts], starts[counts], ends[counts], rules.n_agreeing))
+    columns = (map(np.concatenate, zip(*found)) for found in (with_source, in_crowds))
+    return [windows.take(numbers).assign(start=starts, end=ends) for numbers, starts, ends in columns]
+
+
+def _agreeing(batch: pa.RecordBatch, windows: pd.DataFrame) -> pa.RecordBatch:
+    """The regions that overlapping windows with the same earlier source form."""
+    windows = windows[batch["doc_id"].to_numpy()[windows["row"].to_numpy()] > windows["source_doc_id"].to_numpy()]
+    pairs, window_starts, window_ends = (windows[name].to_numpy(np.int64) for name in ("pair", "start", "end"))
+    owners, starts, ends = merged_per_text(pairs, window_starts, window_ends)
+    regions = np.searchsorted((owners << POSITION_BITS) + starts, (pairs << POSITION_BITS) + window_starts, "right")
+    sources = windows.groupby(regions).agg(
         dict.fromkeys(["row", *_SOURCE], "first") | {"source_start": "min", "source_end": "max"}
     )
     sources = sources.astype({"source_start": np.int64, "source_end": np.int64})
@@ -149,119 +150,39 @@ def _agreeing(batch: pa.RecordBatch, windows: pd.DataFrame, rules: Passages) ->
     return pa.record_batch(own | {name: sources[name].to_numpy() for name in _SOURCE})
 
 
-def _backed_by_crowds(pairs: np.ndarray, windows: pd.DataFrame) -> tuple[np.ndarray, ...]:
-    """Pair, start and end of each uncrowded window as far as it meets crowded ones, which its source may be in too."""
-    is_crowded, bases = windows["is_crowded"].to_numpy(), windows["row"].to_numpy() << POSITION_BITS
-    starts, ends = bases + windows["start"].to_numpy(), bases + windows["end"].to_numpy()
-    crowd_starts, crowd_ends = merged_spans(starts[is_crowded], ends[is_crowded])
-    firsts, lasts = np.searchsorted(crowd_ends, starts, "right"), np.searchsorted(crowd_starts, ends) - 1
-    backed = np.flatnonzero(~is_crowded & (firsts <= lasts))
-    starts = np.maximum(starts[backed], crowd_starts[firsts[backed]])
-    ends = np.minimum(ends[backed], crowd_ends[lasts[backed]])
-    return pairs[backed], starts - bases[backed], ends - bases[backed]
-
-
-def _crowded(batch: pa.RecordBatch, windows: pd.DataFrame, rules: Passages) -> pa.RecordBatch:
+def _crowded(batch: pa.RecordBatch, windows: pd.DataFrame) -> pa.RecordBatch:
     """The regions whose passages could agree with another in crowded windows alone."""
-    columns = (windows[name].to_numpy() for name in ("row", "start", "end"))
-    rows, starts, ends = deeply_covered(*columns, rules.n_agreeing)
-    n_parts = -((starts - ends) // CROWDED_PASSAGES)
-    rows, starts, ends = (np.repeat(column, n_parts) for column in (rows, starts, ends))
-    starts += CROWDED_PASSAGES * ranges(np.zeros_like(n_parts), n_parts)
-    ends = np.minimum(ends, starts + CROWDED_PASSAGES)
+    rows, starts, ends = merged_per_text(*(windows[name].to_numpy() for name in ("row", "start", "end")))
     own = pa.record_batch({**keys_of(batch, rows), "start": starts, "end": ends})
     return pa.record_batch([*own.columns, *(pa.nulls(len(own), kind) for kind in own.schema.types)], _REGION + _SOURCE)
 
 
 def _excerpts(texts: DataFrame, regions: DataFrame, rules: Passages) -> DataFrame:
-    """The 32-bit `shingles` of each region and of each source, once however many documents are tied to it."""
-    wanted = regions.select(*_REGION).union(regions.select(*_SOURCE).dropna()).distinct()
+    """The `shingles` of each region and of each source, once however many documents are tied to it.
+
+    To compare two regions, 32 bits of each are enough. Those of a crowded region meet all others, and keep 64.
+    """
+    own = regions.select(*_REGION, F.col("source_doc_id").isNull().alias("is_crowded"))
+    wanted = own.union(regions.select(*_SOURCE, F.lit(False)).dropna()).distinct()
 
     def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches):
             shingles, offsets = shingles_of(batch["text"], rules.shingle_words)
             short = (shingles >> np.uint64(32)).astype(np.uint32)
             rows, found = unnested(batch["regions"])
-            bounds = zip(offsets[rows] + found["start"], offsets[rows] + found["end"] + rules.n_shingles - 1)
-            excerpts = pa.array([short[start:end].tobytes() for start, end in bounds], pa.binary())
-            yield pa.record_batch({**keys_of(batch, rows), **found, "shingles": excerpts})
+            bounds = zip(offsets[rows] + found["start"], offsets[rows] + found["end"], found["is_crowded"])
+            excerpts = [(shingles if is_crowded else short)[start:end].tobytes() for start, end, is_crowded in bounds]
+            yield pa.record_batch({**keys_of(batch, rows), **found, "shingles": pa.array(excerpts, pa.binary())})
 
-    return attach(texts, per_text(wanted, "regions")).mapInArrow(excerpt, f"{_REGION_SCHEMA}, shingles binary")
+    schema = f"{_REGION_SCHEMA}, is_crowded boolean, shingles binary"
+    return attach(texts, per_text(wanted, "regions")).mapInArrow(excerpt, schema)
 
 
-def _compared(regions: DataFrame, excerpts: DataFrame, rules: Passages) -> DataFrame:
-    """The findings of `_compare_text` for each text, with their `kind` and, as `key`, their hash."""
-    sources = excerpts.toDF(*_SOURCE, "source_shingles")
-    has_source = F.col("source_doc_id").isNotNull()
-    paired = lookup(regions.where(has_source), sources, _SOURCE)
-    with_crowded = paired.unionByName(regions.where(~has_source), allowMissingColumns=True)
-    both = with_crowded.drop(*_SOURCE).join(excerpts, _REGION)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, fields = unnested(batch["regions"])
-            listed = list(zip(fields["start"], fields["shingles"], fields["source_shingles"]))
-            found = [_compare_text(listed[first : first + size], rules) for first, size in zip(*runs(rows))]
-            owners = np.repeat(np.arange(len(found)), [each.shape[1] for each in found])
-            yield pa.record_batch(keys_of(batch, owners) | dict(zip(["start", "end", "kind", "key"], np.hstack(found))))
-
-    return per_text(both, "regions").mapInArrow(compare, f"{_REGION_SCHEMA}, kind long, key long")
-
-
-def _compare_text(regions: list[tuple[int, bytes, bytes | None]], rules: Passages) -> np.ndarray:
-    """Start, end, kind and hash of one text's findings, as four rows.
-
-    A crowded passage stays open unless a source holds it. Unless one is near it, its ends stand for its whole region.
-    """
-    size = max(start + len(excerpt) // 4 for start, excerpt, _ in regions)
-    hashes = np.zeros(size, np.uint64)
-    (is_equal, is_near), crowded = np.zeros((2, size), bool), []
-    for start, excerpt, source_excerpt in regions:
-        shingles = np.frombuffer(excerpt, np.uint32)
-        here = slice(start, start + len(shingles) - rules.n_shingles + 1)
-        if source_excerpt is not None and source_excerpt.find(excerpt) % 4 == 0:
-            is_equal[here] = True
-            continue
-        hashes[here] = window_hashes(shingles.astype(np.uint64), rules.n_shingles)
-        if source_excerpt is None:
-            crowded.append((here, shingles))
-            continue
-        source = np.frombuffer(source_excerpt, np.uint32)
-        known = np.sort(window_hashes(source.astype(np.uint64), rules.n_shingles))
-        is_equal[here] |= known.take(np.searchsorted(known, hashes[here]), mode="clip") == hashes[here]
-        is_near[start + near_passages(shingles, source, np.flatnonzero(~is_equal[here]), rules)] = True
-
-    is_repeated = is_equal | is_near
-    repeated = np.flatnonzero(is_repeated)
-    found = [_findings(*merged_spans(repeated, repeated + 1), _REPEAT, 0)]
-    for here, shingles in crowded:
-        still_open = here.start + np.flatnonzero(~is_equal[here])
-        if len(still_open):
-            ends = end_hashes(shingles, np.flatnonzero(~is_repeated[here]), rules)
-            found.append(_findings(still_open, still_open + 1, _PASSAGE, hashes[still_open].view(np.int64)))
-            found.append(_findings(here.start, here.stop, _ENDS, ends.view(np.int64)))
-    return np.hstack(found)
-
-
-def _findings(*rows: np.ndarray | int) -> np.ndarray:
-    return np.array(np.broadcast_arrays(*rows), np.int64)
-
-
-def _of_kind(findings: DataFrame, kind: int) -> DataFrame:
-    return findings.where(F.col("kind") == kind).drop("kind")
-
-
-def _later_holders(findings: DataFrame) -> DataFrame:
-    """The open passages that an earlier document has too. The first holder of a passage always leaves it open."""
-    passages = _of_kind(findings, _PASSAGE)
-    holders = passages.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    shared = holders.where("first_id < last_id").drop("last_id")
-    return lookup(passages, shared, ["key"], "left_semi", where=F.expr("doc_id > first_id"))
-
-
-def _tied_by_ends(findings: DataFrame) -> DataFrame:
-    """Each crowded region with, as its sources, the earliest ones in which a passage has the same two ends."""
-    return _tied_to_earliest(_of_kind(findings, _ENDS)).where("doc_id > source_doc_id").drop("is_crowded").distinct()
+def _paired(regions: DataFrame, excerpts: DataFrame) -> DataFrame:
+    """The regions that have a source, with the shingles of both."""
+    own = excerpts.select(*_REGION, "shingles")
+    paired = lookup(regions.dropna(), own.toDF(*_SOURCE, "source_shingles"), _SOURCE)
+    return paired.drop(*_SOURCE).join(own, _REGION)
 
 
 def _word_spans_in_bytes(
