@@ -1,6 +1,6 @@
 import string
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -142,6 +142,18 @@ def test_a_source_is_found_that_is_the_first_to_have_none_of_its_shingles(spark)
     assert all(expected[30:]) and removed_words(spark, texts) == expected
 
 
+def test_a_long_passage_is_judged_as_a_whole(spark):
+    originals, copies = [], []
+    for seed, (n_words, n_old, n_new) in enumerate(product((60, 70, 80, 90, 100), (0, 2, 3), (0, 2, 4))):
+        words, middle = prose(seed, n_words).split(), n_words // 2
+        originals.append(words)
+        copies.append([*words[:middle], *(f"other{n}" for n in range(n_new)), *words[middle + n_old :]])
+    texts = [around(n, " ".join(words)) for n, words in enumerate([*originals, *copies])]
+    expected = list(nearly_covered(texts))
+    assert [len(words) for words in expected[-18:]] == [len(words) for words in copies[-18:]]
+    assert not all(expected[len(originals) :]) and removed_words(spark, texts) == expected
+
+
 def test_a_passage_in_most_documents_and_very_long_texts(spark):
     texts = [
         *(around(n, prose(0, 70)) for n in range(400)),

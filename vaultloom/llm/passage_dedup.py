@@ -80,7 +80,6 @@ def _shared_windows(texts: DataFrame, rules: Passages) -> DataFrame:
         for function in range(rules.n_hashes):
             hashes = scrambled(shingles, function)
             left, centre, right = compact_windows(hashes, offsets, width)
-            left, right = np.maximum(left, centre - width + 1), np.minimum(right, centre + width - 1)
             found.append((hashes[centre], left, centre, right))
         keys, firsts, centres, lasts = map(np.concatenate, zip(*found))
         rows = np.searchsorted(offsets, firsts, "right") - 1
