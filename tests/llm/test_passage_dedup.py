@@ -8,10 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, edited, numbered, prose, with_ids
-from vaultloom.llm import queries
+from tests.support import data_files
+from tests.support import settings as session_settings
+from vaultloom.llm import crowded_passages, queries
 from vaultloom.llm.arrays import offsets_of
-from vaultloom.llm.compact_windows import compact_windows, deeply_covered
+from vaultloom.llm.compact_windows import Passages, compact_windows, deeply_covered
+from vaultloom.llm.near_passages import repeated_spans
 from vaultloom.llm.passage_dedup import remove_repeated_passages
+from vaultloom.llm.passage_sources import Region, Sources
 
 brief = settings(deadline=None, derandomize=True, max_examples=60)
 
@@ -177,6 +181,37 @@ def test_rows_with_the_same_id_spare_each_other_and_a_null_id_comes_last(spark):
     assert {(row.start, row.n_removed_words) for row in found} == {("mine", 0), ("mine", 60)}
 
 
+@brief
+@given(st.integers(0, 9999), st.sampled_from([6, 40, 1000]))
+def test_many_sources_at_once_cut_what_each_would_alone(seed, n_values):
+    random, rules = np.random.default_rng(seed), Passages(n_words=12, shingle_words=3)
+    original = random.integers(0, n_values, 30)
+
+    def variant():
+        changed = np.where(random.random(30) < 0.12, random.integers(0, 2 * n_values, 30), original)
+        return np.roll(changed[random.random(30) < 0.95], random.integers(0, 8)).astype(np.uint64)
+
+    variants = [variant() for _ in range(8)]
+    sources = Sources(range(8), variants, rules)
+    for number, own in enumerate(variants):
+        expected = random.random(len(own) + 2) < random.choice([0, 0.9])
+        region = Region(number, own, np.unique(own), expected.copy())
+        for start, end in (span for source in variants[:number] for span in repeated_spans(own, source, rules)):
+            expected[start : end + 2] = True
+        sources.cut(region)
+        assert region.is_cut.tolist() == expected.tolist()
+
+
+def test_a_crowd_in_many_blocks_loses_no_repeat_and_leaves_only_its_spans_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(crowded_passages, "BLOCK_BYTES", 2000)
+    fillings = [f"{prose(1, 20)} {prose(100 + n, 3)} {prose(2, 27)}" for n in range(40)]
+    texts = [around(n, text) for n, text in enumerate([*fillings, *(edited(text, 35) for text in fillings)])]
+    with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+        cut = remove_repeated_passages(numbered(spark, texts))
+    assert by_id(cut, "n_removed_words") == dict(enumerate(map(len, nearly_covered(texts))))
+    assert len(data_files(str(tmp_path))) == len(cut.inputFiles())
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(numbered(spark, [])).collect() == []
 
