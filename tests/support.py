@@ -111,6 +111,11 @@ def plan_of(rows: DataFrame) -> str:
 
 def rows_shuffled(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
     """Run a job with an event log in the folder, and count there the rows that its tasks wrote to shuffles."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in task_metrics(spark, folder, job))
+
+
+def task_metrics(spark: SparkSession, folder: Path, job: Callable[[], object]) -> list[dict]:
+    """Run a job with an event log in the folder, and return what that says about each task."""
     jvm, context = spark._jvm, spark._jsc.sc()
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -126,8 +131,7 @@ def rows_shuffled(spark: SparkSession, folder: Path, job: Callable[[], object])
         context.removeSparkListener(listener)
         listener.stop()
     with (folder / "job").open() as log:
-        tasks = [json.loads(line) for line in log if line.startswith('{"Event":"SparkListenerTaskEnd"')]
-    return sum(task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+        return [json.loads(line)["Task Metrics"] for line in log if line.startswith('{"Event":"SparkListenerTaskEnd"')]
 
 
 @contextmanager
