@@ -1,6 +1,28 @@
 """What keeps memory and disk within bounds as the tables grow."""
 
+import time
+from pathlib import Path
+
+import pytest
+
+from tests.support import extracts, settings, task_metrics
+from vaultloom import resources, run_extracts, shop
 from vaultloom.operators import joins
+from vaultloom.sources.table import Table
+
+
+def small_shop(spark, n_orders: int = 200) -> dict:
+    orders = [(5, f"O{n}", f"C{n % 10}", f"P{n % 4}", None, 1) for n in range(n_orders)]
+    return {
+        shop.CUSTOMERS: extracts(spark, shop.CUSTOMERS, *[(1, f"C{n}") for n in range(10)]),
+        shop.PRODUCTS: extracts(spark, shop.PRODUCTS, *[(1, f"P{n}", "Mug", "Tea", 1.0) for n in range(4)]),
+        shop.ORDERS: extracts(spark, shop.ORDERS, *orders),
+    }
+
+
+def shuffle_files(spark) -> set[Path]:
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
 
 
 def serialized_bytes(spark, value) -> int:
@@ -17,3 +39,32 @@ def test_the_bitmap_of_many_keys_is_not_part_of_what_each_task_is_sent(spark, wi
     kept = {row.id for row in narrowed.collect()}
     assert kept >= set(range(990_000, 1_000_000)) and len(kept) < 12_000
     assert serialized_bytes(spark, narrowed._jdf.queryExecution().executedPlan().executedPlan()) < 100_000
+
+
+def test_a_load_leaves_no_shuffle_files(spark, new_warehouse, without_broadcasts):
+    before = shuffle_files(spark)
+    run_extracts(new_warehouse(shop.DIM_PRODUCT), {shop.PRODUCTS: small_shop(spark)[shop.PRODUCTS]})
+    deadline = time.monotonic() + 5
+    while shuffle_files(spark) - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not [file for file in shuffle_files(spark) - before if file.stat().st_size]
+
+
+def test_a_larger_input_is_written_by_more_tasks_and_not_by_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(resources, "TASK_BYTES", 256 << 10)
+    spark.range(600_000).selectExpr("xxhash64(id) AS key").write.parquet(str(tmp_path / "input"))
+    keys, table = spark.read.parquet(str(tmp_path / "input")).distinct(), Table(spark, str(tmp_path / "keys"))
+    tasks = task_metrics(spark, tmp_path, lambda: table.append(keys))
+    written = [task["Output Metrics"]["Records Written"] for task in tasks]
+    assert sum(written) == 600_000 and max(written) < 60_000
+
+
+def test_the_session_gets_its_settings_back_after_the_last_block(spark):
+    with settings(spark, {resources.SCAN_BYTES: "1m", resources.SHUFFLE_BYTES: "1g"}):
+        before = spark.conf.getAll
+        with pytest.raises(KeyError), resources.bounded(spark.range(1)):
+            with resources.bounded(spark.range(1)):
+                assert spark.conf.get(resources.SCAN_BYTES) == "1m"
+            assert spark.conf.get(resources.SHUFFLE_BYTES) == str(resources.TASK_BYTES)
+            raise KeyError
+        assert spark.conf.getAll == before
