@@ -1,13 +1,14 @@
 """What keeps memory and disk within bounds as the tables grow."""
 
+import re
 import time
 from pathlib import Path
 
 import pytest
 
-from tests.support import extracts, settings, task_metrics
+from tests.support import extracts, plan_of, settings, task_metrics
 from vaultloom import resources, run_extracts, shop
-from vaultloom.operators import joins
+from vaultloom.operators import joins, star
 from vaultloom.sources.table import Table
 
 
@@ -20,6 +21,23 @@ def small_shop(spark, n_orders: int = 200) -> dict:
     }
 
 
+def stored_side_of(monkeypatch, operator: str, describe) -> list:
+    """A list that takes a description of the stored rows whenever the type 2 operator is called."""
+    seen, original = [], getattr(star, operator)
+
+    def noting(periods, stored, *others):
+        seen.append(describe(stored))
+        return original(periods, stored, *others)
+
+    monkeypatch.setattr(star, operator, noting)
+    return seen
+
+
+def new_price(spark, number: int, product: str = "P0") -> dict:
+    row = (number, product, "Mug", "Tea", float(number))
+    return {shop.PRODUCTS: extracts(spark, shop.PRODUCTS, row, first_row_id=1000 * number)}
+
+
 def shuffle_files(spark) -> set[Path]:
     folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
     return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
@@ -68,3 +86,11 @@ def test_the_session_gets_its_settings_back_after_the_last_block(spark):
             assert spark.conf.get(resources.SHUFFLE_BYTES) == str(resources.TASK_BYTES)
             raise KeyError
         assert spark.conf.getAll == before
+
+
+def test_a_newer_load_picks_its_stored_facts_without_a_sort(spark, new_warehouse, without_broadcasts, monkeypatch):
+    warehouse, plans = new_warehouse(shop.FACT_ORDERS), stored_side_of(monkeypatch, "type2_additions", plan_of)
+    run_extracts(warehouse, small_shop(spark))
+    run_extracts(warehouse, new_price(spark, 9))
+    assert len(plans) == 1 and not re.search("SortMergeJoin|ShuffledHashJoin", plans[0])
+    assert dict(warehouse.read(shop.FACT_ORDERS).groupBy("current_ver").count().collect()) == {0: 50, 1: 200}
