@@ -94,3 +94,12 @@ def test_a_newer_load_picks_its_stored_facts_without_a_sort(spark, new_warehouse
     run_extracts(warehouse, new_price(spark, 9))
     assert len(plans) == 1 and not re.search("SortMergeJoin|ShuffledHashJoin", plans[0])
     assert dict(warehouse.read(shop.FACT_ORDERS).groupBy("current_ver").count().collect()) == {0: 50, 1: 200}
+
+
+def test_a_late_row_is_set_against_stashed_rows_that_it_can_touch(spark, new_warehouse, monkeypatch):
+    warehouse = new_warehouse(shop.DIM_PRODUCT)
+    seen = stored_side_of(monkeypatch, "type2_corrections", lambda rows: (rows.count(), "Join" in plan_of(rows)))
+    prices = [(number, product, "Mug", "Tea", float(number)) for number in (1, 2, 3, 9) for product in ("P0", "P1")]
+    run_extracts(warehouse, {shop.PRODUCTS: extracts(spark, shop.PRODUCTS, *prices)})
+    run_extracts(warehouse, new_price(spark, 6))
+    assert seen == [(2, False)] and warehouse.read(shop.DIM_PRODUCT).count() == 9
