@@ -9,6 +9,7 @@ import pytest
 from tests.support import extracts, plan_of, settings, task_metrics
 from vaultloom import resources, run_extracts, shop
 from vaultloom.operators import joins, star
+from vaultloom.plans import maintenance
 from vaultloom.sources.table import Table
 
 
@@ -103,3 +104,17 @@ def test_a_late_row_is_set_against_stashed_rows_that_it_can_touch(spark, new_war
     run_extracts(warehouse, {shop.PRODUCTS: extracts(spark, shop.PRODUCTS, *prices)})
     run_extracts(warehouse, new_price(spark, 6))
     assert seen == [(2, False)] and warehouse.read(shop.DIM_PRODUCT).count() == 9
+
+
+def test_large_tables_are_compacted_and_purged_one_after_the_other(spark, new_warehouse, monkeypatch):
+    warehouse, steps = new_warehouse(shop.DIM_PRODUCT), []
+    run_extracts(warehouse, new_price(spark, 1))
+
+    def noted(method):
+        return lambda table, *arguments, **options: steps.append(table.name) or method(table, *arguments, **options)
+
+    monkeypatch.setattr(maintenance, "FILE_BYTES", 1000)
+    monkeypatch.setattr(Table, "rewrite", noted(Table.rewrite))
+    monkeypatch.setattr(Table, "purge", noted(Table.purge))
+    maintenance.optimize(warehouse)
+    assert steps[::2] == steps[1::2] == list(warehouse.model.tables)
