@@ -4,9 +4,10 @@ import re
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import extracts, plan_of, settings, task_metrics
+from tests.support import data_files, extracts, plan_of, settings, task_metrics
 from vaultloom import resources, run_extracts, shop
 from vaultloom.operators import joins, star
 from vaultloom.plans import maintenance
@@ -118,3 +119,12 @@ def test_large_tables_are_compacted_and_purged_one_after_the_other(spark, new_wa
     monkeypatch.setattr(Table, "purge", noted(Table.purge))
     maintenance.optimize(warehouse)
     assert steps[::2] == steps[1::2] == list(warehouse.model.tables)
+
+
+def test_the_links_of_a_product_are_stored_side_by_side(spark, new_warehouse):
+    warehouse = new_warehouse(shop.LINK_ORDER)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        run_extracts(warehouse, {shop.ORDERS: small_shop(spark)[shop.ORDERS]})
+    files = data_files(warehouse.table(shop.LINK_ORDER).path)
+    products = sum(sorted(pq.ParquetFile(file).read()["product_id"].to_pylist() for file in files), [])
+    assert len(files) > 1 and len(products) == 200 and products == sorted(products)

@@ -130,6 +130,11 @@ class Link(VaultTable):
         """The link's hash, which unlike the keys it stands for is never null."""
         return ("link_hk",)
 
+    @property
+    def sort_key(self) -> tuple[str, ...]:
+        """The order of stored rows. Keys that many rows share come first, so that their hashes are stored only once."""
+        return tuple(sorted(reversed(self.key), key=lambda column: column in self.entity.key))
+
     def key_of(self, entity: Entity) -> tuple[str, ...]:
         return next(member.key for member in self.entities if member.name == entity.name)
 

@@ -14,7 +14,15 @@ from vaultloom.functions.hashing import all_present, fingerprint, hash_key
 from vaultloom.functions.instants import instant
 from vaultloom.model import Entity, Link, MultiActiveSatellite, Satellite, Source, VaultTable
 from vaultloom.operators import history
-from vaultloom.operators.joins import gathered, lookup, narrow_to_batch, same_key, union_all, with_missing_columns
+from vaultloom.operators.joins import (
+    gathered,
+    hot_key_hashes,
+    lookup,
+    narrow_to_batch,
+    same_key,
+    union_all,
+    with_missing_columns,
+)
 from vaultloom.operators.merge import CHANGE, differences, inserts, upserts
 
 # The rows of vault tables. Where they are plans and not stored, the raw rows of their sources may come with them.
@@ -32,6 +40,16 @@ def vault_rows(raw: DataFrame, table: VaultTable) -> DataFrame:
     return with_hashes(_collapse(_sightings(raw, table), table), table)
 
 
+def in_stored_order(raw: DataFrame, table: VaultTable) -> DataFrame:
+    """The raw rows of a link in ranges of its `sort_key`. This takes the place of the shuffle that collapses them.
+
+    If one combination of keys is hot, they stay where they are, so that each task can first reduce its share.
+    """
+    if not isinstance(table, Link) or hot_key_hashes(_sightings(raw, table), table.key):
+        return raw
+    return raw.repartitionByRange(*table.sort_key)
+
+
 def new_rows(raw: DataFrame, stored: DataFrame, table: VaultTable, last_load: datetime = datetime.min) -> DataFrame:
     """What the raw rows add to a stored table whose newest load is `last_load`. Repeated rows add nothing.
 

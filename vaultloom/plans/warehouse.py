@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultloom.model import Declared, Model, Source, VaultTable
+from vaultloom.model import Declared, Link, Model, Source, VaultTable
 from vaultloom.operators.joins import union_all
 from vaultloom.session import Once
 from vaultloom.sources.filesystem import Folder
@@ -155,4 +155,6 @@ class Warehouse:
 def _layout_of(table: Declared | str) -> Layout:
     if isinstance(table, Source):
         return Layout(BY_LOAD, sort_by=table.key)
+    if isinstance(table, Link):
+        return Layout(BY_QUARTER, sort_by=table.sort_key)
     return Layout(BY_QUARTER) if isinstance(table, VaultTable) else Layout()
