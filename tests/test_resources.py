@@ -6,11 +6,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import data_files, extracts, plan_of, settings, task_metrics
 from vaultloom import resources, run_extracts, shop
 from vaultloom.operators import joins, star
 from vaultloom.plans import maintenance
+from vaultloom.queries.vault import declared_model_load
 from vaultloom.sources.table import Table
 
 
@@ -128,3 +130,14 @@ def test_the_links_of_a_product_are_stored_side_by_side(spark, new_warehouse):
     files = data_files(warehouse.table(shop.LINK_ORDER).path)
     products = sum(sorted(pq.ParquetFile(file).read()["product_id"].to_pylist() for file in files), [])
     assert len(files) > 1 and len(products) == 200 and products == sorted(products)
+
+
+def test_links_are_checked_against_large_hubs_without_a_shuffle_of_their_hashes(spark, tmp_path):
+    for table, key in {"orders": "o_orderkey", "part": "p_partkey", "supplier": "s_suppkey"}.items():
+        spark.range(5000).toDF(key).withColumn("note", F.lit("")).write.parquet(f"{tmp_path}/{table}.parquet")
+    lines = spark.range(5000).selectExpr("id AS l_orderkey", "id + 2 AS l_partkey", "nullif(id, 7) AS l_suppkey")
+    lines.write.parquet(f"{tmp_path}/lineitem.parquet")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        links = declared_model_load(spark, str(tmp_path))
+        assert "SortMergeJoin" not in plan_of(links)
+        assert {row.l_orderkey for row in links.collect() if not row.in_all_hubs} == {7, 4998, 4999}

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultloom import shop, wholesale
+from vaultloom.functions.hashing import all_present
 from vaultloom.functions.instants import instant, utc_now
 from vaultloom.model import Hub, Link, Model, Satellite, Source
 from vaultloom.operators.business_vault import spelling_variants
-from vaultloom.operators.joins import flag_known, union_all
+from vaultloom.operators.joins import flag_known, union_all, unknown_keys
 from vaultloom.operators.merge import CHANGE, DELETE, INSERT
 from vaultloom.operators.vault import load_counts
 from vaultloom.plans.ingest import append, ingest
@@ -27,7 +28,7 @@ from vaultloom.queries.deliveries import (
     store,
 )
 from vaultloom.sources.extracts import read_extracts
-from vaultloom.sources.scratch import scratch_folder
+from vaultloom.sources.scratch import scratch_folder, stash
 
 REPAIR_DAY = datetime(2025, 6, 5)
 
@@ -186,8 +187,11 @@ def declared_model_load(spark: SparkSession, folder: str) -> DataFrame:
     hubs, [link] = model.of_kind(Hub), model.of_kind(Link)
     rows = stored = warehouse.read(link)
     for hub in hubs:
+        # Only keys meet the hub. The rows, with their long hashes, meet the few keys that it lacks.
         key = link.key_of(hub.entity)
-        rows = flag_known(rows, warehouse.read(hub).select(*hub.key).toDF(*key), key, f"in_{hub.name}", profile=stored)
+        orphans = stash(unknown_keys(stored, warehouse.read(hub).select(*hub.key).toDF(*key)))
+        rows = flag_known(rows, orphans, key, "_is_orphan", profile=stored)
+        rows = rows.withColumn(f"in_{hub.name}", all_present(key) & ~F.col("_is_orphan")).drop("_is_orphan")
     in_all_hubs = F.expr(" AND ".join(f"in_{hub.name}" for hub in hubs)).alias("in_all_hubs")
     hash_keys = [member.hash_key for member in link.entities]
     return rows.select(*link.key, *hash_keys, "link_hk", in_all_hubs, "record_source")
