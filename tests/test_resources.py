@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.support import data_files, extracts, plan_of, settings, task_metrics
 from vaultloom import resources, run_extracts, shop
+from vaultloom.analytics import revenue
+from vaultloom.analytics.state import ShopState
 from vaultloom.operators import joins, star
 from vaultloom.plans import maintenance
+from vaultloom.queries.reports import revenue_rollup
 from vaultloom.queries.vault import declared_model_load
+from vaultloom.sources.extracts import extract_table
 from vaultloom.sources.table import Table
 
 
@@ -42,6 +46,15 @@ def new_price(spark, number: int, product: str = "P0") -> dict:
     return {shop.PRODUCTS: extracts(spark, shop.PRODUCTS, row, first_row_id=1000 * number)}
 
 
+def most_rows_in_a_task(spark, folder: Path, monkeypatch, job) -> int:
+    """The most rows that one task takes from a shuffle, when a job reports on 4,000 orders and tasks are tiny."""
+    for source, rows in small_shop(spark, 4000).items():
+        rows.coalesce(1).write.parquet(f"{folder}/{extract_table(source)}.parquet")
+    monkeypatch.setattr(resources, "TASK_BYTES", 4 << 10)
+    tasks = task_metrics(spark, folder, lambda: job(spark, str(folder)).collect())
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
+
 def shuffle_files(spark) -> set[Path]:
     folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
     return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
@@ -141,3 +154,8 @@ def test_links_are_checked_against_large_hubs_without_a_shuffle_of_their_hashes(
         links = declared_model_load(spark, str(tmp_path))
         assert "SortMergeJoin" not in plan_of(links)
         assert {row.l_orderkey for row in links.collect() if not row.in_all_hubs} == {7, 4998, 4999}
+
+
+def test_the_revenue_rollup_is_made_in_small_tasks(spark, tmp_path, monkeypatch, without_broadcasts):
+    assert most_rows_in_a_task(spark, tmp_path, monkeypatch, revenue_rollup) < 2500
+    assert not re.search("Broadcast|Python", plan_of(revenue.rollup(ShopState.of_extracts(spark, str(tmp_path)))))

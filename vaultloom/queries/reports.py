@@ -7,11 +7,12 @@ from vaultloom.analytics.state import ShopState
 from vaultloom.queries.deliveries import YEAR, store
 from vaultloom.shop import AUDIT_DATE, ORDERS
 from vaultloom.sources.extracts import read_extracts
+from vaultloom.sources.scratch import stash
 
 
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, buyers, units and revenue by category and month, with all subtotals."""
-    return revenue.rollup(ShopState.of_extracts(spark, folder))
+    return stash(revenue.rollup(ShopState.of_extracts(spark, folder)))
 
 
 def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
