@@ -15,7 +15,7 @@ from vaultloom.analytics.state import ShopState
 from vaultloom.operators import joins, star
 from vaultloom.plans import maintenance
 from vaultloom.queries.reports import revenue_rollup
-from vaultloom.queries.vault import declared_model_load
+from vaultloom.queries.vault import declared_model_load, vault_change_gate
 from vaultloom.sources.extracts import extract_table
 from vaultloom.sources.table import Table
 
@@ -159,3 +159,7 @@ def test_links_are_checked_against_large_hubs_without_a_shuffle_of_their_hashes(
 def test_the_revenue_rollup_is_made_in_small_tasks(spark, tmp_path, monkeypatch, without_broadcasts):
     assert most_rows_in_a_task(spark, tmp_path, monkeypatch, revenue_rollup) < 2500
     assert not re.search("Broadcast|Python", plan_of(revenue.rollup(ShopState.of_extracts(spark, str(tmp_path)))))
+
+
+def test_the_change_gate_is_made_in_small_tasks(spark, tmp_path, monkeypatch):
+    assert most_rows_in_a_task(spark, tmp_path, monkeypatch, vault_change_gate) < 900

@@ -151,7 +151,7 @@ def vault_change_gate(spark: SparkSession, folder: str) -> DataFrame:
         load_counts(orders, shop.HUB_ORDER, shop.SAT_ORDER),
         load_counts(orders, shop.LINK_ORDER),
     ]
-    return union_all(counts).selectExpr("table_name", "load_ts", "n_offered", "n_new", "n_new = 0 AS skipped")
+    return stash(union_all(counts)).selectExpr("table_name", "load_ts", "n_offered", "n_new", "n_new = 0 AS skipped")
 
 
 def warehouse_restart(spark: SparkSession, folder: str) -> DataFrame:
