@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, edited, numbered, prose, with_ids
 from tests.support import data_files
-from tests.support import settings as session_settings
 from vaultloom.llm import crowded_passages, queries
 from vaultloom.llm.arrays import offsets_of
 from vaultloom.llm.compact_windows import Passages, compact_windows, deeply_covered
@@ -202,14 +201,15 @@ def test_many_sources_at_once_cut_what_each_would_alone(seed, n_values):
         assert region.is_cut.tolist() == expected.tolist()
 
 
-def test_a_crowd_in_many_blocks_loses_no_repeat_and_leaves_only_its_spans_on_disk(spark, tmp_path, monkeypatch):
+def test_a_crowd_in_many_blocks_loses_no_repeat_and_leaves_only_its_spans_on_disk(spark, monkeypatch):
     monkeypatch.setattr(crowded_passages, "BLOCK_BYTES", 2000)
     fillings = [f"{prose(1, 20)} {prose(100 + n, 3)} {prose(2, 27)}" for n in range(40)]
     texts = [around(n, text) for n, text in enumerate([*fillings, *(edited(text, 35) for text in fillings)])]
-    with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-        cut = remove_repeated_passages(numbered(spark, texts))
+    scratch = spark.conf.get("spark.checkpoint.dir")
+    before = data_files(scratch)
+    cut = remove_repeated_passages(numbered(spark, texts))
     assert by_id(cut, "n_removed_words") == dict(enumerate(map(len, nearly_covered(texts))))
-    assert len(data_files(str(tmp_path))) == len(cut.inputFiles())
+    assert len(data_files(scratch) - before) == len(cut.inputFiles())
 
 
 def test_an_empty_table_stays_empty(spark):
