@@ -51,7 +51,9 @@ def most_rows_in_a_task(spark, folder: Path, monkeypatch, job) -> int:
     for source, rows in small_shop(spark, 4000).items():
         rows.coalesce(1).write.parquet(f"{folder}/{extract_table(source)}.parquet")
     monkeypatch.setattr(resources, "TASK_BYTES", 4 << 10)
-    tasks = task_metrics(spark, folder, lambda: job(spark, str(folder)).collect())
+    merging = "spark.sql.adaptive.coalescePartitions"
+    with settings(spark, {f"{merging}.minPartitionSize": "1", f"{merging}.parallelismFirst": "false"}):
+        tasks = task_metrics(spark, folder, lambda: job(spark, str(folder)).collect())
     return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
 
 
