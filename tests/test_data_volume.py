@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import settings, task_metrics, tuples
+from tests.support import assert_same_tables, extracts, settings, task_metrics, tuples
+from vaultloom import run_extracts, shop
+from vaultloom.operators import star
 from vaultloom.sources.table import Layout, Table
 
 
@@ -22,3 +24,14 @@ def test_current_and_closed_rows_are_rewritten_without_a_sort_in_any_session(spa
         tasks = tasks_of(lambda: table.rewrite(lambda rows: rows.withColumn("id", F.col("id") + 1)))
     assert max(task["Peak Execution Memory"] for task in tasks) == 0
     assert tuples(table.read()) == [(n + 1, n % 2) for n in range(1000)]
+
+
+def test_new_keys_of_an_earlier_load_are_stored_without_a_comparison(spark, new_warehouse, monkeypatch):
+    at_once, piecemeal = new_warehouse(shop.DIM_PRODUCT), new_warehouse(shop.DIM_PRODUCT)
+    first = extracts(spark, shop.PRODUCTS, (1, "P0", "Mug"), (9, "P0", "Cup"))
+    second = extracts(spark, shop.PRODUCTS, (2, "P1", "Pot"), (3, "P1", "Pan"), first_row_id=10)
+    monkeypatch.setattr(star, "type2_corrections", lambda *_: pytest.fail("there is nothing to correct"))
+    run_extracts(at_once, {shop.PRODUCTS: first.union(second)})
+    for rows in (first, second):
+        run_extracts(piecemeal, {shop.PRODUCTS: rows})
+    assert_same_tables(piecemeal, at_once)
