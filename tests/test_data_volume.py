@@ -1,13 +1,23 @@
 """How much the jobs sort and shuffle: no hashes that can be derived later, and no rows that need not move."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_tables, extracts, settings, task_metrics, tuples
+from tests.support import assert_same_rows, assert_same_tables, extracts, settings, task_metrics, tuples
 from vaultloom import run_extracts, shop
 from vaultloom.operators import star
+from vaultloom.operators.vault import vault_rows
+from vaultloom.plans.erasure import delete_subjects
+from vaultloom.plans.vault import merge_into_vault
+from vaultloom.sources.scratch import stash
 from vaultloom.sources.table import Layout, Table
 
+N_ORDERS = 20_000
+# What a SHA-256 takes, however well it is compressed.
+HASH_BYTES = 32
+
 
 @pytest.fixture
 def tasks_of(spark, tmp_path_factory, without_broadcasts):
@@ -15,6 +25,15 @@ def tasks_of(spark, tmp_path_factory, without_broadcasts):
     return lambda job: task_metrics(spark, tmp_path_factory.mktemp("events"), job)
 
 
+def shuffled(tasks: list[dict], unit: str) -> int:
+    return sum(task["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in tasks)
+
+
+def orders_of(spark, numbers: range = range(N_ORDERS), load: int = 5, quantity: int = 1):
+    rows = [(load, f"O{n}", f"C{n % 500}", f"P{n % 7}", date(2025, 1 + n % 12, 1), quantity) for n in numbers]
+    return stash(extracts(spark, shop.ORDERS, *rows, first_row_id=load * N_ORDERS))
+
+
 def test_current_and_closed_rows_are_rewritten_without_a_sort_in_any_session(spark, tmp_path, tasks_of):
     table = Table(spark, str(tmp_path), Layout(split_by=["current_ver"]))
     table.append(spark.range(1000).selectExpr("id", "int(id % 2) AS current_ver"))
@@ -35,3 +54,11 @@ def test_new_keys_of_an_earlier_load_are_stored_without_a_comparison(spark, new_
     for rows in (first, second):
         run_extracts(piecemeal, {shop.PRODUCTS: rows})
     assert_same_tables(piecemeal, at_once)
+
+
+def test_links_are_deleted_without_a_shuffle_of_their_hashes(spark, new_warehouse, tasks_of):
+    warehouse, orders = new_warehouse(shop.LINK_ORDER), orders_of(spark)
+    merge_into_vault(warehouse, {shop.ORDERS: orders})
+    tasks = tasks_of(lambda: delete_subjects(warehouse, shop.CUSTOMER, orders.where("customer_id < 'C5'")))
+    assert shuffled(tasks, "Bytes") < 2 * HASH_BYTES * N_ORDERS
+    assert_same_rows(warehouse.read(shop.LINK_ORDER), vault_rows(orders.where("customer_id >= 'C5'"), shop.LINK_ORDER))
