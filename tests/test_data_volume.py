@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, assert_same_tables, extracts, settings, task_metrics, tuples
 from vaultloom import run_extracts, shop
-from vaultloom.operators import star
+from vaultloom.operators import privacy, star
 from vaultloom.operators.vault import vault_rows
 from vaultloom.plans.erasure import delete_subjects
 from vaultloom.plans.vault import merge_into_vault
@@ -62,3 +62,11 @@ def test_links_are_deleted_without_a_shuffle_of_their_hashes(spark, new_warehous
     tasks = tasks_of(lambda: delete_subjects(warehouse, shop.CUSTOMER, orders.where("customer_id < 'C5'")))
     assert shuffled(tasks, "Bytes") < 2 * HASH_BYTES * N_ORDERS
     assert_same_rows(warehouse.read(shop.LINK_ORDER), vault_rows(orders.where("customer_id >= 'C5'"), shop.LINK_ORDER))
+
+
+def test_nullifying_shuffles_little_more_than_the_rows_of_the_subjects(spark, tasks_of):
+    rows = spark.range(N_ORDERS).selectExpr("id", "nullif(id % 1000, 999) AS customer_id", "string(id) AS email")
+    subjects = stash(spark.range(20).selectExpr("nullif(id DIV 2, 9) AS customer_id"))
+    blanked = privacy.nullified(rows, subjects, ["email", "phone"])
+    assert shuffled(tasks_of(blanked.collect), "Records") < N_ORDERS / 10
+    assert_same_rows(blanked, rows.withColumn("email", F.expr("IF(customer_id < 9, NULL, email)")))
