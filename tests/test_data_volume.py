@@ -5,12 +5,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, assert_same_tables, extracts, settings, task_metrics, tuples
+from tests.support import assert_same_rows, assert_same_tables, extracts, plan_of, settings, task_metrics, tuples
 from vaultloom import run_extracts, shop
 from vaultloom.operators import privacy, star
 from vaultloom.operators.vault import vault_rows
 from vaultloom.plans.erasure import delete_subjects
 from vaultloom.plans.vault import merge_into_vault
+from vaultloom.queries.deliveries import derived_vault
+from vaultloom.sources.extracts import extract_table
 from vaultloom.sources.scratch import stash
 from vaultloom.sources.table import Layout, Table
 
@@ -34,6 +36,22 @@ def orders_of(spark, numbers: range = range(N_ORDERS), load: int = 5, quantity:
     return stash(extracts(spark, shop.ORDERS, *rows, first_row_id=load * N_ORDERS))
 
 
+def deliveries_of(spark, n_orders: int = N_ORDERS) -> dict:
+    # The addresses are made up for the tests.
+    customers = [(1, f"C{n}", None, f"box{n}@madeup.example") for n in range(500)]
+    return {
+        shop.CUSTOMERS: extracts(spark, shop.CUSTOMERS, *customers),
+        shop.PRODUCTS: extracts(spark, shop.PRODUCTS, *[(1, f"P{n}", "Mug", "Tea", 1.0) for n in range(7)]),
+        shop.ORDERS: orders_of(spark, range(n_orders)),
+    }
+
+
+def written(deliveries: dict, folder) -> str:
+    for source, rows in deliveries.items():
+        rows.coalesce(1).write.option("parquet.block.size", 8192).parquet(f"{folder}/{extract_table(source)}.parquet")
+    return str(folder)
+
+
 def test_current_and_closed_rows_are_rewritten_without_a_sort_in_any_session(spark, tmp_path, tasks_of):
     table = Table(spark, str(tmp_path), Layout(split_by=["current_ver"]))
     table.append(spark.range(1000).selectExpr("id", "int(id % 2) AS current_ver"))
@@ -70,3 +88,11 @@ def test_nullifying_shuffles_little_more_than_the_rows_of_the_subjects(spark, ta
     blanked = privacy.nullified(rows, subjects, ["email", "phone"])
     assert shuffled(tasks_of(blanked.collect), "Records") < N_ORDERS / 10
     assert_same_rows(blanked, rows.withColumn("email", F.expr("IF(customer_id < 9, NULL, email)")))
+
+
+def test_fact_history_takes_masked_columns_in_its_last_join(spark, tmp_path, without_broadcasts):
+    fact = shop.FACT_ORDERS
+    periods = star.periods_of(derived_vault(spark, written(deliveries_of(spark, 50), tmp_path), fact.inputs), fact)
+    assert plan_of(periods).partition("Join [")[2].startswith("customer_id")
+    assert periods.columns == [*fact.key, "link_load_ts", "active_since", "active_until", *fact.attributes]
+    assert periods.count() == 50
