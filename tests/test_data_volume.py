@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, assert_same_tables, extracts, plan_of, settings, task_metrics, tuples
-from vaultloom import run_extracts, shop
+from vaultloom import resources, run_extracts, shop
 from vaultloom.operators import privacy, star
 from vaultloom.operators.vault import vault_rows
 from vaultloom.plans.erasure import delete_subjects
 from vaultloom.plans.vault import merge_into_vault
 from vaultloom.queries.deliveries import derived_vault
+from vaultloom.queries.streams import stream_fact_orders
 from vaultloom.sources.extracts import extract_table
 from vaultloom.sources.scratch import stash
 from vaultloom.sources.table import Layout, Table
@@ -96,3 +97,11 @@ def test_fact_history_takes_masked_columns_in_its_last_join(spark, tmp_path, wit
     assert plan_of(periods).partition("Join [")[2].startswith("customer_id")
     assert periods.columns == [*fact.key, "link_load_ts", "active_since", "active_until", *fact.attributes]
     assert periods.count() == 50
+
+
+def test_a_large_micro_batch_is_landed_in_small_tasks(spark, tmp_path, monkeypatch, tasks_of):
+    folder = written(deliveries_of(spark), tmp_path)
+    monkeypatch.setattr(resources, "TASK_BYTES", 64 << 10)
+    tasks = tasks_of(lambda: stream_fact_orders(spark, folder))
+    landing = [task for task in tasks if not task["Shuffle Read Metrics"]["Total Records Read"]]
+    assert 0 < max(task["Output Metrics"]["Records Written"] for task in landing) < N_ORDERS / 2
