@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, assert_same_tables, extracts, plan_of, settings, task_metrics, tuples
 from vaultloom import resources, run_extracts, shop
 from vaultloom.operators import privacy, star
+from vaultloom.operators.merge import CHANGE, UPDATE
 from vaultloom.operators.vault import vault_rows
 from vaultloom.plans.erasure import delete_subjects
+from vaultloom.plans.star import load_star
 from vaultloom.plans.vault import merge_into_vault
 from vaultloom.queries.deliveries import derived_vault
 from vaultloom.queries.streams import stream_fact_orders
@@ -105,3 +107,14 @@ def test_a_large_micro_batch_is_landed_in_small_tasks(spark, tmp_path, monkeypat
     tasks = tasks_of(lambda: stream_fact_orders(spark, folder))
     landing = [task for task in tasks if not task["Shuffle Read Metrics"]["Total Records Read"]]
     assert 0 < max(task["Output Metrics"]["Records Written"] for task in landing) < N_ORDERS / 2
+
+
+def test_keyed_facts_are_compared_by_business_keys_that_may_be_null(spark, new_warehouse, without_broadcasts):
+    fact, deliveries = shop.KEYED_ORDER_FACTS, deliveries_of(spark, 1)
+    warehouse = new_warehouse(fact)
+    merge_into_vault(warehouse, deliveries | {shop.ORDERS: extracts(spark, shop.ORDERS, (5, "O1"), (5, "O2", "C1"))})
+    load_star(warehouse)
+    stored = warehouse.read(fact)
+    changes = star.fact_changes(stored.withColumn("quantity", F.expr("IF(order_id = 'O1', 2, NULL)")), stored, fact)
+    assert "link_hk" not in plan_of(changes).partition("Exchange ")[2]
+    assert_same_rows(changes, stored.where("order_id = 'O1'").select("link_hk", F.lit(UPDATE).alias(CHANGE)))
