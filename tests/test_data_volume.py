@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, assert_same_tables, extracts, plan_of, settings, task_metrics, tuples
 from vaultloom import resources, run_extracts, shop
-from vaultloom.operators import privacy, star
+from vaultloom.operators import audits, privacy, star
 from vaultloom.operators.merge import CHANGE, UPDATE
 from vaultloom.operators.vault import vault_rows
 from vaultloom.plans.erasure import delete_subjects
@@ -118,3 +118,12 @@ def test_keyed_facts_are_compared_by_business_keys_that_may_be_null(spark, new_w
     changes = star.fact_changes(stored.withColumn("quantity", F.expr("IF(order_id = 'O1', 2, NULL)")), stored, fact)
     assert "link_hk" not in plan_of(changes).partition("Exchange ")[2]
     assert_same_rows(changes, stored.where("order_id = 'O1'").select("link_hk", F.lit(UPDATE).alias(CHANGE)))
+
+
+def test_an_audit_counts_the_links_of_a_key_before_it_looks_for_the_hub(spark, tasks_of):
+    deliveries = deliveries_of(spark)
+    vault = {table: stash(vault_rows(deliveries[table.source], table)) for table in (*shop.HUBS, shop.LINK_ORDER)}
+    vault[shop.HUB_CUSTOMER] = vault[shop.HUB_CUSTOMER].where("customer_id != 'C3'")
+    report = audits.broken_rules(vault, shop.LINK_ORDER, shop.HUBS)
+    assert shuffled(tasks_of(report.collect), "Records") < 3.5 * N_ORDERS
+    assert tuples(report.where("n_broken > 0")) == [("in_hub_customer", N_ORDERS, N_ORDERS // 500)]
