@@ -12,7 +12,7 @@ from vaultloom.operators.merge import CHANGE, UPDATE
 from vaultloom.operators.vault import vault_rows
 from vaultloom.plans.erasure import delete_subjects
 from vaultloom.plans.star import load_star
-from vaultloom.plans.vault import merge_into_vault
+from vaultloom.plans.vault import merge_into_vault, with_hub_load
 from vaultloom.queries.deliveries import derived_vault
 from vaultloom.queries.streams import stream_fact_orders
 from vaultloom.sources.extracts import extract_table
@@ -127,3 +127,11 @@ def test_an_audit_counts_the_links_of_a_key_before_it_looks_for_the_hub(spark, t
     report = audits.broken_rules(vault, shop.LINK_ORDER, shop.HUBS)
     assert shuffled(tasks_of(report.collect), "Records") < 3.5 * N_ORDERS
     assert tuples(report.where("n_broken > 0")) == [("in_hub_customer", N_ORDERS, N_ORDERS // 500)]
+
+
+def test_links_meet_their_hub_without_a_shuffle_of_their_hashes(spark, tasks_of):
+    columns = ("nullif(id, 5) % 19900 AS key", "sha2(string(id), 256) AS hk", "id DIV 19950 AS link_load_ts")
+    links = stash(spark.range(N_ORDERS).selectExpr(*columns))
+    hub = stash(spark.range(3, N_ORDERS).selectExpr("id AS key", "-bigint(id = 70) AS hub_load_ts"))
+    assert shuffled(tasks_of(lambda: with_hub_load(links, hub, ["key"]).collect()), "Bytes") < HASH_BYTES * N_ORDERS
+    assert_same_rows(with_hub_load(links, hub, ["key"]), links.join(hub, "key"))
