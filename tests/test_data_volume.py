@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, assert_same_tables, extracts, plan_of, settings, task_metrics, tuples
 from vaultloom import resources, run_extracts, shop
+from vaultloom.analytics import recommendations
 from vaultloom.operators import audits, privacy, star
 from vaultloom.operators.merge import CHANGE, UPDATE
 from vaultloom.operators.vault import vault_rows
@@ -135,3 +136,18 @@ def test_links_meet_their_hub_without_a_shuffle_of_their_hashes(spark, tasks_of)
     hub = stash(spark.range(3, N_ORDERS).selectExpr("id AS key", "-bigint(id = 70) AS hub_load_ts"))
     assert shuffled(tasks_of(lambda: with_hub_load(links, hub, ["key"]).collect()), "Bytes") < HASH_BYTES * N_ORDERS
     assert_same_rows(with_hub_load(links, hub, ["key"]), links.join(hub, "key"))
+
+
+def test_short_walks_are_ranked_without_a_shuffle_and_like_long_ones(spark, tmp_path, monkeypatch):
+    shelves = spark.range(600).selectExpr(
+        "id AS product_id", "int(id % 12) AS aisle", "600 - id AS n_orders", "1 + id DIV 12 AS slot"
+    )
+    purchases = stash(spark.range(1500).selectExpr("id DIV 3 AS customer_id", "id * 7 % 600 AS product_id"))
+
+    def ranked():
+        return recommendations.best_unseen(purchases, shelves, 10).toArrow()
+
+    assert shuffled(task_metrics(spark, tmp_path, ranked), "Records") < 500 * 12
+    as_short_walks = ranked()
+    monkeypatch.setattr(recommendations, "BASKET_SIZE", 4)
+    assert_same_rows(as_short_walks, ranked())
