@@ -151,3 +151,13 @@ def test_short_walks_are_ranked_without_a_shuffle_and_like_long_ones(spark, tmp_
     as_short_walks = ranked()
     monkeypatch.setattr(recommendations, "BASKET_SIZE", 4)
     assert_same_rows(as_short_walks, ranked())
+
+
+def test_links_are_sorted_before_they_get_their_hashes(spark, new_warehouse, tasks_of):
+    n_links, ids = 300_000, [F.expr(f"string(id) AS {name}") for name in shop.LINK_ORDER.key]
+    links = spark.range(n_links, numPartitions=1).select(*ids, F.expr("timestamp_ntz'2025-01-06' AS load_ts"))
+    hashes = {f"hash_{n}": F.repeat("order_id", 20) for n in range(4)}
+    table = new_warehouse(shop.LINK_ORDER).table(shop.LINK_ORDER)
+    tasks = tasks_of(lambda: table.switch(table.write(links.withColumns(hashes), derived=hashes)))
+    assert max(task["Peak Execution Memory"] for task in tasks) < 400 * n_links
+    assert table.read().where("hash_3 = repeat(order_id, 20)").count() == n_links

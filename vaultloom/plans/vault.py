@@ -13,7 +13,15 @@ from vaultloom.model import Entity, MultiActiveSatellite, Satellite, Source, Vau
 from vaultloom.operators.joins import lookup, naming_any, naming_none, narrow_to_batch, union_all
 from vaultloom.operators.merge import CHANGE, INSERT
 from vaultloom.operators.staging import stage
-from vaultloom.operators.vault import corrections, in_stored_order, new_rows, shared_hub_changes, unexpired, vault_rows
+from vaultloom.operators.vault import (
+    corrections,
+    hash_keys,
+    in_stored_order,
+    new_rows,
+    shared_hub_changes,
+    unexpired,
+    vault_rows,
+)
 from vaultloom.plans.ingest import admitted
 from vaultloom.plans.time_travel import log_versions
 from vaultloom.plans.warehouse import (
@@ -137,7 +145,8 @@ def _insert(warehouse: Warehouse, table: VaultTable, rows: DataFrame, watch: Wat
     if target.exists:
         _apply(warehouse, table, new_rows(rows, target.read(), table, target.contents.last_load), watch)
     else:
-        target.append(vault_rows(in_stored_order(rows, table), table))
+        first = vault_rows(in_stored_order(rows, table), table)
+        target.switch(target.write(first, derived=hash_keys(first, table)))
 
 
 def _apply(

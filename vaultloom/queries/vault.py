@@ -36,7 +36,7 @@ REPAIR_DAY = datetime(2025, 6, 5)
 def vault_step(spark: SparkSession, folder: str) -> DataFrame:
     """Load all nine vault tables and report the rows, business keys and last load that each holds."""
     warehouse = loaded_vault(spark, folder, *shop.VAULT)
-    return union_all(
+    report = union_all(
         warehouse.read(table).select(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("n_rows"),
@@ -45,6 +45,7 @@ def vault_step(spark: SparkSession, folder: str) -> DataFrame:
         )
         for table in shop.VAULT
     )
+    return stash(report)
 
 
 def hubs_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vaultloom.operators.joins import naming_any, naming_none, union_all
@@ -202,8 +202,11 @@ class Table:
                     left.append(f"{self.path}/{folder}")
         return left
 
-    def write(self, rows: DataFrame, compact: bool = False) -> Contents:
-        """Write rows to new folders, which readers do not see before `switch`. With `compact` they form one part."""
+    def write(self, rows: DataFrame, compact: bool = False, derived: Mapping[str, Column] | None = None) -> Contents:
+        """Write rows to new folders, which readers do not see before `switch`. With `compact` they form one part.
+
+        `derived` are columns of the rows that follow from the others. They are computed only once the rows are sorted.
+        """
         before = self.contents
         if not self.exists and any(not name.startswith((f"{WRITE}=", ".")) for name in self._folder.names()):
             raise FileExistsError(f"{self.path} holds data that is not a table of this warehouse")
@@ -215,6 +218,7 @@ class Table:
         if layout.part and not compact:
             path, levels, rows = own.path, layout.levels[1:], rows.withColumn(PART, F.expr(layout.part))
             rows = rows.sortWithinPartitions(*levels, *layout.sort_by) if layout.sort_by else rows
+        rows = rows.withColumns(dict(derived)) if derived else rows
         seen, load = Observation(), next((name for name in LOAD_COLUMNS if name in columns), "NULL")
         observed = rows.observe(seen, F.expr("count(*) AS n_rows"), F.expr(f"string(max({load})) AS newest"))
         try:
