@@ -1,5 +1,6 @@
 """How much the jobs sort and shuffle: no hashes that can be derived later, and no rows that need not move."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -14,7 +15,7 @@ from vaultloom.operators.vault import vault_rows
 from vaultloom.plans.erasure import delete_subjects
 from vaultloom.plans.star import load_star
 from vaultloom.plans.vault import merge_into_vault, with_hub_load
-from vaultloom.queries.deliveries import derived_vault
+from vaultloom.queries.deliveries import built_mart, derived_vault
 from vaultloom.queries.streams import stream_fact_orders
 from vaultloom.sources.extracts import extract_table
 from vaultloom.sources.scratch import stash
@@ -161,3 +162,10 @@ def test_links_are_sorted_before_they_get_their_hashes(spark, new_warehouse, tas
     tasks = tasks_of(lambda: table.switch(table.write(links.withColumns(hashes), derived=hashes)))
     assert max(task["Peak Execution Memory"] for task in tasks) < 400 * n_links
     assert table.read().where("hash_3 = repeat(order_id, 20)").count() == n_links
+
+
+def test_a_mart_does_not_shuffle_its_links_again_for_their_own_satellite(spark, tmp_path, tasks_of):
+    fact = replace(shop.FACT_ORDERS, columns={shop.SAT_ORDER: ("quantity",)})
+    folder = written({shop.ORDERS: orders_of(spark)}, tmp_path)
+    # Once each for the link, the satellite, the check of the grain and that of the surrogate keys.
+    assert shuffled(tasks_of(lambda: built_mart(spark, folder, fact)), "Records") < 4.5 * N_ORDERS
