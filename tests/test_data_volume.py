@@ -169,3 +169,10 @@ def test_a_mart_does_not_shuffle_its_links_again_for_their_own_satellite(spark,
     folder = written({shop.ORDERS: orders_of(spark)}, tmp_path)
     # Once each for the link, the satellite, the check of the grain and that of the surrogate keys.
     assert shuffled(tasks_of(lambda: built_mart(spark, folder, fact)), "Records") < 4.5 * N_ORDERS
+
+
+def test_current_facts_take_masked_columns_in_their_last_join(spark, tmp_path, without_broadcasts):
+    fact = shop.CURRENT_ORDER_FACTS
+    facts = star.current_facts(derived_vault(spark, written(deliveries_of(spark, 50), tmp_path), fact.inputs), fact)
+    assert plan_of(facts).partition("Join [")[2].startswith("customer_id")
+    assert facts.columns == [*fact.key, "link_load_ts", *fact.attributes] and facts.count() == 50
