@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, assert_same_tables, extracts, plan_of, settings, task_metrics, tuples
 from vaultloom import resources, run_extracts, shop
 from vaultloom.analytics import recommendations
-from vaultloom.operators import audits, privacy, star
+from vaultloom.operators import audits, joins, privacy, star
 from vaultloom.operators.merge import CHANGE, UPDATE
 from vaultloom.operators.vault import vault_rows
 from vaultloom.plans.erasure import delete_subjects
@@ -176,3 +176,11 @@ def test_current_facts_take_masked_columns_in_their_last_join(spark, tmp_path, w
     facts = star.current_facts(derived_vault(spark, written(deliveries_of(spark, 50), tmp_path), fact.inputs), fact)
     assert plan_of(facts).partition("Join [")[2].startswith("customer_id")
     assert facts.columns == [*fact.key, "link_load_ts", *fact.attributes] and facts.count() == 50
+
+
+def test_a_smaller_share_of_a_larger_input_makes_a_key_hot(spark, monkeypatch, without_broadcasts):
+    rows = stash(spark.range(400_000).selectExpr("xxhash64(id) AS row_id", "IF(id % 20 = 0, 0, id) AS key"))
+    monkeypatch.setattr(resources, "TASK_BYTES", resources.input_bytes(rows) // 32)
+    joined = joins.lookup(rows, spark.range(400_000).toDF("key"), ["key"], n_partitions=64)
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400_000 and max(sizes) < 10_000
