@@ -6,10 +6,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, assert_same_tables, extracts, plan_of, settings, task_metrics, tuples
+from tests.support import assert_same_rows, assert_same_tables, extracts, plan_of, settings, task_metrics, tuples, week
 from vaultloom import resources, run_extracts, shop
 from vaultloom.analytics import recommendations
-from vaultloom.operators import audits, joins, privacy, star
+from vaultloom.operators import audits, business_vault, joins, privacy, star
 from vaultloom.operators.merge import CHANGE, UPDATE
 from vaultloom.operators.vault import vault_rows
 from vaultloom.plans.erasure import delete_subjects
@@ -184,3 +184,18 @@ def test_a_smaller_share_of_a_larger_input_makes_a_key_hot(spark, monkeypatch, w
     joined = joins.lookup(rows, spark.range(400_000).toDF("key"), ["key"], n_partitions=64)
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 400_000 and max(sizes) < 10_000
+
+
+def test_keys_of_a_single_load_pass_by_the_sorts_of_a_bitemporal_history(spark, tasks_of):
+    rows = orders_of(spark, range(1000))
+
+    def history_of(orders):
+        return business_vault.bitemporal_history(orders, shop.ORDERS.key, shop.ORDERS.attributes)
+
+    once, amended = (
+        max(task["Peak Execution Memory"] for task in tasks_of(history_of(orders).collect))
+        for orders in (rows, rows.union(orders_of(spark, range(1000), load=6, quantity=2)))
+    )
+    assert once < 0.7 * amended
+    periods = history_of(rows).groupBy("valid_from", "known_from", "valid_to", "known_to").count()
+    assert tuples(periods) == [(week(5), week(5), None, None, 1000)]

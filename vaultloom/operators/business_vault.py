@@ -52,14 +52,16 @@ def bitemporal_history(raw: DataFrame, key: Sequence[str], attributes: Sequence[
     """Each version with when it held at the source (`valid_`) and for as long as the arrived rows said so (`known_`).
 
     Only the arrivals that change what a load says about a key are kept. Each is set beside every load of its key, so
-    the work is that of one history per such arrival and no rows are joined to one another.
+    the work is that of one history per such arrival and no rows are joined to one another. A key of a single load
+    needs none of these sorts: each of its arrivals replaces the one before.
     """
     of_load, values = history.timeline([*key, "load_ts"], "arrived_at"), F.struct(*attributes)
     rows = gathered(raw.where(all_present(key)).select(*key, "load_ts", "arrived_at", "row_id", *attributes), key)
     said = rows.select(*key, "load_ts", "arrived_at", F.max_by(values, "row_id").over(of_load).alias("_said"))
     news = history.changes_only(said, [*key, "load_ts"], ["_said"], "arrived_at")
     loads = news.withColumn("_loads", F.collect_set("load_ts").over(Window.partitionBy(*key)))
-    spread = loads.withColumnRenamed("load_ts", "_own").withColumn("load_ts", F.explode("_loads"))
+    single, several = loads.where("size(_loads) = 1"), loads.where("size(_loads) > 1")
+    spread = several.withColumnRenamed("load_ts", "_own").withColumn("load_ts", F.explode("_loads"))
     grid = spread.groupBy(*key, "load_ts", "arrived_at").agg(F.expr("max(IF(load_ts = _own, _said, NULL)) AS _said"))
     known = grid.withColumn("_said", F.last("_said", ignorenulls=True).over(of_load)).where("_said IS NOT NULL")
 
@@ -68,10 +70,12 @@ def bitemporal_history(raw: DataFrame, key: Sequence[str], attributes: Sequence[
     later = Window.partitionBy(*at_arrival).orderBy(F.desc("load_ts")).rowsBetween(Window.unboundedPreceding, -1)
     believed = versions.withColumn("valid_to", F.min("_since").over(later))
     stretches = history.changes_only(believed, [*key, "load_ts"], ["_since", "valid_to", "_said"], "arrived_at")
-    return (
-        stretches.withColumn("known_to", F.lead("arrived_at").over(of_load))
+    unended = single.withColumns({"_since": F.col("load_ts"), "valid_to": F.lit(None)})
+    return union_all(
+        part.withColumn("known_to", F.lead("arrived_at").over(of_load))
         .where("_since IS NOT NULL")
         .selectExpr(*key, "load_ts AS valid_from", "arrived_at AS known_from", "valid_to", "known_to", "_said.*")
+        for part in (stretches, unended)
     )
 
 
