@@ -16,6 +16,7 @@ from vaultloom.plans.erasure import delete_subjects
 from vaultloom.plans.star import load_star
 from vaultloom.plans.vault import merge_into_vault, with_hub_load
 from vaultloom.queries.deliveries import built_mart, derived_vault
+from vaultloom.queries.learning import return_risk_model
 from vaultloom.queries.streams import stream_fact_orders
 from vaultloom.sources.extracts import extract_table
 from vaultloom.sources.scratch import stash
@@ -199,3 +200,10 @@ def test_keys_of_a_single_load_pass_by_the_sorts_of_a_bitemporal_history(spark,
     assert once < 0.7 * amended
     periods = history_of(rows).groupBy("valid_from", "known_from", "valid_to", "known_to").count()
     assert tuples(periods) == [(week(5), week(5), None, None, 1000)]
+
+
+def test_the_risk_model_joins_its_examples_once(spark, tmp_path, tasks_of):
+    returns = extracts(spark, shop.RETURNS, *[(6, f"R{n}", f"O{n * 11}") for n in range(100)])
+    folder = written(deliveries_of(spark) | {shop.RETURNS: returns}, tmp_path)
+    # Twice for the latest rows, once for each of four joins, and the training orders twice more for the records.
+    assert shuffled(tasks_of(lambda: return_risk_model(spark, folder).collect()), "Records") < 8 * N_ORDERS

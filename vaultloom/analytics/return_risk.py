@@ -36,8 +36,10 @@ class RiskModel:
 
     def train(self, state: ShopState, before: date) -> None:
         """Learn from the orders dated before a day, and save the model."""
-        orders = sales_for_risk(state).where(F.col("order_date") < before)
-        labelled = flag_known(orders, state.current(RETURNS), ORDERS.key, "label", profile=state.history(ORDERS))
+        orders = state.current(ORDERS).where(F.col("order_date") < before)
+        # Orders are labelled while they are still partitioned by their id, which is not needed afterwards.
+        flagged = flag_known(orders, state.current(RETURNS), ORDERS.key, "label", profile=state.history(ORDERS))
+        labelled = _with_category_key(state.priced(flagged)).drop(*ORDERS.key)
         with stashed(labelled.withColumn("label", F.col("label").cast("double"))) as training:
             _category_rates(training).write.parquet(f"{self.folder}/categories")
             rated = self._with_rate(training)
@@ -49,16 +51,18 @@ class RiskModel:
                 records.write.parquet(f"{self.folder}/{party}")
 
             run_each(self.spark, save_records, PARTIES)
-            examples = self._with_features(rated, leave_own_out=True).select("features", "label")
             # One featureless order of each kind keeps the fit defined when history has none, or only one kind.
             zeros = array_to_vector(F.lit([0.0] * len(_features(leave_own_out=False))))
             prior = self.spark.range(2, numPartitions=1).select(zeros, F.col("id").cast("double"))
-            LogisticRegression(regParam=1e-4, tol=1e-5).fit(examples.union(prior)).save(f"{self.folder}/regression")
+            # The trainer reads its rows more than once, and would repeat their joins.
+            with stashed(self._with_features(training, leave_own_out=True).select("features", "label")) as examples:
+                regression = LogisticRegression(regParam=1e-4, tol=1e-5).fit(examples.union(prior))
+                regression.save(f"{self.folder}/regression")
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add to rows of `sales_for_risk` their `risk` of being returned, by the saved model."""
         regression = LogisticRegressionModel.load(f"{self.folder}/regression")
-        scored = regression.transform(self._with_features(self._with_rate(orders), leave_own_out=False))
+        scored = regression.transform(self._with_features(orders, leave_own_out=False))
         return scored.select(*orders.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
 
     def _with_rate(self, orders: DataFrame) -> DataFrame:
@@ -67,16 +71,19 @@ class RiskModel:
         rated = lookup(orders, rates.select("category_key", "rate"), ["category_key"], "left")
         return rated.withColumn("rate", F.coalesce("rate", overall, F.lit(0.5)))
 
-    def _with_features(self, rated: DataFrame, leave_own_out: bool) -> DataFrame:
-        rows = rated
+    def _with_features(self, orders: DataFrame, leave_own_out: bool) -> DataFrame:
+        rows = self._with_rate(orders)
         for party in PARTIES:
-            rows = lookup(rows, self.spark.read.parquet(f"{self.folder}/{party}"), [party], "left", profile=rated)
+            rows = lookup(rows, self.spark.read.parquet(f"{self.folder}/{party}"), [party], "left", profile=orders)
         return rows.withColumn("features", array_to_vector(F.array(*_features(leave_own_out))))
 
 
 def sales_for_risk(state: ShopState) -> DataFrame:
     """Every order with what the model looks at. `category_key` makes a missing category one of its own."""
-    sales = state.sales("customer_id", "order_date")
+    return _with_category_key(state.sales("customer_id", "order_date"))
+
+
+def _with_category_key(sales: DataFrame) -> DataFrame:
     return sales.withColumn("category_key", F.to_json(F.struct("category"))).drop("category", "amount")
 
 
