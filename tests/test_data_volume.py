@@ -10,8 +10,8 @@ from tests.support import assert_same_rows, assert_same_tables, extracts, plan_o
 from vaultloom import resources, run_extracts, shop
 from vaultloom.analytics import recommendations
 from vaultloom.operators import audits, business_vault, joins, privacy, star
-from vaultloom.operators.merge import CHANGE, UPDATE
-from vaultloom.operators.vault import vault_rows
+from vaultloom.operators.merge import CHANGE, INSERT, UPDATE
+from vaultloom.operators.vault import new_rows, vault_rows
 from vaultloom.plans.erasure import delete_subjects
 from vaultloom.plans.star import load_star
 from vaultloom.plans.vault import merge_into_vault, with_hub_load
@@ -207,3 +207,13 @@ def test_the_risk_model_joins_its_examples_once(spark, tmp_path, tasks_of):
     folder = written(deliveries_of(spark) | {shop.RETURNS: returns}, tmp_path)
     # Twice for the latest rows, once for each of four joins, and the training orders twice more for the records.
     assert shuffled(tasks_of(lambda: return_risk_model(spark, folder).collect()), "Records") < 8 * N_ORDERS
+
+
+def test_links_are_merged_by_business_keys_that_may_be_null(spark, tasks_of):
+    link, partial = shop.LINK_ORDER, extracts(spark, shop.ORDERS, (5, "A"), (5, "B", "C1"), (5, "C", ""))
+    stored = stash(vault_rows(orders_of(spark).union(partial), link))
+    raw = stash(orders_of(spark, load=6).union(extracts(spark, shop.ORDERS, (6, "A"), (4, "B", "C1"), (6, "C"))))
+    changes = new_rows(raw, stored, link)
+    assert shuffled(tasks_of(changes.collect), "Bytes") < 2 * HASH_BYTES * N_ORDERS
+    assert tuples(changes, "order_id", CHANGE) == [("B", UPDATE), ("C", INSERT)]
+    assert_same_rows(changes, vault_rows(raw.where("order_id IN ('B', 'C')"), link))

@@ -23,15 +23,25 @@ def inserts(offered: DataFrame, stored: DataFrame | None, key: Sequence[str]) ->
 
 
 def upserts(
-    offered: DataFrame, stored: DataFrame | None, key: Sequence[str], order: Sequence[str], earliest_wins: bool = False
+    offered: DataFrame,
+    stored: DataFrame | None,
+    key: Sequence[str],
+    order: Sequence[str],
+    earliest_wins: bool = False,
+    nullable: Sequence[str] = (),
+    batch: DataFrame | None = None,
 ) -> DataFrame:
-    """Of one offered row per key, those that are new or come later (or else earlier) in `order` than the stored."""
+    """Of one offered row per key, those that are new or come later (or else earlier) in `order` than the stored.
+
+    `batch` has all the offered keys and is cheaper to read.
+    """
     if stored is None:
         return offered
-    known = narrow_to_batch(stored.select(*key, F.struct(*order).alias("_order")), offered, key)
+    batch, present = offered if batch is None else batch, [name for name in key if name not in nullable]
+    known = narrow_to_batch(stored.select(*key, F.struct(*order).alias("_order")), batch, present)
     old, new = F.col("_order"), F.struct(*[f"new.{name}" for name in order])
     change = F.when(old.isNull(), INSERT).when(new < old if earliest_wins else new > old, UPDATE)
-    return _changed(offered.alias("new").join(known.alias("old"), same_key(key), "left"), ["new.*"], change)
+    return _changed(offered.alias("new").join(known.alias("old"), same_key(key, nullable), "left"), ["new.*"], change)
 
 
 def differences(

@@ -65,8 +65,9 @@ def new_rows(raw: DataFrame, stored: DataFrame, table: VaultTable, last_load: da
         return with_hashes(_new_versions(raw, stored, table, last_load), table)
     if isinstance(table, MultiActiveSatellite):
         return _new_sets(raw, stored, table, last_load)
-    offered = vault_rows(raw, table).select(*dict.fromkeys((*table.key, "load_ts", *table.row_key)))
-    return with_hashes(upserts(offered, stored, table.row_key, ["load_ts"], earliest_wins=True), table)
+    offered, nullable = vault_rows(raw, table).select(*table.key, "load_ts"), table.nullable_key
+    changes = upserts(offered, stored, table.key, ["load_ts"], earliest_wins=True, nullable=nullable, batch=raw)
+    return with_hashes(changes, table)
 
 
 def corrections(raw: DataFrame, stored: DataFrame, table: VaultTable, since: datetime) -> DataFrame:

@@ -174,7 +174,7 @@ def warehouse_restart(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("order_id")
         .agg(F.count("*").alias("n_versions"), F.max("load_ts").alias("last_version_ts"))
     )
-    return hub.join(links, "order_id").join(versions, "order_id")
+    return stash(hub.join(links, "order_id").join(versions, "order_id"))
 
 
 def declared_model_load(spark: SparkSession, folder: str) -> DataFrame:
